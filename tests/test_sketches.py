@@ -1,0 +1,61 @@
+"""Approximate summaries stay within their error bounds of the exact values."""
+
+import math
+from collections import defaultdict
+
+import pytest
+from pyspark.sql import functions as F
+
+from tests.helpers import read_input, records
+from touchline.domain import NUMERIC_STEMS, SIDES, side_column
+from touchline.operators.profiling import QUANTILES, label_coverage
+from touchline.plans.audits import approx_label_coverage, approx_stat_quantiles
+
+
+@pytest.fixture(params=["sample_data", "rough_data"])
+def data(request):
+    return request.getfixturevalue(request.param)
+
+
+def test_quantiles_are_within_one_percent_in_rank(spark, data):
+    groups = defaultdict(list)
+    for match in read_input(data, "match_stats"):
+        for stem in NUMERIC_STEMS:
+            for value in (match[side_column(stem, side)] for side in SIDES):
+                if value is not None and not math.isnan(value):
+                    groups[match["season"], stem].append(value)
+    rows = records(approx_stat_quantiles(spark, data))
+    assert len(rows) == len(groups)
+    for row in rows:
+        values = groups[row["season"], row["statistic"]]
+        assert row["observations"] == len(values)
+        for name, share in QUANTILES.items():
+            assert row[name] in values
+            assert sum(value < row[name] for value in values) <= (share + 0.01) * len(values) + 1
+            assert sum(value <= row[name] for value in values) >= (share - 0.01) * len(values) - 1
+
+
+def test_label_coverage_is_within_five_percent(spark, data):
+    groups = defaultdict(list)
+    for line in read_input(data, "stat_lines"):
+        if line["label"] is not None:
+            groups[line["label"].strip()].append(line)
+    rows = records(approx_label_coverage(spark, data))
+    assert len(rows) == len(groups)
+    for row in rows:
+        lines = groups[row["label"]]
+        moments = [line["fetched_at"] for line in lines]
+        assert (row["first_seen"], row["last_seen"]) == (min(moments), max(moments))
+        for estimate, column in (("matches", "match_id"), ("leagues", "league")):
+            exact = len({line[column] for line in lines})
+            assert row[estimate] >= 1 and abs(row[estimate] - exact) <= max(2, 0.05 * exact)
+
+
+def test_label_coverage_of_a_million_matches(spark):
+    lines = spark.range(2_000_000).select(
+        F.lit("Faule").alias("label"),
+        (F.col("id") % 1_000_000).cast("string").alias("match_id"),
+        F.lit("l").alias("league"),
+        F.current_timestamp().alias("fetched_at"),
+    )
+    assert label_coverage(lines).first().matches == pytest.approx(1_000_000, rel=0.03)

@@ -131,10 +131,10 @@ def _variants(names: DataFrame) -> DataFrame:
     texts = F.array_distinct(F.concat(F.array(whole), words, without_word, without_letter))
     spelled = (
         names.withColumn("_whole", F.array_join(words, ""))
-        .withColumn("_text", F.explode(F.array_remove(texts, "")))
+        .withColumn("_text", F.explode_outer(F.array_remove(texts, "")))
         .select(
             *names.columns,
-            F.xxhash64("_text").alias("variant"),
+            F.when(F.isnotnull("_text"), F.xxhash64("_text")).alias("variant"),
             (F.length("_text") / F.length(whole)).alias("weight"),
         )
     )

@@ -19,7 +19,8 @@ from touchline.operators.team_matches import (
 
 SQUAD_FEATURES = ["market_value_mil", "avg_age"]
 PRESEASON_FEATURES = [*SQUAD_FEATURES, "elo_start"]
-FORM_FEATURES = ["form5", "form10", "xg_diff_mean"]
+FORM_SIZES = (5, 10)
+FORM_FEATURES = [*(f"form{size}" for size in FORM_SIZES), "xg_diff_mean"]
 INSEASON_FEATURES = [*FORM_FEATURES, *PRESEASON_FEATURES]
 
 # A home profile is keyed by points, which stand in for the season.
@@ -50,7 +51,7 @@ def cutoff_form(
     sides: DataFrame,
     cutoffs: Sequence[int] = CUTOFFS,
     order: str = HOME_FIRST,
-    sizes: Sequence[int] = (5, 10),
+    sizes: Sequence[int] = FORM_SIZES,
 ) -> DataFrame:
     """Each team-season's form at every cutoff.
 

@@ -55,6 +55,14 @@ def season_snapshot(feed: DataFrame, pick=F.max) -> DataFrame:
     return chunked.join(wanted, keys, "semi").distinct().select(*feed.columns)
 
 
+def newer_fetches(feed: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The rows of a feed that are from a later fetch than all `loaded` for their league-season."""
+    last = loaded.groupBy(*LEAGUE_SEASON).agg(F.max("fetch_id").alias("_loaded"))
+    compared = spread_join(feed, last, LEAGUE_SEASON, chunk_of(feed, "pos"), "left")
+    is_newer = F.isnull("_loaded") | (F.col("fetch_id") > F.col("_loaded"))
+    return compared.where(is_newer).select(*feed.columns)
+
+
 def split_by_size(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups that fit into one task, and those of all others, or None without any."""
     sizes = df.groupBy(*keys).count()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from touchline.domain import LEAGUE_SEASON, MATCH_KEY
 from touchline.operators import league_tables, match_table, results, squads
 from touchline.operators.cleaning import accepted_rows
-from touchline.operators.skew import chunk_of, season_snapshot, spread_join
+from touchline.operators.skew import chunk_of, newer_fetches, season_snapshot, spread_join
 from touchline.operators.team_matches import team_matches
 from touchline.plans.cleaning import join_results_stats
 from touchline.plans.resumable_load import ResumableLoad
@@ -78,22 +78,18 @@ def refresh_changed_seasons(
 def replace_season_values(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Let each newer squad fetch replace its league-season, and return the squad table."""
-
-    def typed(snapshot: DataFrame) -> DataFrame:
-        return accepted_rows(squads.normalize_squad_values(snapshot))
+    """Let each newer squad fetch replace its league-season, and return the current squads.
 
+    A snapshot is stored with its rejected rows, so even a wholly unreadable one keeps older
+    fetches out.
+    """
     feed = read_table(spark, data_dir, "squad_value_rows").drop("fetched_at")
     table = SeasonTable(spark, output_folder(spark, out_dir), "squad_snapshots")
     if not table.exists():
-        table.append(typed(season_snapshot(feed, F.min)))
-
-    loaded = table.read().groupBy(*LEAGUE_SEASON).agg(F.max("fetch_id").alias("loaded"))
-    compared = spread_join(feed, loaded, LEAGUE_SEASON, chunk_of(feed, "pos"), "left")
-    is_newer = F.isnull("loaded") | (F.col("fetch_id") > F.col("loaded"))
-    newer = materialize(compared.where(is_newer).drop("loaded"))
-    table.replace(materialize(typed(season_snapshot(newer))), seasons=newer)
-    return table.read()
+        table.append(materialize(squads.normalize_squad_values(season_snapshot(feed, F.min))))
+    newer = season_snapshot(newer_fetches(feed, table.read()))
+    table.replace(materialize(squads.normalize_squad_values(newer)))
+    return accepted_rows(table.read())
 
 
 def resume_match_ingest(

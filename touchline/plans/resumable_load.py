@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from touchline.domain import LEAGUE_SEASON
 from touchline.operators import results
-from touchline.operators.skew import chunk_of, latest, season_snapshot, spread_join
+from touchline.operators.skew import latest, newer_fetches, season_snapshot
 from touchline.runtime import materialize
 from touchline.sources.tables import SeasonTable, read_if_present, write_table
 
@@ -28,10 +28,7 @@ class ResumableLoad:
 
         `stop_after` ends the run after so many waves. Returns the number of waves loaded.
         """
-        finished = self.ledger().select(*LEAGUE_SEASON, F.col("fetch_id").alias("finished"))
-        compared = spread_join(listed, finished, LEAGUE_SEASON, chunk_of(listed, "pos"), "left")
-        is_open = F.isnull("finished") | (F.col("fetch_id") > F.col("finished"))
-        pending = season_snapshot(compared.where(is_open).drop("finished"))
+        pending = season_snapshot(newer_fetches(listed, self.ledger()))
         wave_number = F.pmod(F.xxhash64(*LEAGUE_SEASON), F.lit(self.waves))
         checked = materialize(results.check_matches(pending, lines).withColumn("wave", wave_number))
 

@@ -44,7 +44,9 @@ def stream_league_points(
 
 def stream_recent_form(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep each team's form and xG difference current, also if matches arrive out of order."""
-    return _follow(spark, data_dir, out_dir, aggregates.recent_form, ["match_stats"], TEAM_SEASON)
+    keys = [*TEAM_SEASON, "chunk"]
+    stored = _follow(spark, data_dir, out_dir, aggregates.recent_form, ["match_stats"], keys)
+    return aggregates.current_form(stored)
 
 
 def stream_latest_standings(

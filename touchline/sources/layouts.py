@@ -68,7 +68,7 @@ class Page:
     def text(self, element: int | None) -> str | None:
         if element is None:
             return None
-        return "".join(map(html.unescape, self.texts[element + 1 : self.ends[element] + 1]))
+        return "".join(map(_decode, self.texts[element + 1 : self.ends[element] + 1]))
 
     def link(self, element: int | None) -> str | None:
         return None if element is None else self.tags[element][3]
@@ -80,6 +80,14 @@ def page_reader():
     return lambda markup: Page(markup, lambda tag: (remembered if len(tag) < 512 else _read_tag)(tag))
 
 
+def _decode(text: str) -> str:
+    try:
+        return html.unescape(text)
+    except ValueError:
+        # Python refuses to read a character number of thousands of digits.
+        return html.unescape(re.sub(r"&#[0-9]{99,};?", "\N{REPLACEMENT CHARACTER}", text))
+
+
 def _read_tag(tag: str) -> tuple[str, int, frozenset, str | None]:
     """A tag's name, its step in depth (1, 0 or -1), its marks and its `href`."""
     start = _TAG_NAME.match(tag)
@@ -90,7 +98,7 @@ def _read_tag(tag: str) -> tuple[str, int, frozenset, str | None]:
         return name, -1, frozenset(), None
     attributes = {}
     for key, *quoted in _ATTRIBUTE.findall(tag, start.end()):
-        attributes.setdefault(key.lower(), html.unescape("".join(quoted)))
+        attributes.setdefault(key.lower(), _decode("".join(quoted)))
     marks = [name, *(f"{key}={value}" for key, value in attributes.items())]
     marks += (f".{token}" for token in re.findall(r"\S+", attributes.get("class", ""), re.ASCII))
     is_empty = name in _VOID_TAGS or tag.endswith(('"/>', "'/>", " />", f"<{start[2]}/>"))

@@ -1,28 +1,19 @@
 """Stateful steps. Each turns a stream of rows into a stream of changed rows, one per key."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from touchline.domain import FETCH_ORDER, LEAGUE_SEASON, STATISTIC_COLUMNS, STATISTICS, TEAM_SEASON
 from touchline.functions.text import ordinal, to_integer, trimmed
 from touchline.operators import results, statistics
+from touchline.operators.features import FORM_SIZES
 from touchline.operators.league_tables import season_records
-from touchline.operators.skew import latest
+from touchline.operators.skew import chunk_of, latest
 from touchline.operators.team_matches import team_matches, xg_difference
 from touchline.sources.pages import parse_pages
 
 _SECONDS_PER_DAY = 86_400
 
-_FORM = """
-    league string, season string, team string, matches bigint, last_id bigint, form5 bigint,
-    form10 bigint, xg_diff_mean double"""
-_FORM_STATE = "matches bigint, xg_matches bigint, xg_total double, recent array<array<bigint>>"
-
 
 def latest_stat_pages(pages: DataFrame) -> DataFrame:
     """Per url, the wanted `lines` of the latest statistics page that has any labelled block."""
@@ -77,12 +68,42 @@ def league_points(matches: DataFrame) -> DataFrame:
 
 
 def recent_form(matches: DataFrame) -> DataFrame:
-    """Each team-season's form by match id. Its state is its ten latest matches and three sums."""
-    sides = team_matches(matches).select(
-        *TEAM_SEASON, "position", "is_home", "points", xg_difference().alias("xg_diff")
+    """Each team-season's match count, xG sums and ten `recent` matches by id; see `current_form`.
+
+    The key includes the `chunk` of ids, so that no state grows beyond a chunk. A team has a
+    single row unless its ids lie far apart.
+    """
+    sides = team_matches(matches)
+    played = F.struct("position", (1 - F.col("is_home")).alias("is_away"), "points")
+    newest_first = F.sort_array(F.collect_list(played), asc=False)
+    return sides.groupBy(*TEAM_SEASON, chunk_of(sides, "position").alias("chunk")).agg(
+        F.count("*").alias("matches"),
+        F.count(xg_difference()).alias("xg_matches"),
+        F.sum(xg_difference()).alias("xg_total"),
+        F.slice(newest_first, 1, max(FORM_SIZES)).alias("recent"),
     )
-    return sides.groupBy(*TEAM_SEASON).applyInPandasWithState(
-        _update_form, _FORM, _FORM_STATE, "update", GroupStateTimeout.NoTimeout
+
+
+def current_form(stored: DataFrame) -> DataFrame:
+    """Each team-season's form and mean xG difference, from the table that `recent_form` keeps."""
+    entries = stored.select("*", F.posexplode("recent").alias("index", "match")).drop("recent")
+    newest_first = Window.partitionBy(*TEAM_SEASON).orderBy(F.desc("match"))
+    age, points = F.col("age"), F.col("match.points")
+
+    def once_per_chunk(column: str) -> Column:
+        return F.sum(F.when(F.col("index") == 0, F.col(column)))
+
+    return (
+        entries.withColumn("age", F.row_number().over(newest_first))
+        .groupBy(*TEAM_SEASON)
+        .agg(
+            once_per_chunk("matches").alias("matches"),
+            F.max("match.position").alias("last_id"),
+            *(F.sum(F.when(age <= size, points)).alias(f"form{size}") for size in FORM_SIZES),
+            F.try_divide(once_per_chunk("xg_total"), once_per_chunk("xg_matches")).alias(
+                "xg_diff_mean"
+            ),
+        )
     )
 
 
@@ -113,20 +134,3 @@ def daily_fetches(pages: DataFrame) -> DataFrame:
             F.sum("size").alias("html_bytes"),
         )
     )
-
-
-def _update_form(
-    team: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    matches, xg_matches, xg_total, recent = state.get if state.exists else (0, 0, 0.0, [])
-    for sides in arrivals:
-        differences = sides["xg_diff"].to_numpy()
-        matches += len(sides)
-        xg_matches += int(np.count_nonzero(~np.isnan(differences)))
-        xg_total += float(np.nansum(differences))
-        arrived = zip(*(sides[column].tolist() for column in ("position", "is_home", "points")))
-        recent = sorted([*recent, *map(list, arrived)], key=lambda m: (-m[0], m[1]))[:10]
-    state.update((matches, xg_matches, xg_total, recent))
-    points = [match[2] for match in recent]
-    xg_mean = xg_total / xg_matches if xg_matches else np.nan
-    yield pd.DataFrame([(*team, matches, recent[0][0], sum(points[:5]), sum(points), xg_mean)])
