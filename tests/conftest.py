@@ -1,10 +1,14 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests import rough_tables
-from touchline.runtime import CHECKPOINT_DIR, CHUNK_ROWS, TASK_ROWS
+from touchline.runtime import BROADCAST_BYTES, CHECKPOINT_DIR, CHUNK_ROWS, TASK_ROWS
+
+# Thousands of tiny stages gain nothing from the optimizing compiler.
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
@@ -12,6 +16,9 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", _QUICK_START)
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
@@ -53,7 +60,35 @@ def configure(spark):
     set_all(before)
 
 
+@pytest.fixture(scope="session")
+def cramped_spark(spark):
+    """A session in which test-sized groups count as large and no table can be broadcast."""
+    session = spark.newSession()
+    limits = {CHUNK_ROWS: 7, TASK_ROWS: 40, BROADCAST_BYTES: -1}
+    for key, value in {**limits, "spark.sql.autoBroadcastJoinThreshold": -1}.items():
+        session.conf.set(key, value)
+    return session
+
+
+@pytest.fixture(scope="session")
+def started_cases():
+    with ThreadPoolExecutor(6) as pool:
+        yield pool, {}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
-def small_limits(configure):
-    """Make test-sized groups count as large, and rule out automatic broadcasts."""
-    configure({CHUNK_ROWS: 7, TASK_ROWS: 40, "spark.sql.autoBroadcastJoinThreshold": -1})
+def overlapped(request, started_cases):
+    """Run `check(name)` for this case of a test, with its other cases going on in the background.
+
+    A query on tiny tables mostly waits for planning, so this saves most of the time.
+    """
+    pool, futures = started_cases
+
+    def run(check):
+        for case in request.session.items:
+            if case.function is request.function and case.nodeid not in futures:
+                futures[case.nodeid] = pool.submit(check, case.callspec.params["name"])
+        return futures[request.node.nodeid].result()
+
+    return run

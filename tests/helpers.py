@@ -67,6 +67,7 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
 
 def assert_as_stated(df, name, folder):
     actual, expected = df.toArrow(), stated_result(name, folder)
+    assert expected.num_rows > 0
     assert actual.column_names == expected.column_names
     for got, wanted in zip(actual.schema, expected.schema):
         assert got.type == wanted.type or pa.types.is_timestamp(wanted.type), got.name

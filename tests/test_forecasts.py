@@ -118,6 +118,25 @@ def test_classification_report_scores_the_forecast(spark, sample_data, forecast)
     assert report[0]["weighted_f1"] > commonest_class_f1(sample_data) + 0.1
 
 
+def test_calibration_groups_the_forecast_by_band(spark, sample_data, forecast):
+    bands = defaultdict(list)
+    for row in forecast:
+        for label, name in enumerate(PROBABILITIES):
+            bands[label, min(int(row[name] * 10), 9)].append((row[name], row["target"] == label))
+    expected = [
+        {
+            "target": label,
+            "band": band,
+            "teams": len(pairs),
+            "mean_probability": mean(chance for chance, _ in pairs),
+            "observed_share": mean(float(came_about) for _, came_about in pairs),
+            "brier_score": mean((chance - came_about) ** 2 for chance, came_about in pairs),
+        }
+        for (label, band), pairs in bands.items()
+    ]
+    assert_same_rows(records(forecasts.forecast_calibration(spark, sample_data)), expected)
+
+
 def test_cutoff_backtest(spark, sample_data):
     seasons = Counter(row["season"] for row in stated("preseason_training_table", sample_data))
     rows = records(forecasts.inseason_cutoff_backtest(spark, sample_data).orderBy("cutoff"))

@@ -12,9 +12,10 @@ CASES = {
     text.to_integer: {
         "02": 2,
         "+8": 8,
+        f"{text.WHITE_SPACE}1{text.WHITE_SPACE}": 1,
         "-2147483648": -(2**31),
         "0" * 30 + "7": 7,
-        **dict.fromkeys(["2147483648", "2.0", "", "-", "1\n", " 1", "\N{MINUS SIGN}1", "٣", None]),
+        **dict.fromkeys(["2147483648", "2.0", "", "-", "1 1", "\x1f1", "\N{MINUS SIGN}1", "٣", None]),
     },
     text.to_decimal: {
         "1.37": 1.37,

@@ -125,7 +125,9 @@ def test_squad_load_replaces_only_fetched_seasons(spark, tmp_path):
     assert untouched and untouched <= data_files(tmp_path / "out")
 
 
-BLOCK = "<div data-testid='wcl-statistics'><div class='wcl-category_7qsgP'>"
+def blocks_after_an_open_label(rest):
+    markup = f"<div data-testid='wcl-statistics'><div class='wcl-category_7qsgP'>{rest}"
+    return layouts.stats(layouts.Page(markup, layouts.TagCache()))
 
 
 # The broken markup below is made up for the test.
@@ -149,15 +151,15 @@ BLOCK = "<div data-testid='wcl-statistics'><div class='wcl-category_7qsgP'>"
     ],
 )
 def test_text_of_awkward_markup(rest, label):
-    assert layouts.stats(layouts.page_reader()(BLOCK + rest)) == [[label, None, None]]
+    assert blocks_after_an_open_label(rest) == [[label, None, None]]
 
 
 @pytest.mark.parametrize("junk", ["<div>", "</p>", "<a x='", "<", "<!--", "<script>", "<a =", "&#"])
 def test_long_runs_of_broken_markup_take_linear_time(junk):
     started = time.monotonic()
-    assert len(layouts.stats(layouts.page_reader()(BLOCK + junk * 200_000))) == 1
+    assert len(blocks_after_an_open_label(junk * 200_000)) == 1
     assert time.monotonic() - started < 10
 
 
 def test_an_overlong_character_reference_does_not_stop_the_load():
-    assert len(layouts.stats(layouts.page_reader()(BLOCK + "&#" + "9" * 5000 + ";"))) == 1
+    assert len(blocks_after_an_open_label("&#" + "9" * 5000 + ";")) == 1

@@ -1,4 +1,4 @@
-"""Approximate summaries stay within their error bounds of the exact values."""
+"""Table summaries equal the exact values, or stay within their error bounds of them."""
 
 import math
 from collections import defaultdict
@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tests.helpers import read_input, records
 from touchline.domain import NUMERIC_STEMS, SIDES, side_column
 from touchline.operators.profiling import QUANTILES, label_coverage
-from touchline.plans.audits import approx_label_coverage, approx_stat_quantiles
+from touchline.plans.audits import approx_label_coverage, approx_stat_quantiles, table_inventory
+from touchline.sources.schemas import INPUT_TABLES
 
 
 @pytest.fixture(params=["sample_data", "rough_data"])
@@ -59,3 +60,14 @@ def test_label_coverage_of_a_million_matches(spark):
         F.current_timestamp().alias("fetched_at"),
     )
     assert label_coverage(lines).first().matches == pytest.approx(1_000_000, rel=0.03)
+
+
+def test_table_inventory(spark, data):
+    expected = []
+    for name in INPUT_TABLES:
+        rows = read_input(data, name)
+        for place, column in enumerate(rows[0], 1):
+            filled = sum(row[column] is not None and row[column] == row[column] for row in rows)
+            expected.append((name, place, column, len(rows), filled))
+    inventory = table_inventory(spark, data).drop("data_type")
+    assert sorted(map(tuple, inventory.collect())) == sorted(expected)

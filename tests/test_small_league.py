@@ -8,7 +8,7 @@ from touchline.cli import main
 from touchline.operators import features
 from touchline.operators.team_matches import HOME_FIRST, STORED
 from touchline.plans import inputs
-from touchline.sources.schemas import SCHEMAS
+from touchline.sources.schemas import INPUT_TABLES, SCHEMAS
 
 # Two seasons of three teams, with a tie on points, a promoted team and a match without a score.
 MATCHES = [
@@ -75,12 +75,14 @@ def test_command_line_stores_a_result_and_passes_options(spark, league, tmp_path
 
 
 @pytest.mark.parametrize("name", sorted(jobs().keys() - {"score_profiles"}))
-def test_empty_tables(spark, no_rows, name):
+def test_empty_tables(spark, no_rows, overlapped, name):
     fixed_rows = {
         "baseline_cutoff_f1": 6,
         "inseason_cutoff_backtest": 6,
         "stored_order_backtest": 6,
         "season_walk_forward_backtest": 3,
         "preseason_classification_report": 3,
+        "table_inventory": sum(len(SCHEMAS[table].split(",")) for table in INPUT_TABLES),
     }
-    assert len(jobs()[name](spark, no_rows).collect()) == fixed_rows.get(name, 0)
+    rows = overlapped(lambda query: jobs()[query](spark, no_rows).collect())
+    assert len(rows) == fixed_rows.get(name, 0)

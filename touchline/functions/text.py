@@ -1,4 +1,7 @@
-"""Strict readers for scraped text. Text that can't be read gives null, never an error."""
+"""Strict readers for scraped text.
+
+White space around a number is ignored. Text that can't be read gives null, never an error.
+"""
 
 import unicodedata
 
@@ -11,11 +14,13 @@ WHITE_SPACE = (
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
-INTEGER = r"\A[+-]?[0-9]+\z"
-DECIMAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+INTEGER = "[+-]?[0-9]++"
+DECIMAL = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)"
 
-# Polish money units (billion, million) in millions, in the order in which they are looked for.
+# Polish money units (billion, million, thousand) in millions, in the order in which they are
+# looked for. The stored tables know only the first two.
 MONEY_UNITS = {"mld": 1000.0, "mln": 1.0}
+ALL_MONEY_UNITS = {**MONEY_UNITS, "tys.": 0.001}
 
 # Latin, Greek and Cyrillic letters with an accent or a stroke, and their base letters.
 _BASE_LETTERS = {
@@ -30,34 +35,35 @@ def trimmed(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def to_integer(text: Column) -> Column:
+def to_integer(text: Column | str) -> Column:
     """An optional sign and ASCII digits, within 32 bits."""
-    return F.when(text.rlike(INTEGER), text.try_cast("int"))
+    return _number(text, f"({INTEGER})", "int")
 
 
-def to_decimal(text: Column) -> Column:
+def to_decimal(text: Column | str) -> Column:
     """An optional sign and ASCII digits with at most one point."""
-    return F.when(text.rlike(DECIMAL), text.try_cast("double"))
+    return _number(text, f"({DECIMAL})", "double")
 
 
-def comma_decimal(text: Column) -> Column:
+def comma_decimal(text: Column | str) -> Column:
     """A decimal that may be written with a comma: `26,4` is 26.4."""
     return to_decimal(F.replace(text, F.lit(","), F.lit(".")))
 
 
 def percent(text: Column | str) -> Column:
     """A percentage on the scale 0 to 100: `55%`, `55%%` and `55` are all 55.0."""
-    return to_decimal(F.rtrim(trimmed(text), F.lit("%")))
+    return _number(text, f"({DECIMAL})%*+", "double")
 
 
-def ordinal(text: Column) -> Column:
+def ordinal(text: Column | str) -> Column:
     """A table position: `4.` and `4` are both 4."""
-    return to_integer(F.regexp_replace(text, r"\.\z", ""))
+    return _number(text, rf"({INTEGER})\.?", "int")
 
 
-def goal_pair(text: Column) -> tuple[Column, Column]:
+def goal_pair(text: Column | str) -> tuple[Column, Column]:
     """Goals for and goals against from `61:40`."""
-    return tuple(to_integer(F.regexp_extract(text, r"\A([^:]*):([^:]*)\z", i)) for i in (1, 2))
+    scored, conceded = f"({INTEGER}):{INTEGER}", f"{INTEGER}:({INTEGER})"
+    return _number(text, scored, "int"), _number(text, conceded, "int")
 
 
 def money_millions(text: Column, units: dict[str, float] = MONEY_UNITS) -> Column:
@@ -68,7 +74,7 @@ def money_millions(text: Column, units: dict[str, float] = MONEY_UNITS) -> Colum
     """
     value = F.when(text.isNull(), F.lit(None).cast("double"))
     for unit, millions in units.items():
-        amount = trimmed(F.replace(F.replace(text, F.lit(unit)), F.lit("€")))
+        amount = F.replace(F.replace(text, F.lit(unit)), F.lit("€"))
         value = value.when(text.contains(unit), comma_decimal(amount) * millions)
     return value.otherwise(0.0)
 
@@ -83,3 +89,9 @@ def folded_words(name: Column | str) -> Column:
     plain = F.translate(F.lower(name), "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
     joined = F.regexp_replace(plain, r"[\p{M}.'’]", "")
     return F.regexp_extract_all(joined, F.lit(r"[\p{L}\p{N}]+"), 0)
+
+
+def _number(text: Column | str, pattern: str, data_type: str) -> Column:
+    """The number in the group of `pattern`, which must match all of the trimmed text."""
+    digits = F.regexp_extract(text, rf"(?U)\A\s*+{pattern}\s*+\z", 1)
+    return F.nullif(digits, F.lit("")).try_cast(data_type)

@@ -16,7 +16,7 @@ in the same two passes.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -24,16 +24,15 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from touchline.models.trees import best_split, leaf_numbers, newton_step, quantile_bins, softmax
-from touchline.operators.ordering import first_rows
 
 # At most this many consecutive trees get their splits at the same stage of boosting.
 _MAX_STRIDE = 8
 
-# The models of one fit are broadcast together, and may take this many bytes.
+# The models of one fit are collected and broadcast together, and may take this many bytes.
 _MAX_MODEL_BYTES = 256 * 2**20
 
 
@@ -46,11 +45,14 @@ class Boosting:
     learning_rate: float = 0.07
     l2: float = 6.0
     seed: int = 42
-    classes: int = 3
     bins: int = 32
     min_shard_rows: int = 500
     max_shard_rows: int = 50_000
 
+    def __post_init__(self):
+        if min(self.iterations, self.depth, self.l2, self.bins - 1) <= 0:
+            raise ValueError("iterations, depth and l2 must be positive, and bins at least 2")
+
     def shards(self, rows: int) -> int:
         """The number of shards for a training set. It does not depend on the cluster."""
         for_speed = min(_MAX_STRIDE, max(2, rows // self.min_shard_rows))
@@ -75,21 +77,19 @@ class BoostedModels:
 
     def transform(self, df: DataFrame, name: str = "probabilities") -> DataFrame:
         """Add the array of class probabilities; null where there were no rows to learn from."""
-        forests = df.sparkSession.sparkContext.broadcast(
-            {model: tuple(forest) for model, forest in self.forests.items()}
-        )
+        plain = {model: tuple(forest) for model, forest in self.forests.items()}
+        forests = df.sparkSession.sparkContext.broadcast(plain)
 
         @F.pandas_udf("array<double>")
-        def probabilities(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
-            for batch in batches:
-                scored = {}
-                for model, rows in batch.groupby("model"):
-                    if model in forests.value:
-                        x = _matrix(rows)
-                        trees = zip(*forests.value[model])
-                        scores = sum(leaves[:, leaf_numbers(x, *splits)] for *splits, leaves in trees)
-                        scored.update(zip(rows.index, softmax(scores).T))
-                yield pd.Series([scored.get(row) for row in batch.index], dtype=object)
+        def probabilities(batch: pd.DataFrame) -> pd.Series:
+            scored = {}
+            for model, rows in batch.groupby("model"):
+                if model in forests.value:
+                    x, scores = _matrix(rows), 0.0
+                    for *splits, leaves in zip(*forests.value[model]):
+                        scores += leaves.take(leaf_numbers(x, *splits), axis=1)
+                    scored.update(zip(rows.index, softmax(scores).T))
+            return pd.Series([scored.get(row) for row in batch.index], dtype=object)
 
         return df.withColumn(name, probabilities(F.struct(*_inputs(self.features, self.by))))
 
@@ -101,6 +101,7 @@ def fit_boosted_trees(
     keys: Sequence[str],
     by: str | None = None,
     settings: Boosting = Boosting(),
+    classes: int = 3,
 ) -> BoostedModels:
     """Fit a model for each value of `by`. A null feature counts as lower than every value.
 
@@ -109,109 +110,114 @@ def fit_boosted_trees(
     """
     rows = train.select(
         *_inputs(features, by),
-        F.col(label).alias("label"),
+        *((F.col(label) == value).alias(f"y{value}") for value in range(classes)),
         F.xxhash64(F.lit(settings.seed), *keys).alias("draw"),
     )
-    model_bytes = 8 * settings.iterations * settings.classes * 2**settings.depth
-    most = _MAX_MODEL_BYTES // model_bytes
+    most = _MAX_MODEL_BYTES // (8 * settings.iterations * classes * 2**settings.depth)
     sizes = dict(rows.groupBy("model").count().take(most + 1))
     if len(sizes) > most:
         raise ValueError(f"at most {most} models with these settings can be fitted at once")
     if not sizes:
         return BoostedModels({}, features, by)
 
-    shards = {model: settings.shards(size) for model, size in sizes.items()}
-    shard_count = F.map_from_arrays(F.lit(list(shards)), F.lit(list(shards.values())))
-    rows = rows.withColumn("shard", F.pmod("draw", shard_count[F.col("model")]))
-    splits = _search_splits(rows, shards, settings)
-    leaves = _fit_leaves(rows, shards, splits, settings)
+    shards, total = {}, 0
+    for model, size in sorted(sizes.items()):
+        shards[model] = range(total, total + settings.shards(size))
+        total = shards[model].stop
+    shard = F.coalesce(
+        *(
+            F.when(F.col("model") == model, own.start + F.pmod("draw", F.lit(len(own))))
+            for model, own in shards.items()
+        )
+    )
+    # Shards are few bytes but much work, so they are dealt out evenly and never merged by size.
+    tasks = min(total, max(train.sparkSession.sparkContext.defaultParallelism, total // 8))
+    dealt = rows.withColumn("shard", shard.cast("int")).repartitionById(tasks, "shard")
+
+    splits = _search_splits(dealt.groupBy("shard"), shards, settings)
+    leaves = _fit_leaves(dealt.groupBy("shard"), splits, settings)
     forests = {model: Forest(*splits[model], leaves[model]) for model in sizes}
     return BoostedModels(forests, features, by)
 
 
-def _search_splits(rows: DataFrame, shards: dict[str, int], settings: Boosting) -> dict:
+def _search_splits(grouped: GroupedData, shards: dict[str, range], settings: Boosting) -> dict:
     """First pass: each model's features and thresholds.
 
-    A shard supplies every `stride`-th tree at most, so it boosts in steps that much longer.
+    A model's shards take turns, tree by tree. Each supplies at most one of `stride` consecutive
+    trees, and so boosts in steps that are `stride` times as long.
     """
     trees, depth, l2 = settings.iterations, settings.depth, settings.l2
 
-    def search(key: tuple, shard: pd.DataFrame) -> pd.DataFrame:
-        model, number = key
-        stride = min(shards[model], _MAX_STRIDE)
-        x, truth = _examples(shard, settings)
+    def search(shard: pd.DataFrame) -> pd.DataFrame:
+        model, number = shard["model"].iat[0], shard["shard"].iat[0]
+        turns, stride = shards[model], min(len(shards[model]), _MAX_STRIDE)
+        x, truth = _examples(shard)
         thresholds, binned = quantile_bins(x, settings.bins)
-        scores, found = np.zeros_like(truth), []
-        for stage in range(math.ceil(trees / stride)):
-            errors, leaf, tree = truth - softmax(scores), np.zeros(len(shard), np.intp), []
+        scores, supplied = np.zeros_like(truth), []
+        own_trees = {tree // stride: tree for tree in range(turns.index(number), trees, len(turns))}
+        for stage in range(max(own_trees, default=-1) + 1):
+            chances, leaf, questions = softmax(scores), np.zeros(len(shard), np.intp), []
             for _ in range(depth):
-                feature, border = best_split(binned, settings.bins, leaf, errors, l2)
+                feature, border = best_split(binned, settings.bins, leaf, truth - chances, l2)
                 leaf += leaf + (binned[feature] > border)
-                tree.append((feature, thresholds[feature, border]))
-            values = newton_step(leaf, truth, scores, 2**depth, l2)
-            scores += min(1.0, stride * settings.learning_rate) * values[:, leaf]
-            found.append((model, number, stage, *map(list, zip(*tree))))
-        return pd.DataFrame(found)
-
-    schema = "model string, shard bigint, stage int, features array<int>, thresholds array<double>"
-    found = _by_shard(rows, shards).applyInPandas(search, schema)
-    turn = F.xxhash64(F.lit(settings.seed), "stage", "shard")
-    offered = first_rows(found, ["model", "stage"], [turn], _MAX_STRIDE, "turn")
-    table = offered.toArrow().to_pandas().sort_values(["stage", "turn"])
+                questions.append((feature, thresholds[feature, border]))
+            step = newton_step(leaf, truth, chances, 2**depth, l2)
+            scores += min(1.0, stride * settings.learning_rate) * step.take(leaf, axis=1)
+            if stage in own_trees:
+                supplied.append((model, own_trees[stage], *map(list, zip(*questions))))
+        return pd.DataFrame(supplied)
+
+    schema = "model string, tree int, features array<int>, thresholds array<double>"
     splits = {}
-    for model, offers in table.groupby("model"):
-        chosen = offers.iloc[np.arange(trees) * len(offers) // trees]
-        splits[model] = (np.stack(chosen["features"]), np.stack(chosen["thresholds"]))
+    for model, supplied in _collect_trees(grouped.applyInPandas(search, schema)):
+        # A shard that drew no rows misses its turns; the other trees are repeated to fill them.
+        filled = supplied.iloc[np.arange(trees) * len(supplied) // trees]
+        splits[model] = (np.stack(filled["features"]), np.stack(filled["thresholds"]))
     return splits
 
 
-def _fit_leaves(rows: DataFrame, shards: dict[str, int], splits: dict, settings: Boosting) -> dict:
+def _fit_leaves(grouped: GroupedData, splits: dict, settings: Boosting) -> dict:
     """Second pass: each model's leaf values, the mean of its shards' weighted by their rows."""
-    shared = rows.sparkSession.sparkContext.broadcast(splits)
 
-    def fit(key: tuple, shard: pd.DataFrame) -> pd.DataFrame:
-        x, truth = _examples(shard, settings)
+    def fit(shard: pd.DataFrame) -> pd.DataFrame:
+        model = shard["model"].iat[0]
+        x, truth = _examples(shard)
         scores, fitted = np.zeros_like(truth), []
-        for tree, questions in enumerate(zip(*shared.value[key[0]])):
+        for tree, questions in enumerate(zip(*splits[model])):
             leaf = leaf_numbers(x, *questions)
-            step = newton_step(leaf, truth, scores, 2**settings.depth, settings.l2)
+            step = newton_step(leaf, truth, softmax(scores), 2**settings.depth, settings.l2)
             values = settings.learning_rate * step
-            scores += values[:, leaf]
-            fitted.append((key[0], tree, float(len(shard)), values.ravel()))
+            scores += values.take(leaf, axis=1)
+            fitted.append((model, tree, float(len(shard)), values.ravel()))
         return pd.DataFrame(fitted)
 
     mean = vector_to_array(Summarizer.mean(array_to_vector(F.col("leaves")), F.col("rows")))
     averaged = (
-        _by_shard(rows, shards)
-        .applyInPandas(fit, "model string, tree int, rows double, leaves array<double>")
+        grouped.applyInPandas(fit, "model string, tree int, rows double, leaves array<float>")
         .groupBy("model", "tree")
         .agg(mean.alias("leaves"))
     )
-    models = averaged.toArrow().to_pandas().sort_values("tree").groupby("model")
-    shared.destroy()
-    shape = (settings.iterations, settings.classes, -1)
-    return {model: np.stack(trees["leaves"]).reshape(shape) for model, trees in models}
+    shape = (settings.iterations, -1, 2**settings.depth)
+    return {model: np.stack(t["leaves"]).reshape(shape) for model, t in _collect_trees(averaged)}
 
 
 def _inputs(features: Sequence[str], by: str | None) -> list[Column]:
-    lowest = F.lit(-math.inf)
-    values = [F.nanvl(F.coalesce(F.col(name).cast("double"), lowest), lowest) for name in features]
     model = F.col(by).cast("string") if by else F.lit("")
-    return [model.alias("model"), *(value.alias(f"x{i}") for i, value in enumerate(values))]
+    values = (F.col(name).cast("double").alias(f"x{i}") for i, name in enumerate(features))
+    return [model.alias("model"), *values]
 
 
 def _matrix(rows: pd.DataFrame) -> np.ndarray:
-    return np.ascontiguousarray(rows.filter(regex=r"^x\d+$").to_numpy().T)
+    """The features of some rows, with minus infinity for what is missing."""
+    return np.fmax(rows.filter(regex=r"^x\d").to_numpy().T, -np.inf, order="C")
 
 
-def _examples(shard: pd.DataFrame, settings: Boosting) -> tuple[np.ndarray, np.ndarray]:
+def _examples(shard: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """A shard's features and one-hot labels, in an order that no shuffle can change."""
     ordered = shard.sort_values("draw")
-    return _matrix(ordered), np.eye(settings.classes)[:, ordered["label"]].copy()
+    return _matrix(ordered), np.ascontiguousarray(ordered.filter(regex=r"^y\d").T, np.float32)
 
 
-def _by_shard(rows: DataFrame, shards: dict[str, int]):
-    """Shards are few bytes but much work, so their tasks must not be merged by size."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(sum(shards.values()), 2 * cores)
-    return rows.repartition(tasks, "model", "shard").groupBy("model", "shard")
+def _collect_trees(trees: DataFrame):
+    """One row per model and tree, grouped by model and in tree order."""
+    return trees.toArrow().to_pandas().sort_values("tree").groupby("model")

@@ -66,6 +66,24 @@ def classification_report(scored: DataFrame, by: Sequence[str] = ()) -> DataFram
     return scores.select(*by, F.inline(F.concat(class_lines, summary_lines)))
 
 
+def calibration(scored: DataFrame, probabilities: Sequence[str], bands: int = 10) -> DataFrame:
+    """Per class and `band` of forecast probability: how often the class really came about."""
+    chance, came_about = F.col("chance"), (F.col("target") == F.col("class")).cast("double")
+    band = F.least(F.floor(chance * bands), F.lit(bands - 1)).cast("int")
+    return (
+        scored.select("target", F.posexplode(F.array(*probabilities)).alias("class", "chance"))
+        .where(chance.isNotNull())
+        .groupBy("class", band.alias("band"))
+        .agg(
+            F.count("*").alias("teams"),
+            F.avg(chance).alias("mean_probability"),
+            F.avg(came_about).alias("observed_share"),
+            F.avg((chance - came_about) ** 2).alias("brier_score"),
+        )
+        .withColumnRenamed("class", "target")
+    )
+
+
 def regression_metrics(
     scored: DataFrame, truth: str, prediction: str, by: Sequence[str] = ()
 ) -> DataFrame:

@@ -1,45 +1,70 @@
 """The rank model: a random forest from a team's home profile to its final rank."""
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.features import PROFILE_MEANS
+from touchline.operators.features import PROFILE_KEY, PROFILE_MEANS
+from touchline.runtime import materialize
 
 RANK_FEATURES = ["points_home", *PROFILE_MEANS, "goal_difference_home"]
 
+# Every task sends statistics for all open tree nodes, so few full tasks beat many small ones.
+_MIN_TASK_ROWS = 2_000
+_MAX_TASK_ROWS = 250_000
+_MIN_TASKS = 8
+
+
+@dataclass(frozen=True)
+class Bagging:
+    """Settings of the forest. `depth` bounds the model's size, which else grows with the data."""
+
+    trees: int = 100
+    depth: int = 8
+    seed: int = 40
+
 
 def fit_rank_regressor(
     train: DataFrame,
     features: Sequence[str] = RANK_FEATURES,
-    trees: int = 100,
-    max_depth: int = 8,
-    seed: int = 40,
+    keys: Sequence[str] = PROFILE_KEY,
+    settings: Bagging = Bagging(),
 ) -> PipelineModel:
-    """Learn `rank_home`; every split may use every feature.
+    """Learn `rank_home`; every split may use every feature. Without rows it predicts null.
 
-    `max_depth` bounds the size of the model, which would otherwise grow with the training set.
+    The forest draws its samples by position, so the rows are first laid out by their `keys`.
+    Equal data then gives an equal model on any cluster.
     """
+    rows = train.count()
+    if rows == 0:
+        nothing = "SELECT *, CAST(NULL AS DOUBLE) AS predicted_rank FROM __THIS__"
+        return PipelineModel([SQLTransformer(statement=nothing)])
+
+    tasks = max(min(_MIN_TASKS, rows // _MIN_TASK_ROWS), math.ceil(rows / _MAX_TASK_ROWS))
+    laid_out = materialize(_finite(train).repartition(tasks, *keys).sortWithinPartitions(*keys))
+    assembler = VectorAssembler(inputCols=list(features), outputCol="_features")
     forest = RandomForestRegressor(
         featuresCol="_features",
         labelCol="rank_home",
         predictionCol="predicted_rank",
-        numTrees=trees,
-        maxDepth=max_depth,
+        numTrees=settings.trees,
+        maxDepth=settings.depth,
         featureSubsetStrategy="all",
-        seed=seed,
+        seed=settings.seed,
     )
-    assembler = VectorAssembler(inputCols=list(features), outputCol="_features")
-    return Pipeline(stages=[assembler, forest]).fit(train)
+    return Pipeline(stages=[assembler, forest]).fit(laid_out)
 
 
-def predict_rank(model: PipelineModel, profiles: DataFrame, name: str = "predicted_rank") -> DataFrame:
+def predict_rank(model: PipelineModel, df: DataFrame, name: str = "predicted_rank") -> DataFrame:
     """Add the model's rank, neither rounded nor clipped."""
-    return model.transform(profiles).drop("_features").withColumnRenamed("predicted_rank", name)
+    scored = model.transform(_finite(df)).drop("_features")
+    return scored.withColumnRenamed("predicted_rank", name)
 
 
 def save_model(model: PipelineModel, path: str) -> None:
@@ -49,3 +74,12 @@ def save_model(model: PipelineModel, path: str) -> None:
 
 def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
+
+
+def _finite(df: DataFrame) -> DataFrame:
+    """MLlib refuses infinite values. A huge one takes the same way through a tree."""
+
+    def limited(value: Column) -> Column:
+        return F.when(value > 1e300, 1e300).when(value < -1e300, -1e300).otherwise(value)
+
+    return df.withColumns({name: limited(df[name]) for name, kind in df.dtypes if kind == "double"})

@@ -1,20 +1,21 @@
 """The array arithmetic that `boosting` runs on one shard of rows.
 
 Trees are symmetric: every node of a level asks the same question, `x[feature] > threshold`, so
-a tree is `depth` questions and its leaves are numbered by the answers.
+a tree is `depth` questions and its leaves are numbered by the answers. Arrays have one column
+per row of the shard.
 """
 
 import numpy as np
 
 
 def softmax(scores: np.ndarray) -> np.ndarray:
-    """Class probabilities from scores, both of shape (classes, rows)."""
+    """Class probabilities from class scores."""
     odds = np.exp(scores - scores.max(axis=0))
     return odds / odds.sum(axis=0)
 
 
 def leaf_numbers(x: np.ndarray, features: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
-    """The leaf of one tree that each row falls into. `x` has the shape (features, rows)."""
+    """The leaf of one tree that each row falls into."""
     leaf = np.zeros(x.shape[1], dtype=np.intp)
     for feature, threshold in zip(features, thresholds):
         leaf += leaf + (x[feature] > threshold)
@@ -22,13 +23,12 @@ def leaf_numbers(x: np.ndarray, features: np.ndarray, thresholds: np.ndarray) ->
 
 
 def newton_step(
-    leaf: np.ndarray, truth: np.ndarray, scores: np.ndarray, leaves: int, l2: float
+    leaf: np.ndarray, truth: np.ndarray, chances: np.ndarray, leaves: int, l2: float
 ) -> np.ndarray:
-    """The values (classes, leaves) that lower the log loss most, under an L2 penalty."""
-    chances = softmax(scores)
+    """The value of each class and leaf that lowers the log loss most, under an L2 penalty."""
     gradient = [np.bincount(leaf, row, leaves) for row in truth - chances]
     curvature = [np.bincount(leaf, row, leaves) for row in chances * (1 - chances)]
-    return np.array(gradient) / (np.array(curvature) + l2)
+    return (np.array(gradient) / (np.array(curvature) + l2)).astype(chances.dtype)
 
 
 def quantile_bins(x: np.ndarray, bins: int) -> tuple[np.ndarray, np.ndarray]:
@@ -40,13 +40,12 @@ def quantile_bins(x: np.ndarray, bins: int) -> tuple[np.ndarray, np.ndarray]:
 def best_split(
     binned: np.ndarray, bins: int, leaf: np.ndarray, errors: np.ndarray, l2: float
 ) -> tuple[int, int]:
-    """The feature and bin at which splitting all leaves explains most of the `errors`."""
-    width = len(binned)
-    shape = (leaf.max() + 1, width, bins)
-    cells = ((leaf * width + np.arange(width)[:, None]) * bins + binned).ravel()
+    """The feature and threshold number at which splitting all leaves explains most `errors`."""
+    width, leaves = len(binned), leaf.max() + 1
+    cells = ((binned + bins * np.arange(width)[:, None]) * leaves + leaf).ravel()
     weights = [None, *np.tile(errors, width)]
-    sums = np.array([np.bincount(cells, row, np.prod(shape)) for row in weights])
-    below = sums.reshape(-1, *shape).cumsum(axis=-1)
-    above = below[..., -1:] - below
+    histograms = np.float32([np.bincount(cells, row, width * bins * leaves) for row in weights])
+    below = np.tri(bins, dtype=np.float32) @ histograms.reshape(-1, width, bins, leaves)
+    above = below[:, :, -1:] - below
     gain = sum((side[1:] ** 2).sum(axis=0) / (side[0] + l2) for side in (below, above))
-    return divmod(int(gain.sum(axis=0)[:, :-1].argmax()), bins - 1)
+    return divmod(int(gain.sum(axis=-1)[:, :-1].argmax()), bins - 1)

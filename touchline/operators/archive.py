@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from touchline.domain import ARCHIVE_SEASONS, MATCH_KEY
 from touchline.operators.cleaning import nans_to_null, normalize_percent
-from touchline.operators.ordering import number_rows, running_sums
+from touchline.operators.ordering import first_rows, number_rows, running_sums
+from touchline.operators.skew import chunk_of, spread_join
 from touchline.operators.squads import join_squad_values
 from touchline.operators.standings import join_standings
 
@@ -40,13 +41,29 @@ def season_blocks(archive: DataFrame, seasons: Sequence[str] = ARCHIVE_SEASONS)
     return named.select("league", "block", "season", "matches", "first_seq", "last_seq")
 
 
+def recover_seasons(archive: DataFrame, seasons: Sequence[str] = ARCHIVE_SEASONS) -> DataFrame:
+    """Add the `season` that `segment_seasons` and `season_names` would give.
+
+    Naming needs only the rows that open a league's first few blocks, so the archive is neither
+    sorted nor, as long as these can be broadcast, shuffled.
+    """
+    blocks = range(1, len(seasons) + 2)
+    openers = first_rows(archive.where(F.col("id") == 1), ["league"], ["seq"], blocks[-1], "_nth")
+    starts = openers.groupBy("league").agg(
+        *(F.max(F.when(F.col("_nth") == n, F.col("seq"))).alias(f"_start{n}") for n in blocks)
+    )
+    block = F.greatest(*(F.when(F.col("seq") >= F.col(f"_start{n}"), n - 1) for n in blocks))
+    joined = spread_join(archive, starts, ["league"], chunk_of(archive, "seq"), "left")
+    return season_names(joined.withColumn("block", block), seasons).select(*archive.columns, "season")
+
+
 def load_archive(archive: DataFrame, seasons: Sequence[str] = ARCHIVE_SEASONS) -> DataFrame:
     """The archive ready for analysis: possession as numbers, no NaN, and a `season` column.
 
     An archive that has none gets its seasons from the row order.
     """
     if "season" not in archive.columns:
-        archive = season_names(segment_seasons(archive), seasons).drop("block")
+        archive = recover_seasons(archive, seasons)
     clean = normalize_percent(nans_to_null(archive), ["possession_home", "possession_away"])
     return clean.select("seq", *MATCH_KEY, *clean.drop("seq", *MATCH_KEY).columns)
 

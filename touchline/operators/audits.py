@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from touchline.domain import (
     CUTOFFS,
+    FETCH_ORDER,
     LEAGUE_SEASON,
     MATCH_KEY,
     NUMERIC_STEMS,
@@ -15,11 +16,15 @@ from touchline.domain import (
     TEAM_SEASON,
     side_column,
 )
-from touchline.functions.text import percent
+from touchline.functions.football import finish_class, match_points
+from touchline.functions.text import ALL_MONEY_UNITS, money_millions, percent
 from touchline.operators.archive import segment_seasons
-from touchline.operators.cleaning import first_reason, nans_to_null, normalize_percent
+from touchline.operators.cleaning import first_reason, nans_to_null, normalize_percent, with_parsed
 from touchline.operators.features import PROFILE_KEY, complete_home_matches
-from touchline.operators.ordering import first_rows
+from touchline.operators.league_tables import season_rank
+from touchline.operators.ordering import first_rows, rank_rows
+from touchline.operators.results import SCORES, valid_results
+from touchline.operators.squads import MONEY_CELLS
 from touchline.operators.team_matches import HOME_FIRST, STORED, match_order, up_to_cutoffs
 
 
@@ -157,3 +162,60 @@ def profile_collisions(archive: DataFrame) -> DataFrame:
         )
         .where(F.col("seasons") > 1)
     )
+
+
+def tiebreak_labels(records: DataFrame) -> DataFrame:
+    """The teams whose finish class rests on their name.
+
+    Labels rank teams that are level on points by name. Leagues go by goal difference and then
+    goals scored, which gives `sporting_rank` and `sporting_target`.
+    """
+    sporting = ["points_total", "goal_difference", "goals_for"]
+    teams = records.withColumn("goal_difference", F.col("goals_for") - F.col("goals_against"))
+    by_name = season_rank(teams.select(*TEAM_SEASON, *sporting))
+    both = rank_rows(by_name, LEAGUE_SEASON, [*sporting, "team"], "place", descending=sporting)
+    return both.select(
+        *TEAM_SEASON,
+        "points_total",
+        "rank",
+        finish_class(F.col("rank")).alias("target"),
+        F.col("place").cast("int").alias("sporting_rank"),
+        finish_class(F.col("place")).alias("sporting_target"),
+    ).where(F.col("target") != F.col("sporting_target"))
+
+
+def zeroed_values(snapshots: DataFrame) -> DataFrame:
+    """Per league-season and money cell, the squads that count as 0 for being worth thousands."""
+    cells = snapshots.unpivot(LEAGUE_SEASON, MONEY_CELLS, "cell", "text")
+    text = F.col("text")
+    values = with_parsed(
+        cells, {"stored": money_millions(text), "meant": money_millions(text, ALL_MONEY_UNITS)}
+    )
+    is_zeroed = (F.col("stored") == 0) & (F.col("meant") > 0)
+    return values.groupBy(*LEAGUE_SEASON, "cell").agg(
+        F.count("stored").alias("squads"),
+        F.count_if(is_zeroed).alias("zeroed"),
+        F.sum(F.when(is_zeroed, F.col("meant")).otherwise(0.0)).alias("lost_mil_eur"),
+    )
+
+
+def score_revisions(results: DataFrame) -> DataFrame:
+    """The matches whose first and last valid listings differ in score."""
+    listing, score = F.struct(*FETCH_ORDER), F.struct(*SCORES)
+
+    def winner(version: str) -> Column:
+        return match_points(F.col(f"{version}.home_score"), F.col(f"{version}.away_score"))
+
+    return (
+        valid_results(results)
+        .groupBy(*LEAGUE_SEASON, "match_id")
+        .agg(F.min_by(score, listing).alias("first"), F.max_by(score, listing).alias("last"))
+        .where(F.col("first") != F.col("last"))
+        .select(
+            *LEAGUE_SEASON,
+            "match_id",
+            *(F.col(f"first.{name}").alias(f"first_{name}") for name in SCORES),
+            "last.*",
+            (winner("first") != winner("last")).alias("changes_points"),
+        )
+    )

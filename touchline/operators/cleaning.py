@@ -35,6 +35,16 @@ def nans_to_null(df: DataFrame) -> DataFrame:
     return df.withColumns({name: nan_to_null(name) for name, kind in df.dtypes if kind == "double"})
 
 
+def with_parsed(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add new columns that are costly to compute, and compute them once.
+
+    Spark copies a plain column's expression into every filter on it, which would parse the text
+    again and again. It does not look through a generator, even one of a single row.
+    """
+    row = F.struct(*(value.alias(name) for name, value in columns.items()))
+    return df.select("*", F.inline(F.array(row)))
+
+
 def first_reason(failures: Mapping[str, Column]) -> Column:
     """The first name whose condition holds; null if none does."""
     return F.coalesce(*(F.when(failed, reason) for reason, failed in failures.items()))
@@ -49,7 +59,7 @@ def cast_or_reject(
     with null in all typed columns, its first `reject_reason`, and its text as JSON in `raw_cells`.
     """
     values = {name: value for group in casts.values() for name, value in group.items()}
-    typed = df.withColumns({f"_{name}": value for name, value in values.items()})
+    typed = with_parsed(df, {f"_{name}": value for name, value in values.items()})
     reason = F.coalesce(
         *(F.when(F.isnull(f"_{name}"), why) for why, group in casts.items() for name in group)
     )

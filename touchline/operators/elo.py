@@ -1,6 +1,6 @@
 """Elo ratings, updated match by match and carried across seasons."""
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,9 +9,8 @@ from touchline.operators.pools import split_into_pools
 from touchline.operators.skew import chunk_of
 from touchline.runtime import materialize
 
-_RATINGS = """
-    league string, season string, team string, matches bigint, rating_start double,
-    rating_end double"""
+_FIGURES = {"matches": "bigint", "rating_start": "double", "rating_end": "double"}
+_RATINGS = "league string, season string, team string, " + ", ".join(map(" ".join, _FIGURES.items()))
 _SLICE = [*LEAGUE_SEASON, "chunk"]
 
 
@@ -27,22 +26,22 @@ def elo_ratings(matches: DataFrame, initial: float = 1500.0, k_factor: float = 2
         (F.col("home_team") != F.col("away_team")) & home.isNotNull() & away.isNotNull()
     ).select(*MATCH_KEY, "home_team", "away_team", result)
 
-    def replay_pool(pool: pd.DataFrame) -> pd.DataFrame:
+    def replay_pool(pool: pa.Table) -> pa.Table:
         return _replay(pool, {}, initial, k_factor)
 
     pools, oversized = split_into_pools(counted, ["league"])
-    ratings = pools.groupBy("league", "pool").applyInPandas(replay_pool, _RATINGS)
+    ratings = pools.groupBy("league", "pool").applyInArrow(replay_pool, _RATINGS)
     if oversized is None:
         return ratings
     return ratings.unionByName(_replay_in_slices(oversized, initial, k_factor))
 
 
 def _replay(
-    matches: pd.DataFrame, ratings: dict[str, float], initial: float, k_factor: float
-) -> pd.DataFrame:
+    matches: pa.Table, ratings: dict[str, float], initial: float, k_factor: float
+) -> pa.Table:
     """Apply matches of one league to `ratings`, and return a row per season and team."""
-    ordered = matches.sort_values(["season", "id"])
-    columns = (ordered[name].tolist() for name in ("season", "home_team", "away_team", "result"))
+    ordered = matches.sort_by([("season", "ascending"), ("id", "ascending")])
+    columns = (_values(ordered, name) for name in ("season", "home_team", "away_team", "result"))
     seasons = {}
     for season, home, away, result in zip(*columns):
         home_before, away_before = ratings.get(home, initial), ratings.get(away, initial)
@@ -51,8 +50,13 @@ def _replay(
         for team, before in ((home, home_before), (away, away_before)):
             played, start, _ = seasons.get((season, team), (0, before, None))
             seasons[season, team] = (played + 1, start, ratings[team])
-    league = matches["league"].iat[0]
-    return pd.DataFrame([(league, *key, *line) for key, line in seasons.items()])
+    league = matches["league"][0].as_py()
+    rows = [(league, *key, *line) for key, line in seasons.items()]
+    return pa.table(list(map(list, zip(*rows))), [*TEAM_SEASON, *_FIGURES])
+
+
+def _values(table: pa.Table, column: str) -> list:
+    return table[column].to_numpy().tolist()
 
 
 def _replay_in_slices(matches: DataFrame, initial: float, k_factor: float) -> DataFrame:
@@ -64,14 +68,14 @@ def _replay_in_slices(matches: DataFrame, initial: float, k_factor: float) -> Da
     """
     sliced = materialize(matches.withColumn("chunk", chunk_of(matches, "id")))
 
-    def replay_slice(games: pd.DataFrame, teams: pd.DataFrame) -> pd.DataFrame:
-        rated = _replay(games, dict(zip(teams["team"], teams["due"])), initial, k_factor)
-        rated[len(rated.columns)] = games["chunk"].iat[0]
-        return rated
+    def replay_slice(games: pa.Table, teams: pa.Table) -> pa.Table:
+        guessed = dict(zip(_values(teams, "team"), _values(teams, "due")))
+        rated = _replay(games, guessed, initial, k_factor)
+        return rated.append_column("chunk", pa.repeat(games["chunk"][0], len(rated)))
 
     def replay(games: DataFrame, starts: DataFrame) -> DataFrame:
         both = games.groupBy(*_SLICE).cogroup(starts.groupBy(*_SLICE))
-        return both.applyInPandas(replay_slice, f"{_RATINGS}, chunk bigint")
+        return both.applyInArrow(replay_slice, f"{_RATINGS}, chunk bigint")
 
     teams = sliced.select(*_SLICE, F.explode(F.array("home_team", "away_team")).alias("team"))
     rated = replay(sliced, materialize(teams.distinct().withColumn("due", F.lit(initial))))

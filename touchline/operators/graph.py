@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,11 +22,12 @@ def connected_components(
     small, large = split_by_size(edges, keys)
     schema = edges.toDF(*keys, "name", "component").schema
 
-    def solve(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        roots = _union_find(zip(group["high"], group["low"]))
-        return pd.DataFrame([(*key, *named) for named in roots.items()], columns=schema.names)
+    def solve(group: pa.Table) -> pa.Table:
+        roots = _union_find(zip(group["high"].to_pylist(), group["low"].to_pylist()))
+        shared = {key: pa.repeat(group[key][0], len(roots)) for key in keys}
+        return pa.table({**shared, "name": list(roots), "component": list(roots.values())})
 
-    components = small.groupBy(*keys).applyInPandas(solve, schema)
+    components = small.groupBy(*keys).applyInArrow(solve, schema)
     return components if large is None else components.union(_contract_to_stars(large, keys))
 
 

@@ -59,9 +59,10 @@ def rank_rows(
     """Number each group's rows from 1, in an order of any columns.
 
     Chunks are the partitions of a range shuffle. Its bounds come from a sample, so the chunks
-    are stored before they are counted.
+    are stored before they are counted. The sample is drawn behind a rebalance, which keeps it
+    from computing `df` a second time.
     """
-    ranged = df.repartitionByRange(*keys, *_sort_order(order, descending))
+    ranged = df.hint("rebalance").repartitionByRange(*keys, *_sort_order(order, descending))
     chunked = materialize(ranged.withColumn(_CHUNK, F.spark_partition_id()))
     return _sum_across_chunks(chunked, keys, [_CHUNK], order, {name: F.lit(1)}, descending)
 

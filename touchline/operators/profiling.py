@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from touchline.domain import LEAGUE_SEASON, NUMERIC_STEMS, SIDES, TEAM_SEASON, side_column
 from touchline.functions.text import trimmed
+from touchline.operators.cleaning import nans_to_null
 from touchline.operators.skew import spread_join
 from touchline.operators.team_matches import xg_difference
-from touchline.runtime import materialize
+from touchline.runtime import materialize, shuffle_tasks
 
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 
@@ -29,8 +30,7 @@ def coverage_counts(sides: DataFrame) -> DataFrame:
         )
     )
     seasons = teams.groupBy(*LEAGUE_SEASON).agg(F.sum("team_rows").alias("season_rows"))
-    tasks = int(sides.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salt = F.pmod(F.xxhash64("team"), F.lit(tasks))
+    salt = F.pmod(F.xxhash64("team"), F.lit(shuffle_tasks(sides.sparkSession)))
     counted = spread_join(teams.where(F.isnotnull("team")), seasons, LEAGUE_SEASON, salt)
     return counted.withColumn("total_rows", teams.agg(F.sum("team_rows")).scalar())
 
@@ -134,3 +134,21 @@ def extraction_health(parsed: DataFrame) -> DataFrame:
         F.count_if(usable).alias("usable"),
         F.sum("elements").alias("row_elements"),
     )
+
+
+def column_profile(df: DataFrame) -> DataFrame:
+    """One row per column: its place and type, the table's `rows`, and how many are `filled`.
+
+    NaN does not count as filled.
+    """
+    lines = [
+        F.struct(
+            F.lit(place).alias("place"),
+            F.lit(name).alias("column_name"),
+            F.lit(kind).alias("data_type"),
+            F.count("*").alias("rows"),
+            F.count(name).alias("filled"),
+        )
+        for place, (name, kind) in enumerate(df.dtypes, 1)
+    ]
+    return nans_to_null(df).agg(F.array(*lines).alias("lines")).select(F.inline("lines"))

@@ -14,7 +14,7 @@ from touchline.domain import (
 )
 from touchline.functions.football import match_id_in_link, stats_url
 from touchline.functions.text import to_integer, trimmed
-from touchline.operators.cleaning import accepted_rows, first_reason, trim_columns
+from touchline.operators.cleaning import accepted_rows, first_reason, with_parsed
 from touchline.operators.ordering import number_rows
 from touchline.operators.skew import splittable
 from touchline.operators.statistics import pivot_match_stats, type_match_stats
@@ -33,8 +33,9 @@ def match_keys(results: DataFrame, url_template: str = STATS_URL) -> DataFrame:
 
 def played_results(results: DataFrame) -> DataFrame:
     """The trimmed results that have both teams, a link and two integer scores."""
-    scored = results.withColumns({score: to_integer(F.col(score)) for score in SCORES})
-    return scored.dropna(subset=RESULT_CELLS)
+    parsed = with_parsed(results, {f"_{score}": to_integer(score) for score in SCORES})
+    scored = parsed.withColumns({score: F.col(f"_{score}") for score in SCORES})
+    return scored.select(*results.columns).dropna(subset=RESULT_CELLS)
 
 
 def check_results(results: DataFrame) -> DataFrame:
@@ -42,12 +43,8 @@ def check_results(results: DataFrame) -> DataFrame:
 
     A row is rejected as `missing_field`, `bad_link` or `bad_score`, whichever applies first.
     """
-    parsed = trim_columns(results, RESULT_CELLS).withColumns(
-        {
-            "match_id": match_id_in_link(F.col("link")),
-            **{f"_{score}": to_integer(F.col(score)) for score in SCORES},
-        }
-    )
+    scores = {f"_{score}": to_integer(score) for score in SCORES}
+    parsed = with_parsed(results, {"match_id": match_id_in_link(trimmed("link")), **scores})
     reason = first_reason(
         {
             "missing_field": F.greatest(*map(F.isnull, RESULT_CELLS)),
@@ -56,8 +53,9 @@ def check_results(results: DataFrame) -> DataFrame:
         }
     )
     return parsed.select(
-        *results.drop(*SCORES, "link").columns,
+        *results.drop(*RESULT_CELLS).columns,
         "match_id",
+        *(trimmed(team).alias(team) for team in TEAMS),
         *(F.col(f"_{score}").alias(score) for score in SCORES),
         reason.alias("reject_reason"),
         F.struct(*RESULT_CELLS).alias("raw_cells"),

@@ -2,14 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from touchline.domain import FETCH_ORDER, LEAGUE_SEASON
-from touchline.runtime import chunk_rows, materialize, task_rows
-
-# A list of group keys is broadcast only up to this length.
-BROADCAST_KEYS = 50_000
+from touchline.runtime import broadcast_bytes, chunk_rows, materialize, task_rows
 
 
 def chunk_of(df: DataFrame, position: str) -> Column:
@@ -17,13 +14,26 @@ def chunk_of(df: DataFrame, position: str) -> Column:
     return F.expr(f"`{position}` div {chunk_rows(df.sparkSession)}")
 
 
+def lookup_table(df: DataFrame) -> DataFrame:
+    """Store the small side of a join, and broadcast it if its measured size allows.
+
+    Beyond that size it is shuffled, and adaptive execution splits the frequent keys.
+    """
+    stored, is_small = _store_and_measure(df)
+    return F.broadcast(stored) if is_small else stored
+
+
 def spread_join(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], salt: Column, how: str = "inner"
 ) -> DataFrame:
     """Join rows to a summary of their groups without sending a group to one task.
 
-    A summary row is copied once for each `salt` that its group has, so only large groups pay.
+    A summary that is measured to be small is broadcast. Otherwise the join is salted: a summary
+    row is copied once for each `salt` that its group has, so only large groups pay.
     """
+    summary, is_small = _store_and_measure(summary)
+    if is_small:
+        return rows.join(F.broadcast(summary), list(keys), how)
     salted = rows.withColumn("_salt", salt)
     copies = salted.select(*keys, "_salt").distinct().join(summary, list(keys))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
@@ -47,12 +57,9 @@ def latest(df: DataFrame, keys: Sequence[str], order: Sequence[str] = FETCH_ORDE
 
 def season_snapshot(feed: DataFrame, pick=F.max) -> DataFrame:
     """The distinct rows of each league-season's latest fetch, or with `F.min` of its first."""
-    chunked = feed.withColumn("_chunk", chunk_of(feed, "pos"))
-    keys = [*LEAGUE_SEASON, "fetch_id", "_chunk"]
-    picked = pick("fetch_id").over(Window.partitionBy(*LEAGUE_SEASON))
-    chunks = chunked.select(*keys).distinct().withColumn("_picked", picked)
-    wanted = chunks.where(F.col("fetch_id") == F.col("_picked"))
-    return chunked.join(wanted, keys, "semi").distinct().select(*feed.columns)
+    picked = feed.groupBy(*LEAGUE_SEASON).agg(pick("fetch_id").alias("fetch_id"))
+    rows = spread_join(feed, picked, picked.columns, chunk_of(feed, "pos"), "semi")
+    return rows.select(*feed.columns).distinct()
 
 
 def newer_fetches(feed: DataFrame, loaded: DataFrame) -> DataFrame:
@@ -67,10 +74,16 @@ def split_by_size(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFr
     """The rows of groups that fit into one task, and those of all others, or None without any."""
     sizes = df.groupBy(*keys).count()
     large = sizes.where(F.col("count") > task_rows(df.sparkSession)).select(*keys)
-    large_groups = large.count()
-    if large_groups == 0:
+    if large.count() == 0:
         return df, None
-    large = materialize(large)
-    if large_groups <= BROADCAST_KEYS:
-        large = F.broadcast(large)
+    large = lookup_table(large)
     return df.join(large, list(keys), "anti"), df.join(large, list(keys), "semi")
+
+
+def _store_and_measure(df: DataFrame) -> tuple[DataFrame, bool]:
+    """Materialize a table of plain columns, and tell whether it is small enough to broadcast."""
+    texts = (name for name, kind in df.dtypes if kind == "string")
+    row_bytes = F.octet_length(F.concat_ws("", *texts)) + 16 * len(df.columns)
+    size = Observation()
+    stored = materialize(df.observe(size, F.coalesce(F.sum(row_bytes), F.lit(0)).alias("bytes")))
+    return stored, size.get["bytes"] <= broadcast_bytes(df.sparkSession)

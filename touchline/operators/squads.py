@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from touchline.domain import FETCH_ORDER, LEAGUE_SEASON, SIDES, TEAM_SEASON
 from touchline.functions.text import MONEY_UNITS, comma_decimal, money_millions, trimmed
 from touchline.operators.aliases import apply_aliases
-from touchline.operators.cleaning import accepted_rows, cast_or_reject, trim_columns
-from touchline.operators.skew import latest, season_snapshot, splittable
+from touchline.operators.cleaning import accepted_rows, cast_or_reject
+from touchline.operators.skew import latest, lookup_table, season_snapshot
 
 UNNAMED_TEAM = "UNKNOWN"
 MONEY_CELLS = ["market_value_avg", "market_value_total"]
@@ -25,10 +25,10 @@ def name_squads(rows: DataFrame) -> DataFrame:
 def normalize_squad_values(rows: DataFrame, units: dict[str, float] = MONEY_UNITS) -> DataFrame:
     """Turn age and money text into numbers. The first bad cell's name is the reason."""
     casts = {
-        "avg_age": {"avg_age": comma_decimal(F.col("avg_age"))},
+        "avg_age": {"avg_age": comma_decimal("avg_age")},
         **{cell: {f"{cell}_mil_eur": money_millions(F.col(cell), units)} for cell in MONEY_CELLS},
     }
-    return cast_or_reject(trim_columns(name_squads(rows), NUMBER_CELLS), NUMBER_CELLS, casts)
+    return cast_or_reject(name_squads(rows), NUMBER_CELLS, casts)
 
 
 def one_squad_per_team(squads: DataFrame, order: Sequence[str] = FETCH_ORDER) -> DataFrame:
@@ -44,7 +44,7 @@ def current_squads(rows: DataFrame, aliases: DataFrame) -> DataFrame:
 
 def join_squad_values(matches: DataFrame, squads: DataFrame) -> DataFrame:
     """Attach both sides' squads, one per team-season, as `home_avg_age` and so on."""
-    squads = splittable(squads.select(*TEAM_SEASON, *SQUAD_COLUMNS))
+    squads = lookup_table(squads.select(*TEAM_SEASON, *SQUAD_COLUMNS))
     for side in SIDES:
         names = {column: f"{side}_{column}" for column in SQUAD_COLUMNS}
         squad = squads.withColumnsRenamed({"team": f"{side}_team", **names})

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from touchline.domain import FETCH_ORDER, LEAGUE_SEASON, SIDES
 from touchline.functions.text import goal_pair, ordinal, to_integer
 from touchline.operators.cleaning import cast_or_reject, trim_columns
-from touchline.operators.skew import latest, splittable
+from touchline.operators.skew import latest, lookup_table
 
 RECORD = ["matches_played", "wins", "draws", "losses"]
 NUMBER_CELLS = ["rank", *RECORD, "goals", "goal_difference", "points"]
@@ -26,15 +26,15 @@ ATTACHED = ["team_name", "rank", "goal_difference", "points"]
 
 def type_standings(rows: DataFrame) -> DataFrame:
     """Turn the text of table rows into integers. The first bad cell's name is the reason."""
-    goals_for, goals_against = goal_pair(F.col("goals"))
+    goals_for, goals_against = goal_pair("goals")
     casts = {
-        "rank": {"rank": ordinal(F.col("rank"))},
+        "rank": {"rank": ordinal("rank")},
         "team_name": {"named": F.col("team_name")},
-        **{cell: {cell: to_integer(F.col(cell))} for cell in RECORD},
+        **{cell: {cell: to_integer(cell)} for cell in RECORD},
         "goals": {"goals_for": goals_for, "goals_against": goals_against},
-        **{cell: {cell: to_integer(F.col(cell))} for cell in ("goal_difference", "points")},
+        **{cell: {cell: to_integer(cell)} for cell in ("goal_difference", "points")},
     }
-    typed = cast_or_reject(trim_columns(rows, ["team_name", *NUMBER_CELLS]), NUMBER_CELLS, casts)
+    typed = cast_or_reject(trim_columns(rows, ["team_name"]), NUMBER_CELLS, casts)
     identity = rows.drop("team_name", *NUMBER_CELLS).columns
     return typed.select(*identity, *TYPED_COLUMNS, "reject_reason", "raw_cells")
 
@@ -48,7 +48,7 @@ def join_standings(
     matches: DataFrame, current: DataFrame, sides: Sequence[str] = SIDES
 ) -> DataFrame:
     """Attach each side's line of `current_standings` as `rank_home`, `points_away` and so on."""
-    lines = splittable(current.select(*LEAGUE_SEASON, *ATTACHED))
+    lines = lookup_table(current.select(*LEAGUE_SEASON, *ATTACHED))
     for side in sides:
         line = lines.select(
             *LEAGUE_SEASON,

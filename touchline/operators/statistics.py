@@ -1,7 +1,5 @@
 """From long statistic lines (`label`, `home_value`, `away_value`) to one typed row per match."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +8,7 @@ from touchline.functions.text import to_decimal, to_integer, trimmed
 from touchline.operators.cleaning import cast_or_reject, first_reason, trim_columns
 
 VALUES = ["home_value", "away_value"]
-_READERS = {"double": to_decimal, "int": to_integer, "string": lambda text: text}
+_READERS = {"double": to_decimal, "int": to_integer, "string": F.col}
 
 
 def name_statistics(lines: DataFrame) -> DataFrame:
@@ -82,9 +80,7 @@ def default_missing_stats(wide: DataFrame) -> DataFrame:
 def type_match_stats(wide: DataFrame) -> DataFrame:
     """Default and type wide text rows. The stem of the first bad statistic is the reason."""
     casts = {
-        s.stem: {
-            f"{s.stem}_{side}": _READERS[s.data_type](F.col(f"{s.stem}_{side}")) for side in SIDES
-        }
+        s.stem: {f"{s.stem}_{side}": _READERS[s.data_type](f"{s.stem}_{side}") for side in SIDES}
         for s in STATISTICS
     }
     return cast_or_reject(default_missing_stats(wide), STATISTIC_COLUMNS, casts)

@@ -10,7 +10,7 @@ residual, so `tolerance` is a guarantee.
 """
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,21 +38,22 @@ def opponent_adjusted_xg(matches: DataFrame, tolerance: float = 1e-6) -> DataFra
         (F.col("xg_home") - F.col("xg_away")).alias("margin"),
     )
 
-    def solve_pool(pool: pd.DataFrame) -> pd.DataFrame:
+    def solve_pool(pool: pa.Table) -> pa.Table:
         return _solve_in_task(pool, tolerance)
 
     pools, oversized = split_into_pools(counted, LEAGUE_SEASON)
-    strengths = pools.groupBy(*LEAGUE_SEASON, "pool").applyInPandas(solve_pool, _STRENGTHS)
+    strengths = pools.groupBy(*LEAGUE_SEASON, "pool").applyInArrow(solve_pool, _STRENGTHS)
     if oversized is None:
         return strengths
     return strengths.unionByName(_solve_with_joins(oversized, tolerance))
 
 
-def _solve_in_task(pool: pd.DataFrame, tolerance: float) -> pd.DataFrame:
-    own, teams = pd.factorize(np.concatenate([pool["home_team"], pool["away_team"]]))
+def _solve_in_task(pool: pa.Table, tolerance: float) -> pa.Table:
+    sides = pa.concat_arrays(pool["home_team"].chunks + pool["away_team"].chunks).dictionary_encode()
+    own, teams, margin = sides.indices.to_numpy(), sides.dictionary, pool["margin"].to_numpy()
     opponent = np.roll(own, len(pool))
     played = np.bincount(own)
-    total = np.bincount(own, np.concatenate([pool["margin"], -pool["margin"]]))
+    total = np.bincount(own, np.concatenate([margin, -margin]))
 
     strength, direction, residual = np.zeros(len(teams)), np.zeros(len(teams)), total
     last_size = 1.0
@@ -64,9 +65,9 @@ def _solve_in_task(pool: pd.DataFrame, tolerance: float) -> pd.DataFrame:
         step = size / (direction @ effect)
         strength, residual, last_size = strength + step * direction, residual - step * effect, size
 
-    keys = {key: pool[key].iat[0] for key in LEAGUE_SEASON}
+    keys = {key: pa.repeat(pool[key][0], len(teams)) for key in LEAGUE_SEASON}
     figures = {"matches": played, "xg_diff_mean": total / played, "strength": strength}
-    return pd.DataFrame({**keys, "team": teams, **figures})
+    return pa.table({**keys, "team": teams, **figures})
 
 
 def _solve_with_joins(matches: DataFrame, tolerance: float) -> DataFrame:

@@ -41,20 +41,16 @@ def team_matches(matches: DataFrame, position: str = "id", named_only: bool = Tr
         home, away = side_column(stem, "home"), side_column(stem, "away")
         pairs |= {stem: (home, away), f"{stem}_against": (away, home)}
 
-    at_home, present = F.col("is_home") == 1, set(matches.columns)
+    present = set(matches.columns)
+    picked = [
+        f"if(is_home = 1, {home}, {away}) as {name}"
+        for name, (home, away) in pairs.items()
+        if home in present
+    ]
     sides = (
         nans_to_null(matches)
-        .withColumn("is_home", F.explode(F.lit([1, 0])))
-        .select(
-            *LEAGUE_SEASON,
-            F.col(position).alias("position"),
-            "is_home",
-            *(
-                F.when(at_home, F.col(home)).otherwise(F.col(away)).alias(name)
-                for name, (home, away) in pairs.items()
-                if home in present
-            ),
-        )
+        .selectExpr("*", "explode(array(1, 0)) as is_home")
+        .selectExpr(*LEAGUE_SEASON, f"{position} as position", "is_home", *picked)
         .withColumn("points", match_points(F.col("score"), F.col("score_against")))
     )
     return sides.where(F.isnotnull("team")) if named_only else sides

@@ -1,13 +1,17 @@
 """Data quality reports."""
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.domain import CUTOFFS
 from touchline.operators import audits, league_tables, profiling
+from touchline.operators.skew import season_snapshot
 from touchline.plans import inputs
-from touchline.sources.tables import read_table
+from touchline.sources.schemas import INPUT_TABLES
+from touchline.sources.tables import read_export, read_table
 
 
 def validate_match_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,3 +55,31 @@ def approx_stat_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many matches and leagues carry each label, to notice renamed and new ones."""
     return profiling.label_coverage(read_table(spark, data_dir, "stat_lines"))
+
+
+def tiebreak_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The teams whose finish class would change if ties went by goal difference, not by name."""
+    return audits.tiebreak_labels(league_tables.season_records(inputs.stored_sides(spark, data_dir)))
+
+
+def zeroed_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many squad values are stored as zero because they are given in thousands."""
+    return audits.zeroed_values(season_snapshot(read_table(spark, data_dir, "squad_value_rows")))
+
+
+def score_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The matches whose listed score changed between fetches, and whether that moves points."""
+    return audits.score_revisions(read_table(spark, data_dir, "result_rows"))
+
+
+def table_inventory(
+    spark: SparkSession, data_dir: str, tables: Sequence[str] = INPUT_TABLES
+) -> DataFrame:
+    """What is stored: each table's columns and types, its rows, and how many of them are filled."""
+    profiles = (
+        profiling.column_profile(read_export(spark, data_dir, name)).select(
+            F.lit(name).alias("table_name"), "*"
+        )
+        for name in tables
+    )
+    return functools.reduce(DataFrame.union, profiles)

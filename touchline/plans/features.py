@@ -57,6 +57,12 @@ def team_home_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.team_home_profile(read_table(spark, data_dir, "merged_matches"))
 
 
+def season_home_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The home profiles by season, so that no row blends two seasons ended on equal points."""
+    in_season = inputs.scan_matches(spark, data_dir).dropna(subset="season")
+    return features.team_home_profile(in_season, [*PROFILE_KEY, "season"])
+
+
 def feature_points_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely squad value, age and xG difference go with points in each league-season."""
     return profiling.points_correlations(inputs.archive_sides(spark, data_dir))

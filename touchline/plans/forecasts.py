@@ -67,6 +67,13 @@ def preseason_classification_report(
     return metrics.class_scores(_preseason_forecast(spark, data_dir, settings))
 
 
+def forecast_calibration(
+    spark: SparkSession, data_dir: str, settings: Boosting = Boosting()
+) -> DataFrame:
+    """Whether pre-season probabilities can be taken at face value, in bands of ten points."""
+    return metrics.calibration(_preseason_forecast(spark, data_dir, settings), PROBABILITIES)
+
+
 def season_walk_forward_backtest(
     spark: SparkSession,
     data_dir: str,

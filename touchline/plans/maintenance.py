@@ -52,7 +52,9 @@ def refresh_changed_seasons(
 ) -> DataFrame:
     """Recompute the stored points table for the league-seasons with new or corrected results.
 
-    Returns the points table, with `refreshed` on the teams of these league-seasons.
+    Changes are found by comparing results with the match table, so this job goes before the
+    `upsert_match_scores` of the same results. Returns the points table, with `refreshed` on the
+    teams of the rewritten league-seasons.
     """
 
     def points_table(matches: DataFrame) -> DataFrame:

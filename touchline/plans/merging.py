@@ -55,7 +55,7 @@ def write_archive(
     matches: DataFrame, team_squads: DataFrame, team_lines: DataFrame, out_dir: str
 ) -> DataFrame:
     """Write the merged archive, unless the joins would lose or multiply a match."""
-    merged = archive.merge_archive(matches, materialize(team_squads), materialize(team_lines))
+    merged = archive.merge_archive(matches, team_squads, team_lines)
     before, after = matches.count(), merged.count()
     if before != after:
         raise RuntimeError(f"merging turned {before} matches into {after}; nothing was written")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.models import metrics, rank, splits
+from touchline.models.rank import Bagging
 from touchline.operators.features import PROFILE_KEY
 from touchline.plans.features import team_home_profile
 from touchline.runtime import materialize, output_folder
@@ -16,14 +17,14 @@ logger = logging.getLogger(__name__)
 
 
 def final_rank_regression(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Bagging = Bagging()
 ) -> DataFrame:
     """Learn the final rank from 70% of the home profiles, test on the rest, and save the model.
 
     Returns every profile with its split, the test rows' `predicted_rank`, and `mae` and `r2`.
     """
     out_dir = output_folder(spark, out_dir)
-    profiles, model = _train_and_save(spark, data_dir, out_dir)
+    profiles, model = _train_and_save(spark, data_dir, out_dir, settings)
     train, test = splits.train_and_test(profiles)
     scored = materialize(rank.predict_rank(model, test))
     scores = metrics.regression_metrics(scored, "rank_home", "predicted_rank")
@@ -45,11 +46,11 @@ def score_profiles(spark: SparkSession, data_dir: str, out_dir: str) -> DataFram
 
 
 def score_with_saved_rank_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Bagging = Bagging()
 ) -> DataFrame:
     """Save a fresh model, load it back, and write every profile's rank by both of them."""
     out_dir = output_folder(spark, out_dir)
-    profiles, fitted = _train_and_save(spark, data_dir, out_dir)
+    profiles, fitted = _train_and_save(spark, data_dir, out_dir, settings)
     loaded = rank.load_model(_model_path(out_dir))
     scored = rank.predict_rank(loaded, rank.predict_rank(fitted, profiles, "fitted_rank"))
     scored = scored.select(*PROFILE_KEY, "rank_home", "fitted_rank", "predicted_rank")
@@ -57,15 +58,13 @@ def score_with_saved_rank_model(
 
 
 def _train_and_save(
-    spark: SparkSession, data_dir: str, out_dir: str
+    spark: SparkSession, data_dir: str, out_dir: str, settings: Bagging
 ) -> tuple[DataFrame, PipelineModel]:
-    marked = splits.random_holdout(team_home_profile(spark, data_dir), PROFILE_KEY)
-    # The forest draws its samples by position in a partition, so the layout is fixed first.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    profiles = materialize(marked.repartition(tasks, *PROFILE_KEY).sortWithinPartitions(PROFILE_KEY))
-    model = rank.fit_rank_regressor(splits.train_and_test(profiles)[0])
+    profiles = team_home_profile(spark, data_dir)
+    marked = materialize(splits.random_holdout(profiles, PROFILE_KEY, seed=settings.seed))
+    model = rank.fit_rank_regressor(splits.train_and_test(marked)[0], settings=settings)
     rank.save_model(model, _model_path(out_dir))
-    return profiles, model
+    return marked, model
 
 
 def _model_path(out_dir: str) -> str:

@@ -1,10 +1,12 @@
 """Streaming jobs.
 
 Each works through the input that has arrived, updates its table in `out_dir` after every batch,
-and returns the table. Called again with the same `out_dir`, it goes on where it stopped.
+and returns the table. Called again with the same `out_dir`, it goes on where it stopped. With an
+`interval`, such as "1 minute", it keeps watching its input until it is stopped.
 """
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,64 +19,72 @@ from touchline.streaming.sources import stream_table
 from touchline.streaming.upserts import UpsertTable
 
 
-def stream_stat_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+class LiveTable(NamedTuple):
+    """A table with `keys` that a stateful `step` keeps current from streams of its `sources`."""
+
+    step: Callable[..., DataFrame]
+    sources: Sequence[str]
+    keys: Sequence[str]
+
+    def update(
+        self, spark: SparkSession, data_dir: str, out_dir: str | None, interval: str | None
+    ) -> DataFrame:
+        out_dir, name = output_folder(spark, out_dir), self.step.__name__
+        options = {"batches": None} if interval else {}
+        streams = [stream_table(spark, data_dir, table, out_dir, **options) for table in self.sources]
+        changes = self.step(*streams)
+        table = UpsertTable(spark, f"{out_dir}/{name}", self.keys, changes.schema)
+        table.follow(changes, f"{out_dir}/checkpoints/{name}", interval)
+        return table.read()
+
+
+def stream_stat_pages(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Keep the wanted statistics of each page's latest usable fetch."""
-    pages = _follow(spark, data_dir, out_dir, aggregates.latest_stat_pages, ["raw_pages"], ["url"])
-    lines = pages.select("url", "page_id", F.inline("lines"))
+    pages = LiveTable(aggregates.latest_stat_pages, ["raw_pages"], ["url"])
+    lines = pages.update(spark, data_dir, out_dir, interval).select("*", F.inline("lines"))
     return lines.select("url", "statistic", "page_id", "home_value", "away_value")
 
 
-def stream_match_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_match_ingest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Keep a table of typed matches from results and statistic lines, whichever comes first."""
-    feeds = ["result_rows", "stat_lines"]
-    matches = _follow(spark, data_dir, out_dir, aggregates.current_matches, feeds, ["match_id"])
-    return matches.where("is_match").drop("is_match")
+    matches = LiveTable(aggregates.current_matches, ["result_rows", "stat_lines"], ["match_id"])
+    return matches.update(spark, data_dir, out_dir, interval).where("is_match").drop("is_match")
 
 
 def stream_league_points(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep every league table current as matches are stored.
 
     Ranks are given on reading, since one match can move every team of its league.
     """
-    points = _follow(spark, data_dir, out_dir, aggregates.league_points, ["match_stats"], TEAM_SEASON)
-    return season_rank(points)
+    points = LiveTable(aggregates.league_points, ["match_stats"], TEAM_SEASON)
+    return season_rank(points.update(spark, data_dir, out_dir, interval))
 
 
-def stream_recent_form(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_recent_form(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Keep each team's form and xG difference current, also if matches arrive out of order."""
-    keys = [*TEAM_SEASON, "chunk"]
-    stored = _follow(spark, data_dir, out_dir, aggregates.recent_form, ["match_stats"], keys)
-    return aggregates.current_form(stored)
+    form = LiveTable(aggregates.recent_form, ["match_stats"], [*TEAM_SEASON, "chunk"])
+    return aggregates.current_form(form.update(spark, data_dir, out_dir, interval))
 
 
 def stream_latest_standings(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Keep each team's latest published rank and points; an older snapshot never overwrites them."""
-    team = [*LEAGUE_SEASON, "team_name"]
-    return _follow(spark, data_dir, out_dir, aggregates.latest_standings, ["standings_rows"], team)
+    """Keep each team's latest published rank and points, however late older snapshots arrive."""
+    lines = LiveTable(aggregates.latest_standings, ["standings_rows"], [*LEAGUE_SEASON, "team_name"])
+    return lines.update(spark, data_dir, out_dir, interval)
 
 
 def stream_daily_fetches(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Watch the crawl: pages fetched, failures and volume per day and kind of page."""
-    return _follow(spark, data_dir, out_dir, aggregates.daily_fetches, ["raw_pages"], ["day", "kind"])
-
-
-def _follow(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None,
-    step: Callable[..., DataFrame],
-    tables: Sequence[str],
-    keys: Sequence[str],
-) -> DataFrame:
-    """Stream `tables` through a stateful `step` into the table of the same name, and read it."""
-    out_dir = output_folder(spark, out_dir)
-    changes = step(*(stream_table(spark, data_dir, name, out_dir) for name in tables))
-    table = UpsertTable(spark, f"{out_dir}/{step.__name__}", keys, changes.schema)
-    table.follow(changes, checkpoint=f"{out_dir}/checkpoints/{step.__name__}")
-    return table.read()
+    counts = LiveTable(aggregates.daily_fetches, ["raw_pages"], ["day", "kind"])
+    return counts.update(spark, data_dir, out_dir, interval)

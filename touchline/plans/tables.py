@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from touchline.domain import CUTOFFS, LEAGUE_SEASON, TEAM_SEASON
 from touchline.operators import elo, league_tables, profiling, strength
-from touchline.operators.ordering import ordered_head
+from touchline.operators.ordering import first_rows, ordered_head
 from touchline.operators.team_matches import match_numbers, running_points
 from touchline.plans import inputs
 from touchline.sources.tables import read_table
@@ -77,3 +77,15 @@ def first_team_season_counts(spark: SparkSession, data_dir: str, count: int = 5)
     """The first team-season match counts in key order, as a repeatable spot check after a load."""
     counts = league_tables.season_points(inputs.stored_sides(spark, data_dir)).drop("points_total")
     return ordered_head(counts, TEAM_SEASON, count)
+
+
+def first_team_matches(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
+    """Each league's first archived matches as their home teams see them, as a spot check."""
+    at_home = inputs.archive_sides(spark, data_dir).where(F.col("is_home") == 1).drop("is_home")
+    first = first_rows(at_home, ["league"], ["position"], count, "place")
+    return first.select(
+        "league",
+        "place",
+        F.col("position").alias("seq"),
+        *at_home.drop("league", "position", "opponent", "points").columns,
+    )

@@ -1,12 +1,16 @@
 """Session set-up, tuning settings and the shared folder for intermediate results."""
 
+import contextlib
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+BROADCAST_BYTES = "spark.touchline.broadcastBytes"
 CHUNK_ROWS = "spark.touchline.chunkRows"
 TASK_ROWS = "spark.touchline.taskRows"
 
@@ -18,11 +22,17 @@ def build_session(app_name: str = "touchline") -> SparkSession:
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
 
 
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The measured size up to which a lookup table is broadcast."""
+    return int(spark.conf.get(BROADCAST_BYTES, str(64 * 2**20)))
+
+
 def chunk_rows(spark: SparkSession) -> int:
     """The size of the pieces into which windows and joins cut a large group."""
     return int(spark.conf.get(CHUNK_ROWS, "65536"))
@@ -33,6 +43,23 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS, "250000"))
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The width of shuffles that Spark can't adapt: as configured, or else one task per core."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS, None) or spark.sparkContext.defaultParallelism)
+
+
+@contextlib.contextmanager
+def fixed_shuffle_tasks(spark: SparkSession) -> Iterator[None]:
+    """Let a stream that starts inside this block keep its state in `shuffle_tasks` partitions."""
+    is_configured = spark.conf.get(SHUFFLE_PARTITIONS, None) is not None
+    spark.conf.set(SHUFFLE_PARTITIONS, shuffle_tasks(spark))
+    try:
+        yield
+    finally:
+        if not is_configured:
+            spark.conf.unset(SHUFFLE_PARTITIONS)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, which every executor can reach.
 

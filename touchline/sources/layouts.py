@@ -4,58 +4,70 @@ A layout is a function from a page to its rows, each a list of cell texts. It re
 page without the table it looks for. `pages.parse_pages` runs the layouts inside Spark tasks.
 """
 
-import functools
 import html
 import re
-from collections import Counter
 
 _MARKUP = re.compile(
-    r"""( <!--.*?(?:-->|\Z)
-        | <script(?=[\s/>]).*?(?:</script\s*>|\Z)
-        | <style(?=[\s/>]).*?(?:</style\s*>|\Z)
-        | </?[a-z](?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+(?:>|\Z)
-        | <[!?/][^>]*+(?:>|\Z) )""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+    r"""(<(?: !--.*?(?:-->|\Z)
+            | (?i:script(?=[\s/>])(?:[^<]++|<(?!/script[\s/>]))*+)[^>]*+>?
+            | (?i:style(?=[\s/>])(?:[^<]++|<(?!/style[\s/>]))*+)[^>]*+>?
+            | [A-Za-z](?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+>?
+            | [/!?][^>]*+>? ))""",
+    re.ASCII | re.DOTALL | re.VERBOSE,
 )
 _TAG_NAME = re.compile(r"<(/?)([A-Za-z][^\s/>]*)")
 _ATTRIBUTE = re.compile(r"""([^\s=/>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
+_CLASS_TOKEN = re.compile(r"\S+", re.ASCII)
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
 
+class TagCache(dict):
+    """The tags that were read lately. Sites repeat theirs, so few have to be taken apart."""
+
+    def __missing__(self, tag: str) -> tuple:
+        if len(self) > 20_000:
+            self.clear()
+        return self.setdefault(tag, _read_tag(tag)) if len(tag) < 500 else _read_tag(tag)
+
+
 class Page:
     """A page as the list of its tags. An element is the index of its opening tag.
 
-    Selectors are sets of marks that an element must all have: `div` for the tag name, `.token`
-    for a class and `name=value` for an attribute.
+    Elements are selected by `div`, `.token`, `div.token` or `attribute=value`. Comments and
+    scripts hold nothing, and an element that is left open ends with its parent or the page.
     """
 
     ROOT = -1
 
-    def __init__(self, markup: str, read_tag):
+    def __init__(self, markup: str, cache: TagCache):
         pieces = _MARKUP.split(markup)
         self.texts = pieces[::2]
-        self.tags = [read_tag(tag) for tag in pieces[1::2]]
-        self.ends = [len(self.tags)] * (len(self.tags) + 1)
-        stack, depth = [], Counter()
+        self.tags = [cache[tag] for tag in pieces[1::2]]
+        self.ends = ends = [len(self.tags)] * len(self.texts)
+        stack, depth = [], {}
         for index, (name, step, _, _) in enumerate(self.tags):
             if step > 0:
                 stack.append((name, index))
-                depth[name] += 1
+                depth[name] = depth.get(name, 0) + 1
                 continue
-            self.ends[index] = index
-            while step < 0 and depth[name]:
+            ends[index] = index
+            while step and depth.get(name):
                 inner, element = stack.pop()
                 depth[inner] -= 1
-                self.ends[element] = index
+                ends[element] = index
                 if inner == name:
                     break
 
-    def all(self, inside: int, *marks: str) -> list[int]:
-        wanted, tags = frozenset(marks), self.tags
-        return [i for i in range(inside + 1, self.ends[inside]) if wanted <= tags[i][2]]
+    def all(self, inside: int, selector: str) -> list[int]:
+        tags = self.tags
+        return [i for i in range(inside + 1, self.ends[inside]) if selector in tags[i][2]]
 
-    def first(self, inside: int | None, *marks: str) -> int | None:
-        return None if inside is None else next(iter(self.all(inside, *marks)), None)
+    def first(self, inside: int | None, selector: str) -> int | None:
+        if inside is not None:
+            for element in range(inside + 1, self.ends[inside]):
+                if selector in self.tags[element][2]:
+                    return element
+        return None
 
     def children(self, parent: int, name: str) -> list[int]:
         found, element = [], parent + 1
@@ -68,18 +80,14 @@ class Page:
     def text(self, element: int | None) -> str | None:
         if element is None:
             return None
-        return "".join(map(_decode, self.texts[element + 1 : self.ends[element] + 1]))
+        pieces = self.texts[element + 1 : self.ends[element] + 1]
+        text = "".join(pieces)
+        return "".join(map(_decode, pieces)) if "&" in text else text
 
     def link(self, element: int | None) -> str | None:
         return None if element is None else self.tags[element][3]
 
 
-def page_reader():
-    """A function from markup to `Page`. Sites repeat their tags, so it remembers recent ones."""
-    remembered = functools.lru_cache(maxsize=4096)(_read_tag)
-    return lambda markup: Page(markup, lambda tag: (remembered if len(tag) < 512 else _read_tag)(tag))
-
-
 def _decode(text: str) -> str:
     try:
         return html.unescape(text)
@@ -89,7 +97,7 @@ def _decode(text: str) -> str:
 
 
 def _read_tag(tag: str) -> tuple[str, int, frozenset, str | None]:
-    """A tag's name, its step in depth (1, 0 or -1), its marks and its `href`."""
+    """A tag's name, its step in depth (1, 0 or -1), the selectors it matches and its `href`."""
     start = _TAG_NAME.match(tag)
     name = start[2].lower() if start and tag.endswith(">") else ""
     if name in ("", "script", "style"):
@@ -99,10 +107,11 @@ def _read_tag(tag: str) -> tuple[str, int, frozenset, str | None]:
     attributes = {}
     for key, *quoted in _ATTRIBUTE.findall(tag, start.end()):
         attributes.setdefault(key.lower(), _decode("".join(quoted)))
-    marks = [name, *(f"{key}={value}" for key, value in attributes.items())]
-    marks += (f".{token}" for token in re.findall(r"\S+", attributes.get("class", ""), re.ASCII))
+    selectors = [name, *(f"{key}={value}" for key, value in attributes.items())]
+    for token in _CLASS_TOKEN.findall(attributes.get("class", "")):
+        selectors += [f".{token}", f"{name}.{token}"]
     is_empty = name in _VOID_TAGS or tag.endswith(('"/>', "'/>", " />", f"<{start[2]}/>"))
-    return name, 0 if is_empty else 1, frozenset(marks), attributes.get("href")
+    return name, 0 if is_empty else 1, frozenset(selectors), attributes.get("href")
 
 
 def results(page: Page) -> list[list]:
@@ -137,22 +146,22 @@ def stats(page: Page) -> list[list]:
 
 def standings(page: Page) -> list[list] | None:
     """Rank, team and value cells of each row of the first league table."""
-    body = page.first(Page.ROOT, "div", ".ui-table__body")
+    body = page.first(Page.ROOT, "div.ui-table__body")
     if body is None:
         return None
     return [
         [
-            page.text(page.first(row, "div", ".tableCellRank")),
-            page.text(page.first(row, "a", ".tableCellParticipant__name")),
-            *map(page.text, page.all(row, "span", ".table__cell--value")),
+            page.text(page.first(row, "div.tableCellRank")),
+            page.text(page.first(row, "a.tableCellParticipant__name")),
+            *map(page.text, page.all(row, "span.table__cell--value")),
         ]
-        for row in page.all(body, "div", ".ui-table__row")
+        for row in page.all(body, "div.ui-table__row")
     ]
 
 
 def values(page: Page) -> list[list | None] | None:
     """Team, mean age, mean value and total value of each squad; None for a filler row."""
-    body = page.first(page.first(Page.ROOT, "table", ".items"), "tbody")
+    body = page.first(page.first(Page.ROOT, "table.items"), "tbody")
     if body is None:
         return None
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.text import trimmed
-from touchline.sources.layouts import LAYOUTS, page_reader
+from touchline.sources.layouts import LAYOUTS, Page, TagCache
 
 CELLS = {
     "results": ["home_team", "away_team", "home_score", "away_score", "link"],
@@ -39,10 +39,10 @@ def parse_pages(pages: DataFrame, layouts: Mapping[str, Callable] = LAYOUTS) ->
     kept = pages.drop("html").schema
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        read = page_reader()
+        cache = TagCache()
         for batch in batches:
             rows = [
-                layouts[kind](read(markup.as_py()))
+                layouts[kind](Page(markup.as_py(), cache))
                 if kind in layouts and markup.is_valid
                 else None
                 for kind, markup in zip(batch["kind"].to_pylist(), batch["html"])

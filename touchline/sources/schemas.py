@@ -44,7 +44,8 @@ SCHEMAS = {
         market_value_avg_mil_eur double, market_value_total_mil_eur double""",
     "squad_snapshots": """
         league string, season string, fetch_id bigint, pos bigint, team string, avg_age double,
-        market_value_avg_mil_eur double, market_value_total_mil_eur double""",
+        market_value_avg_mil_eur double, market_value_total_mil_eur double,
+        reject_reason string, raw_cells string""",
     "season_points": "league string, season string, team string, points_total bigint, rank int",
     "load_ledger": "league string, season string, fetch_id bigint, listed bigint",
     "season_forecast": """
@@ -52,6 +53,19 @@ SCHEMAS = {
         prediction int, p_top5 double, p_mid double, p_releg double""",
 }
 
+# The tables that come from outside. The others are written by the jobs.
+INPUT_TABLES = (
+    "raw_pages",
+    "result_rows",
+    "stat_lines",
+    "standings_rows",
+    "squad_value_rows",
+    "team_aliases",
+    "match_stats",
+    "merged_matches",
+    "legacy_matches",
+)
+
 # The order of a league-season's rows in the tables that are stored by league and season.
 ROW_ORDER = {
     "match_stats": ["id"],

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline.domain import LEAGUE_SEASON
+from touchline.runtime import shuffle_tasks
 from touchline.sources.files import list_folder
 from touchline.sources.schemas import ROW_ORDER, SCHEMAS
 
@@ -151,9 +152,8 @@ def _folder_name(value: Column) -> Column:
 def _clustered_writer(df: DataFrame, keys: Sequence[str], order: Sequence[str]):
     """A writer that gives a small group one file and spreads a large one over many tasks."""
     folders = {f"{key}_folder": _folder_name(F.col(key)) for key in keys}
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        df.repartitionByRange(tasks, *keys, *order)
+        df.repartitionByRange(shuffle_tasks(df.sparkSession), *keys, *order)
         .withColumns(folders)
         .sortWithinPartitions(*folders, *order)
         .write.partitionBy(*folders)

@@ -114,8 +114,8 @@ def latest_standings(rows: DataFrame) -> DataFrame:
         trimmed("team_name").alias("team_name"),
         *FETCH_ORDER,
         "fetched_at",
-        ordinal(trimmed("rank")).alias("rank"),
-        *(to_integer(trimmed(cell)).alias(cell) for cell in ("matches_played", "points")),
+        ordinal("rank").alias("rank"),
+        *(to_integer(cell).alias(cell) for cell in ("matches_played", "points")),
     )
     return latest(typed.dropna(), [*LEAGUE_SEASON, "team_name"]).drop("pos")
 

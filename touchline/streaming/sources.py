@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.sources.files import is_complete, is_folder
 from touchline.sources.tables import VACATED, declared_schema, read_table, table_path
 
+# A backlog is worked off in batches of at most this many files per core.
+_MAX_FILES_PER_CORE = 64
+
 
 def watch_folder(spark: SparkSession, path: str, name: str, files_per_batch: int) -> DataFrame:
     """A stream of the Parquet files that arrive in a folder, with the schema of table `name`."""
@@ -21,21 +24,22 @@ def watch_folder(spark: SparkSession, path: str, name: str, files_per_batch: int
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, out_dir: str, batches: int = 3
+    spark: SparkSession, data_dir: str, name: str, out_dir: str, batches: int | None = 3
 ) -> DataFrame:
-    """A stream of a table that takes what is stored in at least about `batches` batches.
+    """A stream of a table, which takes what is stored in `batches` batches or, if large, more.
 
-    A folder is watched in place, so a later run picks up the files added since. A single file
-    can neither grow nor be read in steps, and is dealt out to an inbox in `out_dir` first.
+    A folder is watched in place, so files that are added later are picked up. A single file can
+    neither grow nor be read in steps, and is first cut into an inbox in `out_dir`.
     """
-    table, path = read_table(spark, data_dir, name), table_path(data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    if is_folder(spark, path):
-        files_per_batch = min(math.ceil(len(table.inputFiles()) / batches), 64 * cores)
-        return watch_folder(spark, path, name, files_per_batch)
-
-    inbox = f"{out_dir}/inbox/{name}"
-    files_per_batch = table.rdd.getNumPartitions()
-    if not is_complete(spark, inbox):
-        table.repartition(batches * files_per_batch).write.mode("overwrite").parquet(inbox)
-    return watch_folder(spark, inbox, name, files_per_batch)
+    path, cores = table_path(data_dir, name), spark.sparkContext.defaultParallelism
+    if not is_folder(spark, path):
+        path = f"{out_dir}/inbox/{name}"
+        if not is_complete(spark, path):
+            table = read_table(spark, data_dir, name)
+            rows_per_file = math.ceil(table.count() / ((batches or 1) * cores))
+            table.write.option("maxRecordsPerFile", rows_per_file).mode("overwrite").parquet(path)
+    files_per_batch = _MAX_FILES_PER_CORE * cores
+    if batches:
+        stored_files = len(spark.read.schema(declared_schema(name)).parquet(path).inputFiles())
+        files_per_batch = min(files_per_batch, max(1, math.ceil(stored_files / batches)))
+    return watch_folder(spark, path, name, files_per_batch)

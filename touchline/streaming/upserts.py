@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline.operators.skew import latest
+from touchline.runtime import fixed_shuffle_tasks
 from touchline.sources.files import is_complete, list_folder
 from touchline.sources.tables import empty_table
 
@@ -41,7 +42,9 @@ class UpsertTable:
         """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = changes.writeStream.outputMode("update").foreachBatch(self.upsert)
-        query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        writer = writer.option("checkpointLocation", checkpoint).trigger(**trigger)
+        with fixed_shuffle_tasks(self.spark):
+            query = writer.start()
         try:
             query.awaitTermination()
         finally:
