@@ -14,7 +14,8 @@ from touchline.domain import SIDES, STATISTICS, STATS_URL
 
 LEAGUES = ["open", "open", "open", "Open", "", "ligä/1=%2F", "long" * 80]
 SEASONS = ["2021/22", "2022/23", "2023/24", "2024/25", "2024/25", "2025/26", "2098/99", "24", ""]
-TEAMS = [f"Team {n}" for n in range(18)] + ["Ash"] * 9 + ["ASH", "Ash ", "", "Żubr", "𝔸", "ｚ", "A&B"]
+TEAMS = [f"Team {n}" for n in range(18)] + ["Ash"] * 9
+TEAMS += ["ASH", "Ash ", "", "Żubr", "𝔸", "ｚ", "A&B"]
 MATCH_IDS = [f"m{n}" for n in range(60)] + ["M1", "", "#"]
 PADDING = ["", "", "", "", " ", "\t\n", "\xa0", "\N{IDEOGRAPHIC SPACE}", "\N{THIN SPACE}"]
 
@@ -22,8 +23,8 @@ ODD_INTEGERS = ["-", "", "2.0", "02", "+3", "-1", "3 (wo)", "2147483647", "21474
 ODD_DECIMALS = ["1,5", ".5", "5.", ".", "1e3", "nan", "Infinity", "1d", "-0.5", "1.2.3", ""]
 ODD_SHARES = ["55", "55%%", "55.5%", "55 %", "%", "nan", "-", "", " 45%\xa0", "78,5%", "0%"]
 MONEY = ["1,25 mld €", "38,50 mln €", "900 tys. €"]
-ODD_MONEY = ["-", "", "? mln €", "1.234,5 mln €", "€38,50mln", "5 MLN €", "2\xa0mld\xa0€", "1 mld mln"]
-LABELS = [statistic.label for statistic in STATISTICS]
+ODD_MONEY = ["-", "", "? mln €", "1.234,5 mln €", "€38,50mln"]
+ODD_MONEY += ["5 MLN €", "2\xa0mld\xa0€", "1 mld mln"]
 ODD_LABELS = ["Faule", "", "RZUTY ROŻNE", unicodedata.normalize("NFD", "Rzuty rożne")]
 
 
@@ -123,6 +124,10 @@ class Maker(random.Random):
             row[f"possession_{side}"] = self.rough(f"{possession}%", ODD_SHARES, 0.2)
         return row
 
+    def stored_match(self, number):
+        key = {"id": number, **self.place(), "match_id": self.rough(None, MATCH_IDS[4:], 0.6)}
+        return key | self.match()
+
     def archived_match(self, seq):
         row = {"seq": seq, "league": self.choice(LEAGUES), **self.match()}
         row["id"] = 1 if self.random() < (0.009 if row["league"] == "open" else 0.025) else 7
@@ -163,7 +168,7 @@ class Maker(random.Random):
             name = 'data-testid="wcl-scores-simpleText-01"'
             return "".join(
                 '<div title="a > b" class="done event__match">'
-                + ("" if row["link"] is None else f'<a class=eventRowLink href="{row["link"]}"></a>')
+                + element("a", f'class=eventRowLink href="{row["link"]}"', row["link"] and "")
                 + "".join(
                     f'<div class="event__{side}Participant"><img alt="">'
                     f"{element('span', name, row[f'{side}_team'])}</div>"
@@ -198,7 +203,8 @@ class Maker(random.Random):
             + "</tr>"
             for team, age, mean, total in map(dict.values, self.squads())
         )
-        return 2 * f'<table class="wide items"><thead><tr></tr></thead><tbody>{rows}</tbody></table>'
+        body = f"<thead><tr></tr></thead><tbody>{rows}</tbody>"
+        return 2 * f'<table class="wide items">{body}</table>'
 
     def page(self, page_id):
         kind, place = self.choice(["results", "standings", "values", *["stats"] * 4]), self.place()
@@ -239,10 +245,7 @@ def write_all(folder, seed=1):
             }
             for _ in range(90)
         ],
-        match_stats=[
-            {"id": n, **make.place(), "match_id": make.rough(None, MATCH_IDS[4:], 0.6), **make.match()}
-            for n in make.sample(range(-30, 1500), 1200)
-        ],
+        match_stats=[make.stored_match(number) for number in make.sample(range(-30, 1500), 1200)],
         merged_matches=[make.archived_match(seq) for seq in make.sample(range(-50, 2500), 1500)],
         legacy_matches=[make.legacy_match(row_id) for row_id in make.sample(range(-9, 900), 200)],
     )

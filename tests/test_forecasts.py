@@ -7,7 +7,14 @@ from statistics import mean
 import pytest
 
 from tests import plain_pages
-from tests.helpers import assert_same_rows, data_files, read_input, records, stated_result, write_input
+from tests.helpers import (
+    assert_same_rows,
+    data_files,
+    read_input,
+    records,
+    stated_result,
+    write_input,
+)
 from touchline.domain import CUTOFFS
 from touchline.models.finish import PROBABILITIES
 from touchline.plans import end_to_end, features, forecasts
@@ -95,7 +102,8 @@ def test_preseason_forecast_ignores_test_scores_file_order_and_partitioning(
     matches = read_input(sample_data, "merged_matches")
     altered = with_swapped_scores(matches, lambda match: match["seq"] in tested)
     configure({"spark.sql.shuffle.partitions": 3})
-    again = forecasts.preseason_finish_forecast(spark, write_input(tmp_path, merged_matches=altered))
+    folder = write_input(tmp_path, merged_matches=altered)
+    again = forecasts.preseason_finish_forecast(spark, folder)
     key = ("league", "team", *PROBABILITIES)
     assert_same_rows(only(records(again), *key), only(forecast, *key))
 
@@ -173,7 +181,8 @@ def test_walk_forward_backtest(spark, sample_data):
 
 def test_walk_forward_without_training_or_test_rows(spark, tmp_path):
     match = {"seq": 1, "league": "l", "id": 1, "home_team": "Ash", "away_team": "Birch"}
-    folds = forecasts.season_walk_forward_backtest(spark, write_input(tmp_path, merged_matches=[match]))
+    folder = write_input(tmp_path, merged_matches=[match])
+    folds = forecasts.season_walk_forward_backtest(spark, folder)
     assert sorted(map(tuple, folds.collect())) == [
         ("2022/23", 0, 0, None, None),
         ("2023/24", 0, 0, None, None),
@@ -192,7 +201,8 @@ def test_inseason_probabilities_ignore_matches_beyond_their_cutoff(spark, sample
 
     sides = stated("team_matches", sample_data, "2024/25")
     late = {s["seq"] for s in sides} - {s["seq"] for s in sides if s["match_no"] <= 10}
-    altered = with_swapped_scores(read_input(sample_data, "merged_matches"), lambda m: m["seq"] in late)
+    matches = read_input(sample_data, "merged_matches")
+    altered = with_swapped_scores(matches, lambda match: match["seq"] in late)
     folder = write_input(tmp_path, merged_matches=altered)
     again = records(forecasts.inseason_finish_probabilities(spark, folder, cutoffs=[5, 10]))
     key = ("league", "team", "cutoff", *PROBABILITIES)

@@ -15,7 +15,8 @@ CASES = {
         f"{text.WHITE_SPACE}1{text.WHITE_SPACE}": 1,
         "-2147483648": -(2**31),
         "0" * 30 + "7": 7,
-        **dict.fromkeys(["2147483648", "2.0", "", "-", "1 1", "\x1f1", "\N{MINUS SIGN}1", "٣", None]),
+        **dict.fromkeys(["2147483648", "2.0", "", "-", "1 1", None]),
+        **dict.fromkeys(["\x1f1", "\N{MINUS SIGN}1", "٣"]),
     },
     text.to_decimal: {
         "1.37": 1.37,
@@ -68,7 +69,7 @@ def test_values(spark, function):
 
 
 def test_further_money_units(spark):
-    thousands = text.money_millions(F.lit("900 tys. €"), {**text.MONEY_UNITS, "tys.": 0.001})
+    thousands = text.money_millions(F.lit("900 tys. €"), text.ALL_MONEY_UNITS)
     assert spark.range(1).select(thousands).first()[0] == pytest.approx(0.9)
 
 

@@ -42,8 +42,9 @@ def test_a_missing_column_is_named(spark, tiny_data, tmp_path):
 
 def test_a_batch_of_another_schema_is_refused(spark, tiny_data, tmp_path):
     table = SeasonTable(spark, str(tmp_path), "match_stats")
+    batch = read_table(spark, tiny_data, "match_stats").withColumn("home_score", F.lit(""))
     with pytest.raises(SchemaMismatch, match="home_score"):
-        table.append(read_table(spark, tiny_data, "match_stats").withColumn("home_score", F.lit("")))
+        table.append(batch)
     assert not table.exists()
 
 
@@ -103,7 +104,8 @@ def test_appending_rewrites_no_file(spark, tiny_data, tmp_path):
 def test_upsert_keeps_statistics_and_a_second_run_changes_nothing(spark, tmp_path):
     stored = [match("a", 4, "x") | {"xg_home": 1.5}, match("b", 1, "y")]
     listed = [listing("a", 1, "x", 3), listing("a", 2, "z", 0), listing("b", 3, "y", 1)]
-    folder, out_dir = write_input(tmp_path, match_stats=stored, result_rows=listed), f"{tmp_path}/out"
+    folder = write_input(tmp_path, match_stats=stored, result_rows=listed)
+    out_dir = f"{tmp_path}/out"
 
     def upsert():
         merged = maintenance.upsert_match_scores(spark, folder, out_dir)
@@ -112,7 +114,7 @@ def test_upsert_keeps_statistics_and_a_second_run_changes_nothing(spark, tmp_pat
     assert upsert() == [("x", 4, 3, "updated"), ("y", 1, 1, "unchanged"), ("z", 5, 0, "inserted")]
     assert read_table(spark, out_dir, "match_stats").where("id = 4").first().xg_home == 1.5
     files = data_files(out_dir)
-    assert upsert() == [("x", 4, 3, "unchanged"), ("y", 1, 1, "unchanged"), ("z", 5, 0, "unchanged")]
+    assert upsert() == [(*row, "unchanged") for row in [("x", 4, 3), ("y", 1, 1), ("z", 5, 0)]]
     assert data_files(out_dir) == files
 
 
@@ -184,7 +186,8 @@ def test_rerun_duplicates(spark, request, source, tmp_path):
 
 def test_a_merge_that_multiplies_matches_writes_nothing(spark, tiny_data, tmp_path):
     matches = read_table(spark, tiny_data, "match_stats")
-    squads, lines = inputs.current_squads(spark, tiny_data), inputs.current_standings(spark, tiny_data)
+    squads = inputs.current_squads(spark, tiny_data)
+    lines = inputs.current_standings(spark, tiny_data)
     with pytest.raises(RuntimeError, match="nothing was written"):
         merging.write_archive(matches, squads.union(squads), lines, str(tmp_path))
     assert not data_files(tmp_path)

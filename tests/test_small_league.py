@@ -8,7 +8,7 @@ from touchline.cli import main
 from touchline.operators import features
 from touchline.operators.team_matches import HOME_FIRST, STORED
 from touchline.plans import inputs
-from touchline.sources.schemas import INPUT_TABLES, SCHEMAS
+from touchline.sources.schemas import SCHEMAS
 
 # Two seasons of three teams, with a tie on points, a promoted team and a match without a score.
 MATCHES = [
@@ -82,7 +82,7 @@ def test_empty_tables(spark, no_rows, overlapped, name):
         "stored_order_backtest": 6,
         "season_walk_forward_backtest": 3,
         "preseason_classification_report": 3,
-        "table_inventory": sum(len(SCHEMAS[table].split(",")) for table in INPUT_TABLES),
+        "table_inventory": sum(len(schema.split(",")) for schema in SCHEMAS.values()),
     }
     rows = overlapped(lambda query: jobs()[query](spark, no_rows).collect())
     assert len(rows) == fixed_rows.get(name, 0)

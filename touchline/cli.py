@@ -47,13 +47,15 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--output", required=_writes(job), help="folder to write to")
         command.add_argument("--show", type=int, default=20, help="rows of the result to print")
         for parameter, default in _defaults(job).items():
-            is_group = dataclasses.is_dataclass(default)
-            for option in dataclasses.asdict(default).items() if is_group else [(parameter, default)]:
-                _add_option(command, *option)
+            _add_option(command, parameter, default)
     return parser
 
 
 def _add_option(command: argparse.ArgumentParser, name: str, default) -> None:
+    if dataclasses.is_dataclass(default):
+        for field in dataclasses.asdict(default).items():
+            _add_option(command, *field)
+        return
     if isinstance(default, bool):
         kind = {"action": argparse.BooleanOptionalAction}
     elif isinstance(default, tuple):

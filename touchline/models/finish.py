@@ -52,7 +52,10 @@ def feature_matrix(examples: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def fit_finish_classifier(
-    train: DataFrame, features: Sequence[str], by: str | None = None, settings: Boosting = Boosting()
+    train: DataFrame,
+    features: Sequence[str],
+    by: str | None = None,
+    settings: Boosting = Boosting(),
 ) -> BoostedModels:
     """Learn `target` from `features` and the encoded team; one model for each value of `by`."""
     return fit_boosted_trees(train, [*features, *TEAM_CODE], "target", TEAM_SEASON, by, settings)

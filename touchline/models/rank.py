@@ -16,7 +16,7 @@ from touchline.runtime import materialize
 RANK_FEATURES = ["points_home", *PROFILE_MEANS, "goal_difference_home"]
 
 # Every task sends statistics for all open tree nodes, so few full tasks beat many small ones.
-_MIN_TASK_ROWS = 2_000
+_MIN_TASK_ROWS = 1_000
 _MAX_TASK_ROWS = 250_000
 _MIN_TASKS = 8
 

@@ -19,8 +19,9 @@ _TAKEN_WEIGHT = 0.5
 
 def apply_aliases(squads: DataFrame, aliases: DataFrame) -> DataFrame:
     """Replace each `team` that is a listed spelling by the smallest team noted for it."""
-    noted = aliases.groupBy("league", "spelling").agg(F.min("team")).toDF("league", "team", "_noted")
-    renamed = squads.join(splittable(noted), ["league", "team"], "left")
+    smallest = aliases.groupBy("league", "spelling").agg(F.min("team"))
+    noted = splittable(smallest.toDF("league", "team", "_noted"))
+    renamed = squads.join(noted, ["league", "team"], "left")
     return renamed.withColumn("team", F.coalesce("_noted", "team")).select(*squads.columns)
 
 

@@ -54,7 +54,8 @@ def recover_seasons(archive: DataFrame, seasons: Sequence[str] = ARCHIVE_SEASONS
     )
     block = F.greatest(*(F.when(F.col("seq") >= F.col(f"_start{n}"), n - 1) for n in blocks))
     joined = spread_join(archive, starts, ["league"], chunk_of(archive, "seq"), "left")
-    return season_names(joined.withColumn("block", block), seasons).select(*archive.columns, "season")
+    named = season_names(joined.withColumn("block", block), seasons)
+    return named.select(*archive.columns, "season")
 
 
 def load_archive(archive: DataFrame, seasons: Sequence[str] = ARCHIVE_SEASONS) -> DataFrame:

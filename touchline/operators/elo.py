@@ -9,8 +9,10 @@ from touchline.operators.pools import split_into_pools
 from touchline.operators.skew import chunk_of
 from touchline.runtime import materialize
 
-_FIGURES = {"matches": "bigint", "rating_start": "double", "rating_end": "double"}
-_RATINGS = "league string, season string, team string, " + ", ".join(map(" ".join, _FIGURES.items()))
+_FIGURES = ["matches", "rating_start", "rating_end"]
+_RATINGS = """
+    league string, season string, team string, matches bigint, rating_start double,
+    rating_end double"""
 _SLICE = [*LEAGUE_SEASON, "chunk"]
 
 

@@ -18,39 +18,26 @@ def connected_components(
     A component is called after its smallest name. Groups that fit into a task are solved there
     in one pass; larger ones by repeated joins.
     """
-    edges = links.select(*keys, F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    small, large = split_by_size(edges, keys)
-    schema = edges.toDF(*keys, "name", "component").schema
+    small, large = split_by_size(links.select(*keys, *ends), keys)
+    schema = f"{links.select(*keys).schema.toDDL()}, name string, component string"
 
     def solve(group: pa.Table) -> pa.Table:
-        roots = _union_find(zip(group["high"].to_pylist(), group["low"].to_pylist()))
+        roots = _union_find(zip(*(group[end].to_pylist() for end in ends)))
         shared = {key: pa.repeat(group[key][0], len(roots)) for key in keys}
         return pa.table({**shared, "name": list(roots), "component": list(roots.values())})
 
     components = small.groupBy(*keys).applyInArrow(solve, schema)
-    return components if large is None else components.union(_contract_to_stars(large, keys))
-
-
-def _union_find(edges) -> dict[str, str]:
-    parent = {}
-
-    def root(name: str) -> str:
-        while parent.setdefault(name, name) != name:
-            parent[name] = name = parent[parent[name]]
-        return name
-
-    for one, other in edges:
-        low, high = sorted((root(one), root(other)))
-        parent[high] = low
-    return {name: root(name) for name in parent}
+    return components if large is None else components.union(components_by_joins(large, keys, ends))
 
 
-def _contract_to_stars(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rewire edges until every name points straight at the smallest of its component.
+def components_by_joins(links: DataFrame, keys: Sequence[str], ends: tuple[str, str]) -> DataFrame:
+    """`connected_components` for groups of any size.
 
-    These are the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014). A chain takes a logarithmic number of passes.
+    Edges are rewired until every name points straight at the smallest of its component, by the
+    large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
+    Beyond" (2014). A chain takes a logarithmic number of passes.
     """
+    edges = links.select(*keys, F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     edges = materialize(edges.distinct())
     names = edges.select(*keys, F.explode(F.array("high", "low")).alias("name")).distinct()
 
@@ -84,3 +71,17 @@ def _are_stars(edges: DataFrame, keys: Sequence[str]) -> bool:
         F.count("*").alias("degree"), F.max("points").alias("points")
     )
     return degrees.where((F.col("points") == 1) & (F.col("degree") > 1)).isEmpty()
+
+
+def _union_find(edges) -> dict[str, str]:
+    parent = {}
+
+    def root(name: str) -> str:
+        while parent.setdefault(name, name) != name:
+            parent[name] = name = parent[parent[name]]
+        return name
+
+    for one, other in edges:
+        low, high = sorted((root(one), root(other)))
+        parent[high] = low
+    return {name: root(name) for name in parent}

@@ -111,8 +111,7 @@ def class_transitions(labels: DataFrame) -> DataFrame:
         .count()
         .withColumn("has_both", has_both)
         .where("has_both")
-        .groupBy(
-            "season", class_name("before").alias("from_class"), class_name("after").alias("to_class")
-        )
+        .withColumns({"from_class": class_name("before"), "to_class": class_name("after")})
+        .groupBy("season", "from_class", "to_class")
         .agg(F.sum("count").alias("teams"))
     )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.graph import connected_components
+from touchline.operators.graph import components_by_joins
 from touchline.operators.skew import split_by_size, splittable
 from touchline.runtime import materialize
 
@@ -20,7 +20,7 @@ def split_into_pools(matches: DataFrame, keys: Sequence[str]) -> tuple[DataFrame
     small = small.withColumn("pool", F.lit(""))
     if large is None:
         return small, None
-    pools = connected_components(large, keys, ("home_team", "away_team"))
+    pools = components_by_joins(large, keys, ("home_team", "away_team"))
     pools = splittable(pools.toDF(*keys, "home_team", "pool"))
     pooled = materialize(large.join(pools, [*keys, "home_team"]))
     fitting, oversized = split_by_size(pooled, [*keys, "pool"])

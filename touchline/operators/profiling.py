@@ -106,7 +106,7 @@ def label_coverage(lines: DataFrame, precision: int = 14) -> DataFrame:
 
 
 def extraction_health(parsed: DataFrame) -> DataFrame:
-    """Judge the latest fetch of each url as `failed`, `blank` or `usable`, and count them.
+    """Class the latest fetch of each url as `failed`, `blank` or `usable`, and count them.
 
     `parsed` are parsed pages with a `failed` flag. A statistics block counts only with a label.
     """

@@ -5,24 +5,27 @@ from pyspark.sql import functions as F
 
 from touchline.domain import SIDES, STATISTIC_COLUMNS, STATISTICS
 from touchline.functions.text import to_decimal, to_integer, trimmed
-from touchline.operators.cleaning import cast_or_reject, first_reason, trim_columns
+from touchline.operators.cleaning import cast_or_reject, first_reason, trim_columns, with_parsed
 
 VALUES = ["home_value", "away_value"]
 _READERS = {"double": to_decimal, "int": to_integer, "string": F.col}
 
 
+def wanted_stem(label: Column, home: Column, away: Column) -> Column:
+    """The stem of a trimmed label if it is wanted and both values are there, otherwise null."""
+    stem = first_reason({statistic.stem: label == statistic.label for statistic in STATISTICS})
+    return F.when(home.isNotNull() & away.isNotNull(), stem)
+
+
 def name_statistics(lines: DataFrame) -> DataFrame:
-    """Add `statistic`: the stem of a wanted label on a line with both values, otherwise null."""
-    stem = first_reason({s.stem: F.col("label") == s.label for s in STATISTICS})
-    complete = F.isnotnull("home_value") & F.isnotnull("away_value")
-    return trim_columns(lines, ["label"]).withColumn("statistic", F.when(complete, stem))
+    """Trim `label` and add its `wanted_stem` as `statistic`."""
+    stem = wanted_stem(*map(F.col, ["label", *VALUES]))
+    return with_parsed(trim_columns(lines, ["label"]), {"statistic": stem})
 
 
 def filter_stat_labels(lines: DataFrame) -> DataFrame:
     """The complete lines with a wanted label, trimmed, with the label's stem as `statistic`."""
-    wanted = trimmed("label").isin([statistic.label for statistic in STATISTICS])
-    complete = F.isnotnull("home_value") & F.isnotnull("away_value")
-    return trim_columns(name_statistics(lines.where(wanted & complete)), VALUES)
+    return trim_columns(name_statistics(lines).where(F.isnotnull("statistic")), VALUES)
 
 
 def line_aggregates() -> list[Column]:

@@ -49,7 +49,8 @@ def opponent_adjusted_xg(matches: DataFrame, tolerance: float = 1e-6) -> DataFra
 
 
 def _solve_in_task(pool: pa.Table, tolerance: float) -> pa.Table:
-    sides = pa.concat_arrays(pool["home_team"].chunks + pool["away_team"].chunks).dictionary_encode()
+    names = pa.concat_arrays(pool["home_team"].chunks + pool["away_team"].chunks)
+    sides = names.dictionary_encode()
     own, teams, margin = sides.indices.to_numpy(), sides.dictionary, pool["margin"].to_numpy()
     opponent = np.roll(own, len(pool))
     played = np.bincount(own)

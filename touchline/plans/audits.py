@@ -10,8 +10,7 @@ from touchline.domain import CUTOFFS
 from touchline.operators import audits, league_tables, profiling
 from touchline.operators.skew import season_snapshot
 from touchline.plans import inputs
-from touchline.sources.schemas import INPUT_TABLES
-from touchline.sources.tables import read_export, read_table
+from touchline.sources.tables import read_export, read_table, stored_tables
 
 
 def validate_match_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +58,8 @@ def approx_label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tiebreak_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The teams whose finish class would change if ties went by goal difference, not by name."""
-    return audits.tiebreak_labels(league_tables.season_records(inputs.stored_sides(spark, data_dir)))
+    records = league_tables.season_records(inputs.stored_sides(spark, data_dir))
+    return audits.tiebreak_labels(records)
 
 
 def zeroed_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,14 +72,14 @@ def score_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.score_revisions(read_table(spark, data_dir, "result_rows"))
 
 
-def table_inventory(
-    spark: SparkSession, data_dir: str, tables: Sequence[str] = INPUT_TABLES
-) -> DataFrame:
-    """What is stored: each table's columns and types, its rows, and how many of them are filled."""
-    profiles = (
-        profiling.column_profile(read_export(spark, data_dir, name)).select(
-            F.lit(name).alias("table_name"), "*"
-        )
-        for name in tables
-    )
-    return functools.reduce(DataFrame.union, profiles)
+def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a folder holds: each table's columns and types, its rows, and how many are filled."""
+
+    def profile(name: str) -> DataFrame:
+        columns = profiling.column_profile(read_export(spark, data_dir, name))
+        return columns.select(F.lit(name).alias("table_name"), "*")
+
+    names = stored_tables(spark, data_dir)
+    if not names:
+        raise FileNotFoundError(f"{data_dir} holds none of the declared tables")
+    return functools.reduce(DataFrame.union, map(profile, names))

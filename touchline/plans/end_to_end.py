@@ -1,6 +1,7 @@
 """The whole way from fetched pages to the pre-season forecast."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +12,7 @@ from touchline.operators.features import PRESEASON_FEATURES, preseason_features
 from touchline.plans import ingest, inputs
 from touchline.plans.ingest import PAGE_ORDER
 from touchline.plans.merging import write_archive
-from touchline.runtime import output_folder
+from touchline.runtime import output_folder, side_by_side
 from touchline.sources.files import list_folder, mark
 from touchline.sources.tables import SeasonTable, read_table, write_table
 
@@ -28,21 +29,23 @@ def pages_to_forecast(
     """
     out_dir = output_folder(spark, out_dir)
     pages = read_table(spark, data_dir, "raw_pages")
-    stages = {
-        "matches": lambda: ingest.load_matches(pages, out_dir, replace=True),
-        "standings": lambda: ingest.load_standings(pages, out_dir, replace=True),
-        "squads": lambda: ingest.load_squads(pages, out_dir),
-        "merge": lambda: _merge(spark, out_dir),
-        "forecast": lambda: _forecast(spark, out_dir, settings),
-    }
-    progress = f"{out_dir}/finished"
-    finished = set(list_folder(spark, progress))
-    for name, run in stages.items():
+    finished = set(list_folder(spark, f"{out_dir}/finished"))
+
+    def stage(name: str, run: Callable, *arguments, **options) -> None:
         if name in finished:
             logger.info("stage %s is finished already", name)
         else:
-            run()
-            mark(spark, f"{progress}/{name}")
+            run(*arguments, **options)
+            mark(spark, f"{out_dir}/finished/{name}")
+
+    side_by_side(
+        spark,
+        lambda: stage("matches", ingest.load_matches, pages, out_dir, replace=True),
+        lambda: stage("standings", ingest.load_standings, pages, out_dir, replace=True),
+        lambda: stage("squads", ingest.load_squads, pages, out_dir),
+    )
+    stage("merge", _merge, spark, out_dir)
+    stage("forecast", _forecast, spark, out_dir, settings)
     return read_table(spark, out_dir, "season_forecast")
 
 

@@ -1,6 +1,7 @@
 """Forecasts of the finish class, and their backtests."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from touchline.operators.features import INSEASON_FEATURES, PRESEASON_FEATURES,
 from touchline.operators.team_matches import STORED, team_matches
 from touchline.plans import inputs
 from touchline.plans.features import inseason_training_table, preseason_training_table
-from touchline.runtime import materialize, output_folder
+from touchline.runtime import materialize, output_folder, side_by_side
 from touchline.sources.tables import read_table, write_by_league, write_table
 
 
@@ -40,15 +41,19 @@ def preseason_finish_forecast(
     """
     out_dir = output_folder(spark, out_dir)
     table = preseason_features(inputs.archive_sides(spark, data_dir))
-    counts = table.groupingSets([LEAGUE_SEASON, TEAM_SEASON], *TEAM_SEASON)
-    write_table(counts.agg(F.sum("matches").alias("team_matches")), out_dir, "team_match_counts")
-
     examples = splits.season_holdout(table, train_seasons, test_season)
     scored = finish.forecast_finish(examples, PRESEASON_FEATURES, settings=settings)
     scored = scored.select(*TEAM_SEASON, "target", "prediction", *PROBABILITIES)
     forecast = write_table(scored, out_dir, "finish_forecast")
-    write_table(metrics.classification_report(forecast), out_dir, "classification_report")
-    write_table(finish.top_k_forecast(forecast), out_dir, "top_ten")
+
+    # A row without a team counts its whole league-season.
+    counts = table.groupingSets([LEAGUE_SEASON, TEAM_SEASON], *TEAM_SEASON)
+    reports = {
+        "team_match_counts": counts.agg(F.sum("matches").alias("team_matches")),
+        "classification_report": metrics.classification_report(forecast),
+        "top_ten": finish.top_k_forecast(forecast),
+    }
+    side_by_side(spark, *(partial(write_table, df, out_dir, name) for name, df in reports.items()))
     return forecast.drop("season")
 
 
@@ -105,7 +110,7 @@ def inseason_cutoff_backtest(
     cutoffs: Sequence[int] = CUTOFFS,
     settings: Boosting = Boosting(),
 ) -> DataFrame:
-    """Measure how well the finish can be forecast after 5, 10, ... matches, and write the scores."""
+    """Measure and write how well the finish can be forecast after 5, 10, ... matches."""
     examples = splits.season_holdout(inseason_training_table(spark, data_dir, cutoffs))
     scores = materialize(finish.backtest(examples, INSEASON_FEATURES, "cutoff", cutoffs, settings))
     report = scores.withColumn("mean_f1", scores.agg(F.avg("weighted_f1")).scalar())

@@ -39,7 +39,9 @@ def ingest_standings(
     return load_standings(pages, output_folder(spark, out_dir), replace).read()
 
 
-def ingest_squad_values(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def ingest_squad_values(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Load squad-value pages into the squad table, and return the table."""
     pages = read_table(spark, data_dir, "raw_pages")
     return load_squads(pages, output_folder(spark, out_dir)).read()

@@ -30,7 +30,9 @@ def append_match_batch(spark: SparkSession, data_dir: str, out_dir: str | None =
     return table.read().join(new_rows, MATCH_KEY, "left").fillna({"appended": False})
 
 
-def upsert_match_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def upsert_match_scores(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Correct changed scores and add new matches, rewriting only the league-seasons concerned.
 
     Returns the teams and scores of the match table, with the `action` taken on each row.
@@ -125,7 +127,8 @@ def drop_rerun_duplicates(
     """
     stored = read_table(spark, data_dir, "match_stats")
     repaired = materialize(match_table.drop_rerun_duplicates(stored))
-    SeasonTable(spark, output_folder(spark, out_dir), "match_stats").replace(repaired.drop("copies"))
+    table = SeasonTable(spark, output_folder(spark, out_dir), "match_stats")
+    table.replace(repaired.drop("copies"))
     return repaired
 
 

@@ -8,7 +8,7 @@ from touchline.operators.cleaning import harmonize_columns, nans_to_null, split_
 from touchline.operators.results import TEAMS
 from touchline.operators.skew import season_snapshot
 from touchline.plans import inputs
-from touchline.runtime import materialize, output_folder
+from touchline.runtime import materialize, output_folder, side_by_side
 from touchline.sources.tables import read_table, write_table
 
 
@@ -33,20 +33,23 @@ def build_merged_matches(
     """
     out_dir = output_folder(spark, out_dir)
 
-    def quarantine(typed: DataFrame, team: str, name: str) -> DataFrame:
+    def quarantine(typed: DataFrame, team: str, feed: str) -> DataFrame:
         accepted, rejected = split_rejects(materialize(typed), [*FETCH_ORDER, *LEAGUE_SEASON, team])
-        write_table(rejected, out_dir, name)
+        write_table(rejected, out_dir, f"rejected_{feed}")
         return accepted
 
     snapshots = season_snapshot(read_table(spark, data_dir, "squad_value_rows"))
-    typed_squads = quarantine(squads.normalize_squad_values(snapshots), "team", "rejected_squad_rows")
     table_rows = read_table(spark, data_dir, "standings_rows").distinct()
-    lines = quarantine(standings.type_standings(table_rows), "team_name", "rejected_standings_rows")
+    typed_squads, typed_lines = side_by_side(
+        spark,
+        lambda: quarantine(squads.normalize_squad_values(snapshots), "team", "squad_value_rows"),
+        lambda: quarantine(standings.type_standings(table_rows), "team_name", "standings_rows"),
+    )
     renamed = aliases.apply_aliases(typed_squads, read_table(spark, data_dir, "team_aliases"))
     return write_archive(
         read_table(spark, data_dir, "match_stats"),
         squads.one_squad_per_team(renamed),
-        standings.current_standings(lines),
+        standings.current_standings(typed_lines),
         out_dir,
     )
 
@@ -64,10 +67,11 @@ def write_archive(
 
 def stack_seasons(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the match table and the older export as one table, newest season first."""
+    current = read_table(spark, data_dir, "match_stats").drop("match_id")
     legacy = read_table(spark, data_dir, "legacy_matches").withColumnRenamed("row_id", "id")
     stacked = archive.stack_seasons(
         {
-            "match_stats": nans_to_null(read_table(spark, data_dir, "match_stats").drop("match_id")),
+            "match_stats": nans_to_null(current),
             "legacy_matches": harmonize_columns(legacy, [*MATCH_KEY, *TEAMS]),
         }
     )

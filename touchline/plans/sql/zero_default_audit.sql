@@ -7,13 +7,15 @@ WITH pairs AS (
         ]) AS statistic,
         unnest([
             if(isnan(xg_home), NULL, xg_home),
-            try_cast(regexp_extract(rtrim(trim(possession_home, $blanks), '%'), $decimal) AS DOUBLE),
+            try_cast(regexp_extract(rtrim(trim(possession_home, $blanks), '%'), $decimal)
+                AS DOUBLE),
             total_shots_home, shots_on_target_home, big_chances_home, corners_home,
             yellow_cards_home
         ]) AS home,
         unnest([
             if(isnan(xg_away), NULL, xg_away),
-            try_cast(regexp_extract(rtrim(trim(possession_away, $blanks), '%'), $decimal) AS DOUBLE),
+            try_cast(regexp_extract(rtrim(trim(possession_away, $blanks), '%'), $decimal)
+                AS DOUBLE),
             total_shots_away, shots_on_target_away, big_chances_away, corners_away,
             yellow_cards_away
         ]) AS away

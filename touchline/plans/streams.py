@@ -18,6 +18,9 @@ from touchline.streaming import aggregates
 from touchline.streaming.sources import stream_table
 from touchline.streaming.upserts import UpsertTable
 
+# A first run takes the stored input in this many batches, so that a stop loses only part of it.
+BACKLOG_BATCHES = 3
+
 
 class LiveTable(NamedTuple):
     """A table with `keys` that a stateful `step` keeps current from streams of its `sources`."""
@@ -30,9 +33,10 @@ class LiveTable(NamedTuple):
         self, spark: SparkSession, data_dir: str, out_dir: str | None, interval: str | None
     ) -> DataFrame:
         out_dir, name = output_folder(spark, out_dir), self.step.__name__
-        options = {"batches": None} if interval else {}
-        streams = [stream_table(spark, data_dir, table, out_dir, **options) for table in self.sources]
-        changes = self.step(*streams)
+        batches = None if interval else BACKLOG_BATCHES
+        changes = self.step(
+            *(stream_table(spark, data_dir, source, out_dir, batches) for source in self.sources)
+        )
         table = UpsertTable(spark, f"{out_dir}/{name}", self.keys, changes.schema)
         table.follow(changes, f"{out_dir}/checkpoints/{name}", interval)
         return table.read()
@@ -78,7 +82,8 @@ def stream_latest_standings(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep each team's latest published rank and points, however late older snapshots arrive."""
-    lines = LiveTable(aggregates.latest_standings, ["standings_rows"], [*LEAGUE_SEASON, "team_name"])
+    team = [*LEAGUE_SEASON, "team_name"]
+    lines = LiveTable(aggregates.latest_standings, ["standings_rows"], team)
     return lines.update(spark, data_dir, out_dir, interval)
 
 

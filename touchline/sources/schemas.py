@@ -53,19 +53,6 @@ SCHEMAS = {
         prediction int, p_top5 double, p_mid double, p_releg double""",
 }
 
-# The tables that come from outside. The others are written by the jobs.
-INPUT_TABLES = (
-    "raw_pages",
-    "result_rows",
-    "stat_lines",
-    "standings_rows",
-    "squad_value_rows",
-    "team_aliases",
-    "match_stats",
-    "merged_matches",
-    "legacy_matches",
-)
-
 # The order of a league-season's rows in the tables that are stored by league and season.
 ROW_ORDER = {
     "match_stats": ["id"],

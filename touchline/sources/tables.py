@@ -27,6 +27,12 @@ def declared_schema(name: str) -> StructType:
     return StructType.fromDDL(SCHEMAS[name])
 
 
+def stored_tables(spark: SparkSession, folder: str) -> list[str]:
+    """The declared tables that a folder holds."""
+    present = set(list_folder(spark, folder))
+    return [name for name in SCHEMAS if f"{name}.parquet" in present]
+
+
 def read_table(
     spark: SparkSession, folder: str, name: str, optional: Sequence[str] = ()
 ) -> DataFrame:

@@ -1,5 +1,5 @@
 """Tables that Structured Streaming keeps current.
 
 Fetched rows may arrive months late, twice and in any order, so no stream has a watermark. Each
-keeps a state of fixed size per key, from which the order of arrival can't be told.
+keeps a bounded state per key, from which the order of arrival can't be told.
 """

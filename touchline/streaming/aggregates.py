@@ -17,26 +17,21 @@ _SECONDS_PER_DAY = 86_400
 
 def latest_stat_pages(pages: DataFrame) -> DataFrame:
     """Per url, the wanted `lines` of the latest statistics page that has any labelled block."""
-    parsed = parse_pages(pages.where(F.col("kind") == "stats").select("page_id", "kind", "url", "html"))
-    complete = F.filter("rows", lambda cells: cells[1].isNotNull() & cells[2].isNotNull())
-    last_first = F.reverse(F.transform(complete, lambda cells: F.transform(cells, trimmed)))
-
-    def line(statistic):
-        cells = F.get(F.filter("blocks", lambda cells: cells[0] == statistic.label), 0)
-        return F.struct(F.lit(statistic.stem).alias("statistic"), cells.alias("cells"))
-
-    found = F.filter(F.array(*map(line, STATISTICS)), lambda line: line["cells"].isNotNull())
-    lines = F.transform(
-        found,
-        lambda line: F.struct(
-            line["statistic"].alias("statistic"),
-            line["cells"][1].alias("home_value"),
-            line["cells"][2].alias("away_value"),
-        ),
-    )
-    usable = parsed.where(F.exists("rows", lambda cells: cells[0].isNotNull()))
-    pages = usable.withColumn("blocks", last_first).select("url", "page_id", lines.alias("lines"))
-    return latest(pages, ["url"], ["page_id"])
+
+    def as_line(cells: Column) -> Column:
+        label, home, away = (trimmed(cells[i]) for i in range(3))
+        statistic = statistics.wanted_stem(label, home, away).alias("statistic")
+        return F.struct(statistic, home.alias("home_value"), away.alias("away_value"))
+
+    def last_line(stem: Column) -> Column:
+        return F.try_element_at(F.filter("lines", lambda line: line.statistic == stem), F.lit(-1))
+
+    fetched = pages.where(F.col("kind") == "stats").select("page_id", "kind", "url", "html")
+    usable = parse_pages(fetched).where(F.exists("rows", lambda cells: cells[0].isNotNull()))
+    stems = F.lit([statistic.stem for statistic in STATISTICS])
+    every_line = usable.select("url", "page_id", F.transform("rows", as_line).alias("lines"))
+    wanted = every_line.withColumn("lines", F.array_compact(F.transform(stems, last_line)))
+    return latest(wanted, ["url"], ["page_id"])
 
 
 def current_matches(listed: DataFrame, lines: DataFrame) -> DataFrame:
@@ -122,7 +117,8 @@ def latest_standings(rows: DataFrame) -> DataFrame:
 
 def daily_fetches(pages: DataFrame) -> DataFrame:
     """Pages, failures and bytes per UTC day and kind. Of a page only its id is remembered."""
-    day = F.date_from_unix_date(F.floor(F.unix_seconds("fetched_at") / _SECONDS_PER_DAY).cast("int"))
+    days_since_1970 = F.floor(F.unix_seconds("fetched_at") / _SECONDS_PER_DAY)
+    day = F.date_from_unix_date(days_since_1970.cast("int"))
     size = F.coalesce(F.octet_length("html"), F.lit(0))
     return (
         pages.select("page_id", day.alias("day"), "kind", size.alias("size"))

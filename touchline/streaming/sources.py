@@ -24,7 +24,7 @@ def watch_folder(spark: SparkSession, path: str, name: str, files_per_batch: int
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, out_dir: str, batches: int | None = 3
+    spark: SparkSession, data_dir: str, name: str, out_dir: str, batches: int | None
 ) -> DataFrame:
     """A stream of a table, which takes what is stored in `batches` batches or, if large, more.
 
