@@ -9,6 +9,7 @@ from tests import plain_pages
 from tests.helpers import assert_same_rows, data_files, records, write_input
 from touchline.plans import extraction, ingest, streams
 from touchline.sources import layouts
+from touchline.sources.markup import Page, TagCache
 
 
 @pytest.fixture(params=["sample_data", "rough_data"])
@@ -127,7 +128,7 @@ def test_squad_load_replaces_only_fetched_seasons(spark, tmp_path):
 
 def blocks_after_an_open_label(rest):
     markup = f"<div data-testid='wcl-statistics'><div class='wcl-category_7qsgP'>{rest}"
-    return layouts.stats(layouts.Page(markup, layouts.TagCache()))
+    return layouts.stats(Page(markup, TagCache()))
 
 
 # The broken markup below is made up for the test.

@@ -32,6 +32,9 @@ from touchline.models.trees import best_split, leaf_numbers, newton_step, quanti
 # At most this many consecutive trees get their splits at the same stage of boosting.
 _MAX_STRIDE = 8
 
+# A model's leaves are averaged in this many parts, so that several tasks share the work.
+_LEAF_PARTS = 16
+
 # The models of one fit are collected and broadcast together, and may take this many bytes.
 _MAX_MODEL_BYTES = 256 * 2**20
 
@@ -167,9 +170,9 @@ def _search_splits(grouped: GroupedData, shards: dict[str, range], settings: Boo
                 supplied.append((model, own_trees[stage], *map(list, zip(*questions))))
         return pd.DataFrame(supplied)
 
-    schema = "model string, tree int, features array<int>, thresholds array<double>"
+    schema = "model string, place int, features array<int>, thresholds array<double>"
     splits = {}
-    for model, supplied in _collect_trees(grouped.applyInPandas(search, schema)):
+    for model, supplied in _collect_models(grouped.applyInPandas(search, schema)):
         # A shard that drew no rows misses its turns; the other trees are repeated to fill them.
         filled = supplied.iloc[np.arange(trees) * len(supplied) // trees]
         splits[model] = (np.stack(filled["features"]), np.stack(filled["thresholds"]))
@@ -183,22 +186,25 @@ def _fit_leaves(grouped: GroupedData, splits: dict, settings: Boosting) -> dict:
         model = shard["model"].iat[0]
         x, truth = _examples(shard)
         scores, fitted = np.zeros_like(truth), []
-        for tree, questions in enumerate(zip(*splits[model])):
+        for questions in zip(*splits[model]):
             leaf = leaf_numbers(x, *questions)
             step = newton_step(leaf, truth, softmax(scores), 2**settings.depth, settings.l2)
-            values = settings.learning_rate * step
-            scores += values.take(leaf, axis=1)
-            fitted.append((model, tree, float(len(shard)), values.ravel()))
-        return pd.DataFrame(fitted)
+            fitted.append(settings.learning_rate * step)
+            scores += fitted[-1].take(leaf, axis=1)
+        parts = enumerate(np.array_split(np.ravel(fitted), min(_LEAF_PARTS, len(fitted))))
+        return pd.DataFrame([(model, place, float(len(shard)), part) for place, part in parts])
 
     mean = vector_to_array(Summarizer.mean(array_to_vector(F.col("leaves")), F.col("rows")))
     averaged = (
-        grouped.applyInPandas(fit, "model string, tree int, rows double, leaves array<float>")
-        .groupBy("model", "tree")
+        grouped.applyInPandas(fit, "model string, place int, rows double, leaves array<float>")
+        .groupBy("model", "place")
         .agg(mean.alias("leaves"))
     )
     shape = (settings.iterations, -1, 2**settings.depth)
-    return {model: np.stack(t["leaves"]).reshape(shape) for model, t in _collect_trees(averaged)}
+    return {
+        model: np.concatenate(parts["leaves"].tolist()).reshape(shape)
+        for model, parts in _collect_models(averaged)
+    }
 
 
 def _inputs(features: Sequence[str], by: str | None) -> list[Column]:
@@ -218,6 +224,6 @@ def _examples(shard: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return _matrix(ordered), np.ascontiguousarray(ordered.filter(regex=r"^y\d").T, np.float32)
 
 
-def _collect_trees(trees: DataFrame):
-    """One row per model and tree, grouped by model and in tree order."""
-    return trees.toArrow().to_pandas().sort_values("tree").groupby("model")
+def _collect_models(parts: DataFrame):
+    """The parts of the models, grouped by `model` and in the order of `place`."""
+    return parts.toArrow().to_pandas().sort_values("place").groupby("model")

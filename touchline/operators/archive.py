@@ -6,12 +6,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.domain import ARCHIVE_SEASONS, MATCH_KEY
+from touchline.domain import ARCHIVE_SEASONS, MATCH_KEY, TEAM_SEASON
 from touchline.operators.cleaning import nans_to_null, normalize_percent
 from touchline.operators.ordering import first_rows, number_rows, running_sums
 from touchline.operators.skew import chunk_of, spread_join
-from touchline.operators.squads import join_squad_values
-from touchline.operators.standings import join_standings
+from touchline.operators.squads import squad_names
+from touchline.operators.standings import line_names
+from touchline.operators.team_lookup import attach_teams
 
 
 def segment_seasons(archive: DataFrame) -> DataFrame:
@@ -93,7 +94,7 @@ def merge_archive(matches: DataFrame, squads: DataFrame, standings: DataFrame) -
     """
     ordered = number_rows(matches, ["league"], ["season", "id"], "seq", descending=["season"])
     ordered = ordered.select(*MATCH_KEY, "seq", *matches.drop(*MATCH_KEY).columns)
-    ranked = join_standings(ordered, standings, sides=["home"])
-    merged = join_squad_values(ranked, squads)
-    table_line = ranked.drop(*ordered.columns).columns
-    return merged.select(*merged.drop(*table_line).columns, *table_line)
+    teams = squads.join(standings, TEAM_SEASON, "full")
+    home, away, line = squad_names("home"), squad_names("away"), line_names("home")
+    merged = attach_teams(ordered, teams, {"home": home | line, "away": away})
+    return merged.select(*ordered.columns, *home.values(), *away.values(), *line.values())

@@ -62,8 +62,7 @@ def reconcile_standings(ranked: DataFrame, current: DataFrame) -> DataFrame:
     """Set computed tables beside the published lines; `status` names the first difference."""
     computed = ranked.select(*TEAM_SEASON, "matches", "points_total", "rank")
     published = current.select(
-        *LEAGUE_SEASON,
-        F.col("team_name").alias("team"),
+        *TEAM_SEASON,
         F.col("matches_played").alias("published_matches"),
         F.col("points").alias("published_points"),
         F.col("rank").alias("published_rank"),

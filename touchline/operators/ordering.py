@@ -7,12 +7,13 @@ and a window over the chunk totals, a tiny table, tells it where to start.
 Group and order columns must not be null.
 """
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.operators.skew import chunk_of
+from touchline.operators.skew import chunk_of, store_and_measure
 from touchline.runtime import chunk_rows, materialize
 
 _CHUNK = "_chunk"
@@ -28,14 +29,10 @@ def running_sums(
 ) -> DataFrame:
     """Add the running sums of integer terms within each group, up to and including the row.
 
-    Chunks are ranges of `position`, an integer column such as `id` or `seq`. It is the last
-    column of `order` unless another is named.
+    `order` must include an integer `position`, such as `id` or `seq`. It is the last column of
+    `order` unless another is named.
     """
-    position = position or order[-1]
-    leading = order[: order.index(position)]
-    chunk = chunk_of(df, position)
-    chunked = df.withColumn(_CHUNK, -chunk if position in descending else chunk)
-    return _sum_across_chunks(chunked, keys, [*leading, _CHUNK], order, sums, descending)
+    return _RunningSums(keys, order, sums, descending).by_position(df, position or order[-1])
 
 
 def number_rows(
@@ -56,15 +53,8 @@ def rank_rows(
     name: str,
     descending: Collection[str] = (),
 ) -> DataFrame:
-    """Number each group's rows from 1, in an order of any columns.
-
-    Chunks are the partitions of a range shuffle. Its bounds come from a sample, so the chunks
-    are stored before they are counted. The sample is drawn behind a rebalance, which keeps it
-    from computing `df` a second time.
-    """
-    ranged = df.hint("rebalance").repartitionByRange(*keys, *_sort_order(order, descending))
-    chunked = materialize(ranged.withColumn(_CHUNK, F.spark_partition_id()))
-    return _sum_across_chunks(chunked, keys, [_CHUNK], order, {name: F.lit(1)}, descending)
+    """Number each group's rows from 1, in an order of any columns. This stores the rows."""
+    return _RunningSums(keys, order, {name: F.lit(1)}, descending).by_ranges(df)
 
 
 def trailing_sum(
@@ -108,32 +98,66 @@ def ordered_head(df: DataFrame, order: Sequence[str], count: int) -> DataFrame:
     )
 
 
-def _sum_across_chunks(
-    chunked: DataFrame,
-    keys: Sequence[str],
-    chunk_order: Sequence[str],
-    order: Sequence[str],
-    sums: Mapping[str, Column],
-    descending: Collection[str],
-) -> DataFrame:
-    chunk_keys = [*keys, *chunk_order]
-    chunks = Window.partitionBy(*keys).orderBy(*_sort_order(chunk_order, descending))
-    earlier_chunks = chunks.rowsBetween(Window.unboundedPreceding, -1)
-    starts = (
-        chunked.groupBy(*chunk_keys)
-        .agg(*(F.sum(term).alias(f"_{name}") for name, term in sums.items()))
-        .withColumns({f"_{name}": F.sum(f"_{name}").over(earlier_chunks) for name in sums})
-        .dropna(how="all", subset=[f"_{name}" for name in sums])
-    )
-    rows = Window.partitionBy(*chunk_keys).orderBy(*_sort_order(order, descending))
-    so_far = rows.rowsBetween(Window.unboundedPreceding, 0)
-    totals = [
-        (F.sum(term).over(so_far) + F.coalesce(f"_{name}", F.lit(0))).alias(name)
-        for name, term in sums.items()
-    ]
-    kept = chunked.drop(_CHUNK, *sums).columns
-    return chunked.join(starts, chunk_keys, "left").select(*kept, *totals)
-
-
-def _sort_order(columns: Sequence[str], descending: Collection[str]) -> list[Column]:
-    return [F.desc(column) if column in descending else F.asc(column) for column in columns]
+@dataclass(frozen=True)
+class _RunningSums:
+    """Running sums to be added to a table, and three ways to get them."""
+
+    keys: Sequence[str]
+    order: Sequence[str]
+    terms: Mapping[str, Column]
+    descending: Collection[str]
+
+    def in_window(self, df: DataFrame) -> DataFrame:
+        """For groups that are known to be small."""
+        rows = Window.partitionBy(*self.keys).orderBy(*self._sort_order())
+        so_far = rows.rowsBetween(Window.unboundedPreceding, 0)
+        return df.withColumns({name: F.sum(term).over(so_far) for name, term in self.terms.items()})
+
+    def by_ranges(self, df: DataFrame) -> DataFrame:
+        """Chunks are the partitions of a range shuffle, so a group has few of them.
+
+        A table that is measured to be small is a single chunk. Otherwise the bounds come from a
+        sample, so the chunks are stored before they are counted.
+        """
+        stored, is_small = store_and_measure(df)
+        if is_small:
+            return self.in_window(stored)
+        ranged = stored.repartitionByRange(*self.keys, *self._sort_order())
+        chunked = materialize(ranged.withColumn("_range", F.spark_partition_id()))
+        return self._across_chunks(chunked, ["_range"], _RunningSums.in_window).drop("_range")
+
+    def by_position(self, df: DataFrame, position: str) -> DataFrame:
+        """Chunks are fixed spans of an integer column, so the rows need not be stored.
+
+        Wide gaps can make very many chunks, so their totals are in turn summed by ranges.
+        """
+        chunk = chunk_of(df, position)
+        chunked = df.withColumn(_CHUNK, -chunk if position in self.descending else chunk)
+        chunk_order = [*self.order[: self.order.index(position)], _CHUNK]
+        return self._across_chunks(chunked, chunk_order, _RunningSums.by_ranges).drop(_CHUNK)
+
+    def _across_chunks(
+        self, chunked: DataFrame, chunk_order: Sequence[str], sum_totals: Callable
+    ) -> DataFrame:
+        chunk_keys = [*self.keys, *chunk_order]
+        totals = chunked.groupBy(*chunk_keys).agg(
+            *(F.sum(term).alias(f"{name}_total") for name, term in self.terms.items())
+        )
+        ends = {f"{name}_end": F.col(f"{name}_total") for name in self.terms}
+        starts = {f"{name}_start": F.expr(f"{name}_end - {name}_total") for name in self.terms}
+        later_chunks = (
+            sum_totals(replace(self, order=chunk_order, terms=ends), totals)
+            .withColumns(starts)
+            .where(" or ".join(f"{start} != 0" for start in starts))
+            .select(*chunk_keys, *starts)
+        )
+        summed = replace(self, keys=chunk_keys).in_window(
+            chunked.join(later_chunks, chunk_keys, "left")
+        )
+        return summed.select(
+            *chunked.drop(*self.terms).columns,
+            *(F.expr(f"{name} + coalesce({name}_start, 0) as {name}") for name in self.terms),
+        )
+
+    def _sort_order(self) -> list[Column]:
+        return [F.desc(name) if name in self.descending else F.asc(name) for name in self.order]

@@ -14,12 +14,21 @@ def chunk_of(df: DataFrame, position: str) -> Column:
     return F.expr(f"`{position}` div {chunk_rows(df.sparkSession)}")
 
 
+def store_and_measure(df: DataFrame) -> tuple[DataFrame, bool]:
+    """Materialize a table of plain columns, and tell whether one task may be given all of it."""
+    texts = (name for name, kind in df.dtypes if kind == "string")
+    row_bytes = F.octet_length(F.concat_ws("", *texts)) + 16 * len(df.columns)
+    size = Observation()
+    stored = materialize(df.observe(size, F.coalesce(F.sum(row_bytes), F.lit(0)).alias("bytes")))
+    return stored, size.get["bytes"] <= broadcast_bytes(df.sparkSession)
+
+
 def lookup_table(df: DataFrame) -> DataFrame:
     """Store the small side of a join, and broadcast it if its measured size allows.
 
     Beyond that size it is shuffled, and adaptive execution splits the frequent keys.
     """
-    stored, is_small = _store_and_measure(df)
+    stored, is_small = store_and_measure(df)
     return F.broadcast(stored) if is_small else stored
 
 
@@ -31,7 +40,7 @@ def spread_join(
     A summary that is measured to be small is broadcast. Otherwise the join is salted: a summary
     row is copied once for each `salt` that its group has, so only large groups pay.
     """
-    summary, is_small = _store_and_measure(summary)
+    summary, is_small = store_and_measure(summary)
     if is_small:
         return rows.join(F.broadcast(summary), list(keys), how)
     salted = rows.withColumn("_salt", salt)
@@ -78,12 +87,3 @@ def split_by_size(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFr
         return df, None
     large = lookup_table(large)
     return df.join(large, list(keys), "anti"), df.join(large, list(keys), "semi")
-
-
-def _store_and_measure(df: DataFrame) -> tuple[DataFrame, bool]:
-    """Materialize a table of plain columns, and tell whether it is small enough to broadcast."""
-    texts = (name for name, kind in df.dtypes if kind == "string")
-    row_bytes = F.octet_length(F.concat_ws("", *texts)) + 16 * len(df.columns)
-    size = Observation()
-    stored = materialize(df.observe(size, F.coalesce(F.sum(row_bytes), F.lit(0)).alias("bytes")))
-    return stored, size.get["bytes"] <= broadcast_bytes(df.sparkSession)

@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.domain import FETCH_ORDER, LEAGUE_SEASON, SIDES, TEAM_SEASON
+from touchline.domain import FETCH_ORDER, SIDES, TEAM_SEASON
 from touchline.functions.text import MONEY_UNITS, comma_decimal, money_millions, trimmed
 from touchline.operators.aliases import apply_aliases
 from touchline.operators.cleaning import accepted_rows, cast_or_reject
-from touchline.operators.skew import latest, lookup_table, season_snapshot
+from touchline.operators.skew import latest, season_snapshot
+from touchline.operators.team_lookup import attach_teams
 
 UNNAMED_TEAM = "UNKNOWN"
 MONEY_CELLS = ["market_value_avg", "market_value_total"]
@@ -42,12 +43,11 @@ def current_squads(rows: DataFrame, aliases: DataFrame) -> DataFrame:
     return one_squad_per_team(apply_aliases(typed, aliases))
 
 
+def squad_names(side: str) -> dict[str, str]:
+    """What a side's squad columns are called on a match: `home_avg_age` and so on."""
+    return {column: f"{side}_{column}" for column in SQUAD_COLUMNS}
+
+
 def join_squad_values(matches: DataFrame, squads: DataFrame) -> DataFrame:
-    """Attach both sides' squads, one per team-season, as `home_avg_age` and so on."""
-    squads = lookup_table(squads.select(*TEAM_SEASON, *SQUAD_COLUMNS))
-    for side in SIDES:
-        names = {column: f"{side}_{column}" for column in SQUAD_COLUMNS}
-        squad = squads.withColumnsRenamed({"team": f"{side}_team", **names})
-        columns = [*matches.columns, *names.values()]
-        matches = matches.join(squad, [*LEAGUE_SEASON, f"{side}_team"], "left").select(*columns)
-    return matches
+    """Attach both sides' squads. `squads` has one row per team-season."""
+    return attach_teams(matches, squads, {side: squad_names(side) for side in SIDES})

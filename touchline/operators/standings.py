@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from touchline.domain import FETCH_ORDER, LEAGUE_SEASON, SIDES
 from touchline.functions.text import goal_pair, ordinal, to_integer
 from touchline.operators.cleaning import cast_or_reject, trim_columns
-from touchline.operators.skew import latest, lookup_table
+from touchline.operators.skew import latest
+from touchline.operators.team_lookup import attach_teams
 
 RECORD = ["matches_played", "wins", "draws", "losses"]
 NUMBER_CELLS = ["rank", *RECORD, "goals", "goal_difference", "points"]
@@ -40,21 +41,16 @@ def type_standings(rows: DataFrame) -> DataFrame:
 
 
 def current_standings(standings: DataFrame, order: Sequence[str] = FETCH_ORDER) -> DataFrame:
-    """Each team's latest typed line, even if later fetches lack the team."""
-    return latest(standings, [*LEAGUE_SEASON, "team_name"], order)
-
-
-def join_standings(
-    matches: DataFrame, current: DataFrame, sides: Sequence[str] = SIDES
-) -> DataFrame:
-    """Attach each side's line of `current_standings` as `rank_home`, `points_away` and so on."""
-    lines = lookup_table(current.select(*LEAGUE_SEASON, *ATTACHED))
-    for side in sides:
-        line = lines.select(
-            *LEAGUE_SEASON,
-            F.col("team_name").alias(f"{side}_team"),
-            *(F.col(column).alias(f"{column}_{side}") for column in ATTACHED),
-        )
-        columns = [*matches.columns, *(f"{column}_{side}" for column in ATTACHED)]
-        matches = matches.join(line, [*LEAGUE_SEASON, f"{side}_team"], "left").select(*columns)
-    return matches
+    """Each `team`'s latest typed line, even if later fetches lack the team."""
+    newest = latest(standings, [*LEAGUE_SEASON, "team_name"], order)
+    return newest.withColumn("team", F.col("team_name"))
+
+
+def line_names(side: str) -> dict[str, str]:
+    """What a side's table line is called on a match: `rank_home` and so on."""
+    return {column: f"{column}_{side}" for column in ATTACHED}
+
+
+def join_standings(matches: DataFrame, current: DataFrame) -> DataFrame:
+    """Attach both sides' lines of `current_standings`."""
+    return attach_teams(matches, current, {side: line_names(side) for side in SIDES})

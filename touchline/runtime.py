@@ -34,7 +34,7 @@ def build_session(app_name: str = "touchline") -> SparkSession:
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
-    """The measured size up to which a lookup table is broadcast."""
+    """The measured size up to which a table may be broadcast, or sorted without chunks."""
     return int(spark.conf.get(BROADCAST_BYTES, str(64 * 2**20)))
 
 

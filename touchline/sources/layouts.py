@@ -4,173 +4,79 @@ A layout is a function from a page to its rows, each a list of cell texts. It re
 page without the table it looks for. `pages.parse_pages` runs the layouts inside Spark tasks.
 """
 
-import html
-import re
-
-_MARKUP = re.compile(
-    r"""(<(?: !--.*?(?:-->|\Z)
-            | (?i:script(?=[\s/>])(?:[^<]++|<(?!/script[\s/>]))*+)[^>]*+>?
-            | (?i:style(?=[\s/>])(?:[^<]++|<(?!/style[\s/>]))*+)[^>]*+>?
-            | [A-Za-z](?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+>?
-            | [/!?][^>]*+>? ))""",
-    re.ASCII | re.DOTALL | re.VERBOSE,
-)
-_TAG_NAME = re.compile(r"<(/?)([A-Za-z][^\s/>]*)")
-_ATTRIBUTE = re.compile(r"""([^\s=/>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
-_CLASS_TOKEN = re.compile(r"\S+", re.ASCII)
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
-
-
-class TagCache(dict):
-    """The tags that were read lately. Sites repeat theirs, so few have to be taken apart."""
-
-    def __missing__(self, tag: str) -> tuple:
-        if len(self) > 20_000:
-            self.clear()
-        return self.setdefault(tag, _read_tag(tag)) if len(tag) < 500 else _read_tag(tag)
-
-
-class Page:
-    """A page as the list of its tags. An element is the index of its opening tag.
-
-    Elements are selected by `div`, `.token`, `div.token` or `attribute=value`. Comments and
-    scripts hold nothing, and an element that is left open ends with its parent or the page.
-    """
-
-    ROOT = -1
-
-    def __init__(self, markup: str, cache: TagCache):
-        pieces = _MARKUP.split(markup)
-        self.texts = pieces[::2]
-        self.tags = [cache[tag] for tag in pieces[1::2]]
-        self.ends = ends = [len(self.tags)] * len(self.texts)
-        stack, depth = [], {}
-        for index, (name, step, _, _) in enumerate(self.tags):
-            if step > 0:
-                stack.append((name, index))
-                depth[name] = depth.get(name, 0) + 1
-                continue
-            ends[index] = index
-            while step and depth.get(name):
-                inner, element = stack.pop()
-                depth[inner] -= 1
-                ends[element] = index
-                if inner == name:
-                    break
-
-    def all(self, inside: int, selector: str) -> list[int]:
-        tags = self.tags
-        return [i for i in range(inside + 1, self.ends[inside]) if selector in tags[i][2]]
-
-    def first(self, inside: int | None, selector: str) -> int | None:
-        if inside is not None:
-            for element in range(inside + 1, self.ends[inside]):
-                if selector in self.tags[element][2]:
-                    return element
-        return None
+from touchline.sources.markup import Page
 
-    def children(self, parent: int, name: str) -> list[int]:
-        found, element = [], parent + 1
-        while element < self.ends[parent]:
-            if name in self.tags[element][2]:
-                found.append(element)
-            element = self.ends[element] + 1
-        return found
+# The sites' selectors. When a site is redesigned, `page_extraction_health` shows blank pages, and
+# these need an update.
+MATCH = ".event__match"
+MATCH_SIDES = (".event__homeParticipant", ".event__awayParticipant")
+MATCH_TEAM = "data-testid=wcl-scores-simpleText-01"
+MATCH_SCORES = (".event__score--home", ".event__score--away")
+MATCH_LINK = ".eventRowLink"
 
-    def text(self, element: int | None) -> str | None:
-        if element is None:
-            return None
-        pieces = self.texts[element + 1 : self.ends[element] + 1]
-        text = "".join(pieces)
-        return "".join(map(_decode, pieces)) if "&" in text else text
-
-    def link(self, element: int | None) -> str | None:
-        return None if element is None else self.tags[element][3]
-
-
-def _decode(text: str) -> str:
-    try:
-        return html.unescape(text)
-    except ValueError:
-        # Python refuses to read a character number of thousands of digits.
-        return html.unescape(re.sub(r"&#[0-9]{99,};?", "\N{REPLACEMENT CHARACTER}", text))
-
-
-def _read_tag(tag: str) -> tuple[str, int, frozenset, str | None]:
-    """A tag's name, its step in depth (1, 0 or -1), the selectors it matches and its `href`."""
-    start = _TAG_NAME.match(tag)
-    name = start[2].lower() if start and tag.endswith(">") else ""
-    if name in ("", "script", "style"):
-        return name, 0, frozenset(), None
-    if start[1]:
-        return name, -1, frozenset(), None
-    attributes = {}
-    for key, *quoted in _ATTRIBUTE.findall(tag, start.end()):
-        attributes.setdefault(key.lower(), _decode("".join(quoted)))
-    selectors = [name, *(f"{key}={value}" for key, value in attributes.items())]
-    for token in _CLASS_TOKEN.findall(attributes.get("class", "")):
-        selectors += [f".{token}", f"{name}.{token}"]
-    is_empty = name in _VOID_TAGS or tag.endswith(('"/>', "'/>", " />", f"<{start[2]}/>"))
-    return name, 0 if is_empty else 1, frozenset(selectors), attributes.get("href")
+STATISTIC = "data-testid=wcl-statistics"
+STATISTIC_FIELDS = (".wcl-category_7qsgP", ".wcl-homeValue_-iJBW", ".wcl-awayValue_rQvxs")
+
+TABLE_BODY = "div.ui-table__body"
+TABLE_ROW = "div.ui-table__row"
+TABLE_FIELDS = ("div.tableCellRank", "a.tableCellParticipant__name")
+TABLE_VALUE = "span.table__cell--value"
+
+SQUAD_TABLE = "table.items"
+SQUAD_TEAM_CELL = 1
+SQUAD_NUMBER_CELLS = (3, 5, 6)
 
 
 def results(page: Page) -> list[list]:
     """Home team, away team, home score, away score and link of each listed match."""
 
-    def team(match: int, participant: str) -> str | None:
-        for holder in page.all(match, participant):
-            for name in page.all(holder, "data-testid=wcl-scores-simpleText-01"):
-                return page.text(name)
-        return None
+    def team(match: int, side: str) -> str | None:
+        names = (name for holder in page.all(match, side) for name in page.all(holder, MATCH_TEAM))
+        return page.text(next(names, None))
 
     return [
         [
-            team(match, ".event__homeParticipant"),
-            team(match, ".event__awayParticipant"),
-            page.text(page.first(match, ".event__score--home")),
-            page.text(page.first(match, ".event__score--away")),
-            page.link(page.first(match, ".eventRowLink")),
+            *(team(match, side) for side in MATCH_SIDES),
+            *_fields(page, match, MATCH_SCORES),
+            page.link(page.first(match, MATCH_LINK)),
         ]
-        for match in page.all(Page.ROOT, ".event__match")
+        for match in page.all(Page.ROOT, MATCH)
     ]
 
 
 def stats(page: Page) -> list[list]:
     """Label, home value and away value of each statistics block."""
-    fields = (".wcl-category_7qsgP", ".wcl-homeValue_-iJBW", ".wcl-awayValue_rQvxs")
-    return [
-        [page.text(page.first(block, field)) for field in fields]
-        for block in page.all(Page.ROOT, "data-testid=wcl-statistics")
-    ]
+    return [_fields(page, block, STATISTIC_FIELDS) for block in page.all(Page.ROOT, STATISTIC)]
 
 
 def standings(page: Page) -> list[list] | None:
     """Rank, team and value cells of each row of the first league table."""
-    body = page.first(Page.ROOT, "div.ui-table__body")
+    body = page.first(Page.ROOT, TABLE_BODY)
     if body is None:
         return None
     return [
-        [
-            page.text(page.first(row, "div.tableCellRank")),
-            page.text(page.first(row, "a.tableCellParticipant__name")),
-            *map(page.text, page.all(row, "span.table__cell--value")),
-        ]
-        for row in page.all(body, "div.ui-table__row")
+        [*_fields(page, row, TABLE_FIELDS), *map(page.text, page.all(row, TABLE_VALUE))]
+        for row in page.all(body, TABLE_ROW)
     ]
 
 
 def values(page: Page) -> list[list | None] | None:
     """Team, mean age, mean value and total value of each squad; None for a filler row."""
-    body = page.first(page.first(Page.ROOT, "table.items"), "tbody")
+    body = page.first(page.first(Page.ROOT, SQUAD_TABLE), "tbody")
     if body is None:
         return None
 
     def squad(cells: list[int]) -> list | None:
-        if len(cells) < 7:
+        if len(cells) <= max(SQUAD_NUMBER_CELLS):
             return None
-        return list(map(page.text, (page.first(cells[1], "a"), cells[3], cells[5], cells[6])))
+        team = page.first(cells[SQUAD_TEAM_CELL], "a")
+        return [page.text(team), *(page.text(cells[place]) for place in SQUAD_NUMBER_CELLS)]
 
     return [squad(page.children(row, "td")) for row in page.children(body, "tr")]
 
 
+def _fields(page: Page, row: int, selectors: tuple[str, ...]) -> list[str | None]:
+    return [page.text(page.first(row, selector)) for selector in selectors]
+
+
 LAYOUTS = {"results": results, "stats": stats, "standings": standings, "values": values}

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.text import trimmed
-from touchline.sources.layouts import LAYOUTS, Page, TagCache
+from touchline.sources.layouts import LAYOUTS
+from touchline.sources.markup import Page, TagCache
 
 CELLS = {
     "results": ["home_team", "away_team", "home_score", "away_score", "link"],
