@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import rough_tables
-from touchline.runtime import BROADCAST_BYTES, CHECKPOINT_DIR, CHUNK_ROWS, TASK_ROWS
+from touchline.runtime import BROADCAST_BYTES, CHECKPOINT_DIR, CHUNK_ROWS, LEAGUE_FOLDERS, TASK_ROWS
 
 # Thousands of tiny stages gain nothing from the optimizing compiler.
 _QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
@@ -64,7 +64,7 @@ def configure(spark):
 def cramped_spark(spark):
     """A session in which test-sized groups count as large and no table can be broadcast."""
     session = spark.newSession()
-    limits = {CHUNK_ROWS: 7, TASK_ROWS: 40, BROADCAST_BYTES: -1}
+    limits = {CHUNK_ROWS: 7, TASK_ROWS: 40, BROADCAST_BYTES: -1, LEAGUE_FOLDERS: 3}
     for key, value in {**limits, "spark.sql.autoBroadcastJoinThreshold": -1}.items():
         session.conf.set(key, value)
     return session

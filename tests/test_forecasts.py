@@ -237,6 +237,19 @@ def test_forecasts_on_rough_tables(spark, rough_data, job):
     assert_sound_probabilities(records(job(spark, rough_data)))
 
 
+@pytest.mark.parametrize(
+    "name", ["inseason_cutoff_backtest", "stored_order_backtest", "season_walk_forward_backtest"]
+)
+def test_backtests_on_rough_tables_score_every_team(spark, rough_data, overlapped, name):
+    folds = overlapped(lambda job: records(getattr(forecasts, job)(spark, rough_data)))
+    assert folds
+    for fold in folds:
+        teams = stated("archive_labels", rough_data, fold.get("test_season", "2024/25"))
+        support = [sum(fold["confusion"][3 * label : 3 * label + 3]) for label in range(3)]
+        assert support == [sum(team["target"] == label for team in teams) for label in range(3)]
+        assert fold["weighted_f1"] == pytest.approx(weighted_f1(fold["confusion"]))
+
+
 @pytest.mark.parametrize("tables", ["sample_data", "rough_data"])
 def test_feature_matrix(spark, request, tables):
     folder = request.getfixturevalue(tables)

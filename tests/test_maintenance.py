@@ -16,7 +16,9 @@ from tests.helpers import (
 )
 from touchline.operators.cleaning import harmonize_columns, percent_lines
 from touchline.plans import cleaning, inputs, maintenance, merging, resumable_load, tables
-from touchline.sources.tables import SchemaMismatch, SeasonTable, read_table
+from touchline.runtime import LEAGUE_FOLDERS
+from touchline.sources.season_table import SeasonTable
+from touchline.sources.tables import SchemaMismatch, read_table
 
 
 def match(league, number, match_id, score=1):
@@ -82,6 +84,23 @@ def test_reading_one_league_opens_only_its_folders(spark, rough_data, tmp_path):
     assert table.read(league="Open").count() == stored.where("league = 'Open'").count() > 0
 
 
+def test_many_leagues_share_folders_and_keep_their_neighbours(
+    spark, rough_data, tmp_path, configure
+):
+    stored = read_table(spark, rough_data, "match_stats")
+    table = SeasonTable(spark, str(tmp_path), "match_stats")
+    configure({LEAGUE_FOLDERS: 2})
+    table.append(stored)
+    configure({LEAGUE_FOLDERS: 100})
+
+    kept = stored.where("league = 'open' and season = '2024/25' and id < 500")
+    table.replace(kept, seasons=stored.where("league = 'open'"))
+    folders = {path.parent.parent.name for path in data_files(tmp_path)}
+    assert folders <= {"league_folder=0-of-2", "league_folder=1-of-2"}
+    assert_same_rows(records(table.read()), records(kept.union(stored.where("league != 'open'"))))
+    assert_same_rows(records(table.read(league="open")), records(kept))
+
+
 def test_a_failed_replacement_leaves_the_table_as_it_was(spark, tiny_data, tmp_path):
     stored = read_table(spark, tiny_data, "match_stats")
     table = SeasonTable(spark, str(tmp_path), "match_stats")

@@ -11,8 +11,8 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, read_input, records, stated_result
-from touchline.models import metrics, splits
+from tests.helpers import assert_same_rows, read_input, records, stated_result, write_input
+from touchline.models import metrics, splits, trees
 from touchline.models.boosting import Boosting, fit_boosted_trees
 from touchline.operators.features import PROFILE_KEY
 from touchline.plans import features, rank_model
@@ -53,6 +53,23 @@ def test_many_shards_give_a_model_of_the_same_size_and_skill(rings):
     assert models.forests[""].leaves.shape == (600, 3, 64)
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_the_best_split_is_that_of_an_exhaustive_search(seed):
+    chance = np.random.default_rng(seed)
+    x, leaf = chance.normal(size=(4, 200)), chance.integers(0, 4, 200)
+    x[0, :40] = -np.inf
+    errors = np.eye(3)[:, chance.integers(0, 3, 200)] - trees.softmax(chance.normal(size=(3, 200)))
+    thresholds, binned = trees.quantile_bins(x, 8)
+
+    def gain(feature, border):
+        halves = 2 * leaf + (x[feature] > thresholds[feature, border])
+        sides = [errors[:, halves == half] for half in range(8)]
+        return sum((side.sum(axis=1) ** 2).sum() / (side.shape[1] + 6) for side in sides)
+
+    best = max(gain(*split) for split in np.ndindex(thresholds.shape))
+    assert gain(*trees.best_split(binned, 8, leaf, errors, 6.0)) == pytest.approx(best)
+
+
 def test_one_stump_has_the_penalised_newton_values(spark):
     """With one class, a shard of n rows gets the leaf (2n/3) / (2n/9 + l2) times the rate."""
     rows = spark.range(40).select("id", F.lit(1.0).alias("x"), F.lit(0).alias("target"))
@@ -123,8 +140,12 @@ def test_rank_regression_and_later_scoring(spark, sample_data, tmp_path):
     assert [scores[tuple(row[key] for key in PROFILE_KEY)] for row in test] == list(predicted)
 
 
-def test_a_saved_model_scores_like_the_fitted_one(spark, rough_data):
-    rows = records(rank_model.score_with_saved_rank_model(spark, rough_data))
-    assert len(rows) == stated_result("team_home_profile", rough_data).num_rows
+def test_a_saved_model_scores_like_the_fitted_one(spark, rough_data, tmp_path):
+    matches = read_input(rough_data, "merged_matches")
+    for number, match in enumerate(matches[:200]):
+        match["xg_home"] = math.inf if number % 2 else -math.inf
+    folder = write_input(tmp_path, merged_matches=matches)
+    rows = records(rank_model.score_with_saved_rank_model(spark, folder))
+    assert len(rows) == stated_result("team_home_profile", folder).num_rows
     ranks = [row["rank_home"] for row in rows]
     assert all(min(ranks) <= r["fitted_rank"] == r["predicted_rank"] <= max(ranks) for r in rows)

@@ -1,6 +1,8 @@
 """Streams give the batch result however rows arrive and wherever they are stopped."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -27,7 +29,8 @@ def deliver(source, target, tables, part, parts=3):
         random.Random(7).shuffle(rows)
         folder = Path(target, f"{name}.parquet")
         folder.mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(name, rows[part::parts]), folder / f"{part}.parquet")
+        pq.write_table(arrow_table(name, rows[part::parts]), folder / ".arriving")
+        (folder / ".arriving").rename(folder / f"{part}.parquet")
 
 
 @pytest.mark.parametrize("job", SOURCES, ids=lambda job: job.__name__)
@@ -58,6 +61,24 @@ def test_a_single_file_is_streamed_in_several_batches_and_only_once(spark, tiny_
         assert len(list((tmp_path / "league_points").iterdir())) == 3
 
 
+def test_with_an_interval_a_stream_keeps_watching_its_folder(spark, rough_data, tmp_path):
+    watched, out_dir = tmp_path / "in", str(tmp_path / "out")
+    (watched / "match_stats.parquet").mkdir(parents=True)
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(streams.stream_league_points, spark, str(watched), out_dir, "1 second")
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for part in range(3):
+                deliver(rough_data, watched, ["match_stats"], part)
+                while sum(batch.numInputRows > 0 for batch in query.recentProgress) <= part:
+                    query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_as_stated(job.result(), "stream_league_points", rough_data)
+
+
 def test_upserts_with_snapshots_and_an_unfinished_batch(spark, tmp_path):
     def changes(**values):
         return spark.createDataFrame(values.items(), "key string, value int")

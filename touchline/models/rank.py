@@ -77,7 +77,7 @@ def load_model(path: str) -> PipelineModel:
 
 
 def _finite(df: DataFrame) -> DataFrame:
-    """MLlib refuses infinite values. A huge one takes the same way through a tree."""
+    """MLlib refuses infinity and NaN, which Spark sorts last. A huge value splits alike."""
 
     def limited(value: Column) -> Column:
         return F.when(value > 1e300, 1e300).when(value < -1e300, -1e300).otherwise(value)

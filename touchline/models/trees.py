@@ -40,12 +40,22 @@ def quantile_bins(x: np.ndarray, bins: int) -> tuple[np.ndarray, np.ndarray]:
 def best_split(
     binned: np.ndarray, bins: int, leaf: np.ndarray, errors: np.ndarray, l2: float
 ) -> tuple[int, int]:
-    """The feature and threshold number at which splitting all leaves explains most `errors`."""
-    width, leaves = len(binned), leaf.max() + 1
-    cells = ((binned + bins * np.arange(width)[:, None]) * leaves + leaf).ravel()
-    weights = [None, *np.tile(errors, width)]
-    histograms = np.float32([np.bincount(cells, row, width * bins * leaves) for row in weights])
-    below = np.tri(bins, dtype=np.float32) @ histograms.reshape(-1, width, bins, leaves)
-    above = below[:, :, -1:] - below
-    gain = sum((side[1:] ** 2).sum(axis=0) / (side[0] + l2) for side in (below, above))
+    """The feature and threshold number at which splitting all leaves explains most `errors`.
+
+    A row's errors sum to 0, so the last class needs no histogram of its own.
+    """
+    leaves = int(leaf.max()) + 1
+    weights = [None, *errors[:-1].astype(float)]
+    histograms = np.empty((len(weights), len(binned), bins * leaves), np.float32)
+    for feature, values in enumerate(binned):
+        cells = values * leaves + leaf
+        for kind, weight in enumerate(weights):
+            histograms[kind, feature] = np.bincount(cells, weight, bins * leaves)
+
+    def explained(side: np.ndarray) -> np.ndarray:
+        rows, sums = side[0], side[1:]
+        return ((sums**2).sum(axis=0) + sums.sum(axis=0) ** 2) / (rows + l2)
+
+    below = np.tri(bins, dtype=np.float32) @ histograms.reshape(len(weights), -1, bins, leaves)
+    gain = explained(below) + explained(below[:, :, -1:] - below)
     return divmod(int(gain.sum(axis=-1)[:, :-1].argmax()), bins - 1)

@@ -14,7 +14,8 @@ from touchline.plans.ingest import PAGE_ORDER
 from touchline.plans.merging import write_archive
 from touchline.runtime import output_folder, side_by_side
 from touchline.sources.files import list_folder, mark
-from touchline.sources.tables import SeasonTable, read_table, write_table
+from touchline.sources.season_table import SeasonTable
+from touchline.sources.tables import read_table, write_table
 
 logger = logging.getLogger(__name__)
 

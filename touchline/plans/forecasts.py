@@ -23,7 +23,8 @@ from touchline.operators.team_matches import STORED, team_matches
 from touchline.plans import inputs
 from touchline.plans.features import inseason_training_table, preseason_training_table
 from touchline.runtime import materialize, output_folder, side_by_side
-from touchline.sources.tables import read_table, write_by_league, write_table
+from touchline.sources.season_table import write_by_league
+from touchline.sources.tables import read_table, write_table
 
 
 def preseason_finish_forecast(

@@ -17,7 +17,8 @@ from touchline.operators.match_table import continue_ids
 from touchline.operators.skew import latest
 from touchline.runtime import materialize, output_folder
 from touchline.sources.pages import extract_rows, page_rows, parse_pages
-from touchline.sources.tables import SeasonTable, read_table, write_table
+from touchline.sources.season_table import SeasonTable
+from touchline.sources.tables import read_table, write_table
 
 PAGE_ORDER = ["page_id", "pos"]
 _PAGE_ROW = [*PAGE_ORDER, *LEAGUE_SEASON]

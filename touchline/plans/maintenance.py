@@ -15,7 +15,8 @@ from touchline.operators.team_matches import team_matches
 from touchline.plans.cleaning import join_results_stats
 from touchline.plans.resumable_load import ResumableLoad
 from touchline.runtime import materialize, output_folder
-from touchline.sources.tables import SeasonTable, read_table, write_table
+from touchline.sources.season_table import SeasonTable
+from touchline.sources.tables import read_table, write_table
 
 
 def append_match_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

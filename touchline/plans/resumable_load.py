@@ -7,7 +7,8 @@ from touchline.domain import LEAGUE_SEASON
 from touchline.operators import results
 from touchline.operators.skew import latest, newer_fetches, season_snapshot
 from touchline.runtime import materialize
-from touchline.sources.tables import SeasonTable, read_if_present, write_table
+from touchline.sources.season_table import SeasonTable
+from touchline.sources.tables import read_if_present, write_table
 
 
 class ResumableLoad:

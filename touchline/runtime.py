@@ -15,6 +15,7 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 BROADCAST_BYTES = "spark.touchline.broadcastBytes"
 CHUNK_ROWS = "spark.touchline.chunkRows"
+LEAGUE_FOLDERS = "spark.touchline.leagueFolders"
 TASK_ROWS = "spark.touchline.taskRows"
 
 T = TypeVar("T")
@@ -43,14 +44,22 @@ def chunk_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(CHUNK_ROWS, "65536"))
 
 
+def league_folders(spark: SparkSession) -> int:
+    """The number of leagues up to which a new table gives each a folder of its own."""
+    return int(spark.conf.get(LEAGUE_FOLDERS, "512"))
+
+
 def task_rows(spark: SparkSession) -> int:
     """The largest group that a Python task may hold in memory."""
     return int(spark.conf.get(TASK_ROWS, "250000"))
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
-    """The width of shuffles that Spark can't adapt: as configured, or else one task per core."""
-    return int(spark.conf.get(SHUFFLE_PARTITIONS, None) or spark.sparkContext.defaultParallelism)
+    """The width of shuffles that Spark can't adapt. Its default is too wide for one machine."""
+    context = spark.sparkContext
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None and context.master.startswith("local"):
+        return context.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 @contextlib.contextmanager

@@ -14,6 +14,12 @@ def list_folder(spark: SparkSession, folder: str) -> Iterator[str]:
             yield entries.next().getPath().getName()
 
 
+def first_visible(spark: SparkSession, folder: str) -> str | None:
+    """Any name in a folder that is not hidden. A failed write leaves only hidden ones."""
+    visible = (name for name in list_folder(spark, folder) if not name.startswith(("_", ".")))
+    return next(visible, None)
+
+
 def is_folder(spark: SparkSession, location: str) -> bool:
     file_system, path = _locate(spark, location)
     return file_system.getFileStatus(path).isDirectory()

@@ -2,14 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from touchline.domain import LEAGUE_SEASON
-from touchline.runtime import shuffle_tasks
-from touchline.sources.files import list_folder
-from touchline.sources.schemas import ROW_ORDER, SCHEMAS
+from touchline.sources.files import first_visible, list_folder
+from touchline.sources.schemas import SCHEMAS
 
 # True on the one row that stands in for a league-season that was replaced by nothing.
 VACATED = "vacated"
@@ -46,13 +44,21 @@ def read_table(
     if missing:
         raise SchemaMismatch(f"table {name} at {path} lacks the columns: {', '.join(missing)}")
     extra = [stored[column] for column in (*optional, VACATED) if column in stored.names]
-    return _scan(spark, path, StructType(declared.fields + extra))
+    table = read_stored(spark, path, StructType(declared.fields + extra))
+    return table.where(~F.col(VACATED)).drop(VACATED) if VACATED in stored.names else table
+
+
+def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read exactly the columns of `schema`, without those that only name folders."""
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def read_if_present(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a declared table that counts as empty until it is first written."""
     path, schema = table_path(folder, name), declared_schema(name)
-    return _scan(spark, path, schema) if _has_data(spark, path) else empty_table(spark, schema)
+    if first_visible(spark, path) is None:
+        return empty_table(spark, schema)
+    return read_stored(spark, path, schema)
 
 
 def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -64,7 +70,7 @@ def write_table(df: DataFrame, folder: str, name: str, mode: str = "overwrite")
     """Write a table and return it as stored."""
     path = table_path(folder, name)
     df.write.mode(mode).parquet(path)
-    return _scan(df.sparkSession, path, df.schema)
+    return read_stored(df.sparkSession, path, df.schema)
 
 
 def write_parts(df: DataFrame, folder: str, name: str, by: str) -> DataFrame:
@@ -72,107 +78,8 @@ def write_parts(df: DataFrame, folder: str, name: str, by: str) -> DataFrame:
     path = table_path(folder, name)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(by).parquet(path)
-    return _scan(df.sparkSession, path, df.schema)
-
-
-def write_by_league(df: DataFrame, folder: str, name: str, order: Sequence[str]) -> DataFrame:
-    """Write a table with a folder per league, in place of an earlier one, and return it."""
-    path = table_path(folder, name)
-    writer = _clustered_writer(df, ["league"], order)
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
-    return _scan(df.sparkSession, path, df.schema)
-
-
-class SeasonTable:
-    """A declared table with a folder per league and season."""
-
-    def __init__(self, spark: SparkSession, folder: str, name: str):
-        self.spark = spark
-        self.path = table_path(folder, name)
-        self.schema = declared_schema(name)
-        self.order = ROW_ORDER[name]
-
-    def exists(self) -> bool:
-        return _has_data(self.spark, self.path)
-
-    def read(self, **where: str) -> DataFrame:
-        """The stored rows. With `league=` or `season=`, only the folders of these are read."""
-        if not self.exists():
-            return empty_table(self.spark, self.schema)
-        schema = StructType(list(self.schema)).add(VACATED, "boolean")
-        return _scan(self.spark, self.path, schema, where)
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows as new files, creating the table if needed. Nothing is de-duplicated."""
-        self._writer(self._checked(rows)).mode("append").parquet(self.path)
-
-    def replace(self, rows: DataFrame, seasons: DataFrame | None = None) -> None:
-        """Replace the league-seasons that occur in `rows` or `seasons` and touch no other.
-
-        Spark stages the new folders and swaps each in whole, so none is ever half written and
-        the call can be repeated. It only swaps folders that get a row; a league-season that
-        must become empty therefore gets a `vacated` row, which reading leaves out.
-        """
-        rows = self._checked(rows)
-        if seasons is not None:
-            filled = rows.select(*LEAGUE_SEASON).distinct()
-            vacated = seasons.select(*LEAGUE_SEASON).distinct().join(filled, LEAGUE_SEASON, "anti")
-            rows = rows.unionByName(
-                vacated.withColumn(VACATED, F.lit(True)), allowMissingColumns=True
-            )
-        writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path)
-
-    def _checked(self, rows: DataFrame) -> DataFrame:
-        declared = {(field.name, field.dataType.simpleString()) for field in self.schema}
-        given = set(rows.dtypes)
-        if given != declared:
-            raise SchemaMismatch(
-                f"rows for {self.path} lack {sorted(declared - given)} "
-                f"and have undeclared {sorted(given - declared)}"
-            )
-        return rows.select(*self.schema.names, F.lit(False).alias(VACATED))
-
-    def _writer(self, rows: DataFrame):
-        return _clustered_writer(rows, LEAGUE_SEASON, self.order)
+    return read_stored(df.sparkSession, path, df.schema)
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
-
-
-def _has_data(spark: SparkSession, path: str) -> bool:
-    """Whether a write has been committed. A failed one leaves only hidden files."""
-    return any(not name.startswith(("_", ".")) for name in list_folder(spark, path))
-
-
-def _folder_name(value: Column) -> Column:
-    """A short ASCII name for any text. The text itself is stored inside the files.
-
-    League names may be empty, longer than a file name, or differ only in case or accents.
-    """
-    readable = F.regexp_replace(F.left(value, F.lit(40)), "[^A-Za-z0-9]", "-")
-    return F.concat(readable, F.lit("_"), F.hex(F.xxhash64(value)))
-
-
-def _clustered_writer(df: DataFrame, keys: Sequence[str], order: Sequence[str]):
-    """A writer that gives a small group one file and spreads a large one over many tasks."""
-    folders = {f"{key}_folder": _folder_name(F.col(key)) for key in keys}
-    return (
-        df.repartitionByRange(shuffle_tasks(df.sparkSession), *keys, *order)
-        .withColumns(folders)
-        .sortWithinPartitions(*folders, *order)
-        .write.partitionBy(*folders)
-    )
-
-
-def _scan(
-    spark: SparkSession, path: str, schema: StructType, where: dict[str, str] | None = None
-) -> DataFrame:
-    df = spark.read.schema(schema).parquet(path)
-    for key, value in (where or {}).items():
-        in_folder = F.col(f"{key}_folder") == _folder_name(F.lit(value))
-        df = df.where(in_folder & (F.col(key) == value))
-    if VACATED in schema.names:
-        df = df.where(~F.col(VACATED))
-    return df.select(*(name for name in schema.names if name != VACATED))
