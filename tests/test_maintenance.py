@@ -81,7 +81,9 @@ def test_reading_one_league_opens_only_its_folders(spark, rough_data, tmp_path):
     for path in files_of(tmp_path, "open"):
         # Made-up damage, which a read of this file would trip over.
         path.write_bytes(b"not parquet")
-    assert table.read(league="Open").count() == stored.where("league = 'Open'").count() > 0
+    one_league = stored.where("league = 'Open'")
+    assert table.read(around=one_league).count() == one_league.count() > 0
+    assert table.read(around=stored.limit(0)).isEmpty()
 
 
 def test_many_leagues_share_folders_and_keep_their_neighbours(
@@ -98,7 +100,7 @@ def test_many_leagues_share_folders_and_keep_their_neighbours(
     folders = {path.parent.parent.name for path in data_files(tmp_path)}
     assert folders <= {"league_folder=0-of-2", "league_folder=1-of-2"}
     assert_same_rows(records(table.read()), records(kept.union(stored.where("league != 'open'"))))
-    assert_same_rows(records(table.read(league="open")), records(kept))
+    assert_same_rows(records(table.read(around=kept).where("league = 'open'")), records(kept))
 
 
 def test_a_failed_replacement_leaves_the_table_as_it_was(spark, tiny_data, tmp_path):

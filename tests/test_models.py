@@ -70,10 +70,11 @@ def test_the_best_split_is_that_of_an_exhaustive_search(seed):
     assert gain(*trees.best_split(binned, 8, leaf, errors, 6.0)) == pytest.approx(best)
 
 
-def test_one_stump_has_the_penalised_newton_values(spark):
+@pytest.mark.parametrize("shard_rows", [3, 50_000])
+def test_one_stump_has_the_penalised_newton_values_of_all_shards(spark, shard_rows):
     """With one class, a shard of n rows gets the leaf (2n/3) / (2n/9 + l2) times the rate."""
     rows = spark.range(40).select("id", F.lit(1.0).alias("x"), F.lit(0).alias("target"))
-    settings = Boosting(iterations=1, depth=1)
+    settings = Boosting(iterations=1, depth=1, max_shard_rows=shard_rows)
     shard = F.pmod(F.xxhash64(F.lit(settings.seed), "id"), F.lit(settings.shards(40)))
     sizes = [row["count"] for row in rows.groupBy(shard).count().collect()]
     expected = sum(n / 40 * 0.07 * (2 * n / 3) / (2 * n / 9 + 6) for n in sizes)
@@ -106,9 +107,9 @@ def test_regression_metrics(spark):
     assert list(map(tuple, scores)) == [("a", 4, 1.0, pytest.approx(0.2)), ("b", 1, 2.0, None)]
 
 
-def test_a_season_can_not_be_in_both_sets(spark):
+def test_a_season_can_not_be_in_both_sets():
     with pytest.raises(ValueError, match="2023/24"):
-        splits.season_holdout(spark.range(1), test="2023/24")
+        splits.Seasons(test_season="2023/24")
 
 
 def test_random_holdout(spark, sample_data, tmp_path):

@@ -69,9 +69,12 @@ def test_command_line_stores_a_result_and_passes_options(spark, league, tmp_path
     locations = ["--input", league, "--output", str(tmp_path)]
     main(["inseason_training_table", *locations, "--cutoffs", "1", "2", "--order", STORED])
     assert spark.read.parquet(f"{tmp_path}/inseason_training_table.parquet").count() == 12
-    main(["preseason_finish_forecast", *locations, "--iterations", "1", "--learning-rate", "0"])
+    untrained = ["--iterations", "1", "--learning-rate", "0"]
+    backwards = ["--train-seasons", "2024/25", "--test-season", "2023/24"]
+    main(["preseason_finish_forecast", *locations, *untrained, *backwards])
     forecast = spark.read.parquet(f"{tmp_path}/finish_forecast.parquet")
-    assert [row.p_mid for row in forecast.collect()] == pytest.approx([1 / 3] * 3)
+    expected = dict.fromkeys(["Ash", "Birch", "Cedar"], 1 / 3)
+    assert dict(forecast.select("team", "p_mid").collect()) == pytest.approx(expected)
 
 
 @pytest.mark.parametrize("name", sorted(jobs().keys() - {"score_profiles"}))

@@ -32,6 +32,9 @@ from touchline.models.trees import best_split, leaf_numbers, newton_step, quanti
 # At most this many consecutive trees get their splits at the same stage of boosting.
 _MAX_STRIDE = 8
 
+# Even for a model of fewer trees, this many turns are given out, since a shard may draw no rows.
+_MIN_TURNS = 64
+
 # A model's leaves are averaged in this many parts, so that several tasks share the work.
 _LEAF_PARTS = 16
 
@@ -41,7 +44,11 @@ _MAX_MODEL_BYTES = 256 * 2**20
 
 @dataclass(frozen=True)
 class Boosting:
-    """Settings of the learner."""
+    """Settings of the learner.
+
+    `iterations` is the number of trees, `l2` the penalty on leaf values, and `bins` the number of
+    ranges into which a feature is cut when splits are searched.
+    """
 
     iterations: int = 600
     depth: int = 6
@@ -157,7 +164,8 @@ def _search_splits(grouped: GroupedData, shards: dict[str, range], settings: Boo
         x, truth = _examples(shard)
         thresholds, binned = quantile_bins(x, settings.bins)
         scores, supplied = np.zeros_like(truth), []
-        own_trees = {tree // stride: tree for tree in range(turns.index(number), trees, len(turns))}
+        own_turns = range(turns.index(number), max(trees, _MIN_TURNS), len(turns))
+        own_trees = {tree // stride: tree for tree in own_turns}
         for stage in range(max(own_trees, default=-1) + 1):
             chances, leaf, questions = softmax(scores), np.zeros(len(shard), np.intp), []
             for _ in range(depth):
@@ -174,7 +182,7 @@ def _search_splits(grouped: GroupedData, shards: dict[str, range], settings: Boo
     splits = {}
     for model, supplied in _collect_models(grouped.applyInPandas(search, schema)):
         # A shard that drew no rows misses its turns; the other trees are repeated to fill them.
-        filled = supplied.iloc[np.arange(trees) * len(supplied) // trees]
+        filled = supplied.iloc[np.arange(trees) * min(len(supplied), trees) // trees]
         splits[model] = (np.stack(filled["features"]), np.stack(filled["thresholds"]))
     return splits
 

@@ -1,6 +1,7 @@
 """Ways to hold data out from training. Each marks rows `train` or `test` in `split`."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,14 +12,23 @@ TRAIN = "train"
 TEST = "test"
 
 
-def season_holdout(
-    df: DataFrame, train: Sequence[str] = TRAIN_SEASONS, test: str = TEST_SEASON
-) -> DataFrame:
+@dataclass(frozen=True)
+class Seasons:
+    """The seasons to learn from and the one to forecast."""
+
+    train_seasons: Sequence[str] = TRAIN_SEASONS
+    test_season: str = TEST_SEASON
+
+    def __post_init__(self):
+        if self.test_season in self.train_seasons:
+            raise ValueError(f"the test season {self.test_season} is also a training season")
+
+
+def season_holdout(df: DataFrame, seasons: Seasons = Seasons()) -> DataFrame:
     """Split by season, leaving out the seasons that are in neither set."""
-    if test in train:
-        raise ValueError(f"the test season {test} is also a training season")
-    split = F.when(F.col("season") == test, TEST).otherwise(TRAIN)
-    return df.where(F.col("season").isin(*train, test)).withColumn("split", split)
+    season = F.col("season")
+    used = df.where(season.isin(*seasons.train_seasons, seasons.test_season))
+    return used.withColumn("split", F.when(season == seasons.test_season, TEST).otherwise(TRAIN))
 
 
 def walk_forward(df: DataFrame, test_seasons: Sequence[str]) -> DataFrame:

@@ -1,14 +1,18 @@
 """Changes to the stored match table: new ids, corrected scores and the repair of re-runs."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.domain import FETCH_ORDER, LEAGUE_SEASON, MATCH_KEY
-from touchline.operators.ordering import number_rows
+from touchline.operators.ordering import rank_rows
 from touchline.operators.results import SCORES, TEAMS, valid_results
 from touchline.operators.skew import chunk_of, latest, spread_join
 from touchline.runtime import materialize
 
+_LISTING_KEY = [*LEAGUE_SEASON, "match_id"]
+
 
 def continue_ids(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """Raise the ids of a batch, which start at 1, by each league-season's greatest stored id."""
@@ -18,37 +22,26 @@ def continue_ids(batch: DataFrame, stored: DataFrame) -> DataFrame:
     return raised.select(*batch.columns)
 
 
-def score_changes(stored: DataFrame, results: DataFrame) -> DataFrame:
-    """The rows that the latest valid results change or add, with an `action`.
-
-    An `updated` row keeps its id, teams and statistics. An `inserted` row has no statistics yet
-    and continues its league-season's ids in listing order.
-    """
-    key = [*LEAGUE_SEASON, "match_id"]
-    listed = valid_results(results).select(*key, *FETCH_ORDER, *TEAMS, *SCORES)
-    listed = materialize(latest(listed, key))
+class ScoreMerge(NamedTuple):
+    """The outcome of `merge_scores`. Neither part reads the match table again."""
 
-    scores = listed.select(*key, F.struct(*SCORES).alias("_listed"))
-    updated = (
-        stored.join(scores, key)
-        .where(~F.struct(*SCORES).eqNullSafe(F.col("_listed")))
-        .withColumns({score: F.col(f"_listed.{score}") for score in SCORES})
-        .select(*stored.columns, F.lit("updated").alias("action"))
-    )
+    changes: DataFrame
+    changed_seasons: DataFrame
 
-    known = stored.select(*key).where(F.isnotnull("match_id")).distinct()
-    unknown = materialize(listed.join(known, key, "anti"))
-    numbered = number_rows(unknown, LEAGUE_SEASON, FETCH_ORDER, "id").drop(*FETCH_ORDER)
-    inserted = continue_ids(numbered, stored).withColumn("action", F.lit("inserted"))
-    return updated.unionByName(inserted, allowMissingColumns=True)
 
+def merge_scores(stored: DataFrame, results: DataFrame) -> ScoreMerge:
+    """Merge each match's latest valid result into the stored matches.
 
-def changed_seasons(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """All rows of the league-seasons that `score_changes` touches, with the changes applied."""
-    seasons = changes.select(*LEAGUE_SEASON).distinct()
-    touched = spread_join(stored, seasons, LEAGUE_SEASON, chunk_of(stored, "id"), "semi")
-    kept = touched.join(changes.select(*MATCH_KEY), MATCH_KEY, "anti")
-    return kept.unionByName(changes.drop("action"))
+    `changes` are the rows that differ, with an `action`: an `updated` row keeps its id, teams and
+    statistics; an `inserted` one has no statistics yet and continues its league-season's ids in
+    listing order. `changed_seasons` are all rows of their league-seasons after the merge.
+    """
+    listed = valid_results(results).select(*_LISTING_KEY, *FETCH_ORDER, *TEAMS, *SCORES)
+    listed = materialize(latest(listed, _LISTING_KEY))
+    concerned = materialize(_in_seasons_of(stored, listed))
+    changes = materialize(_score_changes(concerned, listed))
+    kept = _in_seasons_of(concerned, changes).join(changes.select(*MATCH_KEY), MATCH_KEY, "anti")
+    return ScoreMerge(changes, kept.unionByName(changes.drop("action")))
 
 
 def drop_rerun_duplicates(matches: DataFrame) -> DataFrame:
@@ -66,3 +59,24 @@ def drop_rerun_duplicates(matches: DataFrame) -> DataFrame:
         .select(*identity, "_first.*", "copies")
         .select(*matches.columns, "copies")
     )
+
+
+def _in_seasons_of(matches: DataFrame, others: DataFrame) -> DataFrame:
+    seasons = others.select(*LEAGUE_SEASON).distinct()
+    return spread_join(matches, seasons, LEAGUE_SEASON, chunk_of(matches, "id"), "semi")
+
+
+def _score_changes(stored: DataFrame, listed: DataFrame) -> DataFrame:
+    scores = listed.select(*_LISTING_KEY, F.struct(*SCORES).alias("_listed"))
+    updated = (
+        stored.join(scores, _LISTING_KEY)
+        .where(~F.struct(*SCORES).eqNullSafe(F.col("_listed")))
+        .withColumns({score: F.col(f"_listed.{score}") for score in SCORES})
+        .select(*stored.columns, F.lit("updated").alias("action"))
+    )
+
+    known = stored.select(*_LISTING_KEY).where(F.isnotnull("match_id")).distinct()
+    unknown = listed.join(known, _LISTING_KEY, "anti")
+    numbered = rank_rows(unknown, LEAGUE_SEASON, FETCH_ORDER, "id").drop(*FETCH_ORDER)
+    inserted = continue_ids(numbered, stored).withColumn("action", F.lit("inserted"))
+    return updated.unionByName(inserted, allowMissingColumns=True)

@@ -5,13 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.domain import (
-    FETCH_ORDER,
-    LEAGUE_SEASON,
-    MATCH_KEY,
-    STATISTIC_COLUMNS,
-    STATS_URL,
-)
+from touchline.domain import FETCH_ORDER, LEAGUE_SEASON, MATCH_KEY, STATISTIC_COLUMNS, STATS_URL
 from touchline.functions.football import match_id_in_link, stats_url
 from touchline.functions.text import to_integer, trimmed
 from touchline.operators.cleaning import accepted_rows, first_reason, with_parsed
@@ -32,7 +26,7 @@ def match_keys(results: DataFrame, url_template: str = STATS_URL) -> DataFrame:
 
 
 def played_results(results: DataFrame) -> DataFrame:
-    """The trimmed results that have both teams, a link and two integer scores."""
+    """The results that have both teams, a link and two integer scores, with these typed."""
     parsed = with_parsed(results, {f"_{score}": to_integer(score) for score in SCORES})
     scored = parsed.withColumns({score: F.col(f"_{score}") for score in SCORES})
     return scored.select(*results.columns).dropna(subset=RESULT_CELLS)

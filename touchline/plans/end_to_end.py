@@ -5,8 +5,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.models import finish, splits
+from touchline.models import finish
 from touchline.models.boosting import Boosting
+from touchline.models.splits import Seasons, season_holdout
 from touchline.operators import squads, standings
 from touchline.operators.features import PRESEASON_FEATURES, preseason_features
 from touchline.plans import ingest, inputs
@@ -21,7 +22,11 @@ logger = logging.getLogger(__name__)
 
 
 def pages_to_forecast(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Boosting = Boosting()
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    seasons: Seasons = Seasons(),
+    settings: Boosting = Boosting(),
 ) -> DataFrame:
     """Load the pages into tables, merge these, and forecast the test season.
 
@@ -46,7 +51,7 @@ def pages_to_forecast(
         lambda: stage("squads", ingest.load_squads, pages, out_dir),
     )
     stage("merge", _merge, spark, out_dir)
-    stage("forecast", _forecast, spark, out_dir, settings)
+    stage("forecast", _forecast, spark, out_dir, seasons, settings)
     return read_table(spark, out_dir, "season_forecast")
 
 
@@ -59,8 +64,8 @@ def _merge(spark: SparkSession, folder: str) -> None:
     )
 
 
-def _forecast(spark: SparkSession, folder: str, settings: Boosting) -> None:
-    examples = splits.season_holdout(preseason_features(inputs.archive_sides(spark, folder)))
+def _forecast(spark: SparkSession, folder: str, seasons: Seasons, settings: Boosting) -> None:
+    examples = season_holdout(preseason_features(inputs.archive_sides(spark, folder)), seasons)
     forecast = finish.forecast_finish(examples, PRESEASON_FEATURES, settings=settings).select(
         *("league", "team", "matches", "points_total", "rank", "target", "prediction"),
         *finish.PROBABILITIES,

@@ -17,6 +17,7 @@ from touchline.domain import (
 from touchline.models import finish, metrics, splits
 from touchline.models.boosting import Boosting
 from touchline.models.finish import PROBABILITIES
+from touchline.models.splits import Seasons
 from touchline.operators import squads
 from touchline.operators.features import INSEASON_FEATURES, PRESEASON_FEATURES, preseason_features
 from touchline.operators.team_matches import STORED, team_matches
@@ -31,8 +32,7 @@ def preseason_finish_forecast(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    train_seasons: Sequence[str] = TRAIN_SEASONS,
-    test_season: str = TEST_SEASON,
+    seasons: Seasons = Seasons(),
     settings: Boosting = Boosting(),
 ) -> DataFrame:
     """Forecast before the season which teams end in the top five, mid-table or relegation zone.
@@ -42,7 +42,7 @@ def preseason_finish_forecast(
     """
     out_dir = output_folder(spark, out_dir)
     table = preseason_features(inputs.archive_sides(spark, data_dir))
-    examples = splits.season_holdout(table, train_seasons, test_season)
+    examples = splits.season_holdout(table, seasons)
     scored = finish.forecast_finish(examples, PRESEASON_FEATURES, settings=settings)
     scored = scored.select(*TEAM_SEASON, "target", "prediction", *PROBABILITIES)
     forecast = write_table(scored, out_dir, "finish_forecast")
@@ -59,25 +59,35 @@ def preseason_finish_forecast(
 
 
 def top_ten_forecast(
-    spark: SparkSession, data_dir: str, settings: Boosting = Boosting()
+    spark: SparkSession,
+    data_dir: str,
+    seasons: Seasons = Seasons(),
+    settings: Boosting = Boosting(),
 ) -> DataFrame:
     """Each league's ten teams most likely to finish in the top five, before the season starts."""
-    best = finish.top_k_forecast(_preseason_forecast(spark, data_dir, settings))
+    best = finish.top_k_forecast(_preseason_forecast(spark, data_dir, seasons, settings))
     return best.select("league", "place", "team", *PROBABILITIES)
 
 
 def preseason_classification_report(
-    spark: SparkSession, data_dir: str, settings: Boosting = Boosting()
+    spark: SparkSession,
+    data_dir: str,
+    seasons: Seasons = Seasons(),
+    settings: Boosting = Boosting(),
 ) -> DataFrame:
     """Precision, recall and F1 of the pre-season forecast for each finish class."""
-    return metrics.class_scores(_preseason_forecast(spark, data_dir, settings))
+    return metrics.class_scores(_preseason_forecast(spark, data_dir, seasons, settings))
 
 
 def forecast_calibration(
-    spark: SparkSession, data_dir: str, settings: Boosting = Boosting()
+    spark: SparkSession,
+    data_dir: str,
+    seasons: Seasons = Seasons(),
+    settings: Boosting = Boosting(),
 ) -> DataFrame:
     """Whether pre-season probabilities can be taken at face value, in bands of ten points."""
-    return metrics.calibration(_preseason_forecast(spark, data_dir, settings), PROBABILITIES)
+    forecast = _preseason_forecast(spark, data_dir, seasons, settings)
+    return metrics.calibration(forecast, PROBABILITIES)
 
 
 def season_walk_forward_backtest(
@@ -95,10 +105,11 @@ def inseason_finish_probabilities(
     spark: SparkSession,
     data_dir: str,
     cutoffs: Sequence[int] = CUTOFFS,
+    seasons: Seasons = Seasons(),
     settings: Boosting = Boosting(),
 ) -> DataFrame:
     """How each team's finish probabilities move through the test season, cutoff by cutoff."""
-    examples = splits.season_holdout(inseason_training_table(spark, data_dir, cutoffs))
+    examples = splits.season_holdout(inseason_training_table(spark, data_dir, cutoffs), seasons)
     return finish.forecast_finish(examples, INSEASON_FEATURES, "cutoff", settings).select(
         "league", "team", "cutoff", "form5", "form10", "target", "prediction", *PROBABILITIES
     )
@@ -109,10 +120,11 @@ def inseason_cutoff_backtest(
     data_dir: str,
     out_dir: str | None = None,
     cutoffs: Sequence[int] = CUTOFFS,
+    seasons: Seasons = Seasons(),
     settings: Boosting = Boosting(),
 ) -> DataFrame:
     """Measure and write how well the finish can be forecast after 5, 10, ... matches."""
-    examples = splits.season_holdout(inseason_training_table(spark, data_dir, cutoffs))
+    examples = splits.season_holdout(inseason_training_table(spark, data_dir, cutoffs), seasons)
     scores = materialize(finish.backtest(examples, INSEASON_FEATURES, "cutoff", cutoffs, settings))
     report = scores.withColumn("mean_f1", scores.agg(F.avg("weighted_f1")).scalar())
     return write_table(report, output_folder(spark, out_dir), "cutoff_backtest")
@@ -122,10 +134,12 @@ def stored_order_backtest(
     spark: SparkSession,
     data_dir: str,
     cutoffs: Sequence[int] = CUTOFFS,
+    seasons: Seasons = Seasons(),
     settings: Boosting = Boosting(),
 ) -> DataFrame:
     """The cutoff backtest with matches counted as stored, so no cutoff sees later home matches."""
-    examples = splits.season_holdout(inseason_training_table(spark, data_dir, cutoffs, STORED))
+    table = inseason_training_table(spark, data_dir, cutoffs, STORED)
+    examples = splits.season_holdout(table, seasons)
     scores = finish.backtest(
         examples, INSEASON_FEATURES, "cutoff", cutoffs, settings, test_form10=F.col("form10")
     )
@@ -136,16 +150,14 @@ def running_season_forecast(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    finished_seasons: Sequence[str] = (*TRAIN_SEASONS, TEST_SEASON),
-    running_season: str = RUNNING_SEASON,
+    seasons: Seasons = Seasons((*TRAIN_SEASONS, TEST_SEASON), RUNNING_SEASON),
     settings: Boosting = Boosting(),
 ) -> DataFrame:
     """Forecast the running season from all finished ones, and write the forecast by league."""
     stored = read_table(spark, data_dir, "match_stats")
-    stored = stored.where(F.col("season").isin(*finished_seasons, running_season))
     matches = squads.join_squad_values(stored, inputs.current_squads(spark, data_dir))
     table = preseason_features(team_matches(matches))
-    examples = splits.season_holdout(table, finished_seasons, running_season)
+    examples = splits.season_holdout(table, seasons)
     forecast = finish.forecast_finish(examples, PRESEASON_FEATURES, settings=settings).select(
         "league", "team", "elo_start", "prediction", *PROBABILITIES
     )
@@ -153,6 +165,8 @@ def running_season_forecast(
     return write_by_league(materialize(forecast), out_dir, "running_season_forecast", ["team"])
 
 
-def _preseason_forecast(spark: SparkSession, data_dir: str, settings: Boosting) -> DataFrame:
-    examples = splits.season_holdout(preseason_training_table(spark, data_dir))
+def _preseason_forecast(
+    spark: SparkSession, data_dir: str, seasons: Seasons, settings: Boosting
+) -> DataFrame:
+    examples = splits.season_holdout(preseason_training_table(spark, data_dir), seasons)
     return finish.forecast_finish(examples, PRESEASON_FEATURES, settings=settings)

@@ -68,8 +68,10 @@ def load_matches(
     matches = results.number_matches(checked, ["url", "pos"])
     if replace:
         table.replace(matches)
+    elif table.exists():
+        table.append(continue_ids(matches, table.read(around=checked)))
     else:
-        table.append(continue_ids(matches, table.read()) if table.exists() else matches)
+        table.append(matches)
     return table
 
 

@@ -12,7 +12,7 @@ from touchline.operators import league_tables, match_table, results, squads
 from touchline.operators.cleaning import accepted_rows
 from touchline.operators.skew import chunk_of, newer_fetches, season_snapshot, spread_join
 from touchline.operators.team_matches import team_matches
-from touchline.plans.cleaning import join_results_stats
+from touchline.plans import inputs
 from touchline.plans.resumable_load import ResumableLoad
 from touchline.runtime import materialize, output_folder
 from touchline.sources.season_table import SeasonTable
@@ -24,8 +24,9 @@ def append_match_batch(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Returns the match table, with `appended` on the new rows.
     """
-    table, stored = _match_table(spark, data_dir, out_dir)
-    batch = materialize(match_table.continue_ids(join_results_stats(spark, data_dir), stored))
+    scraped = materialize(inputs.scraped_matches(spark, data_dir))
+    table, stored = _match_table(spark, data_dir, out_dir, around=scraped)
+    batch = materialize(match_table.continue_ids(results.number_matches(scraped), stored))
     table.append(batch)
     new_rows = batch.select(*MATCH_KEY, F.lit(True).alias("appended"))
     return table.read().join(new_rows, MATCH_KEY, "left").fillna({"appended": False})
@@ -38,10 +39,10 @@ def upsert_match_scores(
 
     Returns the teams and scores of the match table, with the `action` taken on each row.
     """
-    table, stored = _match_table(spark, data_dir, out_dir)
     listed = read_table(spark, data_dir, "result_rows")
-    changes = materialize(match_table.score_changes(stored, listed))
-    table.replace(materialize(match_table.changed_seasons(stored, changes)))
+    table, stored = _match_table(spark, data_dir, out_dir, around=listed)
+    changes, changed_seasons = match_table.merge_scores(stored, listed)
+    table.replace(changed_seasons)
     return (
         table.read()
         .select(*MATCH_KEY, "match_id", *results.TEAMS, *results.SCORES)
@@ -71,8 +72,8 @@ def refresh_changed_seasons(
 
     stored = stored.select(*MATCH_KEY, "match_id", *results.TEAMS, *results.SCORES)
     listed = read_table(spark, data_dir, "result_rows")
-    changes = materialize(match_table.score_changes(stored, listed))
-    table.replace(points_table(match_table.changed_seasons(stored, changes)))
+    changes, changed_seasons = match_table.merge_scores(stored, listed)
+    table.replace(points_table(changed_seasons))
 
     current = table.read()
     refreshed = changes.select(*LEAGUE_SEASON, F.lit(True).alias("refreshed")).distinct()
@@ -92,7 +93,7 @@ def replace_season_values(
     table = SeasonTable(spark, output_folder(spark, out_dir), "squad_snapshots")
     if not table.exists():
         table.append(materialize(squads.normalize_squad_values(season_snapshot(feed, F.min))))
-    newer = season_snapshot(newer_fetches(feed, table.read()))
+    newer = season_snapshot(newer_fetches(feed, table.read(around=feed)))
     table.replace(materialize(squads.normalize_squad_values(newer)))
     return accepted_rows(table.read())
 
@@ -134,12 +135,12 @@ def drop_rerun_duplicates(
 
 
 def _match_table(
-    spark: SparkSession, data_dir: str, out_dir: str | None
+    spark: SparkSession, data_dir: str, out_dir: str | None, around: DataFrame
 ) -> tuple[SeasonTable, DataFrame]:
-    """The match table in `out_dir` and the rows that it holds."""
+    """The match table in `out_dir` and at least its rows in the league-seasons of `around`."""
     table = SeasonTable(spark, output_folder(spark, out_dir), "match_stats")
     if table.exists():
-        return table, table.read()
+        return table, table.read(around)
     first_rows = read_table(spark, data_dir, "match_stats")
     table.append(first_rows)
     return table, first_rows

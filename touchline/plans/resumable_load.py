@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from touchline.domain import LEAGUE_SEASON
 from touchline.operators import results
 from touchline.operators.skew import latest, newer_fetches, season_snapshot
-from touchline.runtime import materialize
+from touchline.runtime import materialize, output_folder
 from touchline.sources.season_table import SeasonTable
-from touchline.sources.tables import read_if_present, write_table
+from touchline.sources.tables import read_if_present, write_parts, write_table
 
 
 class ResumableLoad:
@@ -31,11 +31,12 @@ class ResumableLoad:
         """
         pending = season_snapshot(newer_fetches(listed, self.ledger()))
         wave_number = F.pmod(F.xxhash64(*LEAGUE_SEASON), F.lit(self.waves))
-        checked = materialize(results.check_matches(pending, lines).withColumn("wave", wave_number))
+        checked = results.check_matches(pending, lines).withColumn("wave", wave_number)
+        staged = write_parts(checked, output_folder(self.spark, None), "pending_matches", "wave")
 
-        open_waves = checked.agg(F.sort_array(F.collect_set("wave"))).first()[0][:stop_after]
+        open_waves = staged.agg(F.sort_array(F.collect_set("wave"))).first()[0][:stop_after]
         for number in open_waves:
-            wave = checked.where(F.col("wave") == number)
+            wave = staged.where(F.col("wave") == number)
             self.table.replace(materialize(results.number_matches(wave)), seasons=wave)
             entries = wave.groupBy(*LEAGUE_SEASON, "fetch_id").agg(F.count("*").alias("listed"))
             write_table(entries, self.folder, "load_ledger", "append")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.domain import LEAGUE_SEASON
+from touchline.operators.skew import splittable
 from touchline.runtime import league_folders, materialize, shuffle_tasks
 from touchline.sources.files import first_visible
 from touchline.sources.schemas import ROW_ORDER
@@ -20,6 +21,9 @@ from touchline.sources.tables import (
     table_path,
 )
 
+# A scan is narrowed to a list of folders only if the list is no longer than this.
+_MAX_NAMED_FOLDERS = 10_000
+
 
 class Folders(NamedTuple):
     """How leagues map to folders: one each, or a fixed number of `shared` ones.
@@ -78,16 +82,11 @@ class SeasonTable:
     def exists(self) -> bool:
         return self._folders() is not None
 
-    def read(self, **where: str) -> DataFrame:
-        """The stored rows. With `league=` or `season=`, only the folders of these are read."""
-        folders = self._folders()
-        if folders is None:
+    def read(self, around: DataFrame | None = None) -> DataFrame:
+        """The stored rows. Folders without a league-season of `around` may be left unread."""
+        if not self.exists():
             return empty_table(self.spark, self.schema)
-        rows = self._scan()
-        for key, value in where.items():
-            in_folder = F.col(f"{key}_folder") == folders.name(key, F.lit(value))
-            rows = rows.where(in_folder & (F.col(key) == value))
-        return rows.select(*self.schema.names)
+        return self._scan(around).select(*self.schema.names)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files, creating the table if needed. Nothing is de-duplicated."""
@@ -117,11 +116,9 @@ class SeasonTable:
         """The stored rows of other leagues in the shared folders that `rows` will replace."""
         names = folders.columns(LEAGUE_SEASON)
         replaced = materialize(rows.select(*LEAGUE_SEASON).distinct().withColumns(names))
-        touched = replaced.agg(F.collect_set("league_folder")).first()[0]
         return (
-            self._scan()
-            .where(F.col("league_folder").isin(touched))
-            .join(replaced.select(*names).distinct().hint("rebalance"), list(names), "semi")
+            self._scan(around=replaced)
+            .join(splittable(replaced.select(*names).distinct()), list(names), "semi")
             .join(replaced, LEAGUE_SEASON, "anti")
             .drop(*names)
         )
@@ -130,9 +127,17 @@ class SeasonTable:
         stored = first_visible(self.spark, self.path)
         return None if stored is None else Folders.from_name(stored)
 
-    def _scan(self) -> DataFrame:
+    def _scan(self, around: DataFrame | None) -> DataFrame:
         schema = declared_schema(self.name).add(VACATED, "boolean")
-        return self.spark.read.schema(schema).parquet(self.path).where(~F.col(VACATED))
+        rows = self.spark.read.schema(schema).parquet(self.path).where(~F.col(VACATED))
+        if around is None:
+            return rows
+        names = self._folders().columns(LEAGUE_SEASON)
+        subfolders = around.select(*LEAGUE_SEASON).distinct().select(F.concat(*names.values()))
+        wanted = [f"'{name}'" for (name,) in subfolders.distinct().take(_MAX_NAMED_FOLDERS + 1)]
+        if len(wanted) > _MAX_NAMED_FOLDERS:
+            return rows
+        return rows.where(f"concat({', '.join(names)}) in ({', '.join(wanted) or 'null'})")
 
     def _checked(self, rows: DataFrame) -> DataFrame:
         declared = {(field.name, field.dataType.simpleString()) for field in self.schema}
