@@ -3,6 +3,7 @@
 import contextlib
 import functools
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -17,6 +18,8 @@ BROADCAST_BYTES = "spark.touchline.broadcastBytes"
 CHUNK_ROWS = "spark.touchline.chunkRows"
 LEAGUE_FOLDERS = "spark.touchline.leagueFolders"
 TASK_ROWS = "spark.touchline.taskRows"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SETTING_LOCK = threading.Lock()
 
 T = TypeVar("T")
 
@@ -63,15 +66,22 @@ def shuffle_tasks(spark: SparkSession) -> int:
 
 
 @contextlib.contextmanager
-def fixed_shuffle_tasks(spark: SparkSession) -> Iterator[None]:
-    """Let a stream that starts inside this block keep its state in `shuffle_tasks` partitions."""
-    is_configured = spark.conf.get(SHUFFLE_PARTITIONS, None) is not None
-    spark.conf.set(SHUFFLE_PARTITIONS, shuffle_tasks(spark))
+def setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
+    """Change a session setting inside a block."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
     try:
         yield
     finally:
-        if not is_configured:
-            spark.conf.unset(SHUFFLE_PARTITIONS)
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
+def fixed_shuffle_tasks(spark: SparkSession) -> contextlib.AbstractContextManager:
+    """Let a stream that starts inside this block keep its state in `shuffle_tasks` partitions."""
+    return setting(spark, SHUFFLE_PARTITIONS, shuffle_tasks(spark))
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -102,6 +112,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_and_release(df: DataFrame) -> DataFrame:
+    """`materialize`, and have Spark free the shuffle files behind the result at once.
+
+    Otherwise they last until a garbage collection, and add to the disk that later steps need.
+    """
+    with _SETTING_LOCK, setting(df.sparkSession, _SHUFFLE_CLEANUP, "true"):
+        releasing = df.select("*")
+    return materialize(releasing)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent steps at the same time, so that one fills the cores another leaves idle.
 

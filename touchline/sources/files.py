@@ -25,6 +25,18 @@ def is_folder(spark: SparkSession, location: str) -> bool:
     return file_system.getFileStatus(path).isDirectory()
 
 
+def stored_bytes(spark: SparkSession, location: str) -> int:
+    """The size of a file, or of all files in a folder."""
+    file_system, path = _locate(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
+def full_uri(spark: SparkSession, location: str) -> str:
+    """A location with the scheme and authority that Spark would assume for it."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a write to the folder has run to its end."""
     file_system, path = _locate(spark, f"{folder}/_SUCCESS")
