@@ -49,6 +49,19 @@ def mark(spark: SparkSession, location: str) -> None:
     file_system.create(path).close()
 
 
+def file_stamp(spark: SparkSession, location: str) -> str:
+    """A file's size and time of modification, which tell it from a file that takes its place."""
+    file_system, path = _locate(spark, location)
+    status = file_system.getFileStatus(path)
+    return f"{status.getLen()}-{status.getModificationTime()}"
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller has itself created in this run."""
+    file_system, path = _locate(spark, folder)
+    file_system.delete(path, True)
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
