@@ -1,6 +1,7 @@
 """Stored tables: what a job may rewrite, and what a second run or a stop does."""
 
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,9 +15,10 @@ from tests.helpers import (
     stated_result,
     write_input,
 )
+from touchline.operators import archive
 from touchline.operators.cleaning import harmonize_columns, percent_lines
 from touchline.plans import cleaning, inputs, maintenance, merging, resumable_load, tables
-from touchline.runtime import LEAGUE_FOLDERS
+from touchline.runtime import shared_folder
 from touchline.sources.season_table import SeasonTable
 from touchline.sources.tables import SchemaMismatch, read_table
 
@@ -86,21 +88,20 @@ def test_reading_one_league_opens_only_its_folders(spark, rough_data, tmp_path):
     assert table.read(around=stored.limit(0)).isEmpty()
 
 
-def test_many_leagues_share_folders_and_keep_their_neighbours(
-    spark, rough_data, tmp_path, configure
-):
-    stored = read_table(spark, rough_data, "match_stats")
-    table = SeasonTable(spark, str(tmp_path), "match_stats")
-    configure({LEAGUE_FOLDERS: 2})
+def test_replacing_one_of_600_leagues_leaves_every_other_file_in_place(spark, tmp_path):
+    matches = [match(f"l{number}", 1, "x") for number in range(600)]
+    matches.append(match("l7", 1, "y") | {"season": "2023/24"})
+    stored = read_table(spark, write_input(tmp_path / "in", match_stats=matches), "match_stats")
+    table = SeasonTable(spark, f"{tmp_path}/out", "match_stats")
     table.append(stored)
-    configure({LEAGUE_FOLDERS: 100})
+    before = data_files(table.path)
+    assert len({path.parent for path in before}) == len(before) == 601
 
-    kept = stored.where("league = 'open' and season = '2024/25' and id < 500")
-    table.replace(kept, seasons=stored.where("league = 'open'"))
-    folders = {path.parent.parent.name for path in data_files(tmp_path)}
-    assert folders <= {"league_folder=0-of-2", "league_folder=1-of-2"}
-    assert_same_rows(records(table.read()), records(kept.union(stored.where("league != 'open'"))))
-    assert_same_rows(records(table.read(around=kept).where("league = 'open'")), records(kept))
+    is_changed = "league = 'l7' and season = '2024/25'"
+    table.replace(stored.where(is_changed).withColumn("home_score", F.lit(9)))
+    (gone,), (new,) = before - data_files(table.path), data_files(table.path) - before
+    assert gone.parent == new.parent
+    assert spark.read.parquet(str(new)).where(is_changed).first().home_score == 9
 
 
 def test_a_failed_replacement_leaves_the_table_as_it_was(spark, tiny_data, tmp_path):
@@ -174,6 +175,7 @@ def test_a_late_older_squad_fetch_replaces_nothing(spark, tmp_path):
 def test_a_load_stopped_between_table_and_ledger_resumes(spark, rough_data, tmp_path, monkeypatch):
     feeds = [read_table(spark, rough_data, name) for name in ("result_rows", "stat_lines")]
     load = resumable_load.ResumableLoad(spark, str(tmp_path), waves=3)
+    scratch = set(Path(shared_folder(spark)).iterdir())
     assert load.run(*feeds, stop_after=1) == 1
     first_wave = data_files(tmp_path)
 
@@ -187,6 +189,7 @@ def test_a_load_stopped_between_table_and_ledger_resumes(spark, rough_data, tmp_
     assert load.run(*feeds) == 2
     assert first_wave < data_files(tmp_path)
     assert load.run(*feeds) == 0
+    assert set(Path(shared_folder(spark)).iterdir()) == scratch
     assert_as_stated(load.audit(), "resume_match_ingest", rough_data)
     assert_as_stated(load.table.read(), "join_results_stats", rough_data)
 
@@ -214,6 +217,22 @@ def test_a_merge_that_multiplies_matches_writes_nothing(spark, tiny_data, tmp_pa
     assert not data_files(tmp_path)
 
 
+def test_the_joins_of_a_merge_run_once(spark, tiny_data, tmp_path, monkeypatch):
+    merge, passed = archive.merge_archive, spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            passed.add(batch.num_rows)
+            yield batch
+
+    def counted_merge(*tables):
+        merged = merge(*tables)
+        return merged.mapInArrow(count, merged.schema)
+
+    monkeypatch.setattr(archive, "merge_archive", counted_merge)
+    assert merging.build_merged_matches(spark, tiny_data, str(tmp_path)).count() == passed.value
+
+
 def test_a_built_archive_keeps_its_own_seasons(spark, tiny_data, tmp_path):
     merging.build_merged_matches(spark, tiny_data, str(tmp_path))
     key = ["league", "season", "team"]

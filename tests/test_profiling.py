@@ -11,7 +11,6 @@ from tests.helpers import read_input, records
 from touchline.domain import NUMERIC_STEMS, SIDES, side_column
 from touchline.operators.profiling import QUANTILES, label_coverage
 from touchline.plans.audits import approx_label_coverage, approx_stat_quantiles, table_inventory
-from touchline.sources.schemas import SCHEMAS
 
 
 @pytest.fixture(params=["sample_data", "rough_data"])
@@ -65,7 +64,7 @@ def test_label_coverage_of_a_million_matches(spark):
 
 def test_table_inventory(spark, data):
     expected = []
-    for name in SCHEMAS.keys() & {path.stem for path in Path(data).iterdir()}:
+    for name in (path.stem for path in Path(data).glob("*.parquet")):
         rows = read_input(data, name)
         for place, column in enumerate(rows[0], 1):
             filled = sum(row[column] is not None and row[column] == row[column] for row in rows)

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.domain import ARCHIVE_SEASONS, MATCH_KEY, TEAM_SEASON
+from touchline.domain import ARCHIVE_SEASONS, MATCH_KEY
 from touchline.operators.cleaning import nans_to_null, normalize_percent
 from touchline.operators.ordering import first_rows, number_rows, running_sums
 from touchline.operators.skew import chunk_of, spread_join
@@ -87,14 +87,13 @@ def stack_seasons(tables: Mapping[str, DataFrame]) -> DataFrame:
     return numbered.select(*leading, *stacked.drop(*leading, "_precedence").columns)
 
 
-def merge_archive(matches: DataFrame, squads: DataFrame, standings: DataFrame) -> DataFrame:
+def merge_archive(matches: DataFrame, teams: DataFrame) -> DataFrame:
     """Build the archive: every match with its `seq`, both squads and the home team's table line.
 
-    `squads` and `standings` have one row per team-season.
+    `teams` has one row per team-season, with its squad and its line.
     """
     ordered = number_rows(matches, ["league"], ["season", "id"], "seq", descending=["season"])
     ordered = ordered.select(*MATCH_KEY, "seq", *matches.drop(*MATCH_KEY).columns)
-    teams = squads.join(standings, TEAM_SEASON, "full")
     home, away, line = squad_names("home"), squad_names("away"), line_names("home")
     merged = attach_teams(ordered, teams, {"home": home | line, "away": away})
     return merged.select(*ordered.columns, *home.values(), *away.values(), *line.values())

@@ -81,5 +81,5 @@ def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
     names = stored_tables(spark, data_dir)
     if not names:
-        raise FileNotFoundError(f"{data_dir} holds none of the declared tables")
+        raise FileNotFoundError(f"{data_dir} holds no table")
     return functools.reduce(DataFrame.union, map(profile, names))

@@ -1,8 +1,9 @@
 """Bring matches, squads and published tables together, and read the merged archive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from touchline.domain import FETCH_ORDER, LEAGUE_SEASON, MATCH_KEY
+from touchline.domain import FETCH_ORDER, LEAGUE_SEASON, MATCH_KEY, TEAM_SEASON
 from touchline.operators import aliases, archive, squads, standings
 from touchline.operators.cleaning import harmonize_columns, nans_to_null, split_rejects
 from touchline.operators.results import TEAMS
@@ -57,12 +58,22 @@ def build_merged_matches(
 def write_archive(
     matches: DataFrame, team_squads: DataFrame, team_lines: DataFrame, out_dir: str
 ) -> DataFrame:
-    """Write the merged archive, unless the joins would lose or multiply a match."""
-    merged = archive.merge_archive(matches, team_squads, team_lines)
-    before, after = matches.count(), merged.count()
+    """Write the merged archive, unless the joins would multiply a match.
+
+    Left joins lose no row, and multiply none if each team-season has one squad and one line. That
+    is checked first. The written rows are counted on their way, so the joins run only once.
+    """
+    teams = materialize(team_squads.join(team_lines, TEAM_SEASON, "full"))
+    repeated = teams.dropna(subset=TEAM_SEASON).groupBy(*TEAM_SEASON).count().where("count > 1")
+    if example := repeated.first():
+        raise RuntimeError(f"several squads or lines for {example[:-1]}; nothing was written")
+    written = Observation()
+    merged = archive.merge_archive(matches, teams).observe(written, F.count("*").alias("rows"))
+    stored = write_table(merged, out_dir, "merged_matches")
+    before, after = matches.count(), written.get["rows"]
     if before != after:
-        raise RuntimeError(f"merging turned {before} matches into {after}; nothing was written")
-    return write_table(merged, out_dir, "merged_matches")
+        raise RuntimeError(f"merging turned {before} matches into {after}")
+    return stored
 
 
 def stack_seasons(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

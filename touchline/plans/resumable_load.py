@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from touchline.domain import LEAGUE_SEASON
 from touchline.operators import results
 from touchline.operators.skew import latest, newer_fetches, season_snapshot
-from touchline.runtime import materialize, output_folder
+from touchline.runtime import materialize, scratch_folder
 from touchline.sources.season_table import SeasonTable
 from touchline.sources.tables import read_if_present, write_parts, write_table
 
@@ -32,16 +32,18 @@ class ResumableLoad:
         pending = season_snapshot(newer_fetches(listed, self.ledger()))
         wave_number = F.pmod(F.xxhash64(*LEAGUE_SEASON), F.lit(self.waves))
         checked = results.check_matches(pending, lines).withColumn("wave", wave_number)
-        staged = write_parts(checked, output_folder(self.spark, None), "pending_matches", "wave")
-
-        open_waves = staged.agg(F.sort_array(F.collect_set("wave"))).first()[0][:stop_after]
-        for number in open_waves:
-            wave = staged.where(F.col("wave") == number)
-            self.table.replace(materialize(results.number_matches(wave)), seasons=wave)
-            entries = wave.groupBy(*LEAGUE_SEASON, "fetch_id").agg(F.count("*").alias("listed"))
-            write_table(entries, self.folder, "load_ledger", "append")
+        with scratch_folder(self.spark) as scratch:
+            staged = write_parts(checked, scratch, "pending_matches", "wave")
+            open_waves = staged.agg(F.sort_array(F.collect_set("wave"))).first()[0][:stop_after]
+            for number in open_waves:
+                self._load(staged.where(F.col("wave") == number))
         return len(open_waves)
 
+    def _load(self, wave: DataFrame) -> None:
+        self.table.replace(materialize(results.number_matches(wave)), seasons=wave)
+        entries = wave.groupBy(*LEAGUE_SEASON, "fetch_id").agg(F.count("*").alias("listed"))
+        write_table(entries, self.folder, "load_ledger", "append")
+
     def ledger(self) -> DataFrame:
         """Each finished league-season, with the fetch that was loaded and its `listed` rows."""
         entries = read_if_present(self.spark, self.folder, "load_ledger")

@@ -12,11 +12,12 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.sources.files import remove_own_folder
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 BROADCAST_BYTES = "spark.touchline.broadcastBytes"
 CHUNK_ROWS = "spark.touchline.chunkRows"
-LEAGUE_FOLDERS = "spark.touchline.leagueFolders"
 TASK_ROWS = "spark.touchline.taskRows"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SETTING_LOCK = threading.Lock()
@@ -31,6 +32,7 @@ def build_session(app_name: str = "touchline") -> SparkSession:
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        .config("spark.sql.optimizer.dynamicPartitionPruning.reuseBroadcastOnly", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
@@ -47,9 +49,9 @@ def chunk_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(CHUNK_ROWS, "65536"))
 
 
-def league_folders(spark: SparkSession) -> int:
-    """The number of leagues up to which a new table gives each a folder of its own."""
-    return int(spark.conf.get(LEAGUE_FOLDERS, "512"))
+def driver_bytes(spark: SparkSession) -> int:
+    """The heap of the JVM that holds fitted models."""
+    return spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
 
 
 def task_rows(spark: SparkSession) -> int:
@@ -106,6 +108,16 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return out_dir or f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
 
 
+@contextlib.contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder in the shared folder, which is removed again at the end of the block."""
+    folder = output_folder(spark, None)
+    try:
+        yield folder
+    finally:
+        remove_own_folder(spark, folder)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once into the shared folder, where it outlives the loss of executors."""
     shared_folder(df.sparkSession)

@@ -1,18 +1,16 @@
 """Tables that are stored by league and season, and replaced a league-season at a time."""
 
-import re
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.domain import LEAGUE_SEASON
-from touchline.operators.skew import splittable
-from touchline.runtime import league_folders, materialize, shuffle_tasks
+from touchline.operators.skew import lookup_table
 from touchline.sources.files import first_visible
 from touchline.sources.schemas import ROW_ORDER
 from touchline.sources.tables import (
+    FOLDER_COLUMNS,
     VACATED,
     SchemaMismatch,
     declared_schema,
@@ -21,57 +19,9 @@ from touchline.sources.tables import (
     table_path,
 )
 
-# A scan is narrowed to a list of folders only if the list is no longer than this.
-_MAX_NAMED_FOLDERS = 10_000
-
-
-class Folders(NamedTuple):
-    """How leagues map to folders: one each, or a fixed number of `shared` ones.
-
-    An ordinary league-season is a few kilobytes. A table of very many leagues would drown in tiny
-    files, so its leagues are hashed to shared folders and sorted within them.
-    """
-
-    shared: int | None
-
-    @classmethod
-    def fitting(cls, rows: DataFrame) -> "Folders":
-        most = league_folders(rows.sparkSession)
-        return cls(most if rows.select("league").distinct().count() > most else None)
-
-    @classmethod
-    def from_name(cls, folder: str) -> "Folders":
-        shared = re.fullmatch(r"league_folder=\d+-of-(\d+)", folder)
-        return cls(int(shared[1]) if shared else None)
-
-    def name(self, key: str, value: Column) -> Column:
-        """The folder of a league or season: short ASCII for any text, which the files hold whole.
-
-        Names may be empty, longer than a file name, or differ only in case or accents.
-        """
-        if key == "league" and self.shared:
-            number = F.pmod(F.xxhash64(value), F.lit(self.shared))
-            return F.concat(number.cast("string"), F.lit(f"-of-{self.shared}"))
-        readable = F.regexp_replace(F.left(value, F.lit(40)), "[^A-Za-z0-9]", "-")
-        return F.concat(readable, F.lit("_"), F.hex(F.xxhash64(value)))
-
-    def columns(self, keys: Sequence[str]) -> dict[str, Column]:
-        return {f"{key}_folder": self.name(key, F.col(key)) for key in keys}
-
-    def writer(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrameWriter:
-        """A writer that gives a small folder one file and spreads a large one over many tasks."""
-        folders = self.columns(keys)
-        layout = [*folders, *keys, *order]
-        return (
-            rows.withColumns(folders)
-            .repartitionByRange(shuffle_tasks(rows.sparkSession), *layout)
-            .sortWithinPartitions(*layout)
-            .write.partitionBy(*folders)
-        )
-
 
 class SeasonTable:
-    """A declared table in folders by league and season. Its first write settles its `Folders`."""
+    """A declared table with one folder for each league and season."""
 
     def __init__(self, spark: SparkSession, folder: str, name: str):
         self.spark = spark
@@ -80,13 +30,25 @@ class SeasonTable:
         self.schema = declared_schema(name)
 
     def exists(self) -> bool:
-        return self._folders() is not None
+        return first_visible(self.spark, self.path) is not None
 
     def read(self, around: DataFrame | None = None) -> DataFrame:
-        """The stored rows. Folders without a league-season of `around` may be left unread."""
+        """The stored rows, or only those of the league-seasons that occur in `around`.
+
+        A join on the folder names narrows the scan, so Spark opens no other folder's files.
+        """
         if not self.exists():
             return empty_table(self.spark, self.schema)
-        return self._scan(around).select(*self.schema.names)
+        schema = declared_schema(self.name).add(VACATED, "boolean")
+        rows = self.spark.read.schema(schema).parquet(self.path).where(~F.col(VACATED))
+        if around is not None:
+            names = _folder_columns(LEAGUE_SEASON)
+            seasons = around.select(*LEAGUE_SEASON).distinct()
+            wanted = lookup_table(seasons.select(F.concat(*names.values()).alias("folder")))
+            # Spark prunes by a join only if it sees a filter on the other side. All names pass.
+            wanted = wanted.where(F.col("folder").contains("_"))
+            rows = rows.join(wanted, F.concat(*names) == F.col("folder"), "semi")
+        return rows.select(*self.schema.names)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files, creating the table if needed. Nothing is de-duplicated."""
@@ -106,39 +68,9 @@ class SeasonTable:
             rows = rows.unionByName(
                 vacated.withColumn(VACATED, F.lit(True)), allowMissingColumns=True
             )
-        folders = self._folders()
-        if folders and folders.shared:
-            rows = materialize(rows.unionByName(self._neighbours(rows, folders)))
         writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path)
 
-    def _neighbours(self, rows: DataFrame, folders: Folders) -> DataFrame:
-        """The stored rows of other leagues in the shared folders that `rows` will replace."""
-        names = folders.columns(LEAGUE_SEASON)
-        replaced = materialize(rows.select(*LEAGUE_SEASON).distinct().withColumns(names))
-        return (
-            self._scan(around=replaced)
-            .join(splittable(replaced.select(*names).distinct()), list(names), "semi")
-            .join(replaced, LEAGUE_SEASON, "anti")
-            .drop(*names)
-        )
-
-    def _folders(self) -> Folders | None:
-        stored = first_visible(self.spark, self.path)
-        return None if stored is None else Folders.from_name(stored)
-
-    def _scan(self, around: DataFrame | None) -> DataFrame:
-        schema = declared_schema(self.name).add(VACATED, "boolean")
-        rows = self.spark.read.schema(schema).parquet(self.path).where(~F.col(VACATED))
-        if around is None:
-            return rows
-        names = self._folders().columns(LEAGUE_SEASON)
-        subfolders = around.select(*LEAGUE_SEASON).distinct().select(F.concat(*names.values()))
-        wanted = [f"'{name}'" for (name,) in subfolders.distinct().take(_MAX_NAMED_FOLDERS + 1)]
-        if len(wanted) > _MAX_NAMED_FOLDERS:
-            return rows
-        return rows.where(f"concat({', '.join(names)}) in ({', '.join(wanted) or 'null'})")
-
     def _checked(self, rows: DataFrame) -> DataFrame:
         declared = {(field.name, field.dataType.simpleString()) for field in self.schema}
         given = set(rows.dtypes)
@@ -150,13 +82,36 @@ class SeasonTable:
         return rows.select(*self.schema.names, F.lit(False).alias(VACATED))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        folders = self._folders() or Folders.fitting(rows)
-        return folders.writer(rows, LEAGUE_SEASON, ROW_ORDER[self.name])
+        return _folder_writer(rows, LEAGUE_SEASON, ROW_ORDER[self.name])
 
 
 def write_by_league(df: DataFrame, folder: str, name: str, order: Sequence[str]) -> DataFrame:
     """Write a table in folders by league, in place of an earlier one, and return it."""
     path = table_path(folder, name)
-    writer = Folders.fitting(df).writer(df, ["league"], order)
+    writer = _folder_writer(df, ["league"], order)
     writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
     return read_stored(df.sparkSession, path, df.schema)
+
+
+def _folder_columns(keys: Sequence[str]) -> dict[str, Column]:
+    """The folder of a league or season: short ASCII for any text, which the files hold whole.
+
+    Names may be empty, longer than a file name, or differ only in case or accents.
+    """
+
+    def name(key: str) -> Column:
+        readable = F.regexp_replace(F.left(key, F.lit(40)), "[^A-Za-z0-9]", "-")
+        return F.concat(readable, F.lit("_"), F.hex(F.xxhash64(key)))
+
+    return {FOLDER_COLUMNS[key]: name(key) for key in keys}
+
+
+def _folder_writer(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrameWriter:
+    """A writer that gives a small folder one file and spreads a large one over many tasks."""
+    folders = _folder_columns(keys)
+    return (
+        rows.withColumns(folders)
+        .hint("rebalance", *folders)
+        .sortWithinPartitions(*folders, *order)
+        .write.partitionBy(*folders)
+    )

@@ -11,6 +11,8 @@ from touchline.sources.schemas import SCHEMAS
 
 # True on the one row that stands in for a league-season that was replaced by nothing.
 VACATED = "vacated"
+# The columns that only name the folder of a league or a season.
+FOLDER_COLUMNS = {"league": "league_folder", "season": "season_folder"}
 
 
 class SchemaMismatch(ValueError):
@@ -26,9 +28,10 @@ def declared_schema(name: str) -> StructType:
 
 
 def stored_tables(spark: SparkSession, folder: str) -> list[str]:
-    """The declared tables that a folder holds."""
-    present = set(list_folder(spark, folder))
-    return [name for name in SCHEMAS if f"{name}.parquet" in present]
+    """The tables that a folder holds, declared or not. A folder without data is none."""
+    entries = (entry for entry in list_folder(spark, folder) if not entry.startswith(("_", ".")))
+    names = (entry.removesuffix(".parquet") for entry in entries if entry.endswith(".parquet"))
+    return sorted(name for name in names if first_visible(spark, table_path(folder, name)))
 
 
 def read_table(
@@ -63,7 +66,8 @@ def read_if_present(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table with whatever columns it has, for jobs that adapt to the layout."""
-    return spark.read.parquet(table_path(folder, name))
+    table = spark.read.parquet(table_path(folder, name)).drop(*FOLDER_COLUMNS.values())
+    return table.where(~F.col(VACATED)).drop(VACATED) if VACATED in table.columns else table
 
 
 def write_table(df: DataFrame, folder: str, name: str, mode: str = "overwrite") -> DataFrame:
