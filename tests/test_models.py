@@ -12,7 +12,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, read_input, records, stated_result, write_input
-from touchline.models import metrics, splits, trees
+from touchline.models import metrics, rank, splits, trees
 from touchline.models.boosting import Boosting, fit_boosted_trees
 from touchline.operators.features import PROFILE_KEY
 from touchline.plans import features, rank_model
@@ -46,11 +46,51 @@ def test_boosting_is_as_accurate_as_one_vs_rest_in_mllib(rings):
     assert held_out_accuracy(rings, Boosting())[0] > max(by_mllib - 0.01, 0.88)
 
 
-def test_many_shards_give_a_model_of_the_same_size_and_skill(rings):
-    few, _ = held_out_accuracy(rings, Boosting(min_shard_rows=10_000))
-    many, models = held_out_accuracy(rings, Boosting(max_shard_rows=300))
-    assert many > few - 0.02
+def plain_booster(points, labels, settings):
+    """Training probabilities after boosting on all rows, trying every split of every level."""
+    ranks = np.arange(settings.bins - 1) * len(points) // (settings.bins - 1)
+    answers = np.concatenate([own > np.sort(own)[ranks, None] for own in points.T]).astype(float)
+    truth, scores = np.eye(3)[labels], np.zeros((len(points), 3))
+
+    def explained(sums):
+        return (sums[..., :3] ** 2).sum(axis=-1) / (sums[..., 3] + settings.l2)
+
+    for tree in range(settings.iterations + 1):
+        chances = np.exp(scores) / np.exp(scores).sum(axis=1, keepdims=True)
+        if tree == settings.iterations:
+            return chances
+        terms, leaves = np.c_[truth - chances, np.ones(len(points))], [np.arange(len(points))]
+        for _ in range(settings.depth):
+            above = np.array([answers[:, rows] @ terms[rows] for rows in leaves])
+            whole = np.array([terms[rows].sum(axis=0, keepdims=True) for rows in leaves])
+            gains = (explained(above) + explained(whole - above)).sum(axis=0)
+            best = answers[np.flatnonzero(gains >= gains.max() * (1 - 1e-9))[0]]
+            leaves = [rows[best[rows] == side] for rows in leaves for side in (0, 1)]
+        for rows in leaves:
+            curvature = (chances[rows] * (1 - chances[rows])).sum(axis=0) + settings.l2
+            scores[rows] += settings.learning_rate * terms[rows, :3].sum(axis=0) / curvature
+
+
+@pytest.mark.parametrize("size", [500, 5000])
+def test_boosting_equals_a_plain_sequential_booster(rings, size):
+    train = rings[0].union(rings[1]).where(F.col("key") < size)
+    models = fit_boosted_trees(train, ["a", "b"], "target", ["key"])
+    scored = models.transform(train).toPandas()
+    points = scored[["a", "b"]].fillna(-np.inf).to_numpy()
+    expected = plain_booster(points, scored["target"].to_numpy(), Boosting())
     assert models.forests[""].leaves.shape == (600, 3, 64)
+    np.testing.assert_allclose(np.stack(scored["probabilities"]), expected, atol=1e-6)
+
+
+def test_beyond_its_bound_a_model_learns_from_a_seeded_sample(rings):
+    def leaves(train, **options):
+        settings = Boosting(iterations=20, **options)
+        models = fit_boosted_trees(train, ["a", "b"], "target", ["key"], settings=settings)
+        return models.forests[""].leaves
+
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(Boosting.seed), "key"), 1)
+    bounded = leaves(rings[0].repartition(5), max_rows=700)
+    assert np.array_equal(bounded, leaves(rings[0].orderBy(draw).limit(700)))
 
 
 @pytest.mark.parametrize("seed", range(5))
@@ -70,14 +110,11 @@ def test_the_best_split_is_that_of_an_exhaustive_search(seed):
     assert gain(*trees.best_split(binned, 8, leaf, errors, 6.0)) == pytest.approx(best)
 
 
-@pytest.mark.parametrize("shard_rows", [3, 50_000])
-def test_one_stump_has_the_penalised_newton_values_of_all_shards(spark, shard_rows):
-    """With one class, a shard of n rows gets the leaf (2n/3) / (2n/9 + l2) times the rate."""
+def test_one_stump_has_the_penalised_newton_values(spark):
+    """With one class, n rows get the leaf (2n/3) / (2n/9 + l2) times the rate."""
     rows = spark.range(40).select("id", F.lit(1.0).alias("x"), F.lit(0).alias("target"))
-    settings = Boosting(iterations=1, depth=1, max_shard_rows=shard_rows)
-    shard = F.pmod(F.xxhash64(F.lit(settings.seed), "id"), F.lit(settings.shards(40)))
-    sizes = [row["count"] for row in rows.groupBy(shard).count().collect()]
-    expected = sum(n / 40 * 0.07 * (2 * n / 3) / (2 * n / 9 + 6) for n in sizes)
+    settings = Boosting(iterations=1, depth=1)
+    expected = 0.07 * (2 * 40 / 3) / (2 * 40 / 9 + 6)
     forest = fit_boosted_trees(rows, ["x"], "target", ["id"], settings=settings).forests[""]
     assert forest.leaves[0, :, 0] == pytest.approx([expected, -expected / 2, -expected / 2])
 
@@ -136,11 +173,20 @@ def test_rank_regression_and_later_scoring(spark, sample_data, tmp_path):
     assert mae < 0.6 * np.abs(truth - mean(row["rank_home"] for row in train)).mean()
     assert read_input(tmp_path, "rank_model_metrics")[0]["profiles"] == len(rows)
 
+    forest = rank.load_model(f"{tmp_path}/rank_model").stages[-1]
+    assert len(forest.trees) == 100 and min(tree.depth for tree in forest.trees) > 8
+
     later = rank_model.score_profiles(spark, sample_data, str(tmp_path))
     scores = {tuple(row[:3]): row.predicted_rank for row in later.collect()}
     assert [scores[tuple(row[key] for key in PROFILE_KEY)] for row in test] == list(predicted)
 
 
+def test_a_forest_too_large_for_its_memory_names_the_option(spark, tiny_data, monkeypatch):
+    monkeypatch.setattr(rank, "driver_bytes", lambda _: 2**20)
+    with pytest.raises(ValueError, match="`depth`"):
+        rank_model.final_rank_regression(spark, tiny_data)
+
+
 def test_a_saved_model_scores_like_the_fitted_one(spark, rough_data, tmp_path):
     matches = read_input(rough_data, "merged_matches")
     for number, match in enumerate(matches[:200]):

@@ -1,43 +1,22 @@
-"""Multiclass gradient-boosted trees in two passes over the data.
+"""Multiclass gradient-boosted trees, with several models fitted side by side.
 
 MLlib's boosting is binary, has no L2 penalty, and runs a Spark job for every level of every
-tree: some 65,000 jobs for a backtest of six models with 600 trees. Here Spark deals the rows out
-to random shards of a bounded size instead, and
-
-1. shards boost side by side and take turns to supply the trees' splits. As in stochastic
-   gradient boosting (Friedman, 2002), each tree's splits are chosen on a random part of the rows;
-2. every shard fits the leaves of all these trees, one tree after the other. Because the splits
-   are shared, Spark can average the shards' leaves into one model that has learnt from every row
-   (Zhang, Duchi and Wainwright, "Communication-Efficient Algorithms for Statistical
-   Optimization", 2013).
-
-A model's size depends on the settings alone. Several models, such as one per cutoff, are trained
-in the same two passes.
+tree: some 65,000 jobs for a backtest of six models with 600 trees. Here Spark gives each model's
+labelled rows to a task, which fits every tree to the residuals of all earlier ones. The one bound
+is `Boosting.max_rows`. Features are built, and predictions made, for all rows and in many tasks.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.models.trees import best_split, leaf_numbers, newton_step, quantile_bins, softmax
 
-# At most this many consecutive trees get their splits at the same stage of boosting.
-_MAX_STRIDE = 8
-
-# Even for a model of fewer trees, this many turns are given out, since a shard may draw no rows.
-_MIN_TURNS = 64
-
-# A model's leaves are averaged in this many parts, so that several tasks share the work.
-_LEAF_PARTS = 16
-
 # The models of one fit are collected and broadcast together, and may take this many bytes.
 _MAX_MODEL_BYTES = 256 * 2**20
 
@@ -47,7 +26,8 @@ class Boosting:
     """Settings of the learner.
 
     `iterations` is the number of trees, `l2` the penalty on leaf values, and `bins` the number of
-    ranges into which a feature is cut when splits are searched.
+    ranges into which a feature is cut when splits are searched. A model learns from all of its
+    labelled rows up to `max_rows`, and beyond that from a sample of this size, drawn by `seed`.
     """
 
     iterations: int = 600
@@ -56,17 +36,11 @@ class Boosting:
     l2: float = 6.0
     seed: int = 42
     bins: int = 32
-    min_shard_rows: int = 500
-    max_shard_rows: int = 50_000
+    max_rows: int = 500_000
 
     def __post_init__(self):
-        if min(self.iterations, self.depth, self.l2, self.bins - 1) <= 0:
-            raise ValueError("iterations, depth and l2 must be positive, and bins at least 2")
-
-    def shards(self, rows: int) -> int:
-        """The number of shards for a training set. It does not depend on the cluster."""
-        for_speed = min(_MAX_STRIDE, max(2, rows // self.min_shard_rows))
-        return max(for_speed, math.ceil(rows / self.max_shard_rows))
+        if min(self.iterations, self.depth, self.l2, self.max_rows, self.bins - 1) <= 0:
+            raise ValueError("iterations, depth, l2 and max_rows must be positive, bins at least 2")
 
 
 class Forest(NamedTuple):
@@ -115,13 +89,13 @@ def fit_boosted_trees(
 ) -> BoostedModels:
     """Fit a model for each value of `by`. A null feature counts as lower than every value.
 
-    `keys` identify a row and decide its shard, so equal data gives equal models however it is
-    partitioned. `train` is read three times; store it first if it is costly.
+    `keys` identify a row and decide whether it is sampled, so equal data gives equal models
+    however it is partitioned. `train` is read twice; store it first if it is costly.
     """
     rows = train.select(
         *_inputs(features, by),
         *((F.col(label) == value).alias(f"y{value}") for value in range(classes)),
-        F.xxhash64(F.lit(settings.seed), *keys).alias("draw"),
+        F.shiftrightunsigned(F.xxhash64(F.lit(settings.seed), *keys), 1).alias("draw"),
     )
     most = _MAX_MODEL_BYTES // (8 * settings.iterations * classes * 2**settings.depth)
     sizes = dict(rows.groupBy("model").count().take(most + 1))
@@ -130,89 +104,45 @@ def fit_boosted_trees(
     if not sizes:
         return BoostedModels({}, features, by)
 
-    shards, total = {}, 0
-    for model, size in sorted(sizes.items()):
-        shards[model] = range(total, total + settings.shards(size))
-        total = shards[model].stop
-    shard = F.coalesce(
-        *(
-            F.when(F.col("model") == model, own.start + F.pmod("draw", F.lit(len(own))))
-            for model, own in shards.items()
-        )
-    )
-    # Shards are few bytes but much work, so they are dealt out evenly and never merged by size.
-    tasks = min(total, max(train.sparkSession.sparkContext.defaultParallelism, total // 8))
-    dealt = rows.withColumn("shard", shard.cast("int")).repartitionById(tasks, "shard")
-
-    splits = _search_splits(dealt.groupBy("shard"), shards, settings)
-    leaves = _fit_leaves(dealt.groupBy("shard"), splits, settings)
-    forests = {model: Forest(*splits[model], leaves[model]) for model in sizes}
+    # The sample is the rows of the lowest draws. Those that can't be among them are not shuffled.
+    number = (F.array_position(F.lit(list(sizes)), F.col("model")) - 1).cast("int")
+    enough = settings.max_rows + 10 * settings.max_rows**0.5 + 20
+    highest_draw = F.lit([2**63 * enough / size for size in sizes.values()])[number]
+    sampled = rows.where(F.col("draw") <= highest_draw).withColumn("number", number)
+
+    def fit(examples: pd.DataFrame) -> pd.DataFrame:
+        sample = examples.sort_values("draw").head(settings.max_rows)
+        truth = np.ascontiguousarray(sample.filter(regex=r"^y\d").T, float)
+        forest = _boost(_matrix(sample), truth, settings)
+        return pd.DataFrame([(sample["model"].iat[0], *map(np.ravel, forest))])
+
+    # A model's rows are few bytes but much work, so each gets a task that is never merged by size.
+    dealt = sampled.repartitionById(len(sizes), "number").groupBy("number")
+    schema = "model string, features array<int>, thresholds array<double>, leaves array<double>"
+    splits = (settings.iterations, settings.depth)
+    shapes = (splits, splits, (settings.iterations, classes, -1))
+    forests = {
+        model: Forest(*map(np.reshape, arrays, shapes))
+        for model, *arrays in dealt.applyInPandas(fit, schema).toArrow().to_pandas().to_numpy()
+    }
     return BoostedModels(forests, features, by)
 
 
-def _search_splits(grouped: GroupedData, shards: dict[str, range], settings: Boosting) -> dict:
-    """First pass: each model's features and thresholds.
-
-    A model's shards take turns, tree by tree. Each supplies at most one of `stride` consecutive
-    trees, and so boosts in steps that are `stride` times as long.
-    """
-    trees, depth, l2 = settings.iterations, settings.depth, settings.l2
-
-    def search(shard: pd.DataFrame) -> pd.DataFrame:
-        model, number = shard["model"].iat[0], shard["shard"].iat[0]
-        turns, stride = shards[model], min(len(shards[model]), _MAX_STRIDE)
-        x, truth = _examples(shard)
-        thresholds, binned = quantile_bins(x, settings.bins)
-        scores, supplied = np.zeros_like(truth), []
-        own_turns = range(turns.index(number), max(trees, _MIN_TURNS), len(turns))
-        own_trees = {tree // stride: tree for tree in own_turns}
-        for stage in range(max(own_trees, default=-1) + 1):
-            chances, leaf, questions = softmax(scores), np.zeros(len(shard), np.intp), []
-            for _ in range(depth):
-                feature, border = best_split(binned, settings.bins, leaf, truth - chances, l2)
-                leaf += leaf + (binned[feature] > border)
-                questions.append((feature, thresholds[feature, border]))
-            step = newton_step(leaf, truth, chances, 2**depth, l2)
-            scores += min(1.0, stride * settings.learning_rate) * step.take(leaf, axis=1)
-            if stage in own_trees:
-                supplied.append((model, own_trees[stage], *map(list, zip(*questions))))
-        return pd.DataFrame(supplied)
-
-    schema = "model string, place int, features array<int>, thresholds array<double>"
-    splits = {}
-    for model, supplied in _collect_models(grouped.applyInPandas(search, schema)):
-        # A shard that drew no rows misses its turns; the other trees are repeated to fill them.
-        filled = supplied.iloc[np.arange(trees) * min(len(supplied), trees) // trees]
-        splits[model] = (np.stack(filled["features"]), np.stack(filled["thresholds"]))
-    return splits
-
-
-def _fit_leaves(grouped: GroupedData, splits: dict, settings: Boosting) -> dict:
-    """Second pass: each model's leaf values, the mean of its shards' weighted by their rows."""
-
-    def fit(shard: pd.DataFrame) -> pd.DataFrame:
-        model = shard["model"].iat[0]
-        x, truth = _examples(shard)
-        scores, fitted = np.zeros_like(truth), []
-        for questions in zip(*splits[model]):
-            leaf = leaf_numbers(x, *questions)
-            step = newton_step(leaf, truth, softmax(scores), 2**settings.depth, settings.l2)
-            fitted.append(settings.learning_rate * step)
-            scores += fitted[-1].take(leaf, axis=1)
-        parts = enumerate(np.array_split(np.ravel(fitted), min(_LEAF_PARTS, len(fitted))))
-        return pd.DataFrame([(model, place, float(len(shard)), part) for place, part in parts])
-
-    mean = vector_to_array(Summarizer.mean(array_to_vector(F.col("leaves")), F.col("rows")))
-    averaged = (
-        grouped.applyInPandas(fit, "model string, place int, rows double, leaves array<float>")
-        .groupBy("model", "place")
-        .agg(mean.alias("leaves"))
-    )
-    shape = (settings.iterations, -1, 2**settings.depth)
-    return {
-        model: np.concatenate(parts["leaves"].tolist()).reshape(shape)
-        for model, parts in _collect_models(averaged)
-    }
+def _boost(x: np.ndarray, truth: np.ndarray, settings: Boosting) -> Forest:
+    thresholds, binned = quantile_bins(x, settings.bins)
+    scores, trees = np.zeros_like(truth), []
+    for _ in range(settings.iterations):
+        chances, leaf, questions = softmax(scores), np.zeros(x.shape[1], np.intp), []
+        errors = truth - chances
+        for _ in range(settings.depth):
+            feature, border = best_split(binned, settings.bins, leaf, errors, settings.l2)
+            leaf += leaf + (binned[feature] > border)
+            questions.append((feature, thresholds[feature, border]))
+        step = newton_step(leaf, truth, chances, 2**settings.depth, settings.l2)
+        leaves = settings.learning_rate * step
+        scores += leaves.take(leaf, axis=1)
+        trees.append((*zip(*questions), leaves))
+    return Forest(*map(np.array, zip(*trees)))
 
 
 def _inputs(features: Sequence[str], by: str | None) -> list[Column]:
@@ -224,14 +154,3 @@ def _inputs(features: Sequence[str], by: str | None) -> list[Column]:
 def _matrix(rows: pd.DataFrame) -> np.ndarray:
     """The features of some rows, with minus infinity for what is missing."""
     return np.fmax(rows.filter(regex=r"^x\d").to_numpy().T, -np.inf, order="C")
-
-
-def _examples(shard: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """A shard's features and one-hot labels, in an order that no shuffle can change."""
-    ordered = shard.sort_values("draw")
-    return _matrix(ordered), np.ascontiguousarray(ordered.filter(regex=r"^y\d").T, np.float32)
-
-
-def _collect_models(parts: DataFrame):
-    """The parts of the models, grouped by `model` and in the order of `place`."""
-    return parts.toArrow().to_pandas().sort_values("place").groupby("model")

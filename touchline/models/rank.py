@@ -7,11 +7,11 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators.features import PROFILE_KEY, PROFILE_MEANS
-from touchline.runtime import materialize
+from touchline.runtime import driver_bytes, materialize
 
 RANK_FEATURES = ["points_home", *PROFILE_MEANS, "goal_difference_home"]
 
@@ -20,13 +20,16 @@ _MIN_TASK_ROWS = 1_000
 _MAX_TASK_ROWS = 250_000
 _MIN_TASKS = 8
 
+# The driver's memory for a node while MLlib grows, converts and ships a forest.
+_NODE_BYTES = 600
+
 
 @dataclass(frozen=True)
 class Bagging:
-    """Settings of the forest. `depth` bounds the model's size, which else grows with the data."""
+    """Settings of the forest. The default `depth` is the most that MLlib allows."""
 
     trees: int = 100
-    depth: int = 8
+    depth: int = 30
     seed: int = 40
 
 
@@ -46,6 +49,7 @@ def fit_rank_regressor(
         nothing = "SELECT *, CAST(NULL AS DOUBLE) AS predicted_rank FROM __THIS__"
         return PipelineModel([SQLTransformer(statement=nothing)])
 
+    _check_size(train.sparkSession, rows, settings)
     tasks = max(min(_MIN_TASKS, rows // _MIN_TASK_ROWS), math.ceil(rows / _MAX_TASK_ROWS))
     laid_out = materialize(_finite(train).repartition(tasks, *keys).sortWithinPartitions(*keys))
     assembler = VectorAssembler(inputCols=list(features), outputCol="_features")
@@ -57,6 +61,7 @@ def fit_rank_regressor(
         maxDepth=settings.depth,
         featureSubsetStrategy="all",
         seed=settings.seed,
+        cacheNodeIds=True,
     )
     return Pipeline(stages=[assembler, forest]).fit(laid_out)
 
@@ -76,6 +81,17 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
+def _check_size(spark: SparkSession, rows: int, settings: Bagging) -> None:
+    """Deep trees grow with the data: each has up to a leaf for the 63% of rows that it draws."""
+    nodes = 2 * settings.trees * min(2**settings.depth, math.ceil(0.632 * rows))
+    if nodes * _NODE_BYTES > driver_bytes(spark):
+        raise ValueError(
+            f"{settings.trees} trees of depth {settings.depth} on {rows} rows may need "
+            f"{nodes * _NODE_BYTES >> 20} MiB, more than spark.driver.memory; "
+            "raise that, or lower the option `depth`"
+        )
+
+
 def _finite(df: DataFrame) -> DataFrame:
     """MLlib refuses infinity and NaN, which Spark sorts last. A huge value splits alike."""
 

@@ -1,8 +1,8 @@
-"""The array arithmetic that `boosting` runs on one shard of rows.
+"""The array arithmetic that `boosting` runs on the rows of one model.
 
 Trees are symmetric: every node of a level asks the same question, `x[feature] > threshold`, so
 a tree is `depth` questions and its leaves are numbered by the answers. Arrays have one column
-per row of the shard.
+per row.
 """
 
 import numpy as np
@@ -42,11 +42,12 @@ def best_split(
 ) -> tuple[int, int]:
     """The feature and threshold number at which splitting all leaves explains most `errors`.
 
-    A row's errors sum to 0, so the last class needs no histogram of its own.
+    A row's errors sum to 0, so the last class needs no histogram of its own. Of splits that are
+    equally good but for rounding, the first wins.
     """
     leaves = int(leaf.max()) + 1
-    weights = [None, *errors[:-1].astype(float)]
-    histograms = np.empty((len(weights), len(binned), bins * leaves), np.float32)
+    weights = [None, *errors[:-1]]
+    histograms = np.empty((len(weights), len(binned), bins * leaves))
     for feature, values in enumerate(binned):
         cells = values * leaves + leaf
         for kind, weight in enumerate(weights):
@@ -56,6 +57,6 @@ def best_split(
         rows, sums = side[0], side[1:]
         return ((sums**2).sum(axis=0) + sums.sum(axis=0) ** 2) / (rows + l2)
 
-    below = np.tri(bins, dtype=np.float32) @ histograms.reshape(len(weights), -1, bins, leaves)
-    gain = explained(below) + explained(below[:, :, -1:] - below)
-    return divmod(int(gain.sum(axis=-1)[:, :-1].argmax()), bins - 1)
+    below = np.tri(bins) @ histograms.reshape(len(weights), -1, bins, leaves)
+    gain = (explained(below) + explained(below[:, :, -1:] - below)).sum(axis=-1)[:, :-1]
+    return divmod(int(np.argmax(gain >= gain.max() * (1 - 1e-9))), bins - 1)
