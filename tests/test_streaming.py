@@ -9,11 +9,22 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.helpers import arrow_table, assert_as_stated, read_input
-from touchline.plans import streams
+from tests.helpers import (
+    arrow_table,
+    assert_as_stated,
+    assert_same_rows,
+    read_input,
+    records,
+    write_input,
+)
+from touchline.plans import maintenance, sql, streams
+from touchline.sources.season_table import SeasonTable
+from touchline.sources.tables import read_table
+from touchline.streaming.sources import ReplacedInput
 from touchline.streaming.upserts import UpsertTable
 
 SOURCES = {
+    streams.stream_stat_pages: ["raw_pages"],
     streams.stream_match_ingest: ["result_rows", "stat_lines"],
     streams.stream_league_points: ["match_stats"],
     streams.stream_recent_form: ["match_stats"],
@@ -51,7 +62,38 @@ def test_a_stream_that_fails_after_a_write_resumes(spark, rough_data, tmp_path,
         job(spark, watched, out_dir)
 
     deliver(rough_data, watched, SOURCES[job], 2)
-    assert_as_stated(job(spark, watched, out_dir), job.__name__, rough_data)
+    resumed = job(spark, watched, out_dir)
+    if job.__name__ in sql.stated_queries():
+        assert_as_stated(resumed, job.__name__, rough_data)
+    else:
+        assert_same_rows(records(resumed), records(job(spark, rough_data)))
+
+
+def test_match_streams_follow_corrections_and_removals(spark, tiny_data, tmp_path):
+    stored, out_dir = f"{tmp_path}/stored table", f"{tmp_path}/out"
+    table = SeasonTable(spark, stored, "match_stats")
+
+    def assert_current(name):
+        as_one_file = write_input(tmp_path / name, match_stats=records(table.read()))
+        for job in (streams.stream_league_points, streams.stream_recent_form):
+            assert_as_stated(job(spark, stored, out_dir), job.__name__, as_one_file)
+
+    matches = read_table(spark, tiny_data, "match_stats")
+    table.append(matches)
+    assert_current("before")
+    maintenance.upsert_match_scores(spark, tiny_data, stored)
+    older = matches.where("season < '2023/24'")
+    table.replace(older.where("season = '2022/23' and id % 2 = 0"), seasons=older)
+    assert_current("after")
+
+
+def test_a_single_file_that_is_replaced_is_refused(spark, tiny_data, tmp_path):
+    matches = read_input(tiny_data, "match_stats")
+    folder, out_dir = write_input(tmp_path, match_stats=matches[:50]), f"{tmp_path}/out"
+    streams.stream_league_points(spark, folder, out_dir)
+    write_input(tmp_path, match_stats=matches)
+    with pytest.raises(ReplacedInput, match="match_stats.parquet has changed"):
+        streams.stream_league_points(spark, folder, out_dir)
 
 
 def test_a_single_file_is_streamed_in_several_batches_and_only_once(spark, tiny_data, tmp_path):
@@ -92,6 +134,14 @@ def test_upserts_with_snapshots_and_an_unfinished_batch(spark, tmp_path):
     assert dict(table.read().collect()) == {"a": 2, "b": 4, "c": 3}
     folders = {Path(file).parent.name for file in table.read().inputFiles()}
     assert folders == {"000000000002-snapshot", "000000000003-changes"}
+    assert {path.name for path in tmp_path.iterdir()} == folders
 
     (tmp_path / "000000000003-changes" / "_SUCCESS").unlink()
     assert dict(table.read().collect()) == {"a": 2, "b": 1, "c": 3}
+
+    later_run = UpsertTable(spark, str(tmp_path), ["key"], changes().schema, snapshot_every=3)
+    for batch in range(3, 9):
+        later_run.upsert(changes(b=batch), batch)
+    assert dict(later_run.read().collect()) == {"a": 2, "b": 8, "c": 3}
+    assert later_run.superseded() == [f"{tmp_path}/000000000002-snapshot"]
+    assert len(list(tmp_path.iterdir())) == 2

@@ -24,12 +24,14 @@ _ORDERS = {HOME_FIRST: ["is_home", "position"], STORED: ["position", "is_home"]}
 _FIGURES = ("score", "xg", "possession", "corners", "yellow_cards")
 
 
-def team_matches(matches: DataFrame, position: str = "id", named_only: bool = True) -> DataFrame:
+def team_matches(
+    matches: DataFrame, position: str = "id", named_only: bool = True, keep: Sequence[str] = ()
+) -> DataFrame:
     """Two rows per match, one for each side, with the side's `points`.
 
     Whichever figures the table has appear as the side's own and as the opponent's (`xg`,
-    `xg_against`). The column that gives the stored order is carried along as `position`. Sides
-    without a team are left out unless `named_only` is false.
+    `xg_against`). The column that gives the stored order is carried along as `position`, and those
+    in `keep` as they are. Sides without a team are left out unless `named_only` is false.
     """
     pairs = {
         "team": ("home_team", "away_team"),
@@ -50,7 +52,7 @@ def team_matches(matches: DataFrame, position: str = "id", named_only: bool = Tr
     sides = (
         nans_to_null(matches)
         .selectExpr("*", "explode(array(1, 0)) as is_home")
-        .selectExpr(*LEAGUE_SEASON, f"{position} as position", "is_home", *picked)
+        .selectExpr(*LEAGUE_SEASON, *keep, f"{position} as position", "is_home", *picked)
         .withColumn("points", match_points(F.col("score"), F.col("score_against")))
     )
     return sides.where(F.isnotnull("team")) if named_only else sides

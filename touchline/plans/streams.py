@@ -11,12 +11,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.domain import LEAGUE_SEASON, TEAM_SEASON
-from touchline.operators.league_tables import season_rank
+from touchline.domain import LEAGUE_SEASON
 from touchline.runtime import output_folder
-from touchline.streaming import aggregates
-from touchline.streaming.sources import stream_table
-from touchline.streaming.upserts import UpsertTable
+from touchline.sources.tables import empty_table
+from touchline.streaming import aggregates, summaries
+from touchline.streaming.sources import FILE, folder_to_watch, present_files, stream_table
+from touchline.streaming.upserts import Step, UpsertTable
 
 # A first run takes the stored input in this many batches, so that a stop loses only part of it.
 BACKLOG_BATCHES = 3
@@ -34,9 +34,12 @@ class LiveTable(NamedTuple):
     ) -> DataFrame:
         out_dir, name = output_folder(spark, out_dir), self.step.__name__
         batches = None if interval else BACKLOG_BATCHES
-        changes = self.step(
-            *(stream_table(spark, data_dir, source, out_dir, batches) for source in self.sources)
-        )
+
+        def stream(source: str) -> DataFrame:
+            folder = folder_to_watch(spark, data_dir, source, out_dir, batches)
+            return stream_table(spark, folder, source, batches).drop(FILE)
+
+        changes = self.step(*map(stream, self.sources))
         table = UpsertTable(spark, f"{out_dir}/{name}", self.keys, changes.schema)
         table.follow(changes, f"{out_dir}/checkpoints/{name}", interval)
         return table.read()
@@ -62,20 +65,20 @@ def stream_match_ingest(
 def stream_league_points(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Keep every league table current as matches are stored.
+    """Keep every league table current as matches are stored, corrected or removed.
 
     Ranks are given on reading, since one match can move every team of its league.
     """
-    points = LiveTable(aggregates.league_points, ["match_stats"], TEAM_SEASON)
-    return season_rank(points.update(spark, data_dir, out_dir, interval))
+    points = _match_summaries(summaries.league_points, spark, data_dir, out_dir, interval)
+    return summaries.current_table(points)
 
 
 def stream_recent_form(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep each team's form and xG difference current, also if matches arrive out of order."""
-    form = LiveTable(aggregates.recent_form, ["match_stats"], [*TEAM_SEASON, "chunk"])
-    return aggregates.current_form(form.update(spark, data_dir, out_dir, interval))
+    form = _match_summaries(summaries.recent_form, spark, data_dir, out_dir, interval)
+    return summaries.current_form(form)
 
 
 def stream_latest_standings(
@@ -93,3 +96,22 @@ def stream_daily_fetches(
     """Watch the crawl: pages fetched, failures and volume per day and kind of page."""
     counts = LiveTable(aggregates.daily_fetches, ["raw_pages"], ["day", "kind"])
     return counts.update(spark, data_dir, out_dir, interval)
+
+
+def _match_summaries(
+    summarize: Step, spark: SparkSession, data_dir: str, out_dir: str | None, interval: str | None
+) -> DataFrame:
+    """Summarise the new files of the match table, and return the summaries of all present ones."""
+    out_dir, name = output_folder(spark, out_dir), summarize.__name__
+    batches = None if interval else BACKLOG_BATCHES
+    folder = folder_to_watch(spark, data_dir, "match_stats", out_dir, batches)
+    matches = stream_table(spark, folder, "match_stats", batches)
+    table = UpsertTable(
+        spark,
+        f"{out_dir}/{name}",
+        summaries.KEYS,
+        summarize(empty_table(spark, matches.schema)).schema,
+        still_valid=lambda rows: rows.join(present_files(spark, folder), FILE, "semi"),
+    )
+    table.follow(matches, f"{out_dir}/checkpoints/{name}", interval, summarize)
+    return table.read()

@@ -1,15 +1,12 @@
 """Stateful steps. Each turns a stream of rows into a stream of changed rows, one per key."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.domain import FETCH_ORDER, LEAGUE_SEASON, STATISTIC_COLUMNS, STATISTICS, TEAM_SEASON
+from touchline.domain import FETCH_ORDER, LEAGUE_SEASON, STATISTIC_COLUMNS, STATISTICS
 from touchline.functions.text import ordinal, to_integer, trimmed
 from touchline.operators import results, statistics
-from touchline.operators.features import FORM_SIZES
-from touchline.operators.league_tables import season_records
-from touchline.operators.skew import chunk_of, latest
-from touchline.operators.team_matches import team_matches, xg_difference
+from touchline.operators.skew import latest
 from touchline.sources.pages import parse_pages
 
 _SECONDS_PER_DAY = 86_400
@@ -55,53 +52,6 @@ def current_matches(listed: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def league_points(matches: DataFrame) -> DataFrame:
-    """Each team-season's matches, points and goal difference."""
-    difference = (F.col("goals_for") - F.col("goals_against")).alias("goal_difference")
-    records = season_records(team_matches(matches))
-    return records.select(*TEAM_SEASON, "matches", "points_total", difference)
-
-
-def recent_form(matches: DataFrame) -> DataFrame:
-    """Each team-season's match count, xG sums and ten `recent` matches by id; see `current_form`.
-
-    The key includes the `chunk` of ids, so that no state grows beyond a chunk. A team has a
-    single row unless its ids lie far apart.
-    """
-    sides = team_matches(matches)
-    played = F.struct("position", (1 - F.col("is_home")).alias("is_away"), "points")
-    newest_first = F.sort_array(F.collect_list(played), asc=False)
-    return sides.groupBy(*TEAM_SEASON, chunk_of(sides, "position").alias("chunk")).agg(
-        F.count("*").alias("matches"),
-        F.count(xg_difference()).alias("xg_matches"),
-        F.sum(xg_difference()).alias("xg_total"),
-        F.slice(newest_first, 1, max(FORM_SIZES)).alias("recent"),
-    )
-
-
-def current_form(stored: DataFrame) -> DataFrame:
-    """Each team-season's form and mean xG difference, from the table that `recent_form` keeps."""
-    entries = stored.select("*", F.posexplode("recent").alias("index", "match")).drop("recent")
-    newest_first = Window.partitionBy(*TEAM_SEASON).orderBy(F.desc("match"))
-    age, points = F.col("age"), F.col("match.points")
-
-    def once_per_chunk(column: str) -> Column:
-        return F.sum(F.when(F.col("index") == 0, F.col(column)))
-
-    return (
-        entries.withColumn("age", F.row_number().over(newest_first))
-        .groupBy(*TEAM_SEASON)
-        .agg(
-            once_per_chunk("matches").alias("matches"),
-            F.max("match.position").alias("last_id"),
-            *(F.sum(F.when(age <= size, points)).alias(f"form{size}") for size in FORM_SIZES),
-            F.try_divide(once_per_chunk("xg_total"), once_per_chunk("xg_matches")).alias(
-                "xg_diff_mean"
-            ),
-        )
-    )
-
-
 def latest_standings(rows: DataFrame) -> DataFrame:
     """Each team's latest line whose name, rank, matches played and points can be read."""
     typed = rows.select(

@@ -2,44 +2,80 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from touchline.sources.files import is_complete, is_folder
+from touchline.operators.skew import lookup_table
+from touchline.sources.files import file_stamp, is_folder, list_folder, mark
 from touchline.sources.tables import VACATED, declared_schema, read_table, table_path
 
+# The column that tells which file a streamed row came from.
+FILE = "file"
+
 # A backlog is worked off in batches of at most this many files per core.
 _MAX_FILES_PER_CORE = 64
 
 
+class ReplacedInput(RuntimeError):
+    """The single file that a stream has read was replaced by another."""
+
+
 def watch_folder(spark: SparkSession, path: str, name: str, files_per_batch: int) -> DataFrame:
-    """A stream of the Parquet files that arrive in a folder, with the schema of table `name`."""
+    """A stream of the files that arrive in a folder: the columns of table `name`, and `FILE`."""
     return (
         spark.readStream.schema(declared_schema(name).add(VACATED, "boolean"))
         .option("maxFilesPerTrigger", files_per_batch)
         .option("recursiveFileLookup", True)
         .parquet(path)
+        .withColumn(FILE, _file_id())
         .where(f"{VACATED} is not true")
         .drop(VACATED)
     )
 
 
-def stream_table(
+def present_files(spark: SparkSession, path: str) -> DataFrame:
+    """The `FILE` of every file that a watched folder holds now, as the small side of a join."""
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return lookup_table(files.select(_file_id().alias(FILE)))
+
+
+def folder_to_watch(
     spark: SparkSession, data_dir: str, name: str, out_dir: str, batches: int | None
-) -> DataFrame:
-    """A stream of a table, which takes what is stored in `batches` batches or, if large, more.
+) -> str:
+    """The folder from which a table is streamed.
 
     A folder is watched in place, so files that are added later are picked up. A single file can
-    neither grow nor be read in steps, and is first cut into an inbox in `out_dir`.
+    neither grow nor be read in steps, and is first cut into an inbox in `out_dir`. If it is later
+    replaced, nothing tells which of its rows are new, so that is refused.
     """
-    path, cores = table_path(data_dir, name), spark.sparkContext.defaultParallelism
-    if not is_folder(spark, path):
-        path = f"{out_dir}/inbox/{name}"
-        if not is_complete(spark, path):
-            table = read_table(spark, data_dir, name)
-            rows_per_file = math.ceil(table.count() / ((batches or 1) * cores))
-            table.write.option("maxRecordsPerFile", rows_per_file).mode("overwrite").parquet(path)
+    path, inbox = table_path(data_dir, name), f"{out_dir}/inbox/{name}"
+    if is_folder(spark, path):
+        return path
+    stamp = f"_cut-from-{file_stamp(spark, path)}"
+    stamps = [entry for entry in list_folder(spark, inbox) if entry.startswith("_cut-from-")]
+    if not stamps:
+        table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+        rows_per_file = math.ceil(table.count() / ((batches or 1) * cores))
+        table.write.option("maxRecordsPerFile", rows_per_file).mode("overwrite").parquet(inbox)
+        mark(spark, f"{inbox}/{stamp}")
+    elif stamps != [stamp]:
+        raise ReplacedInput(
+            f"{path} has changed since it was streamed into {out_dir}; start again with a new "
+            "output folder, or deliver the table as a folder to which files are added"
+        )
+    return inbox
+
+
+def stream_table(spark: SparkSession, path: str, name: str, batches: int | None) -> DataFrame:
+    """A stream of a folder, which takes what is stored in `batches` batches or, if large, more."""
+    cores = spark.sparkContext.defaultParallelism
     files_per_batch = _MAX_FILES_PER_CORE * cores
     if batches:
         stored_files = len(spark.read.schema(declared_schema(name)).parquet(path).inputFiles())
         files_per_batch = min(files_per_batch, max(1, math.ceil(stored_files / batches)))
     return watch_folder(spark, path, name, files_per_batch)
+
+
+def _file_id() -> Column:
+    """A digest of the path. Streams and listings differ in the slashes after its scheme."""
+    return F.md5(F.regexp_replace("_metadata.file_path", ":/+", ":/"))

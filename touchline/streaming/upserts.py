@@ -1,6 +1,6 @@
 """A keyed Parquet table as the sink of a stream."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,9 +8,15 @@ from pyspark.sql.types import StructType
 
 from touchline.operators.skew import latest
 from touchline.runtime import fixed_shuffle_tasks
-from touchline.sources.files import is_complete, list_folder
+from touchline.sources.files import is_complete, list_folder, remove_own_folder
 from touchline.sources.tables import empty_table
 
+Step = Callable[[DataFrame], DataFrame]
+
+
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 class UpsertTable:
     """Holds the newest row of each key.
@@ -18,7 +24,10 @@ class UpsertTable:
     Each batch writes only its changed rows, to a folder named after the batch, and reading picks
     each key's row from the latest batch. A batch that is run again after a stop overwrites its
     own folder, so no row is lost or doubled. Every `snapshot_every` batches the whole table is
-    written instead; reading starts there, and older folders may be expired.
+    written instead, and reading starts there. The older folders that this run wrote are then
+    removed. Those of earlier runs are left alone, and `superseded` lists them.
+
+    `still_valid` drops the rows that no longer count, on reading and from snapshots.
     """
 
     def __init__(
@@ -28,20 +37,32 @@ class UpsertTable:
         keys: Sequence[str],
         schema: StructType,
         snapshot_every: int = 32,
+        still_valid: Step = _unchanged,
     ):
         self.spark = spark
         self.path = path
         self.keys = keys
         self.schema = schema
         self.snapshot_every = snapshot_every
+        self.still_valid = still_valid
+        self._written: set[str] = set()
 
-    def follow(self, changes: DataFrame, checkpoint: str, interval: str | None = None) -> None:
-        """Apply a stream of changed rows, going on from where `checkpoint` says it stopped.
+    def follow(
+        self,
+        stream: DataFrame,
+        checkpoint: str,
+        interval: str | None = None,
+        to_changes: Step = _unchanged,
+    ) -> None:
+        """Apply a stream, going on from where `checkpoint` says it stopped.
 
+        `to_changes` turns a batch into changed rows, if it does not consist of them already.
         Returns when all input is processed, or with an `interval` keeps polling until stopped.
         """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = changes.writeStream.outputMode("update").foreachBatch(self.upsert)
+        writer = stream.writeStream.outputMode("update").foreachBatch(
+            lambda rows, batch: self.upsert(to_changes(rows), batch)
+        )
         writer = writer.option("checkpointLocation", checkpoint).trigger(**trigger)
         with fixed_shuffle_tasks(self.spark):
             query = writer.start()
@@ -52,16 +73,30 @@ class UpsertTable:
 
     def upsert(self, changes: DataFrame, batch: int) -> None:
         """Store the rows of a batch, which has one at most for each key."""
-        rows, kind = changes.withColumn("batch", F.lit(batch).cast("bigint")), "changes"
-        if (batch + 1) % self.snapshot_every == 0:
+        rows = changes.withColumn("batch", F.lit(batch).cast("bigint"))
+        is_snapshot = (batch + 1) % self.snapshot_every == 0
+        folder = f"{self.path}/{batch:012d}-{'snapshot' if is_snapshot else 'changes'}"
+        if is_snapshot and is_complete(self.spark, folder):
+            # What it was made from may be gone. The batch must still run, to save its state.
+            rows.write.format("noop").mode("append").save()
+            return
+        if is_snapshot:
             earlier = self._versions([name for name in self._folders() if name < f"{batch:012d}"])
-            rows, kind = latest(rows.unionByName(earlier), self.keys, ["batch"]), "snapshot"
-        rows.write.mode("overwrite").parquet(f"{self.path}/{batch:012d}-{kind}")
+            rows = latest(rows.unionByName(earlier), self.keys, ["batch"])
+        rows.write.mode("overwrite").parquet(folder)
+        while is_snapshot and self._written:
+            remove_own_folder(self.spark, self._written.pop())
+        self._written.add(folder)
 
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
         return latest(self._versions(self._folders()), self.keys, ["batch"]).drop("batch")
 
+    def superseded(self) -> list[str]:
+        """The folders before the latest snapshot, which nothing reads any more."""
+        names = self._folders()
+        return [f"{self.path}/{name}" for name in names[: _latest_snapshot(names)]]
+
     def _folders(self) -> list[str]:
         names = sorted(name for name in list_folder(self.spark, self.path) if name[:1].isdigit())
         if names and not is_complete(self.spark, f"{self.path}/{names[-1]}"):
@@ -72,6 +107,9 @@ class UpsertTable:
         schema = StructType(list(self.schema)).add("batch", "long")
         if not names:
             return empty_table(self.spark, schema)
-        start = max((i for i, name in enumerate(names) if name.endswith("snapshot")), default=0)
-        paths = [f"{self.path}/{name}" for name in names[start:]]
-        return self.spark.read.schema(schema).parquet(*paths)
+        paths = [f"{self.path}/{name}" for name in names[_latest_snapshot(names) :]]
+        return self.still_valid(self.spark.read.schema(schema).parquet(*paths))
+
+
+def _latest_snapshot(names: list[str]) -> int:
+    return max((i for i, name in enumerate(names) if name.endswith("snapshot")), default=0)
