@@ -8,8 +8,10 @@ import numpy as np
 import pytest
 
 from tests.helpers import assert_same_rows, read_input, records, write_input
+from touchline.operators import elo
 from touchline.plans.tables import elo_match_ratings, opponent_adjusted_xg
 from touchline.runtime import CHUNK_ROWS, TASK_ROWS
+from touchline.sources.tables import read_table
 
 
 def between_two_teams(folder):
@@ -84,5 +86,22 @@ def test_elo_ratings(spark, data):
     assert_same_rows(records(elo_match_ratings(spark, data)), plain_elo(data))
 
 
+def test_every_slice_of_a_large_pool_is_replayed_once(spark, pooled_data, monkeypatch):
+    replay = elo._replay
+    calls, matches = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    def counted(games, *others):
+        calls.add(1)
+        matches.add(len(games))
+        return replay(games, *others)
+
+    monkeypatch.setattr(elo, "_replay", counted)
+    stored = read_table(spark, pooled_data, "match_stats")
+    pool = stored.where("home_team like 'huge%' and home_team != away_team")
+    elo.elo_ratings(pool).collect()
+    assert (matches.value, calls.value) == (pool.count(), math.ceil(pool.count() / 60))
+    assert calls.value > 2
+
+
 def test_strengths(spark, data):
     assert_same_rows(records(opponent_adjusted_xg(spark, data)), plain_strengths(data), 1e-6)

@@ -3,17 +3,22 @@
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from touchline.domain import LEAGUE_SEASON, MATCH_KEY, TEAM_SEASON
+from touchline.domain import MATCH_KEY, TEAM_SEASON
+from touchline.operators.ordering import number_rows
 from touchline.operators.pools import split_into_pools
-from touchline.operators.skew import chunk_of
-from touchline.runtime import materialize
+from touchline.operators.results import TEAMS
+from touchline.runtime import materialize, scratch_folder, task_rows
+from touchline.sources.files import first_visible
+from touchline.sources.tables import empty_table, read_stored, write_parts
 
 _FIGURES = ["matches", "rating_start", "rating_end"]
 _RATINGS = """
     league string, season string, team string, matches bigint, rating_start double,
     rating_end double"""
-_SLICE = [*LEAGUE_SEASON, "chunk"]
+_POOL = ["league", "pool"]
+_NEVER = -1
 
 
 def elo_ratings(matches: DataFrame, initial: float = 1500.0, k_factor: float = 20.0) -> DataFrame:
@@ -32,7 +37,7 @@ def elo_ratings(matches: DataFrame, initial: float = 1500.0, k_factor: float = 2
         return _replay(pool, {}, initial, k_factor)
 
     pools, oversized = split_into_pools(counted, ["league"])
-    ratings = pools.groupBy("league", "pool").applyInArrow(replay_pool, _RATINGS)
+    ratings = pools.groupBy(*_POOL).applyInArrow(replay_pool, _RATINGS)
     if oversized is None:
         return ratings
     return ratings.unionByName(_replay_in_slices(oversized, initial, k_factor))
@@ -64,34 +69,48 @@ def _values(table: pa.Table, column: str) -> list:
 def _replay_in_slices(matches: DataFrame, initial: float, k_factor: float) -> DataFrame:
     """Rate pools that are too large for a task, with the same result as one long replay.
 
-    Slices of consecutive matches are replayed side by side from guessed ratings. Then a slice
-    is replayed again whenever one of its teams ended its previous slice on another rating than
-    guessed. Each pass settles at least the earliest open slice of every league.
+    A pool is cut into slices of consecutive matches, and step n replays the nth slice of every
+    pool, once. It files each team's rating under the step in which the team plays next. So a step
+    reads only its own matches and ratings, and the work is linear in the matches.
     """
-    sliced = materialize(matches.withColumn("chunk", chunk_of(matches, "id")))
-
-    def replay_slice(games: pa.Table, teams: pa.Table) -> pa.Table:
-        guessed = dict(zip(_values(teams, "team"), _values(teams, "due")))
-        rated = _replay(games, guessed, initial, k_factor)
-        return rated.append_column("chunk", pa.repeat(games["chunk"][0], len(rated)))
-
-    def replay(games: DataFrame, starts: DataFrame) -> DataFrame:
-        both = games.groupBy(*_SLICE).cogroup(starts.groupBy(*_SLICE))
-        return both.applyInArrow(replay_slice, f"{_RATINGS}, chunk bigint")
-
-    teams = sliced.select(*_SLICE, F.explode(F.array("home_team", "away_team")).alias("team"))
-    rated = replay(sliced, materialize(teams.distinct().withColumn("due", F.lit(initial))))
-    career = Window.partitionBy("league", "team").orderBy("season", "chunk")
-    while True:
-        state = materialize(rated.withColumn("due", F.lag("rating_end", 1, initial).over(career)))
-        wrong_start = state.where(F.col("due") != F.col("rating_start"))
-        stale = materialize(wrong_start.select(*_SLICE).distinct())
-        if stale.isEmpty():
-            break
-        again = replay(sliced.join(stale, _SLICE, "semi"), state.join(stale, _SLICE, "semi"))
-        rated = state.drop("due").join(stale, _SLICE, "anti").unionByName(again)
-    return state.groupBy(*TEAM_SEASON).agg(
-        F.sum("matches").alias("matches"),
-        F.min_by("rating_start", "chunk").alias("rating_start"),
-        F.max_by("rating_end", "chunk").alias("rating_end"),
-    )
+    spark = matches.sparkSession
+    numbered = number_rows(matches, _POOL, ["season", "id"], "number")
+    step = F.expr(f"(number - 1) div {task_rows(spark)}")
+    career = Window.partitionBy("league", "team").orderBy("step")
+
+    def replay_slice(games: pa.Table, starts: pa.Table) -> pa.Table:
+        ratings = dict(zip(_values(starts, "team"), _values(starts, "rating_end")))
+        return _replay(games, ratings, initial, k_factor)
+
+    with scratch_folder(spark) as scratch:
+        sliced = numbered.withColumn("step", step).hint("rebalance", "step")
+        games = write_parts(sliced, scratch, "games", "step")
+        players = games.select(*_POOL, "step", F.explode(F.array(*TEAMS)).alias("team")).distinct()
+        players = players.withColumn("next_step", F.lead("step", default=_NEVER).over(career))
+        players = write_parts(players.hint("rebalance", "step"), scratch, "players", "step")
+
+        schema = StructType.fromDDL(f"{_RATINGS}, pool string, step bigint")
+        rated = f"{scratch}/rated"
+        for number in range(games.agg(F.max("step")).first()[0] + 1):
+            is_current, due = F.col("step") == number, f"{rated}/next_step={number}"
+            is_awaited = first_visible(spark, due) is not None
+            starts = read_stored(spark, due, schema) if is_awaited else empty_table(spark, schema)
+            both = games.where(is_current).groupBy(*_POOL).cogroup(starts.groupBy(*_POOL))
+            lines = both.applyInArrow(replay_slice, _RATINGS)
+            _hand_on(lines.join(players.where(is_current), ["league", "team"]), rated)
+        return materialize(
+            read_stored(spark, rated, schema)
+            .groupBy(*TEAM_SEASON)
+            .agg(
+                F.sum("matches").alias("matches"),
+                F.min_by("rating_start", "step").alias("rating_start"),
+                F.max_by("rating_end", "step").alias("rating_end"),
+            )
+        )
+
+
+def _hand_on(lines: DataFrame, path: str) -> None:
+    """File a step's lines. Of a team's seasons in one slice, only the last is needed again."""
+    is_last = F.col("season") == F.max("season").over(Window.partitionBy("league", "team"))
+    filed = lines.withColumn("next_step", F.when(is_last, F.col("next_step")).otherwise(_NEVER))
+    filed.write.mode("append").partitionBy("next_step").parquet(path)
