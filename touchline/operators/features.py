@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.domain import CUTOFFS, TEAM_SEASON
@@ -10,14 +10,17 @@ from touchline.functions.football import finish_class, rank_rating
 from touchline.operators.cleaning import drop_incomplete
 from touchline.operators.league_tables import season_points, season_rank, with_prior_rank
 from touchline.operators.ordering import first_rows
+from touchline.operators.skew import chunk_of
 from touchline.operators.team_matches import (
     HOME_FIRST,
+    match_order,
     opening_matches,
     up_to_cutoffs,
     xg_difference,
 )
 
 SQUAD_FEATURES = ["market_value_mil", "avg_age"]
+SQUAD_MATCHES = 3
 PRESEASON_FEATURES = [*SQUAD_FEATURES, "elo_start"]
 FORM_SIZES = (5, 10)
 FORM_FEATURES = [*(f"form{size}" for size in FORM_SIZES), "xg_diff_mean"]
@@ -37,7 +40,7 @@ PROFILE_INPUTS = [*PROFILE_MEANS, "goal_difference_home", "points_home", "rank_h
 
 
 def last_n_mean(
-    sides: DataFrame, columns: Sequence[str] = SQUAD_FEATURES, count: int = 3
+    sides: DataFrame, columns: Sequence[str] = SQUAD_FEATURES, count: int = SQUAD_MATCHES
 ) -> DataFrame:
     """Each team-season's means over its `count` highest match numbers, home matches first."""
     last = first_rows(sides, TEAM_SEASON, ["is_home", F.desc("position")], count, "_from_end")
@@ -78,27 +81,69 @@ def preseason_features(sides: DataFrame) -> DataFrame:
 
     `elo_start` is null for a team that was not in the league the season before.
     """
-    teams = season_points(sides).join(last_n_mean(sides).drop("matches_used"), TEAM_SEASON)
-    return with_prior_rank(season_rank(teams)).select(
-        *TEAM_SEASON,
-        *SQUAD_FEATURES,
-        rank_rating(F.col("prior_rank")).alias("elo_start"),
-        "matches",
-        "points_total",
-        "rank",
-        finish_class(F.col("rank")).alias("target"),
-    )
+    teams = last_n_mean(sides).drop("matches_used").join(season_points(sides), TEAM_SEASON)
+    return _with_rating_and_finish(teams)
 
 
 def inseason_features(
-    sides: DataFrame,
-    preseason: DataFrame,
-    cutoffs: Sequence[int] = CUTOFFS,
-    order: str = HOME_FIRST,
+    sides: DataFrame, cutoffs: Sequence[int] = CUTOFFS, order: str = HOME_FIRST
 ) -> DataFrame:
-    """One row per team-season and cutoff: the form so far, and its row of `preseason`."""
-    form = cutoff_form(sides, cutoffs, order).select(*TEAM_SEASON, "cutoff", *FORM_FEATURES)
-    return form.join(preseason, TEAM_SEASON)
+    """One row per team-season and cutoff: its `cutoff_form` and its `preseason_features`.
+
+    They come from a single pass over `sides`. Each chunk of a team's matches is first cut down to
+    those that can matter, so even a team with a third of all rows reaches its task small.
+    """
+    cutoffs, number = sorted(set(cutoffs)), F.col("match_no")
+    chunked = sides.withColumn("chunk", chunk_of(sides, "position"))
+    chunks = _numbered(chunked, [*TEAM_SEASON, "chunk"], order)
+    telling = chunks.where((number <= cutoffs[-1]) | (F.col("from_end") <= SQUAD_MATCHES))
+    totals = {f"chunk_{name}": F.when(number == 1, F.col(name)) for name in ("played", "won")}
+
+    def form(cutoff: int) -> list[Column]:
+        age = F.least(F.lit(cutoff), "played") - number
+        sums = (F.sum(F.when(age.between(0, size - 1), F.col("points"))) for size in FORM_SIZES)
+        values = [*sums, F.avg(F.when(number <= cutoff, xg_difference()))]
+        return [value.alias(f"{name}_at_{cutoff}") for name, value in zip(FORM_FEATURES, values)]
+
+    def line(cutoff: int) -> Column:
+        values = (F.col(f"{name}_at_{cutoff}").alias(name) for name in FORM_FEATURES)
+        return F.struct(F.lit(cutoff).alias("cutoff"), *values)
+
+    is_last = F.col("from_end") <= SQUAD_MATCHES
+    teams = (
+        _numbered(telling.withColumns(totals), TEAM_SEASON, order)
+        .groupBy(*TEAM_SEASON)
+        .agg(
+            *(F.avg(F.when(is_last, F.col(name))).alias(name) for name in SQUAD_FEATURES),
+            F.sum("chunk_played").alias("matches"),
+            F.sum("chunk_won").alias("points_total"),
+            *(value for cutoff in cutoffs for value in form(cutoff)),
+        )
+    )
+    outcome = ("matches", "points_total", "rank", "target")
+    lines = F.inline(F.array(*map(line, cutoffs)))
+    return _with_rating_and_finish(teams).select(*TEAM_SEASON, lines, *PRESEASON_FEATURES, *outcome)
+
+
+def _numbered(sides: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Number each group's matches from both ends, and add their count and their points."""
+    group = Window.partitionBy(*keys)
+    forward = group.orderBy(*match_order(order))
+    whole = forward.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return sides.withColumns(
+        {
+            "match_no": F.row_number().over(forward),
+            "played": F.count("*").over(whole),
+            "won": F.sum("points").over(whole),
+            "from_end": F.row_number().over(group.orderBy("is_home", F.desc("position"))),
+        }
+    )
+
+
+def _with_rating_and_finish(teams: DataFrame) -> DataFrame:
+    ranked = with_prior_rank(season_rank(teams))
+    added = {"elo_start": rank_rating(F.col("prior_rank")), "target": finish_class(F.col("rank"))}
+    return ranked.withColumns(added).drop("prior_rank")
 
 
 def complete_home_matches(archive: DataFrame) -> DataFrame:

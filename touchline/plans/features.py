@@ -41,8 +41,7 @@ def inseason_training_table(
     spark: SparkSession, data_dir: str, cutoffs: Sequence[int] = CUTOFFS, order: str = HOME_FIRST
 ) -> DataFrame:
     """Per team-season and cutoff: form and xG so far, pre-season features and the finish class."""
-    sides = inputs.archive_sides(spark, data_dir)
-    table = features.inseason_features(sides, features.preseason_features(sides), cutoffs, order)
+    table = features.inseason_features(inputs.archive_sides(spark, data_dir), cutoffs, order)
     return table.select(*TEAM_SEASON, "cutoff", *INSEASON_FEATURES, "target")
 
 

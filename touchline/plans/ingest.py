@@ -14,7 +14,7 @@ from touchline.functions.football import match_id_in_stats_url
 from touchline.operators import results, squads, standings
 from touchline.operators.cleaning import split_rejects
 from touchline.operators.match_table import continue_ids
-from touchline.operators.skew import latest
+from touchline.operators.skew import latest, store_and_measure
 from touchline.runtime import materialize, output_folder
 from touchline.sources.pages import extract_rows, page_rows, parse_pages
 from touchline.sources.season_table import SeasonTable
@@ -106,7 +106,17 @@ def load_squads(pages: DataFrame, out_dir: str) -> SeasonTable:
 
 
 def _latest_pages(pages: DataFrame, kinds: Sequence[str]) -> DataFrame:
-    """The latest fetch of each url, parsed, if it is of one of the `kinds`."""
-    is_wanted = F.col("kind").isin(*kinds)
-    wanted_html = pages.drop("fetched_at").withColumn("html", F.when(is_wanted, F.col("html")))
-    return latest(parse_pages(wanted_html), ["url"], ["page_id"]).where(is_wanted)
+    """The latest fetch of each url, parsed, if it is of one of the `kinds`.
+
+    A scan without the HTML finds those fetches. If they are too many to broadcast, the others are
+    dropped only after parsing, because that costs less than shuffling the HTML.
+    """
+    newest, is_small = store_and_measure(
+        pages.groupBy("url").agg(F.max("page_id").alias("page_id")).drop("url")
+    )
+    wanted = pages.where(F.col("kind").isin(*kinds)).drop("fetched_at")
+    if is_small:
+        parsed = parse_pages(wanted.join(F.broadcast(newest), "page_id", "semi"))
+    else:
+        parsed = parse_pages(wanted).join(newest, "page_id", "semi")
+    return parsed.dropDuplicates(["page_id"])
