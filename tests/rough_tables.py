@@ -58,6 +58,14 @@ class Maker(random.Random):
             rows += [{**fetch, "pos": pos, **row} for pos, row in zip(positions, cells)]
         return self.with_copies(rows)
 
+    def with_earlier_scores(self, listed):
+        """Add an earlier fetch of each result list, in which most home scores were different."""
+        once = {(row["fetch_id"], row["pos"]): row for row in listed}.values()
+        return listed + [
+            row | {"fetch_id": row["fetch_id"] - 20_000, "home_score": self.cell(self.randrange(3))}
+            for row in once
+        ]
+
     def listing(self):
         def link():
             usual = f"https://scores.example/match/{self.choice(MATCH_IDS)}/#/summary"
@@ -233,7 +241,7 @@ def write_all(folder, seed=1):
     return write_input(
         folder,
         raw_pages=make.with_copies([make.page(page_id) for page_id in range(-5, 240)]),
-        result_rows=make.feed(60, make.listing),
+        result_rows=Maker(-seed).with_earlier_scores(make.feed(60, make.listing)),
         stat_lines=make.feed(130, stat_lines),
         standings_rows=make.feed(80, make.table),
         squad_value_rows=make.feed(90, make.squads),

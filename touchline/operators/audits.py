@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from touchline.domain import (
     CUTOFFS,
-    FETCH_ORDER,
     LEAGUE_SEASON,
     MATCH_KEY,
     NUMERIC_STEMS,
@@ -19,12 +18,18 @@ from touchline.domain import (
 from touchline.functions.football import finish_class, match_points
 from touchline.functions.text import ALL_MONEY_UNITS, money_millions, percent
 from touchline.operators.archive import segment_seasons
-from touchline.operators.cleaning import first_reason, nans_to_null, normalize_percent, with_parsed
+from touchline.operators.cleaning import (
+    accepted_rows,
+    first_reason,
+    nans_to_null,
+    normalize_percent,
+    with_parsed,
+)
 from touchline.operators.features import PROFILE_KEY, complete_home_matches
 from touchline.operators.league_tables import season_rank
 from touchline.operators.ordering import first_rows, rank_rows
-from touchline.operators.results import SCORES, valid_results
-from touchline.operators.squads import MONEY_CELLS
+from touchline.operators.results import SCORES, TEAMS, valid_results
+from touchline.operators.squads import MONEY_CELLS, normalize_squad_values
 from touchline.operators.team_matches import HOME_FIRST, STORED, match_order, up_to_cutoffs
 
 
@@ -184,8 +189,13 @@ def tiebreak_labels(records: DataFrame) -> DataFrame:
 
 
 def zeroed_values(snapshots: DataFrame) -> DataFrame:
-    """Per league-season and money cell, the squads that count as 0 for being worth thousands."""
-    cells = snapshots.unpivot(LEAGUE_SEASON, MONEY_CELLS, "cell", "text")
+    """Per league-season and money cell, the squads that are stored as 0 for being worth thousands.
+
+    A row with any unreadable cell is rejected and never stored, so it does not count.
+    """
+    texts = snapshots.withColumn("texts", F.struct(*MONEY_CELLS))
+    stored = accepted_rows(normalize_squad_values(texts)).select(*LEAGUE_SEASON, "texts.*")
+    cells = stored.unpivot(LEAGUE_SEASON, MONEY_CELLS, "cell", "text")
     text = F.col("text")
     values = with_parsed(
         cells, {"stored": money_millions(text), "meant": money_millions(text, ALL_MONEY_UNITS)}
@@ -199,22 +209,30 @@ def zeroed_values(snapshots: DataFrame) -> DataFrame:
 
 
 def score_revisions(results: DataFrame) -> DataFrame:
-    """The matches whose first and last valid listings differ in score."""
-    listing, score = F.struct(*FETCH_ORDER), F.struct(*SCORES)
-
-    def winner(version: str) -> Column:
-        return match_points(F.col(f"{version}.home_score"), F.col(f"{version}.away_score"))
+    """The matches for which fetches list different scores, even if the first one came back.
 
+    A match is known by its id and its teams, because malformed links share an id. Its score in a
+    fetch is that of its last valid row there. Returns the first and the latest score, the number
+    of `fetches`, and whether any two of the scores give different points.
+    """
+    match, score = [*LEAGUE_SEASON, "match_id", *TEAMS], F.col("score")
+    points = match_points(score["home_score"], score["away_score"])
     return (
         valid_results(results)
-        .groupBy(*LEAGUE_SEASON, "match_id")
-        .agg(F.min_by(score, listing).alias("first"), F.max_by(score, listing).alias("last"))
-        .where(F.col("first") != F.col("last"))
+        .groupBy(*match, "fetch_id")
+        .agg(F.max_by(F.struct(*SCORES), "pos").alias("score"))
+        .groupBy(*match)
+        .agg(
+            F.min_by(score, "fetch_id").alias("first"),
+            F.max_by(score, "fetch_id").alias("last"),
+            F.count("*").alias("fetches"),
+            (F.min(score) != F.max(score)).alias("is_revised"),
+            (F.min(points) != F.max(points)).alias("changes_points"),
+        )
+        .where("is_revised")
         .select(
-            *LEAGUE_SEASON,
-            "match_id",
+            *match,
             *(F.col(f"first.{name}").alias(f"first_{name}") for name in SCORES),
-            "last.*",
-            (winner("first") != winner("last")).alias("changes_points"),
+            *("last.*", "fetches", "changes_points"),
         )
     )

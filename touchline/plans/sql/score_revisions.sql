@@ -1,15 +1,17 @@
 WITH listings AS (
-    SELECT *, row_number() OVER by_time AS nth, count(*) OVER of_match AS listings
-    FROM ($valid_results)
-    WINDOW
-        of_match AS (PARTITION BY league, season, match_id),
-        by_time AS (of_match ORDER BY fetch_id, pos)
+    SELECT * FROM ($valid_results)
+    QUALIFY row_number() OVER (
+        PARTITION BY league, season, match_id, home_team, away_team, fetch_id ORDER BY pos DESC
+    ) = 1
 )
 SELECT
-    league, season, match_id,
-    a.home_score AS first_home_score, a.away_score AS first_away_score, z.home_score, z.away_score,
-    sign(a.home_score::BIGINT - a.away_score) <> sign(z.home_score::BIGINT - z.away_score)
-        AS changes_points
-FROM listings AS a JOIN listings AS z USING (league, season, match_id)
-WHERE a.nth = 1 AND z.nth = z.listings
-    AND (a.home_score <> z.home_score OR a.away_score <> z.away_score)
+    league, season, match_id, home_team, away_team,
+    arg_min(l.home_score, fetch_id) AS first_home_score,
+    arg_min(l.away_score, fetch_id) AS first_away_score,
+    arg_max(l.home_score, fetch_id) AS home_score,
+    arg_max(l.away_score, fetch_id) AS away_score,
+    count(*) AS fetches,
+    count(DISTINCT sign(l.home_score::BIGINT - l.away_score)) > 1 AS changes_points
+FROM listings AS l
+GROUP BY league, season, match_id, home_team, away_team
+HAVING count(DISTINCT (l.home_score, l.away_score)) > 1

@@ -7,6 +7,7 @@ WITH cells AS (
         SELECT DISTINCT * FROM squad_value_rows
         QUALIFY fetch_id = max(fetch_id) OVER (PARTITION BY league, season)
     )
+    SEMI JOIN (FROM ($normalize_squad_values) WHERE reject_reason IS NULL) USING (fetch_id, pos)
 ), amounts AS (
     SELECT
         *,
@@ -20,7 +21,7 @@ WITH cells AS (
 )
 SELECT
     league, season, cell,
-    count(text) FILTER (amount IS NOT NULL OR unit NOT IN ('mld', 'mln')) AS squads,
+    count(*) AS squads,
     count(*) FILTER (unit = 'tys.' AND amount > 0) AS zeroed,
     coalesce(sum(amount / 1000) FILTER (unit = 'tys.' AND amount > 0), 0) AS lost_mil_eur
 FROM amounts GROUP BY league, season, cell
