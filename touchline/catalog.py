@@ -1,7 +1,8 @@
 """Every job and query by name."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -21,6 +22,8 @@ from touchline.plans import (
     tables,
 )
 
+Jobs = dict[str, Callable[..., DataFrame]]
+
 # In the order in which data passes through them.
 SECTIONS = (
     extraction,
@@ -39,11 +42,11 @@ SECTIONS = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(sections: Sequence[ModuleType] = SECTIONS) -> Jobs:
     """The public functions of the sections that take a session and an input folder."""
     return {
         name: member
-        for section in SECTIONS
+        for section in sections
         for name, member in vars(section).items()
         if inspect.isfunction(member)
         and member.__module__ == section.__name__

@@ -8,19 +8,20 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from touchline.catalog import jobs
+from touchline.catalog import Jobs, jobs
 from touchline.runtime import build_session
 from touchline.sources.tables import write_table
 
 
-def main(arguments: Sequence[str] | None = None) -> DataFrame:
-    """Run the chosen job and show the start of its result.
+def main(arguments: Sequence[str] | None = None, offered: Jobs | None = None) -> DataFrame:
+    """Run one of the `offered` jobs, by default the league jobs, and show the start of its result.
 
     A job that writes tables of its own puts them in `--output`. Any other result is stored there
     as a table with the job's name.
     """
-    options = vars(_parser().parse_args(arguments))
-    job, output = jobs()[options["job"]], options["output"]
+    offered = offered or jobs()
+    options = vars(_parser(offered).parse_args(arguments))
+    job, output = offered[options["job"]], options["output"]
     settings = {name: _chosen(name, default, options) for name, default in _defaults(job).items()}
 
     logging.basicConfig(format="%(message)s")
@@ -37,10 +38,10 @@ def main(arguments: Sequence[str] | None = None) -> DataFrame:
     return result
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="touchline", description="League analytics on Spark.")
+def _parser(offered: Jobs) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="touchline", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in offered.items():
         summary = inspect.getdoc(job).splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=inspect.getdoc(job))
         command.add_argument("--input", required=True, help="folder of the input tables")
