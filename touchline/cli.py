@@ -69,8 +69,8 @@ def _add_option(command: argparse.ArgumentParser, name: str, default) -> None:
 
 def _defaults(job: Callable) -> dict:
     """A job's own parameters, with their defaults."""
-    parameters = inspect.signature(job).parameters.values()
-    return {p.name: p.default for p in parameters if p.name not in ("spark", "data_dir", "out_dir")}
+    _session, _input, *parameters = inspect.signature(job).parameters.values()
+    return {p.name: p.default for p in parameters if p.name != "out_dir"}
 
 
 def _chosen(name: str, default, options: dict):
