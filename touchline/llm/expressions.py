@@ -13,6 +13,11 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
 
 
+def uniform(hashed: Column) -> Column:
+    """A 64-bit hash as a double in [0, 1)."""
+    return F.shiftrightunsigned(hashed, 11) / float(2**53)
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with `value` computed once however often `body` and its lambdas use it."""
     return F.transform(F.array(value), lambda computed: body(computed))[0]

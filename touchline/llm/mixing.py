@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.documents import boxed, text_or_empty, unboxed
+from touchline.llm.expressions import uniform
 from touchline.operators.skew import spread_join
 from touchline.runtime import materialize, shuffle_tasks
 
@@ -47,9 +48,9 @@ def mix_sources(
     rates = _repetition_rates(rows, weights, exponent, scale)
     copies = (
         spread_join(rows, rates, ["source"], salt=F.pmod("draw", F.lit(tasks)))
-        .withColumn("n_copies", poisson_quantile(_uniform(F.col("draw")), F.col("rate")))
+        .withColumn("n_copies", poisson_quantile(uniform(F.col("draw")), F.col("rate")))
         .select("*", F.posexplode(F.array_repeat(F.lit(0), "n_copies")).alias("copy", "unused"))
-        .withColumn("shuffle_key", _uniform(F.xxhash64("draw", "copy")))
+        .withColumn("shuffle_key", uniform(F.xxhash64("draw", "copy")))
     )
     # The keys are uniform, so equal ranges of them are balanced without a sampling pass.
     key_range = F.floor(F.col("shuffle_key") * tasks).cast("int")
@@ -96,8 +97,3 @@ def _repetition_rates(
 def _source_key(source: Column) -> Column:
     """A join key in which null is a value of its own."""
     return F.coalesce(F.concat(F.lit("="), source.cast("string")), F.lit(""))
-
-
-def _uniform(hashed: Column) -> Column:
-    """A 64-bit hash as a double in [0, 1)."""
-    return F.shiftrightunsigned(hashed, 11) / float(2**53)

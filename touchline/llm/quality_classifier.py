@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from touchline.llm.batches import in_pieces
 from touchline.llm.boosted_trees import FlatTrees, TreeSettings, fit_trees
+from touchline.llm.expressions import uniform
 from touchline.llm.text_statistics import NAMES, text_statistics
+from touchline.runtime import materialize
 
 MAX_EXAMPLES = 100_000
 THRESHOLD = 0.3
@@ -29,34 +31,35 @@ def fit_quality_classifier(
     labels and the collected statistics. Beyond it, a seeded hash of the id picks the sample, so the
     model does not depend on the order or partitioning of rows.
 
-    Null labels, null ids and labels without a document are ignored. Several labels of one document
-    are averaged, and repeated documents count once. Without any example, every text scores 0.5.
+    Null labels, null ids and labels without a document are ignored. An id is one example, with the
+    mean of its labels and one of its texts. Without any example, every text scores 0.5.
     """
-    draw = [F.xxhash64(F.lit(settings.seed), "doc_id"), "doc_id"]
-    sample = (
+    labelled = materialize(
         labels.where(F.isnotnull("quality"))
         .groupBy("doc_id")
         .agg(F.avg(F.col("quality").cast("double")).alias("label"))
         .join(docs.select("doc_id").distinct(), "doc_id", "semi")
-        .orderBy(*draw)
-        .limit(max_examples)
+        .withColumn("draw", uniform(F.xxhash64(F.lit(settings.seed), "doc_id")))
     )
-    statistics = in_pieces(_packed_statistics, F.col("text"), "binary")
+    # The sample is the rows of the lowest draws. Only those that may be among them are sorted.
+    enough = max_examples + 10 * max_examples**0.5 + 20
+    candidates = labelled.where(F.col("draw") * labelled.count() <= enough)
+    sample = candidates.orderBy("draw", "doc_id").limit(max_examples)
     examples = (
         docs.select("doc_id", "text")
         .join(F.broadcast(sample), "doc_id")
-        .select("doc_id", "label", statistics.alias("statistics"))
-        .distinct()
-        .orderBy(*draw, "statistics")
-        .limit(max_examples)
+        .withColumn("statistics", in_pieces(_packed_statistics, F.col("text"), "binary"))
+        .groupBy("doc_id", "label")
+        .agg(F.min("statistics").alias("statistics"))
         .toArrow()
+        .sort_by("doc_id")
     )
     rows = np.frombuffer(b"".join(examples["statistics"].to_pylist())).reshape(-1, len(NAMES))
     return fit_trees(rows, examples["label"].to_numpy(), settings)
 
 
 def score_quality(docs: DataFrame, model: FlatTrees, threshold: float = THRESHOLD) -> DataFrame:
-    """Add the probability of good quality as `score`, and `predicted`: 1 from `threshold` on, else 0.
+    """Add `score`, the chance of good quality, and `predicted`: 1 from `threshold` on, else 0.
 
     A null text scores as the empty one does, and equal texts score the same.
     """
