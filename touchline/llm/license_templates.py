@@ -38,12 +38,18 @@ _NAMES = {
     "LGPL-2.1": ("GNU Lesser General Public License, version 2.1", "GNU LGPL v2.1"),
     "LGPL-3.0": ("GNU Lesser General Public License, version 3", "GNU LGPL v3"),
     "MIT": ("MIT License",),
+    "MPL-1.1": ("Mozilla Public License Version 1.1",),
     "MPL-2.0": ("Mozilla Public License Version 2.0",),
     "Unlicense": ("Unlicense",),
 }
 
 # The usual sentences around such a name.
-_SENTENCES = ("{}", "Licensed under {}", "This work is licensed under the {}", "Released under the {}")
+_SENTENCES = (
+    "{}",
+    "Licensed under {}",
+    "Released under the {}",
+    "This work is licensed under the {}",
+)
 
 # The standard headers and the short licence texts, as their stewards publish them.
 _APACHE_HEADER = """
@@ -87,6 +93,7 @@ _GNU_EDITIONS = {
     "AGPL-3.0": {"kind": "Affero General", "version": "3", "date": "19 November 2007"},
     "GPL-2.0": {"kind": "General", "version": "2", "date": "June 1991"},
     "GPL-3.0": {"kind": "General", "version": "3", "date": "29 June 2007"},
+    "LGPL-2.0": {"kind": "Library General", "version": "2", "date": "June 1991"},
     "LGPL-2.1": {"kind": "Lesser General", "version": "2.1", "date": "February 1999"},
     "LGPL-3.0": {"kind": "Lesser General", "version": "3", "date": "29 June 2007"},
 }

@@ -24,10 +24,11 @@ UNRECOGNISED = "NOASSERTION"
 
 # LICENSE, COPYING.LESSER, LICENSE-MIT.txt and the like, but not a program such as license.py.
 _LICENSE_FILE = (
-    r"(?i)^(\w+-)?((un)?licen[cs]e|copying|copyright)(-[a-z]+[-.\d]*)?(\.(txt|md|rst|lesser|lib))?$"
+    r"(?i)^(\w+-)?((un)?licen[cs]e|copying|copyright)"
+    r"([-_][a-z]+[-.\d]*)?(\.(txt|md|rst|lesser|lib|apache|bsd|mit))?$"
 )
 # Parts of words, one of which any notice holds.
-_CUES = ("licen", "rights reserved", "public domain", "warrant", "creative commons", "cc by", "cc0", "gpl")
+_CUES = ("licen", "reserved", "public domain", "warrant", "creative commons", "cc by", "cc0", "gpl")
 # A line comment or a block comment in the common programming languages.
 _COMMENT = r"(?:#|//|--|;|%)[^\n]*+|/\*.*?\*/|<!--.*?-->|\"\"\".*?\"\"\""
 # Who holds a copyright differs from file to file and says nothing about the licence.
@@ -50,7 +51,8 @@ def scan_licenses(
     opening comments, and by each line that speaks of licensing, wherever it stands. The highest
     cosine wins; ties go to the earlier passage, then to the smaller path or identifier. "All rights
     reserved" counts only if nothing else is found. A licence file that matches nothing yields
-    `NOASSERTION`, and so hides the licences above it.
+    `NOASSERTION`, and so hides the licences above it. A file gets one licence even if it quotes
+    several, and a version that has no template may be taken for its nearest relative.
 
     Null texts and paths count as empty, and files without a repository share an unnamed one.
     Repeated rows are kept. `templates` are pairs of an identifier and a wording.
@@ -84,13 +86,13 @@ def _with_passages(files: DataFrame) -> DataFrame:
     """Each file's place, the `passages` to compare instead of its text, and their digest."""
     text, steps, is_license_file = F.col("text"), F.col("steps"), F.col("is_license_file")
     header = F.regexp_extract(text, rf"(?s)\A(?:\s*+(?>{_COMMENT}))++", 0)
-    candidates = F.when(is_license_file, F.array_prepend(F.split(text, r"\n\s*\n"), text)).otherwise(
-        F.array_prepend(F.split(text, "\n"), header)
-    )
+    paragraphs = F.array_prepend(F.split(text, r"\n\s*\n"), text)
+    lines = F.array_prepend(F.split(text, "\n"), header)
+    candidates = F.when(is_license_file, paragraphs).otherwise(lines)
     passages = F.when(_has_cue(text), F.array_distinct(F.filter(candidates, _has_cue)))
-    named = {name: F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("repository", "path")}
+    repository = F.coalesce(F.col("repository").cast("string"), F.lit(""))
     return (
-        boxed(files, text=text_or_empty(), **named)
+        boxed(files, text=text_or_empty(), repository=repository, path=F.ifnull("path", F.lit("")))
         .withColumn("steps", F.filter(F.split("path", "/"), lambda step: ~step.isin("", ".")))
         .withColumn("is_license_file", F.substring_index("path", "/", -1).rlike(_LICENSE_FILE))
         .withColumn("passages", F.coalesce(passages, F.array()))
