@@ -29,7 +29,7 @@ ODD_TEXTS = [
 
 def prose(seed, length, vocabulary=2000):
     """Sentences of invented words, in lines of about thirty."""
-    chance = random.Random(seed)
+    chance = random.Random(str(seed))
 
     def word():
         number = int(vocabulary ** chance.random())

@@ -78,7 +78,7 @@ def test_own_and_inherited_licenses(request, session):
 
 
 def test_every_template_is_told_from_all_others(spark):
-    rows = [(spdx, f"{number}/LICENSE", HOLDER + text) for number, (spdx, text) in enumerate(TEMPLATES)]
+    rows = [(spdx, f"{n}/LICENSE", HOLDER + text) for n, (spdx, text) in enumerate(TEMPLATES)]
     for row in records(scan_licenses(files(spark, rows))):
         assert (row["license"], row["license_score"]) == (row["repository"], 1.0)
 

@@ -70,7 +70,8 @@ def test_default_weights_follow_a_power_of_the_size(spark):
 
 
 def test_unlisted_sources_get_nothing_and_the_seed_matters(spark):
-    one, other = (records(mix_sources(uneven(spark), {"code": 1}, scale=0.1, seed=s)) for s in (1, 2))
+    mixtures = (mix_sources(uneven(spark), {"code": 1}, scale=0.1, seed=seed) for seed in (1, 2))
+    one, other = map(records, mixtures)
     assert set(output_bytes(one)) == {"code"} and one != other
     assert mix_sources(uneven(spark), {}).count() == 0
     with pytest.raises(ValueError, match="negative"):

@@ -77,10 +77,11 @@ def test_a_quoted_passage_goes_and_the_rest_stays(stages):
 
 
 def test_the_mixture_draws_on_what_was_kept_and_is_tokenized_whole(stages):
-    kept, mixed = (
-        Counter((row["doc_id"], hashlib.sha256((row["text"] or "").encode()).hexdigest()) for row in rows)
-        for rows in (stages["substring_dedup"], stages["source_mixing"])
-    )
+    def identified(row):
+        return row["doc_id"], hashlib.sha256((row["text"] or "").encode()).hexdigest()
+
+    kept = Counter(map(identified, stages["substring_dedup"]))
+    mixed = Counter(map(identified, stages["source_mixing"]))
     assert mixed.keys() < kept.keys() and max(mixed.values()) > 1
     assert Counter((row["doc_id"], row["decoded_sha256"]) for row in stages["byte_bpe"]) == mixed
 

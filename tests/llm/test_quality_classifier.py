@@ -43,7 +43,7 @@ def test_one_stump_by_hand():
 
 def test_odd_rows_and_labels_with_a_bounded_sample(spark, monkeypatch):
     # Made-up junk: prose with symbols after every word.
-    texts = [prose(seed, 40 + seed).replace(" ", " " if seed % 3 else "$$$ ") for seed in range(150)]
+    texts = [prose(n, 40 + n).replace(" ", " " if n % 3 else "$$$ ") for n in range(150)]
     rows = odd_rows() + list(enumerate(texts, 1000))
     known = [(1000 + seed, int(seed % 3 > 0)) for seed in range(120)]
     labels = labels_of(spark, known + [(None, 1), (-30, 0), (-20, None), (7, 0), (7, 1), (99, 0)])
@@ -69,7 +69,7 @@ def test_odd_rows_and_labels_with_a_bounded_sample(spark, monkeypatch):
 
 def test_without_examples_every_text_scores_a_half(spark):
     model = fit_quality_classifier(table(spark, []), labels_of(spark, []))
-    assert {row["score"] for row in records(score_quality(table(spark, odd_rows()), model))} == {0.5}
+    assert {row.score for row in score_quality(table(spark, odd_rows()), model).collect()} == {0.5}
     assert records(score_quality(table(spark, []), model)) == []
 
 

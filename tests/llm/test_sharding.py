@@ -33,7 +33,7 @@ def shard_sizes(rows, size):
     return [sum(map(size, members[shard])) for shard in range(len(members))]
 
 
-@given(st.lists(st.integers(1, 9) | st.integers(1, 500), min_size=1, max_size=30), st.integers(1, 8))
+@given(st.lists(st.integers(1, 9) | st.integers(1, 500), min_size=1), st.integers(1, 8))
 def test_cuts_are_optimal(sizes, shards):
     outline = sharding._Outline([sharding._Span(at, at, 1, size) for at, size in enumerate(sizes)])
     edges = [0, *outline.cuts(shards), sum(sizes)]

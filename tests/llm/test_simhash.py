@@ -9,7 +9,14 @@ import pytest
 import xxhash
 
 from tests.helpers import read_input, records
-from tests.llm.corpus import assert_clashes_survive, odd_rows, prose, split_words, table, with_clashes
+from tests.llm.corpus import (
+    assert_clashes_survive,
+    odd_rows,
+    prose,
+    split_words,
+    table,
+    with_clashes,
+)
 from touchline.llm import jobs, pigeonring
 from touchline.llm.simhash import drop_near_duplicates, near_duplicate_classes
 

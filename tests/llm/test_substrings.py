@@ -10,7 +10,14 @@ import pytest
 import xxhash
 
 from tests.helpers import read_input, records
-from tests.llm.corpus import assert_clashes_survive, odd_rows, prose, split_words, table, with_clashes
+from tests.llm.corpus import (
+    assert_clashes_survive,
+    odd_rows,
+    prose,
+    split_words,
+    table,
+    with_clashes,
+)
 from touchline.llm import jobs, substrings, word_windows
 from touchline.llm.substrings import remove_repeated_passages
 
@@ -41,7 +48,7 @@ def assert_as_plain(spark, rows, window, **options):
     expected = plain_removal(rows, window)
     for row in found:
         removed = expected[row["doc_id"], row["original"]]
-        spans = (range(span["start"], span["start"] + span["length"]) for span in row["removed_spans"])
+        spans = (range(own["start"], own["start"] + own["length"]) for own in row["removed_spans"])
         assert [position for span in spans for position in span] == sorted(removed)
         assert row["n_removed"] == len(removed)
         words = enumerate(split_words(row["original"]))
@@ -62,7 +69,7 @@ def test_passages_around_the_window_length_among_odd_rows(spark):
 def test_tiny_buckets_with_copies_and_a_stock_phrase(spark, window):
     chance = random.Random(window)
     rows = [(seed, prose(seed, 25, vocabulary=6)) for seed in range(60)]
-    rows += [(100 + seed, f"{prose(seed, 9)} one two three four {prose(-seed, 9)}") for seed in range(150)]
+    rows += [(100 + n, f"{prose(n, 9)} one two three four {prose(-n, 9)}") for n in range(150)]
     rows += [(chance.randrange(500), prose("copy", 30)) for _ in range(100)]
     assert_as_plain(spark, rows, window, bucket_bytes=600)
 
@@ -116,5 +123,6 @@ def test_the_job(spark, sample_data):
     for (doc_id, text), removed in plain_removal(rows, 20).items():
         words = split_words(text)
         kept = " ".join(word for at, word in enumerate(words) if at not in removed)
-        expected.append((doc_id, len(words), len(removed), hashlib.sha256(kept.encode()).hexdigest()))
+        digest = hashlib.sha256(kept.encode()).hexdigest()
+        expected.append((doc_id, len(words), len(removed), digest))
     assert sorted(jobs.substring_dedup(spark, sample_data).collect()) == expected

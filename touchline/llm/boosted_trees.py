@@ -55,11 +55,12 @@ def fit_trees(rows: np.ndarray, labels: np.ndarray, settings: TreeSettings) -> F
     edges = np.array([_bin_edges(values) for values in rows.T])
     bins = np.array([np.searchsorted(own, values) for own, values in zip(edges, rows.T)], np.uint8)
     random = np.random.default_rng(settings.seed)
+    usable_count = max(1, round(settings.feature_share * feature_count))
     margins, each = np.full(len(rows), model.prior), np.arange(len(rows))
     for tree in range(settings.trees):
         predicted = _logistic(margins)
         errors, weights = labels - predicted, predicted * (1 - predicted)
-        usable = random.permutation(feature_count)[: max(1, round(settings.feature_share * feature_count))]
+        usable = random.permutation(feature_count)[:usable_count]
         usable_bins, node = bins[usable], np.zeros(len(rows), np.intp)
         for nodes in (2**level for level in range(settings.depth)):
             chosen, last_left = _best_splits(usable_bins, node, nodes, errors, weights, settings)
@@ -74,12 +75,13 @@ def fit_trees(rows: np.ndarray, labels: np.ndarray, settings: TreeSettings) -> F
 
 
 def _bin_edges(values: np.ndarray) -> np.ndarray:
-    """Upper ends of bins of about equal counts, halfway between two values; the last is infinite."""
+    """Upper ends of bins of about equal counts, halfway between values; the last is infinite."""
     distinct, counts = np.unique(values, return_counts=True)
     middles = (distinct[:-1] + distinct[1:]) / 2
     if len(middles) >= _BINS:
         quantiles = np.arange(1, _BINS) * len(values) / _BINS
-        middles = np.unique(middles.take(np.searchsorted(np.cumsum(counts), quantiles), mode="clip"))
+        places = np.searchsorted(np.cumsum(counts), quantiles)
+        middles = np.unique(middles.take(places, mode="clip"))
     return np.concatenate([middles, np.full(_BINS - len(middles), np.inf)])
 
 

@@ -1,4 +1,4 @@
-"""The corpus operators as named jobs over the tables `documents` and `labels` of a folder.
+"""The corpus operators as named jobs over the tables `documents`, `labels` and `files`.
 
 Most return digests in place of texts and ids, so that two runs or two copies of a corpus can be
 compared row by row.
@@ -11,6 +11,7 @@ from touchline.llm.boosted_trees import FlatTrees
 from touchline.llm.byte_bpe import BytePairCodec, encode_documents
 from touchline.llm.documents import read_documents, text_or_empty
 from touchline.llm.expressions import words
+from touchline.llm.licenses import scan_licenses
 from touchline.llm.mixing import mix_sources
 from touchline.llm.quality_classifier import MAX_EXAMPLES, fit_quality_classifier, score_quality
 from touchline.llm.quality_rules import QualityRules, apply_quality_rules
@@ -19,6 +20,7 @@ from touchline.llm.simhash import DISTANCE, SHINGLE_WORDS, near_duplicate_classe
 from touchline.llm.substrings import remove_repeated_passages
 from touchline.llm.token_files import read_token_files, write_token_files
 from touchline.llm.tokenizing import tokenizer_file
+from touchline.llm.winnowing import GRAM, WINDOW, fingerprint_documents
 from touchline.runtime import output_folder
 from touchline.sources.tables import read_export
 
@@ -46,6 +48,11 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str, ranks: str = BYTE_RA
     return encode_documents(docs, codec).drop("text", "token_ids")
 
 
+def file_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the licence that each row of the table `files` states or inherits."""
+    return scan_licenses(read_export(spark, data_dir, "files"))
+
+
 def substring_dedup(spark: SparkSession, data_dir: str, window: int = 20) -> DataFrame:
     """Count the words that each document loses as repeats of earlier passages."""
     docs = read_documents(spark, data_dir).select("doc_id", "text")
@@ -72,6 +79,14 @@ def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> Dat
     return placed.drop("text_hash").withColumn("grown_shard", F.lit(None).cast("int"))
 
 
+def document_fingerprints(
+    spark: SparkSession, data_dir: str, gram: int = GRAM, window: int = WINDOW
+) -> DataFrame:
+    """Fingerprint every document by winnowing, as hashes with their positions."""
+    marked = fingerprint_documents(read_documents(spark, data_dir), gram, window)
+    return marked.select("doc_id", "fingerprint")
+
+
 def simhash_classes(
     spark: SparkSession, data_dir: str, shingle_words: int = SHINGLE_WORDS, distance: int = DISTANCE
 ) -> DataFrame:

@@ -107,7 +107,8 @@ class PairMerger:
             lowest = ranks[np.arange(len(rows)), at]
             goes_on = lowest != NONE
             finished[rows[~goes_on], : tokens.shape[1]] = tokens[~goes_on]
-            rows, tokens, ranks, at, lowest = (x[goes_on] for x in (rows, tokens, ranks, at, lowest))
+            rows, at, lowest = rows[goes_on], at[goes_on], lowest[goes_on]
+            tokens, ranks = tokens[goes_on], ranks[goes_on]
 
             stays = np.arange(tokens.shape[1] - 1) <= at[:, None]
             tokens = np.where(stays, tokens[:, :-1], tokens[:, 1:])

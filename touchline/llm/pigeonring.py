@@ -28,7 +28,7 @@ MAX_DISTANCE = 7
 
 
 def near_links(fingerprints: DataFrame, distance: int, bucket_rows: int) -> DataFrame:
-    """Links (`one`, `other`) that connect the distinct values of `fingerprint` as all near pairs do.
+    """Links (`one`, `other`) that connect distinct `fingerprint` values as all near pairs do.
 
     A task emits a spanning forest of the pairs that it finds, never the pairs themselves.
     """
@@ -41,7 +41,8 @@ def near_links(fingerprints: DataFrame, distance: int, bucket_rows: int) -> Data
             buckets, starts, values = (column.to_numpy() for column in rows.columns)
             distinct, node = np.unique(values, return_inverse=True)
             root = np.arange(len(distinct))
-            for one, other in _near_pairs(buckets, values.view(np.uint64), chains[starts], distance):
+            pairs = _near_pairs(buckets, values.view(np.uint64), chains[starts], distance)
+            for one, other in pairs:
                 root = _unite(root, node[one], node[other])
             is_linked = distinct[root] != distinct
             yield pa.record_batch({"one": distinct[is_linked], "other": distinct[root[is_linked]]})

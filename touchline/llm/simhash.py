@@ -83,7 +83,8 @@ def drop_near_duplicates(
     kept = rows.join(lookup_table(verdicts.select(*IDENTITY)), IDENTITY, "anti")
     repeated = verdicts.where("stays").select(*IDENTITY)
     if not repeated.isEmpty():
-        kept = kept.union(rows.join(lookup_table(repeated), IDENTITY, "semi").dropDuplicates(IDENTITY))
+        copies = rows.join(lookup_table(repeated), IDENTITY, "semi")
+        kept = kept.unionByName(copies.dropDuplicates(IDENTITY))
     return unboxed(kept)
 
 

@@ -33,6 +33,7 @@ from touchline.runtime import materialize_and_release
 
 _MINIMISER_WORDS = 4
 _PACKS = pa.schema({"bucket": pa.int64(), "places": pa.binary(), "words": pa.binary()})
+_SPANS = "id long, version long, start int, length int"
 _CUT = "text string, removed_spans array<struct<start: int, length: int>>, n_removed long"
 _WORD_AND_GAP = re.compile(rb"\S+\s*")
 
@@ -94,7 +95,7 @@ def _repeated_spans(texts: DataFrame, window: int, bucket_bytes: int) -> DataFra
             yield pa.record_batch({name: places[name].copy() for name in PLACE.names})
 
     packs = texts.mapInArrow(route.packs, "bucket long, places binary, words binary")
-    return packs.groupBy("bucket").applyInArrow(settle, "id long, version long, start int, length int")
+    return packs.groupBy("bucket").applyInArrow(settle, _SPANS)
 
 
 @dataclass(frozen=True)
@@ -112,7 +113,8 @@ class _Route:
         for windows in self._windows(batches):
             firsts, _ = windows.firsts_and_repeats()
             buckets = self._buckets(windows, firsts, windows.word_hashes(), _MINIMISER_WORDS)
-            yield pa.record_batch(list(np.unique(buckets, return_counts=True)), ["bucket", "windows"])
+            used, counts = np.unique(buckets, return_counts=True)
+            yield pa.record_batch({"bucket": used, "windows": counts})
 
     def packs(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each bucket, the places and the compressed words of a batch's super-k-mers.
@@ -137,7 +139,8 @@ class _Route:
             ]
             if len(repeats):
                 found = windows.passages(repeats).places
-                rows.append({"bucket": hash(found[0].item()) % self.buckets, "places": found.tobytes()})
+                anywhere = hash(found[0].item()) % self.buckets
+                rows.append({"bucket": anywhere, "places": found.tobytes()})
             yield pa.RecordBatch.from_pylist(rows, _PACKS)
 
     def repeats(self, batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -174,7 +177,8 @@ class _Route:
     def _uncrowded_buckets(self, windows: Windows, chosen: np.ndarray) -> np.ndarray:
         word_hashes = windows.word_hashes()
         buckets = self._buckets(windows, chosen, word_hashes, _MINIMISER_WORDS)
-        moved = np.flatnonzero(np.frombuffer(self.crowded, np.uint8)[buckets >> 3] >> (buckets & 7) & 1)
+        bits = np.frombuffer(self.crowded, np.uint8)
+        moved = np.flatnonzero(bits[buckets // 8] >> (buckets % 8) & 1)
         if len(moved):
             buckets[moved] = self._buckets(windows, chosen[moved], word_hashes, self.window)
         return buckets
@@ -194,8 +198,8 @@ def _compression_dictionary(texts: DataFrame) -> bytes:
 
 
 def _cut_texts(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    span = pa.struct({"start": pa.int32(), "length": pa.int32()})
-    kind = pa.struct({"text": pa.string(), "removed_spans": pa.list_(span), "n_removed": pa.int64()})
+    removed = pa.list_(pa.struct({"start": pa.int32(), "length": pa.int32()}))
+    kind = pa.struct({"text": pa.string(), "removed_spans": removed, "n_removed": pa.int64()})
     cuts = (
         _cut(text.as_py(), own.values.to_numpy().reshape(-1, 2)) if own.is_valid else (None, [], 0)
         for text, own in zip(texts.cast(pa.binary()), spans)
