@@ -8,6 +8,7 @@ the columns that they were given. The operators say what becomes of nulls and re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline import cli
 from touchline.llm.byte_bpe import BytePairCodec, encode_documents
 from touchline.llm.documents import read_documents, with_own_columns
 from touchline.llm.jobs import BYTE_RANKS, quality_model
@@ -76,3 +77,7 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), folder, name, mode="errorifexists")
     return docs
+
+
+if __name__ == "__main__":
+    cli.main(offered={"run": run})
