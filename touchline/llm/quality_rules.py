@@ -6,12 +6,14 @@ of one row, so nothing is shuffled.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.documents import boxed, text_or_empty, unboxed
 from touchline.llm.expressions import WHITESPACE, bind, rolling_hashes, words
+from touchline.operators.cleaning import with_parsed
 
 SYMBOL = "[#*$%&|<>]"
 DOUBLED_MARK = "[!?]{2}"
@@ -68,7 +70,7 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -
     judged on its own, so repeated rows get the same verdict.
     """
     text, lines, faults = F.col("text"), F.col("lines"), F.col("line_faults")
-    passing = F.filter(lines, lambda _, index: faults[index].isNull())
+    passing = F.zip_with(lines, faults, lambda line, fault: F.when(fault.isNull(), line))
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_words * F.col("n_words")
     lost_little = 100 * F.col("lost_chars") <= rules.max_lost_chars * F.length(text).cast("long")
     measures = {
@@ -76,14 +78,14 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -
         "word_chars": F.length(F.concat_ws("", "words")),
         "n_symbols": _occurrences(text, SYMBOL),
         "n_dup_lines": _repeats(F.filter(lines, lambda line: _trimmed(line) != "")),
-        "n_repeat_words": _words_in_repeated_windows(F.col("words"), rules.repeat_window),
+        "n_repeat_words": bind(F.col("words"), partial(_repeat_words, width=rules.repeat_window)),
     }
+    findings = {name: measure.cast("long") for name, measure in measures.items()}
+    findings["line_faults"] = F.transform(lines, lambda line: line_fault(line, rules))
+    parts = {"words": words(text), "lines": F.split(text, "\n")}
     judged = (
-        boxed(docs, text=text_or_empty())
-        .withColumns({"words": words(text), "lines": F.split(text, "\n")})
-        .withColumns({name: measure.cast("long") for name, measure in measures.items()})
+        with_parsed(boxed(docs, text=text_or_empty()).withColumns(parts), findings)
         .withColumn("base_failed", (F.col("n_words") < rules.min_words) | too_repetitive)
-        .withColumn("line_faults", F.transform(lines, lambda line: line_fault(line, rules)))
         .withColumn("clean_text", F.concat_ws("\n", passing))
         .withColumn("lost_chars", (F.length(text) - F.length("clean_text")).cast("long"))
         .withColumn("kept", ~F.col("base_failed") & lost_little)
@@ -126,7 +128,7 @@ def line_fault(line: Column, rules: QualityRules = QualityRules()) -> Column:
     return bind(_trimmed(line), of_body)
 
 
-def _words_in_repeated_windows(tokens: Column, width: int) -> Column:
+def _repeat_words(tokens: Column, width: int) -> Column:
     """Hashes clear the texts without a repeat. In the others, the windows themselves are sorted."""
 
     def window(start: Column) -> Column:
