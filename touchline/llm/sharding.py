@@ -23,7 +23,7 @@ from touchline.runtime import materialize
 
 
 def assign_shards(
-    docs: DataFrame, shards: int, position: Column, size: Column, span_parts: int = 1024
+    docs: DataFrame, shards: int, position: Column, size: Column, span_parts: int = 256
 ) -> DataFrame:
     """Add each row's `shard` from 0, and its gapless `slot` from 0 within that shard.
 
@@ -32,7 +32,8 @@ def assign_shards(
     negative `size` counts as 0. Slots follow position and `doc_id`; repeated rows get one each.
     Shards stay empty only if there are too few groups, or too few after a very large one.
 
-    `span_parts` is the number of parts into which the search splits a span at a time.
+    The search splits a span into at most `span_parts` parts at a time. Its outline holds only the
+    surroundings of the cuts, so it grows with `shards`, which may run to a few thousand.
     """
     if shards < 1 or span_parts < 4:
         raise ValueError("shards must be at least 1, and span_parts at least 4")
@@ -121,9 +122,16 @@ def _shard_starts(groups: DataFrame, shards: int, span_parts: int) -> list[int]:
 
 
 def _split(groups: DataFrame, spans: Sequence[_Span], parts: int) -> list[_Span]:
-    """Each span as its single groups if they are few, else as about `parts` equal ranges."""
-    widths = [1 if s.groups <= parts else (s.last - s.first) // parts + 1 for s in spans]
-    details = ", ".join(f"array({span.last}L, {width}L)" for span, width in zip(spans, widths))
+    """Each span as its single groups if they are few, else as equal ranges of its positions.
+
+    Ranges are not made finer than needed to list their groups next time, as each takes a pass.
+    """
+
+    def width(span: _Span) -> int:
+        ranges = min(parts, 2 * span.groups // parts + 1)
+        return 1 if span.groups <= parts else (span.last - span.first) // ranges + 1
+
+    details = ", ".join(f"array({span.last}L, {width(span)}L)" for span in spans)
     index = bounds_reached(F.col("position"), [span.first for span in spans]) - 1
     located = groups.withColumn("span", F.get(F.expr(f"array({details})"), index))
     inside = located.where(F.col("position") <= F.col("span")[0])
