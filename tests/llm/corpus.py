@@ -17,9 +17,9 @@ ODD_TEXTS = [
     "one",
     "  Two words\n",
     "It's ÉCOLE, İstanbul and ΟΔΟΣ; we'll pay 12,345.60 €!",
-    "no break em\u0085next\x1cfile\x00null ́mark é ﻿",
+    "no\u00a0break\u2003em\u0085next\x1cfile\x00null \u0301mark e\u0301 \ufeff",
     "日本語の文章には空白がありません。" * 30,
-    "👩‍👩‍👧 🇵🇱 \U00010940\U000323b0's ՘a",
+    "👩\u200d👩\u200d👧 🇵🇱 \U00010940\U000323b0's \u0558a",
     "<|endoftext|> and a<|startoftext|>b",
     "line\r\nline\r\n\n\nline\n \n",
     "a" * 30_000,

@@ -38,7 +38,7 @@ _YOUNGER_CHARACTER = re.compile(
     "[" + re.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), _YOUNGER) + "]"
 )
 _BEYOND_CYRILLIC = re.compile("[^\\x00-\\u052f]")
-_PRIVATE_USE = ""
+_PRIVATE_USE = chr(0xE000)
 
 
 class BytePairCodec:
@@ -83,7 +83,8 @@ class BytePairCodec:
 
     def _split(self, encoded: bytes) -> list[str]:
         text = encoded.decode(errors="replace")
-        if max(text, default="") < "՘" or not _YOUNGER_CHARACTER.search(text):
+        may_be_young = not text.isascii() and _BEYOND_CYRILLIC.search(text)
+        if not (may_be_young and _YOUNGER_CHARACTER.search(text)):
             return self._pattern.findall(text)
         masked = _YOUNGER_CHARACTER.sub(_PRIVATE_USE, text)
         return [text[match.start() : match.end()] for match in self._pattern.finditer(masked)]

@@ -3,8 +3,8 @@
 Equal windows of words must meet in one task, but shuffling each window would move the corpus twenty
 times. As in k-mer counting (Deorowicz et al., "KMC 2", 2015), a window instead goes to the bucket
 of its minimiser, the few consecutive words in it that hash lowest. Neighbouring windows mostly
-share theirs, and travel as one string: a super-k-mer. That moves about three times the words, and
-compression brings it near the size of the text. A bucket sorts its windows and compares their
+share theirs, and travel as one string: a super-k-mer. That moves each word about three times, or
+twice the size of the text once it is compressed. A bucket sorts its windows and compares their
 words, so the result is exact.
 
 Three things keep tasks small when much of the corpus is the same:
