@@ -2,24 +2,22 @@
 
 import json
 import os
-from array import array
-from collections.abc import Iterator, Sequence
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
-from touchline.llm.batches import in_pieces, pieces
+from touchline.llm.batches import binary_array, binary_parts, in_pieces
 
 # A Python worker remembers this many words, of at most this length, which takes about 200 MB.
 _REMEMBERED_WORDS = 1_300_000
 _LONGEST_REMEMBERED = 64
-# The library's results are large, so it is given little at a time.
-_CALL_BYTES = 2**17
-_CALL_WORDS = 2048
+# So many new words go to the library at a time, with this unusual word between them.
+_CALL_WORDS = 256
+_MARKER = b" \x01 "
 
 # Steps of a tokenizer that are known never to look across white space.
 _WORD_NORMALIZERS = [
@@ -67,34 +65,51 @@ class LibraryTokenizer:
         return in_pieces(self._tokenize, text, "binary")
 
     def _tokenize(self, texts: pa.Array) -> pa.Array:
-        texts = texts.cast(pa.binary()).fill_null(b"")
-        encode = self._by_words if self.is_wordwise else self._by_library
-        encoded = (encode(texts[piece].to_pylist()) for piece in pieces(texts, _CALL_BYTES))
-        return pa.array([ids + self._end for ids in chain.from_iterable(encoded)], pa.binary())
+        encode = self._by_words if self.is_wordwise else self._as_wholes
+        return pc.binary_join_element_wise(encode(texts.fill_null("")), self._end, b"")
 
-    def _by_words(self, texts: Sequence[bytes]) -> list[bytes]:
+    def _as_wholes(self, texts: pa.Array) -> pa.Array:
+        ids = map(self._library_ids, texts.cast(pa.binary()).to_pylist())
+        return pa.array([own.tobytes() for own in ids], pa.binary())
+
+    def _by_words(self, texts: pa.Array) -> pa.Array:
         known = self._state.value["known"]
         if len(known) > _REMEMBERED_WORDS:
             known.clear()
-        split = [text.split() for text in texts]
-        new = list(set().union(*split).difference(known))
-        known.update(zip(new, self._by_library(new)))
-        encoded = [b"".join(map(known.__getitem__, words)) for words in split]
-        for word in new:
-            if len(word) > _LONGEST_REMEMBERED:
-                del known[word]
-        return encoded
-
-    def _by_library(self, texts: Sequence[bytes]) -> Iterator[bytes]:
-        state, type_code = self._state.value, self.id_type.char
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().cast(pa.binary()).dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        packed = np.fromiter(map(known.get, distinct), object, len(distinct))
+        new = np.flatnonzero(np.equal(packed, None))
+        for start in range(0, len(new), _CALL_WORDS):
+            some = new[start : start + _CALL_WORDS]
+            packed[some] = self._of_each_word(distinct[some]).to_numpy(zero_copy_only=False)
+        short = new[pc.binary_length(words.dictionary).to_numpy()[new] <= _LONGEST_REMEMBERED]
+        known.update(zip(distinct[short], packed[short]))
+        data, word_edges = binary_parts(pa.array(packed, pa.binary()).take(words.indices))
+        return binary_array(data, word_edges[split.offsets.to_numpy()])
+
+    def _of_each_word(self, words: np.ndarray) -> pa.Array:
+        """One call for many words, with a marker after each, costs half as much as a call for each.
+
+        If the marker's id turns up anywhere else, the words are encoded one by one after all.
+        """
+        ids = self._library_ids(_MARKER.join([*words, b""]))
+        marker = self._library_ids(_MARKER)
+        ends = np.flatnonzero(np.isin(ids, marker))
+        if len(marker) != 1 or len(ends) != len(words):
+            return self._as_wholes(pa.array(words, pa.binary()))
+        return binary_array(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+
+    def _library_ids(self, text: bytes) -> np.ndarray:
+        state = self._state.value
         if "tokenizer" not in state:
             # Spark already runs a task on every core.
             os.environ["TOKENIZERS_PARALLELISM"] = "false"
             state["tokenizer"] = Tokenizer.from_str(state["definition"])
-        for start in range(0, len(texts), _CALL_WORDS):
-            some = [text.decode(errors="replace") for text in texts[start : start + _CALL_WORDS]]
-            for encoding in state["tokenizer"].encode_batch_fast(some, add_special_tokens=False):
-                yield array(type_code, encoding.ids).tobytes()
+        texts = [text.decode(errors="replace")]
+        (encoding,) = state["tokenizer"].encode_batch_fast(texts, add_special_tokens=False)
+        return np.array(encoding.ids, self.id_type)
 
 
 def _is_wordwise(definition: dict) -> bool:
