@@ -7,8 +7,10 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 
-from tests.helpers import records
+from tests.helpers import read_input, records
 from tests.llm.corpus import ODD_TEXTS, assert_clashes_survive, assert_native, prose, with_clashes
+from touchline import catalog, cli
+from touchline.llm import jobs
 from touchline.llm.license_templates import RESERVED, TEMPLATES
 from touchline.llm.licenses import UNRECOGNISED, scan_licenses
 
@@ -103,5 +105,13 @@ def test_scores_are_the_cosines_of_dense_vectors(spark):
         assert (row["license"], row["license_score"]) == (name, pytest.approx(score))
 
 
+def test_the_job_from_the_command_line(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda _: spark)
+    files(spark, TREE[:2]).write.parquet(f"{tmp_path}/files.parquet")
+    folders = ["--input", str(tmp_path), "--output", str(tmp_path)]
+    cli.main(["file_licenses", *folders, "--show", "0"], catalog.jobs([jobs]))
+    assert [row["license"] for row in read_input(tmp_path, "file_licenses")] == ["MIT", "MIT"]
+
+
 def test_an_empty_table(spark):
     assert scan_licenses(files(spark, [])).count() == 0

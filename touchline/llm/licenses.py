@@ -129,7 +129,7 @@ def _unit_weight(*vector: str) -> Column:
 
 
 def _index(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
-    """Each `term` of the templates, with its `idf` and its `postings` in their unit vectors."""
+    """One posting per `term` of each template, with its `idf` and its weight in the unit vector."""
     listed = F.from_json(F.lit(json.dumps(list(templates))), "array<array<string>>")
     terms = _term_frequencies(
         spark.range(1)
@@ -138,27 +138,29 @@ def _index(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFra
         .selectExpr("template", "pair[0] AS license", "pair[1] AS passage")
     )
     users = F.size(F.collect_set("license").over(Window.partitionBy("term")))
-    return (
-        terms.withColumn("idf", 1 + F.log(len(dict(templates)) / users))
-        .withColumn("template_weight", _unit_weight("template"))
-        .groupBy("term", "idf")
-        .agg(F.collect_list(F.struct("template", "license", "template_weight")).alias("postings"))
-    )
+    weighted = terms.withColumn("idf", 1 + F.log(len(dict(templates)) / users))
+    return materialize(weighted.withColumn("template_weight", _unit_weight("template")).drop("tf"))
 
 
 def _best_matches(notices: DataFrame, index: DataFrame, threshold: float) -> DataFrame:
     """The `license` and `score` of each distinct notice that matches a template.
 
     All steps keep the partitioning by notice. The broadcast index is as large as the templates.
+    A cosine can't exceed the length of a passage's vector within the templates' terms, so prose
+    that merely mentions a licence is ruled out before it meets the postings.
     """
     passages = notices.select("notice", F.posexplode("passages").alias("number", "passage"))
     cosine = F.round(F.sum(F.col("weight") * F.col("template_weight")), 9)
+    known_squares = F.when(F.isnotnull("idf"), F.col("weight") ** 2)
+    ceiling = F.sqrt(F.sum(known_squares).over(Window.partitionBy("notice", "number")))
     best = F.min_by(F.struct("license", "score"), _preference("number", "license"))
     return (
         _term_frequencies(passages)
-        .join(F.broadcast(index), "term", "left")
+        .join(F.broadcast(index.select("term", "idf").distinct()), "term", "left")
         .withColumn("weight", _unit_weight("notice", "number"))
-        .select("notice", "number", "weight", F.inline("postings"))
+        .withColumn("ceiling", F.round(ceiling, 9))
+        .where(F.col("ceiling") >= threshold)
+        .join(F.broadcast(index.drop("idf")), "term")
         .groupBy("notice", "number", "template", "license")
         .agg(cosine.alias("score"))
         .where(F.col("score") >= threshold)
