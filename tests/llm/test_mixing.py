@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.helpers import records
 from tests.llm.corpus import assert_clashes_survive, odd_rows, table, with_clashes
 from touchline.llm.mixing import mix_sources, poisson_quantile
+from touchline.runtime import CHUNK_ROWS
 
 
 def plain_quantile(probability, mean):
@@ -78,6 +79,16 @@ def test_unlisted_sources_get_nothing_and_the_seed_matters(spark):
         mix_sources(uneven(spark), {"code": -1})
 
 
+def test_a_mass_of_identical_rows_is_spread(spark, configure):
+    configure({CHUNK_ROWS: 100})
+    failed = spark.range(8000, numPartitions=40).selectExpr(
+        "bigint(null) AS doc_id", "string(null) AS text", "'web' AS source"
+    )
+    mixed = mix_sources(failed, scale=5)
+    sizes = [count for _, count in mixed.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == pytest.approx(40_000, rel=0.2) and max(sizes) < 0.22 * sum(sizes)
+
+
 def test_odd_rows_and_an_empty_table(spark):
     docs = with_clashes(table(spark, odd_rows()), "rate", "draw", "copy")
     rows = records(mix_sources(docs, scale=20))

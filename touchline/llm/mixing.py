@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from touchline.llm.documents import boxed, text_or_empty, unboxed
 from touchline.llm.expressions import uniform
-from touchline.operators.skew import spread_join
-from touchline.runtime import materialize, shuffle_tasks
+from touchline.operators.skew import lookup_table, spread_join
+from touchline.runtime import chunk_rows, materialize, shuffle_tasks
 
 
 def mix_sources(
@@ -34,7 +34,8 @@ def mix_sources(
 
     Adds the source's `rate`, the document's `n_copies`, this `copy` from 0, and the `shuffle_key`
     by which partitions and their rows ascend. A null source is a source like any other, and a null
-    text counts as empty. Rows with equal `doc_id` and text draw the same number of copies each.
+    text counts as empty. Rows with equal `doc_id` and text draw the same number of copies each,
+    unless they are more than `spark.touchline.chunkRows`: then each input partition draws anew.
     """
     if not all(0 <= value < math.inf for value in (scale, *(weights or {}).values())):
         raise ValueError("weights and scale must be finite and not negative")
@@ -45,7 +46,11 @@ def mix_sources(
         size=F.octet_length(text_or_empty()) + 1 if size is None else size,
         draw=F.xxhash64(F.lit(seed), "doc_id", text_or_empty()),
     )
-    rates = _repetition_rates(rows, weights, exponent, scale)
+    tally = materialize(
+        rows.groupBy("source", "draw").agg(F.count("*").alias("rows"), F.sum("size").alias("size"))
+    )
+    rates = _repetition_rates(tally, weights, exponent, scale)
+    rows = _with_floods_salted(rows, tally)
     copies = (
         spread_join(rows, rates, ["source"], salt=F.pmod("draw", F.lit(tasks)))
         .withColumn("n_copies", poisson_quantile(uniform(F.col("draw")), F.col("rate")))
@@ -78,8 +83,19 @@ def poisson_quantile(probability: Column, mean: Column) -> Column:
     return F.aggregate(counts, state(F.lit(0), -mean, F.lit(0.0)), advance)["count"]
 
 
+def _with_floods_salted(rows: DataFrame, tally: DataFrame) -> DataFrame:
+    """A mass of identical rows would share one draw, which skews both the mixture and a task."""
+    floods = tally.where(F.col("rows") > chunk_rows(rows.sparkSession))
+    if floods.isEmpty():
+        return rows
+    located = rows.withColumn("origin", F.spark_partition_id())
+    marked = located.join(lookup_table(floods.drop("size")), ["source", "draw"], "left")
+    draw = F.when(F.isnull("rows"), F.col("draw")).otherwise(F.xxhash64("draw", "origin"))
+    return marked.withColumn("draw", draw).select(*rows.columns)
+
+
 def _repetition_rates(
-    rows: DataFrame, weights: Mapping[str | None, float] | None, exponent: float, scale: float
+    tally: DataFrame, weights: Mapping[str | None, float] | None, exponent: float, scale: float
 ) -> DataFrame:
     if weights is None:
         weight = F.pow("size", F.lit(exponent))
@@ -87,7 +103,7 @@ def _repetition_rates(
         names = F.transform(F.lit(list(weights)).cast("array<string>"), _source_key)
         values = F.lit([float(value) for value in weights.values()]).cast("array<double>")
         weight = F.try_element_at(F.map_from_arrays(names, values), F.col("source"))
-    sizes = rows.groupBy("source").agg(F.sum("size").cast("double").alias("size"))
+    sizes = tally.groupBy("source").agg(F.sum("size").cast("double").alias("size"))
     sources = materialize(sizes.withColumn("weight", F.when(F.col("size") > 0, weight)))
     (size_per_weight,) = sources.agg(F.try_divide(F.sum("size"), F.sum("weight"))).first()
     rate = F.try_divide(F.col("weight") * (scale * (size_per_weight or 0.0)), F.col("size"))
