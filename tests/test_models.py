@@ -182,7 +182,7 @@ def test_rank_regression_and_later_scoring(spark, sample_data, tmp_path):
 
 
 def test_a_forest_too_large_for_its_memory_names_the_option(spark, tiny_data, monkeypatch):
-    monkeypatch.setattr(rank, "driver_bytes", lambda _: 2**20)
+    monkeypatch.setattr(rank, "heap_bytes", lambda _: 2**20)
     with pytest.raises(ValueError, match="`depth`"):
         rank_model.final_rank_regression(spark, tiny_data)
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators.features import PROFILE_KEY, PROFILE_MEANS
-from touchline.runtime import driver_bytes, materialize
+from touchline.runtime import heap_bytes, materialize
 
 RANK_FEATURES = ["points_home", *PROFILE_MEANS, "goal_difference_home"]
 
@@ -20,7 +20,7 @@ _MIN_TASK_ROWS = 1_000
 _MAX_TASK_ROWS = 250_000
 _MIN_TASKS = 8
 
-# The driver's memory for a node while MLlib grows, converts and ships a forest.
+# The memory that a node takes while MLlib grows, converts and ships a forest.
 _NODE_BYTES = 600
 
 
@@ -84,7 +84,7 @@ def load_model(path: str) -> PipelineModel:
 def _check_size(spark: SparkSession, rows: int, settings: Bagging) -> None:
     """Deep trees grow with the data: each has up to a leaf for the 63% of rows that it draws."""
     nodes = 2 * settings.trees * min(2**settings.depth, math.ceil(0.632 * rows))
-    if nodes * _NODE_BYTES > driver_bytes(spark):
+    if nodes * _NODE_BYTES > heap_bytes(spark):
         raise ValueError(
             f"{settings.trees} trees of depth {settings.depth} on {rows} rows may need "
             f"{nodes * _NODE_BYTES >> 20} MiB, more than spark.driver.memory; "

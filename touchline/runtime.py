@@ -49,7 +49,7 @@ def chunk_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(CHUNK_ROWS, "65536"))
 
 
-def driver_bytes(spark: SparkSession) -> int:
+def heap_bytes(spark: SparkSession) -> int:
     """The heap of the JVM that holds fitted models."""
     return spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
 
