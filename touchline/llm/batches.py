@@ -6,11 +6,22 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Working memory is a multiple of the input, so a task takes on this much at a time.
-PIECE_BYTES = 4 * 2**20
+PIECE_BYTES = 2 * 2**20
+
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python one piece at a time, unless the session has chosen a batch size.
+
+    By default it buffers up to 64 MB for each task, several times over and outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, PIECE_BYTES)
 
 
 def pieces(values: pa.Array, limit: int = PIECE_BYTES) -> Iterator[slice]:

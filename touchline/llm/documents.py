@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.llm.batches import prefer_small_batches
 from touchline.sources.files import stored_bytes
 from touchline.sources.tables import table_path
 
@@ -16,7 +17,11 @@ _SMALLEST_SPLIT = 4 * 2**20
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table `documents`, spread over the cores if it is too small to give each a split."""
+    """The table `documents`, spread over the cores if it is too small to give each a split.
+
+    As texts are large rows, this also makes the session `prefer_small_batches`.
+    """
+    prefer_small_batches(spark)
     path, cores = table_path(data_dir, "documents"), spark.sparkContext.defaultParallelism
     docs = spark.read.parquet(path)
     is_small = stored_bytes(spark, path) < cores * _SMALLEST_SPLIT
