@@ -4,6 +4,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -12,7 +13,7 @@ from tokenizers import Tokenizer
 
 from tests.helpers import read_input, records
 from tests.llm.corpus import odd_rows, prose, table, with_clashes
-from touchline.llm import jobs, stream_vbyte
+from touchline.llm import jobs, stream_vbyte, token_files, tokenizing
 from touchline.llm.token_files import RANK_FILE, read_blocks, read_token_files, write_token_files
 from touchline.llm.tokenizing import LibraryTokenizer, tokenizer_file
 
@@ -69,6 +70,16 @@ def test_remembering_words_changes_no_id_of_any_character(spark):
     assert found == library_ids(WORD_BPE, texts, 2)
 
 
+def test_forgetting_words_changes_no_id(spark, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", 2000)
+    tokenizer = LibraryTokenizer(spark, tokenizer_file(WORD_BPE), 2)
+    texts = [prose(seed, 100) for seed in range(20)]
+    packed = (tokenizer._tokenize(pa.array([text]))[0].as_py() for text in texts)
+    found = [np.frombuffer(ids, tokenizer.id_type).tolist() for ids in packed]
+    assert found == library_ids(WORD_BPE, texts, 2)
+    assert tokenizer._state.value["known"].nbytes < 4000
+
+
 def test_an_empty_table_and_folders_that_are_taken_or_unfinished(spark, tmp_path):
     write_token_files(table(spark, []), str(tmp_path), tokenizer_file(WORD_BPE), 2)
     assert read_token_files(spark, str(tmp_path)).count() == 0
@@ -78,6 +89,19 @@ def test_an_empty_table_and_folders_that_are_taken_or_unfinished(spark, tmp_path
         read_token_files(spark, str(tmp_path / "other"))
 
 
+def test_a_lost_writer_leaves_no_visible_file_and_retries_leave_one(tmp_path):
+    def interrupted():
+        yield b"half"
+        raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        token_files._publish(tmp_path.as_uri(), "part-0", interrupted())
+    assert not list(tmp_path.glob("part-*"))
+    for _ in range(2):
+        token_files._publish(tmp_path.as_uri(), "part-0", [b"whole"])
+    assert [path.read_bytes() for path in tmp_path.glob("part-*")] == [b"whole"]
+
+
 def test_the_job_and_a_file_that_is_cut_off(spark, tiny_data, tmp_path):
     docs = sorted(read_input(tiny_data, "documents"), key=lambda doc: doc["doc_id"])
     expected, start = [], 0

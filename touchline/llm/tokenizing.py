@@ -2,6 +2,7 @@
 
 import json
 import os
+from collections.abc import Sequence
 from pathlib import Path
 
 import numpy as np
@@ -12,9 +13,8 @@ from tokenizers import Tokenizer
 
 from touchline.llm.batches import binary_array, binary_parts, in_pieces
 
-# A Python worker remembers this many words, of at most this length, which takes about 200 MB.
-_REMEMBERED_WORDS = 1_300_000
-_LONGEST_REMEMBERED = 64
+# A Python worker remembers this many bytes of words and their ids: over a million words.
+_REMEMBERED_BYTES = 40 * 2**20
 # So many new words go to the library at a time, with this unusual word between them.
 _CALL_WORDS = 256
 _MARKER = b" \x01 "
@@ -58,7 +58,8 @@ class LibraryTokenizer:
         self.is_wordwise = _is_wordwise(json.loads(definition))
         self._end = self.id_type.type(end_id).tobytes()
         # A worker keeps a broadcast value between tasks, and with it all that it has remembered.
-        self._state = spark.sparkContext.broadcast({"definition": definition, "known": {}})
+        state = {"definition": definition, "known": _lexicon([], [])}
+        self._state = spark.sparkContext.broadcast(state)
 
     def packed_ids(self, text: Column) -> Column:
         """The ids of a text and the end id, as the bytes of `id_type`. Null counts as empty."""
@@ -73,32 +74,34 @@ class LibraryTokenizer:
         return pa.array([own.tobytes() for own in ids], pa.binary())
 
     def _by_words(self, texts: pa.Array) -> pa.Array:
-        known = self._state.value["known"]
-        if len(known) > _REMEMBERED_WORDS:
-            known.clear()
-        split = pc.ascii_split_whitespace(texts)
+        known, split = self._state.value["known"], pc.ascii_split_whitespace(texts)
         words = split.flatten().cast(pa.binary()).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        packed = np.fromiter(map(known.get, distinct), object, len(distinct))
-        new = np.flatnonzero(np.equal(packed, None))
-        for start in range(0, len(new), _CALL_WORDS):
-            some = new[start : start + _CALL_WORDS]
-            packed[some] = self._of_each_word(distinct[some]).to_numpy(zero_copy_only=False)
-        short = new[pc.binary_length(words.dictionary).to_numpy()[new] <= _LONGEST_REMEMBERED]
-        known.update(zip(distinct[short], packed[short]))
-        data, word_edges = binary_parts(pa.array(packed, pa.binary()).take(words.indices))
+        distinct = words.dictionary
+        met = known.filter(pc.is_in(known["word"], distinct))
+        new = distinct.filter(pc.invert(pc.is_in(distinct, met["word"])))
+        calls = (new[start : start + _CALL_WORDS] for start in range(0, len(new), _CALL_WORDS))
+        learned = _lexicon(new, pa.chunked_array(map(self._of_each_word, calls), pa.binary()))
+
+        # Frequent words are met early, so the later half is the one to forget.
+        known = pa.concat_tables([known, learned]).combine_chunks()
+        is_full = known.nbytes > _REMEMBERED_BYTES
+        self._state.value["known"] = known[: len(known) // 2] if is_full else known
+
+        needed = pa.concat_tables([met, learned])
+        rows = pc.index_in(distinct, needed["word"]).take(words.indices)
+        data, word_edges = binary_parts(needed["ids"].combine_chunks().take(rows))
         return binary_array(data, word_edges[split.offsets.to_numpy()])
 
-    def _of_each_word(self, words: np.ndarray) -> pa.Array:
+    def _of_each_word(self, words: pa.Array) -> pa.Array:
         """One call for many words, with a marker after each, costs half as much as a call for each.
 
         If the marker's id turns up anywhere else, the words are encoded one by one after all.
         """
-        ids = self._library_ids(_MARKER.join([*words, b""]))
+        ids = self._library_ids(_MARKER.join([*words.to_pylist(), b""]))
         marker = self._library_ids(_MARKER)
         ends = np.flatnonzero(np.isin(ids, marker))
         if len(marker) != 1 or len(ends) != len(words):
-            return self._as_wholes(pa.array(words, pa.binary()))
+            return self._as_wholes(words)
         return binary_array(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
 
     def _library_ids(self, text: bytes) -> np.ndarray:
@@ -112,6 +115,10 @@ class LibraryTokenizer:
         return np.array(encoding.ids, self.id_type)
 
 
+def _lexicon(words: Sequence[bytes], ids: Sequence[bytes]) -> pa.Table:
+    return pa.table([words, ids], schema=pa.schema({"word": pa.binary(), "ids": pa.binary()}))
+
+
 def _is_wordwise(definition: dict) -> bool:
     def steps(stage: str, members: str) -> list[dict]:
         step = definition[stage]
