@@ -29,10 +29,10 @@ from pyspark.sql import functions as F
 from touchline.llm.batches import PIECE_BYTES, pieces, runs
 from touchline.llm.documents import IDENTITY, boxed, identity, text_or_empty, unboxed
 from touchline.llm.word_windows import PLACE, Windows
-from touchline.runtime import materialize_and_release
+from touchline.runtime import materialize_and_release, shuffle_tasks
 
 _MINIMISER_WORDS = 4
-_PACKS = pa.schema({"bucket": pa.int64(), "places": pa.binary(), "words": pa.binary()})
+_PACKS = pa.schema({"bucket": pa.int32(), "places": pa.binary(), "words": pa.binary()})
 _SPANS = "id long, version long, start int, length int"
 _CUT = "text string, removed_spans array<struct<start: int, length: int>>, n_removed long"
 _WORD_AND_GAP = re.compile(rb"\S+\s*")
@@ -94,8 +94,10 @@ def _repeated_spans(texts: DataFrame, window: int, bucket_bytes: int) -> DataFra
         for places in route.repeats(batches):
             yield pa.record_batch({name: places[name].copy() for name in PLACE.names})
 
-    packs = texts.mapInArrow(route.packs, "bucket long, places binary, words binary")
-    return packs.groupBy("bucket").applyInArrow(settle, _SPANS)
+    packs = texts.mapInArrow(route.packs, "bucket int, places binary, words binary")
+    # Buckets are about equal, so dealing them in turn balances tasks better than hashing them.
+    dealt = packs.repartitionById(min(buckets, shuffle_tasks(texts.sparkSession)), "bucket")
+    return dealt.groupBy("bucket").applyInArrow(settle, _SPANS)
 
 
 @dataclass(frozen=True)
