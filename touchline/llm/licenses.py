@@ -83,13 +83,17 @@ def scan_licenses(
 
 
 def _with_passages(files: DataFrame) -> DataFrame:
-    """Each file's place, the `passages` to compare instead of its text, and their digest."""
+    """Each file's place, the terms of its `passages` instead of its text, and their digest.
+
+    Notices that differ only in layout or copyright holder get one digest, and are scored once.
+    """
     text, steps, is_license_file = F.col("text"), F.col("steps"), F.col("is_license_file")
     header = F.regexp_extract(text, rf"(?s)\A(?:\s*+(?>{_COMMENT}))++", 0)
     paragraphs = F.array_prepend(F.split(text, r"\n\s*\n"), text)
     lines = F.array_prepend(F.split(text, "\n"), header)
     candidates = F.when(is_license_file, paragraphs).otherwise(lines)
-    passages = F.when(_has_cue(text), F.array_distinct(F.filter(candidates, _has_cue)))
+    cued = F.transform(F.filter(candidates, _has_cue), _terms)
+    passages = F.when(_has_cue(text), F.array_distinct(cued))
     repository = F.coalesce(F.col("repository").cast("string"), F.lit(""))
     return (
         boxed(files, text=text_or_empty(), repository=repository, path=F.ifnull("path", F.lit("")))
@@ -113,13 +117,17 @@ def _has_cue(text: Column) -> Column:
     return bind(F.lower(text), lambda lowered: F.exists(cues, lambda cue: lowered.contains(cue)))
 
 
-def _term_frequencies(passages: DataFrame) -> DataFrame:
-    """One row per `term` of each `passage`, with its logarithmic frequency `tf`."""
-    plain = F.regexp_replace(F.lower("passage"), _HOLDER, " ")
+def _terms(passage: Column) -> Column:
+    """The words and version numbers of a passage, in one spelling and between spaces."""
+    plain = F.regexp_replace(F.lower(passage), _HOLDER, " ")
     plain = F.regexp_replace(F.replace(plain, F.lit("licenc"), F.lit("licens")), r"\.0\b", "")
-    terms = F.regexp_extract_all(plain, F.lit(r"\p{L}+|\d+(?:\.\d+)?"), 0)
+    return F.concat_ws(" ", F.regexp_extract_all(plain, F.lit(r"\p{L}+|\d+(?:\.\d+)?"), 0))
+
+
+def _term_frequencies(passages: DataFrame) -> DataFrame:
+    """One row per `term` among the terms of each `passage`, with its logarithmic frequency `tf`."""
     keys = passages.drop("passage").columns
-    occurrences = passages.select(*keys, F.explode(terms).alias("term"))
+    occurrences = passages.select(*keys, F.explode(F.split("passage", " ")).alias("term"))
     return occurrences.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
@@ -135,7 +143,8 @@ def _index(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFra
         spark.range(1)
         .coalesce(1)
         .select(F.posexplode(listed).alias("template", "pair"))
-        .selectExpr("template", "pair[0] AS license", "pair[1] AS passage")
+        .withColumns({"license": F.col("pair")[0], "passage": _terms(F.col("pair")[1])})
+        .drop("pair")
     )
     users = F.size(F.collect_set("license").over(Window.partitionBy("term")))
     weighted = terms.withColumn("idf", 1 + F.log(len(dict(templates)) / users))
