@@ -4,9 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from touchline.domain import LEAGUE_SEASON
-from touchline.operators.skew import lookup_table
+from touchline.operators.skew import chunk_of, lookup_table
+from touchline.runtime import shuffle_tasks
 from touchline.sources.files import first_visible
 from touchline.sources.schemas import ROW_ORDER
 from touchline.sources.tables import (
@@ -107,11 +109,16 @@ def _folder_columns(keys: Sequence[str]) -> dict[str, Column]:
 
 
 def _folder_writer(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrameWriter:
-    """A writer that gives a small folder one file and spreads a large one over many tasks."""
+    """A writer that gives a small folder one file and spreads a large one over many tasks.
+
+    Where the order starts with an integer, its chunks do the spreading. Rebalancing goes by bytes
+    alone, and so would leave many tiny folders, which are slow to create, to a single task.
+    """
     folders = _folder_columns(keys)
-    return (
-        rows.withColumns(folders)
-        .hint("rebalance", *folders)
-        .sortWithinPartitions(*folders, *order)
-        .write.partitionBy(*folders)
-    )
+    named = rows.withColumns(folders)
+    if isinstance(rows.schema[order[0]].dataType, IntegralType):
+        tasks = shuffle_tasks(rows.sparkSession)
+        spread = named.repartition(tasks, *folders, chunk_of(rows, order[0]))
+    else:
+        spread = named.hint("rebalance", *folders)
+    return spread.sortWithinPartitions(*folders, *order).write.partitionBy(*folders)
