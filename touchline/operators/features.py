@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from touchline.domain import CUTOFFS, TEAM_SEASON
 from touchline.functions.football import finish_class, rank_rating
 from touchline.operators.cleaning import drop_incomplete
-from touchline.operators.league_tables import season_points, season_rank, with_prior_rank
+from touchline.operators.league_tables import season_rank, with_prior_rank
 from touchline.operators.ordering import first_rows
 from touchline.operators.skew import chunk_of
 from touchline.operators.team_matches import (
@@ -81,22 +81,35 @@ def preseason_features(sides: DataFrame) -> DataFrame:
 
     `elo_start` is null for a team that was not in the league the season before.
     """
-    teams = last_n_mean(sides).drop("matches_used").join(season_points(sides), TEAM_SEASON)
-    return _with_rating_and_finish(teams)
+    return _with_rating_and_finish(_team_seasons(sides, [], HOME_FIRST))
 
 
 def inseason_features(
     sides: DataFrame, cutoffs: Sequence[int] = CUTOFFS, order: str = HOME_FIRST
 ) -> DataFrame:
-    """One row per team-season and cutoff: its `cutoff_form` and its `preseason_features`.
+    """One row per team-season and cutoff: its `cutoff_form` and its `preseason_features`."""
+    cutoffs = sorted(set(cutoffs))
+
+    def line(cutoff: int) -> Column:
+        values = (F.col(f"{name}_at_{cutoff}").alias(name) for name in FORM_FEATURES)
+        return F.struct(F.lit(cutoff).alias("cutoff"), *values)
+
+    teams = _with_rating_and_finish(_team_seasons(sides, cutoffs, order))
+    outcome = ("matches", "points_total", "rank", "target")
+    lines = F.inline(F.array(*map(line, cutoffs)))
+    return teams.select(*TEAM_SEASON, lines, *PRESEASON_FEATURES, *outcome)
+
+
+def _team_seasons(sides: DataFrame, cutoffs: Sequence[int], order: str) -> DataFrame:
+    """Each team-season's squad means, its totals, and its form in columns for every cutoff.
 
     They come from a single pass over `sides`. Each chunk of a team's matches is first cut down to
     those that can matter, so even a team with a third of all rows reaches its task small.
     """
-    cutoffs, number = sorted(set(cutoffs)), F.col("match_no")
+    number, is_last = F.col("match_no"), F.col("from_end") <= SQUAD_MATCHES
     chunked = sides.withColumn("chunk", chunk_of(sides, "position"))
     chunks = _numbered(chunked, [*TEAM_SEASON, "chunk"], order)
-    telling = chunks.where((number <= cutoffs[-1]) | (F.col("from_end") <= SQUAD_MATCHES))
+    telling = chunks.where((number <= max([1, *cutoffs])) | is_last)
     totals = {f"chunk_{name}": F.when(number == 1, F.col(name)) for name in ("played", "won")}
 
     def form(cutoff: int) -> list[Column]:
@@ -105,12 +118,7 @@ def inseason_features(
         values = [*sums, F.avg(F.when(number <= cutoff, xg_difference()))]
         return [value.alias(f"{name}_at_{cutoff}") for name, value in zip(FORM_FEATURES, values)]
 
-    def line(cutoff: int) -> Column:
-        values = (F.col(f"{name}_at_{cutoff}").alias(name) for name in FORM_FEATURES)
-        return F.struct(F.lit(cutoff).alias("cutoff"), *values)
-
-    is_last = F.col("from_end") <= SQUAD_MATCHES
-    teams = (
+    return (
         _numbered(telling.withColumns(totals), TEAM_SEASON, order)
         .groupBy(*TEAM_SEASON)
         .agg(
@@ -120,9 +128,6 @@ def inseason_features(
             *(value for cutoff in cutoffs for value in form(cutoff)),
         )
     )
-    outcome = ("matches", "points_total", "rank", "target")
-    lines = F.inline(F.array(*map(line, cutoffs)))
-    return _with_rating_and_finish(teams).select(*TEAM_SEASON, lines, *PRESEASON_FEATURES, *outcome)
 
 
 def _numbered(sides: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
