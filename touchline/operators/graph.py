@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.skew import split_by_size, splittable
+from touchline.operators.skew import KeySpread, split_by_size
 from touchline.runtime import materialize
 
 
@@ -41,20 +41,20 @@ def components_by_joins(links: DataFrame, keys: Sequence[str], ends: tuple[str,
     edges = materialize(edges.distinct())
     names = edges.select(*keys, F.explode(F.array("high", "low")).alias("name")).distinct()
 
-    def smallest_below(current: DataFrame, end: str) -> DataFrame:
-        smallest = current.groupBy(*keys, "high").agg(F.min("low"))
-        return splittable(smallest.toDF(*keys, end, "smallest"))
+    def with_smallest_below(current: DataFrame, end: str) -> DataFrame:
+        smallest = current.groupBy(*keys, "high").agg(F.min("low")).toDF(*keys, end, "smallest")
+        return KeySpread(current, [*keys, end]).join(current, smallest, "left")
 
     stars = edges.where(F.col("high") != F.col("low"))
     while not _are_stars(stars, keys):
         jumped = materialize(
-            stars.join(smallest_below(stars, "low"), [*keys, "low"], "left")
+            with_smallest_below(stars, "low")
             .select(*keys, "high", F.coalesce("smallest", "low").alias("low"))
             .distinct()
         )
         moved = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
         stars = materialize(
-            jumped.join(smallest_below(jumped, "high"), [*keys, "high"])
+            with_smallest_below(jumped, "high")
             .select(*keys, moved.alias("high"), F.col("smallest").alias("low"))
             .distinct()
         )

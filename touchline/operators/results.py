@@ -10,7 +10,7 @@ from touchline.functions.football import match_id_in_link, stats_url
 from touchline.functions.text import to_integer, trimmed
 from touchline.operators.cleaning import accepted_rows, first_reason, with_parsed
 from touchline.operators.ordering import number_rows
-from touchline.operators.skew import splittable
+from touchline.operators.skew import KeySpread
 from touchline.operators.statistics import pivot_match_stats, type_match_stats
 
 TEAMS = ["home_team", "away_team"]
@@ -82,7 +82,8 @@ def check_matches(results: DataFrame, lines: DataFrame) -> DataFrame:
     )
     raw_cells = F.to_json(F.col("raw_cells").withField("statistics", F.col("bad_statistics")))
     return (
-        checked.join(splittable(statistics), "match_id", "left")
+        KeySpread(checked, ["match_id"])
+        .join(checked, statistics, "left")
         .withColumn("reject_reason", reason)
         .withColumn("raw_cells", F.when(F.isnotnull("reject_reason"), raw_cells))
         .drop("has_labels", "bad_statistics")

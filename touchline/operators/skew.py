@@ -1,12 +1,16 @@
 """Joins and selections that stay balanced when one key holds a large share of all rows."""
 
+import math
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from touchline.domain import FETCH_ORDER, LEAGUE_SEASON
-from touchline.runtime import broadcast_bytes, chunk_rows, materialize, task_rows
+from touchline.runtime import broadcast_bytes, chunk_rows, materialize, shuffle_tasks, task_rows
+
+_BUCKETS_PER_TASK = 16
 
 
 def chunk_of(df: DataFrame, position: str) -> Column:
@@ -48,6 +52,60 @@ def spread_join(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+class KeySpread:
+    """Salts the frequent `keys` of a table, for joins to a lookup too large to copy to each task.
+
+    One pass, made on first use, totals the `weight` of the rows in hash buckets of the keys. Their
+    number follows from the shuffle width, not from the data. A bucket that outweighs a task's
+    share is cut into parts, and only its rows of the lookup are copied, once for each part. Null
+    keys and wholly identical rows are spread like any others.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], weight: Column | None = None):
+        self._rows, self._keys = rows, list(keys)
+        self._weight = F.lit(1) if weight is None else weight
+        self._tasks = shuffle_tasks(rows.sparkSession)
+        typed = (F.col(key).cast(rows.schema[key].dataType) for key in keys)
+        self._bucket = F.pmod(F.xxhash64(*typed), F.lit(_BUCKETS_PER_TASK * self._tasks))
+
+    @cached_property
+    def total(self) -> int:
+        """The weight of all rows."""
+        return sum(load.weight for load in self._loads)
+
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """An inner, left, semi or anti join of rows whose keys are like the measured ones.
+
+        Every salt meets a copy, so the measure decides the balance and never the result.
+        """
+        if not self._parts:
+            return rows.join(lookup, self._keys, how)
+        listed = ", ".join(f"{bucket}L, {parts}" for bucket, parts in self._parts.items())
+        parts = F.coalesce(F.try_element_at(F.expr(f"map({listed})"), self._bucket), F.lit(1))
+        salted = rows.withColumn("_salt", F.spark_partition_id() % parts)
+        copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+        return salted.join(copies, [*self._keys, "_salt"], how).drop("_salt")
+
+    def look_up(self, rows: DataFrame, lookup: DataFrame, is_small: bool, how: str) -> DataFrame:
+        """`join`, or a broadcast join if `store_and_measure` has found that `lookup` is small."""
+        if is_small:
+            return rows.join(F.broadcast(lookup), self._keys, how)
+        return self.join(rows, lookup, how)
+
+    @cached_property
+    def _loads(self) -> list[Row]:
+        weight = F.coalesce(F.sum(self._weight), F.lit(0))
+        buckets = self._rows.groupBy(self._bucket.alias("bucket"))
+        return buckets.agg(F.count("*").alias("rows"), weight.alias("weight")).collect()
+
+    @cached_property
+    def _parts(self) -> dict[int, int]:
+        share, few = self.total / self._tasks, chunk_rows(self._rows.sparkSession)
+        heavy = (load for load in self._loads if load.weight > share and load.rows > few)
+        # Parts are hashed to tasks, where some meet, so each takes a quarter of a share.
+        return {load.bucket: math.ceil(4 * load.weight / share) for load in heavy}
+
+
 def splittable(lookup: DataFrame) -> DataFrame:
     """Prepare an aggregate for a join in which some keys may be very frequent on the other side.
 

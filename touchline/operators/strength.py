@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from touchline.domain import LEAGUE_SEASON, TEAM_SEASON
 from touchline.operators.pools import split_into_pools
+from touchline.operators.skew import KeySpread
 from touchline.runtime import materialize
 
 _STRENGTHS = """
@@ -95,11 +96,12 @@ def _solve_with_joins(matches: DataFrame, tolerance: float) -> DataFrame:
     residual = F.col("residual")
     scaled = residual / (F.col("matches") + 1)
     response = residual - F.col("pull")
+    by_opponent = KeySpread(meetings, [*LEAGUE_SEASON, "opponent"])
     last_size = step = None
     while True:
         opponents = state.select(*TEAM_SEASON, scaled).toDF(*LEAGUE_SEASON, "opponent", "scaled")
         pulls = (
-            meetings.join(opponents, [*LEAGUE_SEASON, "opponent"])
+            by_opponent.join(meetings, opponents)
             .groupBy(*TEAM_SEASON)
             .agg(F.sum(F.col("times") * F.col("scaled")).alias("pull"))
         )

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from touchline.domain import LEAGUE_SEASON, TEAM_SEASON
-from touchline.operators.skew import lookup_table
+from touchline.operators.skew import KeySpread, store_and_measure
 
 
 def attach_teams(
@@ -13,12 +13,15 @@ def attach_teams(
 ) -> DataFrame:
     """Left-join `teams`, which has one row per team-season, once for each side.
 
-    `names` says for a side which columns it gets, and what they are called there.
+    `names` says for a side which columns it gets, and what they are called there. If `teams`
+    is too large to broadcast, the matches of a frequent team, or of none, are salted.
     """
     needed = dict.fromkeys(column for renames in names.values() for column in renames)
-    teams = lookup_table(teams.select(*TEAM_SEASON, *needed))
+    teams, is_small = store_and_measure(teams.select(*TEAM_SEASON, *needed))
+    attached = matches
     for side, renames in names.items():
         key = [*LEAGUE_SEASON, f"{side}_team"]
         figures = teams.select(*TEAM_SEASON, *renames).toDF(*key, *renames.values())
-        matches = matches.join(figures, key, "left").select(*matches.columns, *renames.values())
-    return matches
+        joined = KeySpread(matches, key).look_up(attached, figures, is_small, "left")
+        attached = joined.select(*attached.columns, *renames.values())
+    return attached
