@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from tests.helpers import read_input, records
 from tests.llm.corpus import (
@@ -20,6 +21,7 @@ from tests.llm.corpus import (
 )
 from touchline.llm import jobs, substrings, word_windows
 from touchline.llm.substrings import remove_repeated_passages
+from touchline.runtime import CHUNK_ROWS
 
 
 def plain_removal(rows, window):
@@ -74,6 +76,19 @@ def test_tiny_buckets_with_copies_and_a_stock_phrase(spark, window):
     assert_as_plain(spark, rows, window, bucket_bytes=600)
 
 
+@pytest.mark.parametrize("text, n_removed", [(None, 0), ("a b c a b c d", 3)])
+def test_a_mass_of_identical_rows_is_cut_in_many_tasks(spark, configure, text, n_removed):
+    configure({CHUNK_ROWS: 100, "spark.sql.adaptive.enabled": False})
+    flood = spark.range(6000, numPartitions=32).select(
+        F.lit(None).cast("long").alias("doc_id"), F.lit(text).cast("string").alias("text")
+    )
+    cut = remove_repeated_passages(flood, 3)
+    tasks = cut.groupBy(F.spark_partition_id(), "n_removed").count().collect()
+    sizes = [task["count"] for task in tasks]
+    assert {task.n_removed for task in tasks} == {n_removed}
+    assert sum(sizes) == 6000 and max(sizes) < 2000
+
+
 def test_what_stays_keeps_its_white_space(spark):
     rows = [(1, "a b c"), (2, " x\ta  b\nc y\n\nz a b c\n"), (3, " a b c "), (4, "A b c")]
     texts = remove_repeated_passages(table(spark, rows), 3).select("doc_id", "text").collect()

@@ -7,12 +7,13 @@ share theirs, and travel as one string: a super-k-mer. That moves each word abou
 twice the size of the text once it is compressed. A bucket sorts its windows and compares their
 words, so the result is exact.
 
-Three things keep tasks small when much of the corpus is the same:
+Four things keep tasks small when much of the corpus is the same:
 
 - Repeats within a batch of documents are settled before the shuffle, and only the first travels.
 - The load of every bucket is measured beforehand. The windows of a crowded one, which share a stock
   phrase as their minimiser, are dealt over all buckets by the hash of the whole window.
 - A bucket is read as a stream, and sheds its repeats whenever enough has arrived.
+- A row that is repeated very often keeps each of its spans once, and meets them in many tasks.
 """
 
 import re
@@ -29,9 +30,12 @@ from pyspark.sql import functions as F
 from touchline.llm.batches import PIECE_BYTES, pieces, runs
 from touchline.llm.documents import IDENTITY, boxed, identity, text_or_empty, unboxed
 from touchline.llm.word_windows import PLACE, Windows
+from touchline.operators.skew import KeySpread
 from touchline.runtime import materialize_and_release, shuffle_tasks
 
 _MINIMISER_WORDS = 4
+# What a row takes in a shuffle even without any text.
+_ROW_BYTES = 64
 _PACKS = pa.schema({"bucket": pa.int32(), "places": pa.binary(), "words": pa.binary()})
 _SPANS = "id long, version long, start int, length int"
 _CUT = "text string, removed_spans array<struct<start: int, length: int>>, n_removed long"
@@ -59,27 +63,30 @@ def remove_repeated_passages(
         raise ValueError("a window needs at least one word")
     rows = boxed(docs, **identity())
     texts = boxed(docs, **identity(), text=text_or_empty()).drop("row")
+    by_identity = KeySpread(texts, IDENTITY, weight=F.octet_length("text") + _ROW_BYTES)
+    span = F.shiftleft(F.col("length").cast("long"), 32) + F.col("start")
     spans = materialize_and_release(
-        _repeated_spans(texts, window, bucket_bytes)
+        _repeated_spans(texts, by_identity.total, window, bucket_bytes)
         .groupBy(*IDENTITY)
-        .agg(F.collect_list(F.array("start", "length")).alias("spans"))
+        .agg(F.collect_set(span).alias("spans"))
     )
     text, is_cut = F.col("row")["text"], F.isnotnull("spans")
     cut = F.arrow_udf(_cut_texts, _CUT).asNondeterministic()
-    joined = rows.join(spans.hint("shuffle_hash"), IDENTITY, "left")
+    joined = by_identity.join(rows, spans.hint("shuffle_hash"), "left")
     return unboxed(
-        joined.withColumn("cut", cut(F.when(is_cut, text), F.flatten("spans"))),
+        joined.withColumn("cut", cut(F.when(is_cut, text), "spans")),
         text=F.when(is_cut, F.col("cut.text")).otherwise(text),
         removed_spans=F.col("cut.removed_spans"),
         n_removed=F.col("cut.n_removed"),
     )
 
 
-def _repeated_spans(texts: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
+def _repeated_spans(
+    texts: DataFrame, total_bytes: int, window: int, bucket_bytes: int
+) -> DataFrame:
     """The places of all runs of windows that start earlier too. They may overlap."""
-    (total_bytes,) = texts.agg(F.sum(F.octet_length("text"))).first()
     cores = texts.sparkSession.sparkContext.defaultParallelism
-    buckets = max(cores, 2 * (total_bytes or 0) // bucket_bytes)
+    buckets = max(cores, 2 * total_bytes // bucket_bytes)
     route = _Route(window, bucket_bytes, buckets, _compression_dictionary(texts))
 
     # A word takes two bytes or more, so no bucket with an even share of the windows is crowded.
@@ -203,17 +210,18 @@ def _cut_texts(texts: pa.Array, spans: pa.Array) -> pa.Array:
     removed = pa.list_(pa.struct({"start": pa.int32(), "length": pa.int32()}))
     kind = pa.struct({"text": pa.string(), "removed_spans": removed, "n_removed": pa.int64()})
     cuts = (
-        _cut(text.as_py(), own.values.to_numpy().reshape(-1, 2)) if own.is_valid else (None, [], 0)
+        _cut(text.as_py(), own.as_py()) if own.is_valid else (None, [], 0)
         for text, own in zip(texts.cast(pa.binary()), spans)
     )
     return pa.array(cuts, kind, size=len(texts))
 
 
-def _cut(text: bytes, spans: np.ndarray) -> tuple[str, list[tuple[int, int]], int]:
+def _cut(text: bytes, spans: list[int]) -> tuple[str, list[tuple[int, int]], int]:
     """A text without the words of `spans`, the spans merged, and the number of words in them."""
     words = _WORD_AND_GAP.findall(text)
     stays = np.ones(len(words), bool)
-    for start, length in spans.tolist():
+    for span in spans:
+        length, start = divmod(span, 2**32)
         stays[start : start + length] = False
     starts, ends = np.flatnonzero(np.diff(stays, prepend=True, append=True)).reshape(-1, 2).T
     indent = text[: len(text) - len(text.lstrip())]
