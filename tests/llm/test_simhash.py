@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from tests.helpers import read_input, records
 from tests.llm.corpus import (
@@ -19,6 +20,7 @@ from tests.llm.corpus import (
 )
 from touchline.llm import jobs, pigeonring
 from touchline.llm.simhash import drop_near_duplicates, near_duplicate_classes
+from touchline.runtime import BROADCAST_BYTES, CHUNK_ROWS
 
 
 def plain_simhash(text):
@@ -110,6 +112,18 @@ def test_one_row_of_each_class_stays_without_any_broadcast(cramped_spark, copied
     assert Counter(row["doc_id"] for row in kept) == Counter([*leaders, 7])
 
 
+def test_a_mass_of_identical_rows_meets_its_class_in_many_tasks(spark, configure):
+    configure({CHUNK_ROWS: 100, BROADCAST_BYTES: -1, "spark.sql.autoBroadcastJoinThreshold": -1})
+    configure({"spark.sql.adaptive.enabled": False})
+    flood = spark.range(6000, numPartitions=32).selectExpr("5L AS doc_id", "'a b c d' AS text")
+    classes = near_duplicate_classes(flood)
+    tasks = classes.groupBy(F.spark_partition_id(), "component_id").count().collect()
+    sizes = [task["count"] for task in tasks]
+    assert {task.component_id for task in tasks} == {5}
+    assert sum(sizes) == 6000 and max(sizes) < 2000
+    assert drop_near_duplicates(flood).collect() == [(5, "a b c d")]
+
+
 def test_an_empty_table(spark):
     assert drop_near_duplicates(table(spark, [])).count() == 0
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.batches import changes
-from touchline.operators.skew import lookup_table
+from touchline.operators.skew import KeySpread, store_and_measure
 from touchline.runtime import materialize
 
 MAX_DISTANCE = 7
@@ -92,15 +92,16 @@ def _in_small_buckets(fingerprints: DataFrame, distance: int, limit: int) -> Dat
     while True:
         rows = rows.withColumn("bucket", bucket)
         sizes = rows.groupBy("bucket", "mask").count()
-        crowded = lookup_table(sizes.where(F.col("count") > limit).drop("count"))
+        crowded, are_few = store_and_measure(sizes.where(F.col("count") > limit).drop("count"))
         (masks,) = crowded.agg(F.collect_set("mask")).first()
         if not masks:
             return reduce(DataFrame.unionByName, small, rows)
-        small.append(rows.join(crowded, crowded.columns, "anti"))
+        by_bucket = KeySpread(rows, crowded.columns)
+        small.append(by_bucket.look_up(rows, crowded, are_few, "anti"))
         longer = [[longer for _, longer in _key_masks(mask, distance)] for mask in masks]
         extensions = rows.sparkSession.createDataFrame(pa.table({"mask": masks, "longer": longer}))
         rows = materialize(
-            rows.join(crowded, crowded.columns, "semi")
+            by_bucket.look_up(rows, crowded, are_few, "semi")
             .join(F.broadcast(extensions), "mask")
             .select("start", F.explode("longer").alias("mask"), "fingerprint")
             .distinct()

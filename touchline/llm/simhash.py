@@ -1,7 +1,8 @@
 """Near-duplicate documents by SimHash (Charikar, STOC 2002).
 
 Texts are read once, and only their 64-bit fingerprints are shuffled. Equal fingerprints are folded
-into one before the search, so a large group of copies costs no more than a single document.
+into one before the search, so a large group of copies costs no more than a single document. The
+joins that hand classes back to documents salt a frequent class, fingerprint or row.
 """
 
 from itertools import islice, repeat
@@ -16,8 +17,8 @@ from touchline.llm.batches import in_pieces
 from touchline.llm.documents import IDENTITY, boxed, identity, unboxed
 from touchline.llm.pigeonring import near_links
 from touchline.operators.graph import components_by_joins
-from touchline.operators.skew import lookup_table, splittable, spread_join
-from touchline.runtime import materialize, shuffle_tasks
+from touchline.operators.skew import KeySpread, store_and_measure
+from touchline.runtime import materialize
 
 SHINGLE_WORDS = 3
 DISTANCE = 3
@@ -72,18 +73,18 @@ def drop_near_duplicates(
 
     Null ids come last, and different texts under one id are ordered by their hash.
     """
-    verdicts = materialize(
-        _members(docs, shingle_words, distance, bucket_rows)
-        .where(F.isnotnull("first"))
+    members = _members(docs, shingle_words, distance, bucket_rows)
+    verdicts, are_few = store_and_measure(
+        members.where(F.isnotnull("first"))
         .groupBy(*IDENTITY, (F.struct(*IDENTITY) == F.col("first")).alias("stays"))
         .count()
         .where("NOT stays OR count > 1")
     )
-    rows = boxed(docs, **identity())
-    kept = rows.join(lookup_table(verdicts.select(*IDENTITY)), IDENTITY, "anti")
+    rows, by_identity = boxed(docs, **identity()), KeySpread(members, IDENTITY)
+    kept = by_identity.look_up(rows, verdicts.select(*IDENTITY), are_few, "anti")
     repeated = verdicts.where("stays").select(*IDENTITY)
     if not repeated.isEmpty():
-        copies = rows.join(lookup_table(repeated), IDENTITY, "semi")
+        copies = by_identity.look_up(rows, repeated, are_few, "semi")
         kept = kept.unionByName(copies.dropDuplicates(IDENTITY))
     return unboxed(kept)
 
@@ -109,9 +110,9 @@ def _members(docs: DataFrame, shingle_words: int, distance: int, bucket_rows: in
     leaders = shared.groupBy("component").agg(
         F.min("component_id").alias("component_id"), F.min("first").alias("first")
     )
-    classes = shared.select("fingerprint", "component").join(splittable(leaders), "component")
-    salt = F.pmod(F.xxhash64(*IDENTITY), F.lit(shuffle_tasks(docs.sparkSession)))
-    members = spread_join(rows, classes, ["fingerprint"], salt, "left")
+    linked = shared.select("fingerprint", "component")
+    classes, are_few = store_and_measure(KeySpread(linked, ["component"]).join(linked, leaders))
+    members = KeySpread(rows, ["fingerprint"]).look_up(rows, classes, are_few, "left")
     return members.withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 
