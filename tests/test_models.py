@@ -181,10 +181,15 @@ def test_rank_regression_and_later_scoring(spark, sample_data, tmp_path):
     assert [scores[tuple(row[key] for key in PROFILE_KEY)] for row in test] == list(predicted)
 
 
-def test_a_forest_too_large_for_its_memory_names_the_option(spark, tiny_data, monkeypatch):
+def test_a_forest_too_large_for_its_memory_names_the_option(spark, tiny_data, monkeypatch, caplog):
     monkeypatch.setattr(rank, "heap_bytes", lambda _: 2**20)
-    with pytest.raises(ValueError, match="`depth`"):
-        rank_model.final_rank_regression(spark, tiny_data)
+    with caplog.at_level("INFO", rank.__name__):
+        rows = records(rank_model.final_rank_regression(spark, tiny_data))
+    assert "`depth` 30" in caplog.text
+    assert len(rows) == stated_result("team_home_profile", tiny_data).num_rows
+    ranks = [row["rank_home"] for row in rows if row["split"] == "train"]
+    predicted = [row["predicted_rank"] for row in rows if row["split"] == "test"]
+    assert min(ranks) <= min(predicted) < max(predicted) <= max(ranks)
 
 
 def test_a_saved_model_scores_like_the_fitted_one(spark, rough_data, tmp_path):

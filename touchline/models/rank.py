@@ -1,8 +1,9 @@
 """The rank model: a random forest from a team's home profile to its final rank."""
 
+import logging
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -10,9 +11,12 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.models.table_forest import fit_table_forest
 from touchline.operators.features import PROFILE_KEY, PROFILE_MEANS
 from touchline.runtime import heap_bytes, materialize
 
+logger = logging.getLogger(__name__)
+
 RANK_FEATURES = ["points_home", *PROFILE_MEANS, "goal_difference_home"]
 
 # Every task sends statistics for all open tree nodes, so few full tasks beat many small ones.
@@ -22,6 +26,8 @@ _MIN_TASKS = 8
 
 # The memory that a node takes while MLlib grows, converts and ships a forest.
 _NODE_BYTES = 600
+# MLlib ships the growing trees anew for each group of nodes, so more than this is slow on any heap.
+_MAX_MLLIB_BYTES = 512 * 2**20
 
 
 @dataclass(frozen=True)
@@ -42,16 +48,21 @@ def fit_rank_regressor(
     """Learn `rank_home`; every split may use every feature. Without rows it predicts null.
 
     The forest draws its samples by position, so the rows are first laid out by their `keys`.
-    Equal data then gives an equal model on any cluster.
+    A forest too large for MLlib is grown as a `TableForest`, with the same settings and from all
+    rows. Either way equal data gives an equal model, though the two draw different samples.
     """
     rows = train.count()
     if rows == 0:
         nothing = "SELECT *, CAST(NULL AS DOUBLE) AS predicted_rank FROM __THIS__"
         return PipelineModel([SQLTransformer(statement=nothing)])
 
-    _check_size(train.sparkSession, rows, settings)
     tasks = max(min(_MIN_TASKS, rows // _MIN_TASK_ROWS), math.ceil(rows / _MAX_TASK_ROWS))
     laid_out = materialize(_finite(train).repartition(tasks, *keys).sortWithinPartitions(*keys))
+    if not _fits_mllib(train.sparkSession, rows, settings):
+        logger.info("a forest of `depth` %s on %s rows is kept as a table", settings.depth, rows)
+        columns = (features, "rank_home", keys, "predicted_rank")
+        return PipelineModel([fit_table_forest(laid_out, *columns, **asdict(settings))])
+
     assembler = VectorAssembler(inputCols=list(features), outputCol="_features")
     forest = RandomForestRegressor(
         featuresCol="_features",
@@ -81,15 +92,10 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
-def _check_size(spark: SparkSession, rows: int, settings: Bagging) -> None:
+def _fits_mllib(spark: SparkSession, rows: int, settings: Bagging) -> bool:
     """Deep trees grow with the data: each has up to a leaf for the 63% of rows that it draws."""
     nodes = 2 * settings.trees * min(2**settings.depth, math.ceil(0.632 * rows))
-    if nodes * _NODE_BYTES > heap_bytes(spark):
-        raise ValueError(
-            f"{settings.trees} trees of depth {settings.depth} on {rows} rows may need "
-            f"{nodes * _NODE_BYTES >> 20} MiB, more than spark.driver.memory; "
-            "raise that, or lower the option `depth`"
-        )
+    return nodes * _NODE_BYTES <= min(heap_bytes(spark) // 2, _MAX_MLLIB_BYTES)
 
 
 def _finite(df: DataFrame) -> DataFrame:
