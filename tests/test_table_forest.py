@@ -5,8 +5,10 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
+from tests.helpers import records, stated_result
 from touchline.models import rank, regression_trees, table_forest
 from touchline.models.table_forest import TableForest, fit_table_forest
+from touchline.plans import rank_model
 from touchline.runtime import TASK_ROWS
 
 
@@ -77,3 +79,12 @@ def test_a_large_forest_is_grown_as_a_table(slopes, monkeypatch):
     assert isinstance(model.stages[-1], TableForest)
     scored = rank.predict_rank(model, slopes.where("key % 3 = 0")).toPandas()
     assert len(scored) == 500 and (scored.predicted_rank - scored.rank_home).abs().mean() < 1.2
+
+
+def test_a_saved_table_forest_replaces_an_earlier_model(spark, tiny_data, tmp_path, monkeypatch):
+    monkeypatch.setattr(rank, "heap_bytes", lambda _: 2**20)
+    rank.save_model(rank.fit_rank_regressor(spark.range(0)), f"{tmp_path}/rank_model")
+    rows = records(rank_model.score_with_saved_rank_model(spark, tiny_data, str(tmp_path)))
+    assert len(rows) == stated_result("team_home_profile", tiny_data).num_rows
+    ranks = [row["rank_home"] for row in rows]
+    assert all(min(ranks) <= r["fitted_rank"] == r["predicted_rank"] <= max(ranks) for r in rows)
