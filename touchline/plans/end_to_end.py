@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +14,7 @@ from touchline.operators.features import PRESEASON_FEATURES, preseason_features
 from touchline.plans import ingest, inputs
 from touchline.plans.ingest import PAGE_ORDER
 from touchline.plans.merging import write_archive
-from touchline.runtime import output_folder, side_by_side
+from touchline.runtime import materialize, output_folder, side_by_side
 from touchline.sources.files import list_folder, mark
 from touchline.sources.season_table import SeasonTable
 from touchline.sources.tables import read_table, write_table
@@ -56,10 +57,17 @@ def pages_to_forecast(
 
 
 def _merge(spark: SparkSession, folder: str) -> None:
+    """Merging passes over its input several times, so the many small files are read only once."""
+
+    def stored(name: str) -> DataFrame:
+        return materialize(SeasonTable(spark, folder, name).read())
+
+    names = ("match_stats", "squad_values", "standings")
+    matches, values, lines = side_by_side(spark, *(partial(stored, name) for name in names))
     write_archive(
-        SeasonTable(spark, folder, "match_stats").read(),
-        squads.one_squad_per_team(SeasonTable(spark, folder, "squad_values").read(), PAGE_ORDER),
-        standings.current_standings(SeasonTable(spark, folder, "standings").read(), PAGE_ORDER),
+        matches,
+        squads.one_squad_per_team(values, PAGE_ORDER),
+        standings.current_standings(lines, PAGE_ORDER),
         folder,
     )
 

@@ -81,6 +81,19 @@ def setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
             spark.conf.set(key, before)
 
 
+@contextlib.contextmanager
+def preferring(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
+    """Tune a setting inside a block, unless the session has chosen a value of its own."""
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
+
+
 def fixed_shuffle_tasks(spark: SparkSession) -> contextlib.AbstractContextManager:
     """Let a stream that starts inside this block keep its state in `shuffle_tasks` partitions."""
     return setting(spark, SHUFFLE_PARTITIONS, shuffle_tasks(spark))

@@ -8,7 +8,7 @@ from pyspark.sql.types import IntegralType
 
 from touchline.domain import LEAGUE_SEASON
 from touchline.operators.skew import chunk_of, lookup_table
-from touchline.runtime import shuffle_tasks
+from touchline.runtime import preferring, shuffle_tasks
 from touchline.sources.files import first_visible
 from touchline.sources.schemas import ROW_ORDER
 from touchline.sources.tables import (
@@ -21,6 +21,8 @@ from touchline.sources.tables import (
     table_path,
 )
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 class SeasonTable:
     """A declared table with one folder for each league and season."""
@@ -38,11 +40,18 @@ class SeasonTable:
         """The stored rows, or only those of the league-seasons that occur in `around`.
 
         A join on the folder names narrows the scan, so Spark opens no other folder's files.
+        Left alone, Spark would start a task to list each league and one to scan every few files,
+        each with shuffle blocks of its own. Here their number follows the shuffle width instead.
         """
         if not self.exists():
             return empty_table(self.spark, self.schema)
         schema = declared_schema(self.name).add(VACATED, "boolean")
-        rows = self.spark.read.schema(schema).parquet(self.path).where(~F.col(VACATED))
+        for name in FOLDER_COLUMNS.values():
+            schema.add(name, "string")
+        tasks = max(shuffle_tasks(self.spark), 4 * self.spark.sparkContext.defaultParallelism)
+        reader = self.spark.read.schema(schema)
+        with preferring(self.spark, _LISTING_TASKS, tasks):
+            rows = reader.parquet(self.path).where(~F.col(VACATED))
         if around is not None:
             names = _folder_columns(LEAGUE_SEASON)
             seasons = around.select(*LEAGUE_SEASON).distinct()
@@ -50,7 +59,7 @@ class SeasonTable:
             # Spark prunes by a join only if it sees a filter on the other side. All names pass.
             wanted = wanted.where(F.col("folder").contains("_"))
             rows = rows.join(wanted, F.concat(*names) == F.col("folder"), "semi")
-        return rows.select(*self.schema.names)
+        return rows.select(*self.schema.names).coalesce(tasks)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files, creating the table if needed. Nothing is de-duplicated."""
