@@ -19,6 +19,7 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 BROADCAST_BYTES = "spark.touchline.broadcastBytes"
 CHUNK_ROWS = "spark.touchline.chunkRows"
 TASK_ROWS = "spark.touchline.taskRows"
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SETTING_LOCK = threading.Lock()
 
@@ -94,6 +95,15 @@ def preferring(spark: SparkSession, key: str, value: str | int) -> Iterator[None
         spark.conf.unset(key)
 
 
+def limit_arrow_batches(spark: SparkSession, size: int = 2 * 2**20) -> None:
+    """Have Spark hand Python `size` bytes at a time, unless the session has chosen a batch size.
+
+    Spark reads the setting when a query runs, so it stays in force for the session.
+    """
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, size)
+
+
 def fixed_shuffle_tasks(spark: SparkSession) -> contextlib.AbstractContextManager:
     """Let a stream that starts inside this block keep its state in `shuffle_tasks` partitions."""
     return setting(spark, SHUFFLE_PARTITIONS, shuffle_tasks(spark))

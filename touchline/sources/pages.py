@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.text import trimmed
+from touchline.runtime import limit_arrow_batches
 from touchline.sources.layouts import LAYOUTS
 from touchline.sources.markup import Page, TagCache
 
@@ -35,8 +36,10 @@ CELLS = {
 def parse_pages(pages: DataFrame, layouts: Mapping[str, Callable] = LAYOUTS) -> DataFrame:
     """Replace `html` by `rows`, the cells that the layout of the page's `kind` finds.
 
-    `rows` is null for a failed fetch, an unknown kind and a page without its table.
+    `rows` is null for a failed fetch, an unknown kind and a page without its table. Pages reach
+    Python in small batches, so its memory does not depend on how many a task has.
     """
+    limit_arrow_batches(pages.sparkSession)
     kept = pages.drop("html").schema
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
