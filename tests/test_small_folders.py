@@ -1,5 +1,6 @@
 """What a table of very many small league-seasons may cost in files, tasks and scans."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.helpers import data_files
@@ -31,3 +32,24 @@ def test_merging_does_not_go_back_to_the_folders(spark, tiny_data, tmp_path, mon
     monkeypatch.setattr(end_to_end, "write_archive", lambda *tables: given.extend(tables))
     end_to_end._merge(spark, str(tmp_path))
     assert given[0].count() == matches.count() and not given[0].inputFiles()
+
+
+def test_a_small_league_is_written_by_one_task_without_side_files(spark, points, tmp_path):
+    SeasonTable(spark, str(tmp_path), "season_points").append(points)
+    leagues = list(tmp_path.glob("*/league_folder=*"))
+    assert leagues
+    for league in leagues:
+        files = [path.name for path in league.rglob("*") if path.is_file()]
+        assert len(files) == 3 and len({name.split("-")[1] for name in files}) == 1
+
+
+def test_a_damaged_page_is_noticed(spark, points, tmp_path):
+    table = SeasonTable(spark, str(tmp_path), "season_points")
+    table.append(points.limit(1))
+    (path,) = data_files(tmp_path)
+    column, data = pq.read_metadata(path).row_group(0).column(3), bytearray(path.read_bytes())
+    # Made-up damage to the last byte of a column.
+    data[column.data_page_offset + column.total_compressed_size - 1] ^= 1
+    path.write_bytes(data)
+    with pytest.raises(Exception, match="(?i)checksum"):
+        table.read().collect()

@@ -23,6 +23,16 @@ from touchline.sources.tables import (
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+# On a local or mounted disk Hadoop puts a checksum file beside each file, and without its native
+# library starts a process for every file and folder it creates. Parquet's page checksums serve
+# instead. Other file systems are not affected.
+_WRITE_OPTIONS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+    "parquet.page.write-checksum.enabled": "true",
+}
+_VERIFY_PAGES = "parquet.page.verify-checksum.enabled"
+
 
 class SeasonTable:
     """A declared table with one folder for each league and season."""
@@ -49,7 +59,7 @@ class SeasonTable:
         for name in FOLDER_COLUMNS.values():
             schema.add(name, "string")
         tasks = max(shuffle_tasks(self.spark), 4 * self.spark.sparkContext.defaultParallelism)
-        reader = self.spark.read.schema(schema)
+        reader = self.spark.read.schema(schema).option(_VERIFY_PAGES, True)
         with preferring(self.spark, _LISTING_TASKS, tasks):
             rows = reader.parquet(self.path).where(~F.col(VACATED))
         if around is not None:
@@ -121,13 +131,14 @@ def _folder_writer(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     """A writer that gives a small folder one file and spreads a large one over many tasks.
 
     Where the order starts with an integer, its chunks do the spreading. Rebalancing goes by bytes
-    alone, and so would leave many tiny folders, which are slow to create, to a single task.
+    alone, and so would leave many tiny folders, which are slow to create, to a single task. The
+    seasons of a league go together, so that its folder is created once and moved in one piece.
     """
     folders = _folder_columns(keys)
-    named = rows.withColumns(folders)
     if isinstance(rows.schema[order[0]].dataType, IntegralType):
         tasks = shuffle_tasks(rows.sparkSession)
-        spread = named.repartition(tasks, *folders, chunk_of(rows, order[0]))
+        spread = rows.repartition(tasks, keys[0], chunk_of(rows, order[0]))
     else:
-        spread = named.hint("rebalance", *folders)
-    return spread.sortWithinPartitions(*folders, *order).write.partitionBy(*folders)
+        spread = rows.hint("rebalance", *keys)
+    ordered = spread.withColumns(folders).sortWithinPartitions(*folders, *order)
+    return ordered.write.options(**_WRITE_OPTIONS).partitionBy(*folders)
