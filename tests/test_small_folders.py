@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.helpers import data_files
-from touchline.plans import end_to_end
+from touchline.plans import end_to_end, resumable_load
 from touchline.sources.season_table import SeasonTable
 from touchline.sources.tables import read_table
 
@@ -53,3 +53,16 @@ def test_a_damaged_page_is_noticed(spark, points, tmp_path):
     path.write_bytes(data)
     with pytest.raises(Exception, match="(?i)checksum"):
         table.read().collect()
+
+
+def test_a_run_checks_only_the_waves_that_it_loads(spark, rough_data, tmp_path, monkeypatch):
+    check, checked = resumable_load.results.check_matches, []
+
+    def counted(listed, lines):
+        checked.append(listed.count())
+        return check(listed, lines)
+
+    monkeypatch.setattr(resumable_load.results, "check_matches", counted)
+    load = resumable_load.ResumableLoad(spark, str(tmp_path), waves=3)
+    load.run(*(read_table(spark, rough_data, name) for name in ("result_rows", "stat_lines")), 1)
+    assert checked == [sum(row.listed for row in load.ledger().collect())]

@@ -29,12 +29,15 @@ class ResumableLoad:
 
         `stop_after` ends the run after so many waves. Returns the number of waves loaded.
         """
-        pending = season_snapshot(newer_fetches(listed, self.ledger()))
+        pending = materialize(season_snapshot(newer_fetches(listed, self.ledger())))
         wave_number = F.pmod(F.xxhash64(*LEAGUE_SEASON), F.lit(self.waves))
-        checked = results.check_matches(pending, lines).withColumn("wave", wave_number)
+        open_waves = pending.agg(F.sort_array(F.collect_set(wave_number))).first()[0][:stop_after]
+        if not open_waves:
+            return 0
+        due = pending.where(wave_number.isin(open_waves))
+        checked = results.check_matches(due, lines).withColumn("wave", wave_number)
         with scratch_folder(self.spark) as scratch:
             staged = write_parts(checked, scratch, "pending_matches", "wave")
-            open_waves = staged.agg(F.sort_array(F.collect_set("wave"))).first()[0][:stop_after]
             for number in open_waves:
                 self._load(staged.where(F.col("wave") == number))
         return len(open_waves)
