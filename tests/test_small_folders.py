@@ -66,3 +66,15 @@ def test_a_run_checks_only_the_waves_that_it_loads(spark, rough_data, tmp_path,
     load = resumable_load.ResumableLoad(spark, str(tmp_path), waves=3)
     load.run(*(read_table(spark, rough_data, name) for name in ("result_rows", "stat_lines")), 1)
     assert checked == [sum(row.listed for row in load.ledger().collect())]
+
+
+def test_a_new_table_appears_whole_or_not_at_all(spark, points, tmp_path, configure):
+    configure({"spark.sql.adaptive.enabled": False})
+    table = SeasonTable(spark, str(tmp_path), "season_points")
+    failing = points.drop("team").selectExpr("*", "string(raise_error('lost')) as team")
+    with pytest.raises(Exception, match="lost"):
+        table.replace(failing)
+    assert not (tmp_path / "season_points.parquet").exists()
+    table.replace(points)
+    assert [path.name for path in tmp_path.iterdir()] == ["season_points.parquet"]
+    assert sorted(table.read().collect()) == sorted(points.collect())

@@ -20,6 +20,11 @@ def first_visible(spark: SparkSession, folder: str) -> str | None:
     return next(visible, None)
 
 
+def is_present(spark: SparkSession, location: str) -> bool:
+    file_system, path = _locate(spark, location)
+    return file_system.exists(path)
+
+
 def is_folder(spark: SparkSession, location: str) -> bool:
     file_system, path = _locate(spark, location)
     return file_system.getFileStatus(path).isDirectory()
@@ -56,6 +61,13 @@ def file_stamp(spark: SparkSession, location: str) -> str:
     return f"{status.getLen()}-{status.getModificationTime()}"
 
 
+def publish_own_folder(spark: SparkSession, folder: str, location: str) -> None:
+    """Give a folder that the caller has just written its final name, which must be free."""
+    file_system, path = _locate(spark, location)
+    if file_system.exists(path) or not file_system.rename(_locate(spark, folder)[1], path):
+        raise OSError(f"could not move {folder} to {location}")
+
+
 def remove_own_folder(spark: SparkSession, folder: str) -> None:
     """Remove a folder that the caller has itself created in this run."""
     file_system, path = _locate(spark, folder)

@@ -1,5 +1,6 @@
 """Tables that are stored by league and season, and replaced a league-season at a time."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql.types import IntegralType
 from touchline.domain import LEAGUE_SEASON
 from touchline.operators.skew import chunk_of, lookup_table
 from touchline.runtime import preferring, shuffle_tasks
-from touchline.sources.files import first_visible
+from touchline.sources.files import first_visible, is_present, publish_own_folder, remove_own_folder
 from touchline.sources.schemas import ROW_ORDER
 from touchline.sources.tables import (
     FOLDER_COLUMNS,
@@ -89,8 +90,20 @@ class SeasonTable:
             rows = rows.unionByName(
                 vacated.withColumn(VACATED, F.lit(True)), allowMissingColumns=True
             )
-        writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path)
+        writer = self._writer(rows)
+        if is_present(self.spark, self.path):
+            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        else:
+            self._create(writer)
+
+    def _create(self, writer: DataFrameWriter) -> None:
+        """Swap a new table in whole; Spark would move its folders one after the other."""
+        staged = f"{self.path.rpartition('/')[0]}/.{self.name}-{uuid.uuid4().hex}"
+        try:
+            writer.parquet(staged)
+            publish_own_folder(self.spark, staged, self.path)
+        finally:
+            remove_own_folder(self.spark, staged)
 
     def _checked(self, rows: DataFrame) -> DataFrame:
         declared = {(field.name, field.dataType.simpleString()) for field in self.schema}
