@@ -3,8 +3,8 @@
 import pyarrow.parquet as pq
 import pytest
 
-from tests.helpers import data_files
-from touchline.plans import end_to_end, resumable_load
+from tests.helpers import assert_as_stated, data_files
+from touchline.plans import end_to_end, maintenance, resumable_load
 from touchline.sources.season_table import SeasonTable
 from touchline.sources.tables import read_table
 
@@ -78,3 +78,16 @@ def test_a_new_table_appears_whole_or_not_at_all(spark, points, tmp_path, config
     table.replace(points)
     assert [path.name for path in tmp_path.iterdir()] == ["season_points.parquet"]
     assert sorted(table.read().collect()) == sorted(points.collect())
+
+
+def test_a_new_squad_table_is_read_only_for_the_result(spark, tiny_data, monkeypatch):
+    read, reads = SeasonTable.read, []
+
+    def counted(table, **options):
+        reads.append(table.name)
+        return read(table, **options)
+
+    monkeypatch.setattr(SeasonTable, "read", counted)
+    current = maintenance.replace_season_values(spark, tiny_data)
+    assert_as_stated(current, "replace_season_values", tiny_data)
+    assert reads == ["squad_snapshots"]

@@ -91,9 +91,12 @@ def replace_season_values(
     """
     feed = read_table(spark, data_dir, "squad_value_rows").drop("fetched_at")
     table = SeasonTable(spark, output_folder(spark, out_dir), "squad_snapshots")
-    if not table.exists():
-        table.append(materialize(squads.normalize_squad_values(season_snapshot(feed, F.min))))
-    newer = season_snapshot(newer_fetches(feed, table.read(around=feed)))
+    if table.exists():
+        stored = table.read(around=feed)
+    else:
+        stored = materialize(squads.normalize_squad_values(season_snapshot(feed, F.min)))
+        table.append(stored)
+    newer = season_snapshot(newer_fetches(feed, stored))
     table.replace(materialize(squads.normalize_squad_values(newer)))
     return accepted_rows(table.read())
 
