@@ -92,8 +92,8 @@ def merge_archive(matches: DataFrame, teams: DataFrame) -> DataFrame:
 
     `teams` has one row per team-season, with its squad and its line.
     """
-    ordered = number_rows(matches, ["league"], ["season", "id"], "seq", descending=["season"])
-    ordered = ordered.select(*MATCH_KEY, "seq", *matches.drop(*MATCH_KEY).columns)
+    ordered = number_rows(matches, ["league"], ["season", "id"], "seq", ["season"], chunk="_part")
     home, away, line = squad_names("home"), squad_names("away"), line_names("home")
-    merged = attach_teams(ordered, teams, {"home": home | line, "away": away})
-    return merged.select(*ordered.columns, *home.values(), *away.values(), *line.values())
+    merged = attach_teams(ordered, teams, {"home": home | line, "away": away}, chunk="_part")
+    own = [*MATCH_KEY, "seq", *matches.drop(*MATCH_KEY).columns]
+    return merged.select(*own, *home.values(), *away.values(), *line.values())

@@ -26,13 +26,16 @@ def running_sums(
     sums: Mapping[str, Column],
     descending: Collection[str] = (),
     position: str | None = None,
+    chunk: str | None = None,
 ) -> DataFrame:
     """Add the running sums of integer terms within each group, up to and including the row.
 
     `order` must include an integer `position`, such as `id` or `seq`. It is the last column of
-    `order` unless another is named.
+    `order` unless another is named. `chunk` names a column to keep each row's chunk in, for later
+    steps that can leave the rows in the tasks where they are.
     """
-    return _RunningSums(keys, order, sums, descending).by_position(df, position or order[-1])
+    summed = _RunningSums(keys, order, sums, descending).by_position(df, position or order[-1])
+    return summed.withColumnRenamed(_CHUNK, chunk) if chunk else summed.drop(_CHUNK)
 
 
 def number_rows(
@@ -41,9 +44,10 @@ def number_rows(
     order: Sequence[str],
     name: str,
     descending: Collection[str] = (),
+    chunk: str | None = None,
 ) -> DataFrame:
     """Number each group's rows from 1, in an order that ends in an integer position."""
-    return running_sums(df, keys, order, {name: F.lit(1)}, descending)
+    return running_sums(df, keys, order, {name: F.lit(1)}, descending, chunk=chunk)
 
 
 def rank_rows(
@@ -134,7 +138,7 @@ class _RunningSums:
         chunk = chunk_of(df, position)
         chunked = df.withColumn(_CHUNK, -chunk if position in self.descending else chunk)
         chunk_order = [*self.order[: self.order.index(position)], _CHUNK]
-        return self._across_chunks(chunked, chunk_order, _RunningSums.by_ranges).drop(_CHUNK)
+        return self._across_chunks(chunked, chunk_order, _RunningSums.by_ranges)
 
     def _across_chunks(
         self, chunked: DataFrame, chunk_order: Sequence[str], sum_totals: Callable

@@ -1,20 +1,33 @@
 """Attach figures of a team-season to the matches that the team plays."""
 
 from collections.abc import Mapping
+from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from touchline.domain import LEAGUE_SEASON, TEAM_SEASON
 from touchline.operators.skew import KeySpread, store_and_measure
+from touchline.runtime import preferring
+
+
+def joining_in_place(spark: SparkSession) -> AbstractContextManager:
+    """Let joins that run inside this block accept rows partitioned by only some of their keys."""
+    return preferring(spark, "spark.sql.requireAllClusterKeysForCoPartition", "false")
 
 
 def attach_teams(
-    matches: DataFrame, teams: DataFrame, names: Mapping[str, Mapping[str, str]]
+    matches: DataFrame,
+    teams: DataFrame,
+    names: Mapping[str, Mapping[str, str]],
+    chunk: str | None = None,
 ) -> DataFrame:
     """Left-join `teams`, which has one row per team-season, once for each side.
 
     `names` says for a side which columns it gets, and what they are called there. If `teams`
     is too large to broadcast, the matches of a frequent team, or of none, are salted.
+
+    Matches that are already partitioned by league, season and a `chunk` of bounded size need no
+    salt. Each chunk is sent its teams, and under `joining_in_place` the matches do not move.
     """
     needed = dict.fromkeys(column for renames in names.values() for column in renames)
     teams, is_small = store_and_measure(teams.select(*TEAM_SEASON, *needed))
@@ -22,6 +35,11 @@ def attach_teams(
     for side, renames in names.items():
         key = [*LEAGUE_SEASON, f"{side}_team"]
         figures = teams.select(*TEAM_SEASON, *renames).toDF(*key, *renames.values())
-        joined = KeySpread(matches, key).look_up(attached, figures, is_small, "left")
+        if chunk and not is_small:
+            playing = matches.select(*key, chunk).distinct().join(figures, key)
+            sent = playing.repartition(*LEAGUE_SEASON, chunk).hint("shuffle_hash")
+            joined = attached.join(sent, [*key, chunk], "left")
+        else:
+            joined = KeySpread(matches, key).look_up(attached, figures, is_small, "left")
         attached = joined.select(*attached.columns, *renames.values())
     return attached

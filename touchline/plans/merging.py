@@ -8,6 +8,7 @@ from touchline.operators import aliases, archive, squads, standings
 from touchline.operators.cleaning import harmonize_columns, nans_to_null, split_rejects
 from touchline.operators.results import TEAMS
 from touchline.operators.skew import season_snapshot
+from touchline.operators.team_lookup import joining_in_place
 from touchline.plans import inputs
 from touchline.runtime import materialize, output_folder, side_by_side
 from touchline.sources.tables import read_table, write_table
@@ -69,7 +70,8 @@ def write_archive(
         raise RuntimeError(f"several squads or lines for {example[:-1]}; nothing was written")
     written = Observation()
     merged = archive.merge_archive(matches, teams).observe(written, F.count("*").alias("rows"))
-    stored = write_table(merged, out_dir, "merged_matches")
+    with joining_in_place(matches.sparkSession):
+        stored = write_table(merged, out_dir, "merged_matches")
     before, after = matches.count(), written.get["rows"]
     if before != after:
         raise RuntimeError(f"merging turned {before} matches into {after}")
