@@ -91,3 +91,8 @@ def test_a_new_squad_table_is_read_only_for_the_result(spark, tiny_data, monkeyp
     current = maintenance.replace_season_values(spark, tiny_data)
     assert_as_stated(current, "replace_season_values", tiny_data)
     assert reads == ["squad_snapshots"]
+
+
+def test_a_refreshed_points_table_has_one_file_per_folder(spark, tiny_data, tmp_path):
+    maintenance.refresh_changed_seasons(spark, tiny_data, str(tmp_path))
+    assert {len(list(path.parent.iterdir())) for path in data_files(tmp_path)} == {1}
