@@ -1,10 +1,12 @@
 """The learners, splits and metrics."""
 
 import math
+import tracemalloc
 from statistics import mean
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import GBTClassifier, OneVsRest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
@@ -12,7 +14,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, read_input, records, stated_result, write_input
-from touchline.models import metrics, rank, splits, trees
+from touchline.models import boosting, metrics, rank, splits, trees
 from touchline.models.boosting import Boosting, fit_boosted_trees
 from touchline.operators.features import PROFILE_KEY
 from touchline.plans import features, rank_model
@@ -93,6 +95,20 @@ def test_beyond_its_bound_a_model_learns_from_a_seeded_sample(rings):
     assert np.array_equal(bounded, leaves(rings[0].orderBy(draw).limit(700)))
 
 
+def test_a_fit_holds_less_than_one_more_copy_of_its_rows():
+    chance, rows = np.random.default_rng(0), 50_000
+    columns = {f"x{feature}": chance.normal(size=rows) for feature in range(40)}
+    classes = {f"y{label}": np.arange(rows) % 3 == label for label in range(3)}
+    examples = pa.table(columns | classes | {"draw": chance.permutation(rows)})
+    settings = Boosting(iterations=2, depth=2)
+    tracemalloc.start()
+    try:
+        boosting._boost(*boosting._binned_sample(examples, settings), settings)
+        assert tracemalloc.get_traced_memory()[1] < examples.nbytes
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_the_best_split_is_that_of_an_exhaustive_search(seed):
     chance = np.random.default_rng(seed)

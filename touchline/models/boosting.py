@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -110,29 +111,45 @@ def fit_boosted_trees(
     highest_draw = F.lit([2**63 * enough / size for size in sizes.values()])[number]
     sampled = rows.where(F.col("draw") <= highest_draw).withColumn("number", number)
 
-    def fit(examples: pd.DataFrame) -> pd.DataFrame:
-        sample = examples.sort_values("draw").head(settings.max_rows)
-        truth = np.ascontiguousarray(sample.filter(regex=r"^y\d").T, float)
-        forest = _boost(_matrix(sample), truth, settings)
-        return pd.DataFrame([(sample["model"].iat[0], *map(np.ravel, forest))])
+    def fit(examples: pa.Table) -> pa.Table:
+        forest = _boost(*_binned_sample(examples, settings), settings)
+        arrays = {name: [array.ravel()] for name, array in forest._asdict().items()}
+        return pa.table({"number": examples["number"].take([0]), **arrays})
 
     # A model's rows are few bytes but much work, so each gets a task that is never merged by size.
-    dealt = sampled.repartitionById(len(sizes), "number").groupBy("number")
-    schema = "model string, features array<int>, thresholds array<double>, leaves array<double>"
+    dealt = sampled.drop("model").repartitionById(len(sizes), "number").groupBy("number")
+    schema = "number int, features array<bigint>, thresholds array<double>, leaves array<double>"
     splits = (settings.iterations, settings.depth)
     shapes = (splits, splits, (settings.iterations, classes, -1))
+    models = list(sizes)
     forests = {
-        model: Forest(*map(np.reshape, arrays, shapes))
-        for model, *arrays in dealt.applyInPandas(fit, schema).toArrow().to_pandas().to_numpy()
+        models[place]: Forest(*map(np.reshape, arrays, shapes))
+        for place, *arrays in dealt.applyInArrow(fit, schema).toArrow().to_pandas().to_numpy()
     }
     return BoostedModels(forests, features, by)
 
 
-def _boost(x: np.ndarray, truth: np.ndarray, settings: Boosting) -> Forest:
-    thresholds, binned = quantile_bins(x, settings.bins)
-    scores, trees = np.zeros_like(truth), []
+def _binned_sample(examples: pa.Table, settings: Boosting) -> tuple[np.ndarray, ...]:
+    """Thresholds, bins and classes of a model's sample. One feature at a time is held as floats."""
+    order = np.argsort(examples["draw"].to_numpy())[: settings.max_rows]
+    thresholds, binned, truth = [], [], []
+    for name in examples.column_names:
+        if name.startswith("x"):
+            values = np.fmax(examples[name].to_numpy()[order], -np.inf)
+            (borders,), (bins,) = quantile_bins(values[None], settings.bins)
+            thresholds.append(borders)
+            binned.append(bins.astype(np.min_scalar_type(settings.bins)))
+        elif name.startswith("y"):
+            truth.append(examples[name].to_numpy()[order])
+    return np.array(thresholds), np.array(binned), np.array(truth, np.float32)
+
+
+def _boost(
+    thresholds: np.ndarray, binned: np.ndarray, truth: np.ndarray, settings: Boosting
+) -> Forest:
+    scores, trees = np.zeros(truth.shape), []
     for _ in range(settings.iterations):
-        chances, leaf, questions = softmax(scores), np.zeros(x.shape[1], np.intp), []
+        chances, leaf, questions = softmax(scores), np.zeros(binned.shape[1], np.intp), []
         errors = truth - chances
         for _ in range(settings.depth):
             feature, border = best_split(binned, settings.bins, leaf, errors, settings.l2)

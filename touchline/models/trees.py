@@ -49,7 +49,7 @@ def best_split(
     weights = [None, *errors[:-1]]
     histograms = np.empty((len(weights), len(binned), bins * leaves))
     for feature, values in enumerate(binned):
-        cells = values * leaves + leaf
+        cells = np.multiply(values, leaves, dtype=np.intp) + leaf
         for kind, weight in enumerate(weights):
             histograms[kind, feature] = np.bincount(cells, weight, bins * leaves)
 
