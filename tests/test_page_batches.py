@@ -13,6 +13,7 @@ from touchline.sources import pages
     [
         "extract_results",
         "ingest_match_stats",
+        "page_extraction_health",
     ],
 )
 def test_pages_are_parsed_in_small_batches(spark, tmp_path, configure, monkeypatch, name):
