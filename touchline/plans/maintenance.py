@@ -28,8 +28,13 @@ def append_match_batch(spark: SparkSession, data_dir: str, out_dir: str | None =
     table, stored = _match_table(spark, data_dir, out_dir, around=scraped)
     batch = materialize(match_table.continue_ids(results.number_matches(scraped), stored))
     table.append(batch)
-    new_rows = batch.select(*MATCH_KEY, F.lit(True).alias("appended"))
-    return table.read().join(new_rows, MATCH_KEY, "left").fillna({"appended": False})
+
+    # New ids lie above all stored ones, so each league-season's first tells the two apart.
+    first_ids = batch.groupBy(*LEAGUE_SEASON).agg(F.min("id").alias("_first_id"))
+    current = table.read()
+    marked = spread_join(current, first_ids, LEAGUE_SEASON, chunk_of(current, "id"), "left")
+    is_new = F.coalesce(F.col("id") >= F.col("_first_id"), F.lit(False))
+    return marked.select(*current.columns, is_new.alias("appended"))
 
 
 def upsert_match_scores(
