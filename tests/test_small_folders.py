@@ -5,6 +5,7 @@ import pytest
 
 from tests.helpers import assert_as_stated, data_files
 from touchline.plans import end_to_end, maintenance, resumable_load
+from touchline.runtime import CHUNK_ROWS
 from touchline.sources.season_table import SeasonTable
 from touchline.sources.tables import read_table
 
@@ -96,3 +97,15 @@ def test_a_new_squad_table_is_read_only_for_the_result(spark, tiny_data, monkeyp
 def test_a_refreshed_points_table_has_one_file_per_folder(spark, tiny_data, tmp_path):
     maintenance.refresh_changed_seasons(spark, tiny_data, str(tmp_path))
     assert {len(list(path.parent.iterdir())) for path in data_files(tmp_path)} == {1}
+
+
+def test_fetches_share_a_file_unless_their_league_is_large(spark, tmp_path, configure):
+    configure({CHUNK_ROWS: 50})
+    table = SeasonTable(spark, str(tmp_path), "standings")
+    fetched = spark.range(220).selectExpr(
+        "1000000 * id as page_id", "if(id < 20, 'small', 'large') as league", "'2024/25' as season"
+    )
+    table.append(table.read().unionByName(fetched, allowMissingColumns=True))
+    leagues = [path.parent.parent.name.split("_")[1] for path in data_files(tmp_path)]
+    assert leagues.count("folder=small") == 1 and leagues.count("folder=large") > 4
+    assert table.read().count() == 220

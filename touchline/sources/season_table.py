@@ -9,7 +9,7 @@ from pyspark.sql.types import IntegralType
 
 from touchline.domain import LEAGUE_SEASON
 from touchline.operators.skew import chunk_of, lookup_table
-from touchline.runtime import preferring, shuffle_tasks
+from touchline.runtime import chunk_rows, preferring, shuffle_tasks
 from touchline.sources.files import first_visible, is_present, publish_own_folder, remove_own_folder
 from touchline.sources.schemas import ROW_ORDER
 from touchline.sources.tables import (
@@ -149,9 +149,23 @@ def _folder_writer(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     """
     folders = _folder_columns(keys)
     if isinstance(rows.schema[order[0]].dataType, IntegralType):
-        tasks = shuffle_tasks(rows.sparkSession)
-        spread = rows.repartition(tasks, keys[0], chunk_of(rows, order[0]))
+        spread = _in_chunks(rows, keys[0], order)
     else:
         spread = rows.hint("rebalance", *keys)
     ordered = spread.withColumns(folders).sortWithinPartitions(*folders, *order)
     return ordered.write.options(**_WRITE_OPTIONS).partitionBy(*folders)
+
+
+def _in_chunks(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Partition rows by `key` and by the chunk of the first column of their `order`.
+
+    In a longer order that column is the id of a fetch, and says nothing about a folder's size.
+    The keys are then counted, or each fetch of even the smallest league would get its own file.
+    """
+    spark, chunk = rows.sparkSession, chunk_of(rows, order[0])
+    if len(order) == 1:
+        return rows.repartition(shuffle_tasks(spark), key, chunk)
+    sizes = rows.groupBy(key).agg(F.count("*").alias("_rows"))
+    marked = rows.join(lookup_table(sizes.where(F.col("_rows") > chunk_rows(spark))), key, "left")
+    part = F.when(F.isnotnull("_rows"), chunk)
+    return marked.repartition(shuffle_tasks(spark), key, part).select(*rows.columns)
