@@ -18,6 +18,7 @@ from touchline.operators.team_matches import (
     up_to_cutoffs,
     xg_difference,
 )
+from touchline.runtime import preferring
 
 SQUAD_FEATURES = ["market_value_mil", "avg_age"]
 SQUAD_MATCHES = 3
@@ -38,6 +39,9 @@ PROFILE_MEANS = [
 ]
 PROFILE_INPUTS = [*PROFILE_MEANS, "goal_difference_home", "points_home", "rank_home"]
 
+# Sorted team-matches take many times their shuffled size, so their tasks are kept small.
+_SMALL_TASKS = ("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16m")
+
 
 def last_n_mean(
     sides: DataFrame, columns: Sequence[str] = SQUAD_FEATURES, count: int = SQUAD_MATCHES
@@ -131,22 +135,31 @@ def _team_seasons(sides: DataFrame, cutoffs: Sequence[int], order: str) -> DataF
 
 
 def _numbered(sides: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Number each group's matches from both ends, and add their count and their points."""
-    group = Window.partitionBy(*keys)
-    forward = group.orderBy(*match_order(order))
+    """Number each group's matches from both ends, and add their count and their points.
+
+    `from_end` counts back through the away matches and then the home matches. Either `order`
+    keeps the matches of each kind as stored, so it follows from running counts and one sort does.
+    """
+    forward = Window.partitionBy(*keys).orderBy(*match_order(order))
+    so_far = forward.rowsBetween(Window.unboundedPreceding, 0)
     whole = forward.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return sides.withColumns(
+    counted = sides.withColumns(
         {
             "match_no": F.row_number().over(forward),
             "played": F.count("*").over(whole),
             "won": F.sum("points").over(whole),
-            "from_end": F.row_number().over(group.orderBy("is_home", F.desc("position"))),
+            "_homes": F.sum("is_home").over(whole),
+            "_home_no": F.sum("is_home").over(so_far),
         }
     )
+    home_first = F.expr("if(is_home = 1, _home_no, _homes + match_no - _home_no)")
+    numbered = counted.withColumn("from_end", F.col("played") - home_first + 1)
+    return numbered.drop("_homes", "_home_no")
 
 
 def _with_rating_and_finish(teams: DataFrame) -> DataFrame:
-    ranked = with_prior_rank(season_rank(teams))
+    with preferring(teams.sparkSession, *_SMALL_TASKS):
+        ranked = with_prior_rank(season_rank(teams))
     added = {"elo_start": rank_rating(F.col("prior_rank")), "target": finish_class(F.col("rank"))}
     return ranked.withColumns(added).drop("prior_rank")
 
