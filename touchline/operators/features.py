@@ -122,8 +122,10 @@ def _team_seasons(sides: DataFrame, cutoffs: Sequence[int], order: str) -> DataF
         values = [*sums, F.avg(F.when(number <= cutoff, xg_difference()))]
         return [value.alias(f"{name}_at_{cutoff}") for name, value in zip(FORM_FEATURES, values)]
 
+    # The order of summing decides the last digit of a mean, and with it ties in a model's splits.
     return (
         _numbered(telling.withColumns(totals), TEAM_SEASON, order)
+        .sortWithinPartitions(*TEAM_SEASON, "from_end")
         .groupBy(*TEAM_SEASON)
         .agg(
             *(F.avg(F.when(is_last, F.col(name))).alias(name) for name in SQUAD_FEATURES),
