@@ -1,5 +1,7 @@
 """The forest that is kept as a table."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -9,7 +11,7 @@ from tests.helpers import records, stated_result
 from touchline.models import rank, regression_trees, table_forest
 from touchline.models.table_forest import TableForest, fit_table_forest
 from touchline.plans import rank_model
-from touchline.runtime import TASK_ROWS
+from touchline.runtime import TASK_ROWS, heap_bytes
 
 
 @pytest.fixture(scope="module")
@@ -88,3 +90,15 @@ def test_a_saved_table_forest_replaces_an_earlier_model(spark, tiny_data, tmp_pa
     assert len(rows) == stated_result("team_home_profile", tiny_data).num_rows
     ranks = [row["rank_home"] for row in rows]
     assert all(min(ranks) <= r["fitted_rank"] == r["predicted_rank"] <= max(ranks) for r in rows)
+
+
+def test_a_heap_must_hold_the_forests_of_all_running_tasks(spark, monkeypatch):
+    monkeypatch.setattr(rank, "heap_bytes", lambda _: 2**30)
+    assert rank._fits_mllib(spark, 1_000, rank.Bagging())
+    assert not rank._fits_mllib(spark, 5_000, rank.Bagging())
+
+
+def test_a_forest_must_also_fit_the_executors(spark):
+    cluster = Mock(_jvm=spark._jvm)
+    cluster._jsc.sc.return_value = Mock(isLocal=lambda: False, executorMemory=lambda: 512)
+    assert heap_bytes(cluster) == 512 * 2**20 < heap_bytes(spark)

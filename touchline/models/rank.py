@@ -26,6 +26,8 @@ _MIN_TASKS = 8
 
 # The memory that a node takes while MLlib grows, converts and ships a forest.
 _NODE_BYTES = 600
+# Each running task unpacks a forest of its own, and a loaded model may lie beside the fitted one.
+_FORESTS_PER_HEAP = 8
 # MLlib ships the growing trees anew for each group of nodes, so more than this is slow on any heap.
 _MAX_MLLIB_BYTES = 512 * 2**20
 
@@ -95,7 +97,7 @@ def load_model(path: str) -> PipelineModel:
 def _fits_mllib(spark: SparkSession, rows: int, settings: Bagging) -> bool:
     """Deep trees grow with the data: each has up to a leaf for the 63% of rows that it draws."""
     nodes = 2 * settings.trees * min(2**settings.depth, math.ceil(0.632 * rows))
-    return nodes * _NODE_BYTES <= min(heap_bytes(spark) // 2, _MAX_MLLIB_BYTES)
+    return nodes * _NODE_BYTES <= min(heap_bytes(spark) // _FORESTS_PER_HEAP, _MAX_MLLIB_BYTES)
 
 
 def _finite(df: DataFrame) -> DataFrame:

@@ -51,8 +51,10 @@ def chunk_rows(spark: SparkSession) -> int:
 
 
 def heap_bytes(spark: SparkSession) -> int:
-    """The heap of the JVM that holds fitted models."""
-    return spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    """The smallest heap that a fitted model must fit into: the session's own or an executor's."""
+    own = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    context = spark._jsc.sc()
+    return own if context.isLocal() else min(own, context.executorMemory() * 2**20)
 
 
 def task_rows(spark: SparkSession) -> int:
