@@ -42,6 +42,13 @@ def full_uri(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toUri().toASCIIString()
 
 
+def mounted_path(spark: SparkSession, location: str) -> str | None:
+    """The absolute path of a location on a local or mounted disk; None in any other store."""
+    file_system, path = _locate(spark, location)
+    uri = file_system.makeQualified(path).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a write to the folder has run to its end."""
     file_system, path = _locate(spark, f"{folder}/_SUCCESS")

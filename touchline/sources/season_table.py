@@ -10,6 +10,7 @@ from pyspark.sql.types import IntegralType
 from touchline.domain import LEAGUE_SEASON
 from touchline.operators.skew import chunk_of, lookup_table
 from touchline.runtime import chunk_rows, preferring, shuffle_tasks
+from touchline.sources import mounted
 from touchline.sources.files import first_visible, is_present, publish_own_folder, remove_own_folder
 from touchline.sources.schemas import ROW_ORDER
 from touchline.sources.tables import (
@@ -74,7 +75,11 @@ class SeasonTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files, creating the table if needed. Nothing is de-duplicated."""
-        self._writer(self._checked(rows)).mode("append").parquet(self.path)
+        rows = self._checked(rows)
+        if is_present(self.spark, self.path):
+            self._writer(rows).mode("append").parquet(self.path)
+        else:
+            self._create(rows)
 
     def replace(self, rows: DataFrame, seasons: DataFrame | None = None) -> None:
         """Replace the league-seasons that occur in `rows` or `seasons` and change no other.
@@ -90,17 +95,21 @@ class SeasonTable:
             rows = rows.unionByName(
                 vacated.withColumn(VACATED, F.lit(True)), allowMissingColumns=True
             )
-        writer = self._writer(rows)
         if is_present(self.spark, self.path):
+            writer = self._writer(rows)
             writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
         else:
-            self._create(writer)
+            self._create(rows)
 
-    def _create(self, writer: DataFrameWriter) -> None:
+    def _create(self, rows: DataFrame) -> None:
         """Swap a new table in whole; Spark would move its folders one after the other."""
         staged = f"{self.path.rpartition('/')[0]}/.{self.name}-{uuid.uuid4().hex}"
         try:
-            writer.parquet(staged)
+            if mounted.can_write(self.spark, staged):
+                ordered = _in_folders(rows, LEAGUE_SEASON, ROW_ORDER[self.name])
+                mounted.write_folders(ordered, list(FOLDER_COLUMNS.values()), staged)
+            else:
+                self._writer(rows).parquet(staged)
             publish_own_folder(self.spark, staged, self.path)
         finally:
             remove_own_folder(self.spark, staged)
@@ -141,7 +150,12 @@ def _folder_columns(keys: Sequence[str]) -> dict[str, Column]:
 
 
 def _folder_writer(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrameWriter:
-    """A writer that gives a small folder one file and spreads a large one over many tasks.
+    writer = _in_folders(rows, keys, order).write.options(**_WRITE_OPTIONS)
+    return writer.partitionBy(*(FOLDER_COLUMNS[key] for key in keys))
+
+
+def _in_folders(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Lay rows out so that a small folder gets one file and a large one is spread over many tasks.
 
     Where the order starts with an integer, its chunks do the spreading. Rebalancing goes by bytes
     alone, and so would leave many tiny folders, which are slow to create, to a single task. The
@@ -152,8 +166,7 @@ def _folder_writer(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
         spread = _in_chunks(rows, keys[0], order)
     else:
         spread = rows.hint("rebalance", *keys)
-    ordered = spread.withColumns(folders).sortWithinPartitions(*folders, *order)
-    return ordered.write.options(**_WRITE_OPTIONS).partitionBy(*folders)
+    return spread.withColumns(folders).sortWithinPartitions(*folders, *order)
 
 
 def _in_chunks(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
