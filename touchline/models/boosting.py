@@ -6,7 +6,7 @@ labelled rows to a task, which fits every tree to the residuals of all earlier o
 is `Boosting.max_rows`. Features are built, and predictions made, for all rows and in many tasks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -111,10 +111,14 @@ def fit_boosted_trees(
     highest_draw = F.lit([2**63 * enough / size for size in sizes.values()])[number]
     sampled = rows.where(F.col("draw") <= highest_draw).withColumn("number", number)
 
-    def fit(examples: pa.Table) -> pa.Table:
-        forest = _boost(*_binned_sample(examples, settings), settings)
+    # Spark would hold on to a whole table; batches are freed once their rows are binned.
+    def fit(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        sample = _binned_sample(pa.Table.from_batches(batches), settings)
+        forest = _boost(*sample, settings)
         arrays = {name: [array.ravel()] for name, array in forest._asdict().items()}
-        return pa.table({"number": examples["number"].take([0]), **arrays})
+        yield pa.RecordBatch.from_pydict({"number": pa.array(key), **arrays})
 
     # A model's rows are few bytes but much work, so each gets a task that is never merged by size.
     dealt = sampled.drop("model").repartitionById(len(sizes), "number").groupBy("number")
