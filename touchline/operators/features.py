@@ -18,7 +18,7 @@ from touchline.operators.team_matches import (
     up_to_cutoffs,
     xg_difference,
 )
-from touchline.runtime import preferring
+from touchline.runtime import preferring, shuffle_tasks
 
 SQUAD_FEATURES = ["market_value_mil", "avg_age"]
 SQUAD_MATCHES = 3
@@ -41,6 +41,9 @@ PROFILE_INPUTS = [*PROFILE_MEANS, "goal_difference_home", "points_home", "rank_h
 
 # Sorted team-matches take many times their shuffled size, so their tasks are kept small.
 _SMALL_TASKS = ("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16m")
+# Spark merges small partitions but never splits one for a sort, so the shuffle has to start wide.
+_FIRST_WIDTH = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_LEAST_WIDTH = 200
 
 
 def last_n_mean(
@@ -160,7 +163,9 @@ def _numbered(sides: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
 
 
 def _with_rating_and_finish(teams: DataFrame) -> DataFrame:
-    with preferring(teams.sparkSession, *_SMALL_TASKS):
+    spark = teams.sparkSession
+    width = max(shuffle_tasks(spark), _LEAST_WIDTH)
+    with preferring(spark, *_SMALL_TASKS), preferring(spark, _FIRST_WIDTH, width):
         ranked = with_prior_rank(season_rank(teams))
     added = {"elo_start": rank_rating(F.col("prior_rank")), "target": finish_class(F.col("rank"))}
     return ranked.withColumns(added).drop("prior_rank")
