@@ -13,6 +13,7 @@ from touchline.runtime import SHUFFLE_PARTITIONS
     "name",
     [
         "finish_feature_matrix",
+        "forecast_calibration",
     ],
 )
 def test_team_matches_are_shuffled_wide_and_merged(spark, tiny_data, configure, monkeypatch, name):
