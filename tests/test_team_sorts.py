@@ -14,6 +14,7 @@ from touchline.runtime import SHUFFLE_PARTITIONS
     [
         "finish_feature_matrix",
         "forecast_calibration",
+        "preseason_classification_report",
     ],
 )
 def test_team_matches_are_shuffled_wide_and_merged(spark, tiny_data, configure, monkeypatch, name):
