@@ -16,6 +16,7 @@ from touchline.runtime import SHUFFLE_PARTITIONS
         "forecast_calibration",
         "preseason_classification_report",
         "preseason_finish_forecast",
+        "preseason_training_table",
     ],
 )
 def test_team_matches_are_shuffled_wide_and_merged(spark, tiny_data, configure, monkeypatch, name):
