@@ -1,5 +1,6 @@
 """Stored tables: what a job may rewrite, and what a second run or a stop does."""
 
+import re
 from collections import defaultdict
 from pathlib import Path
 
@@ -15,7 +16,7 @@ from tests.helpers import (
     stated_result,
     write_input,
 )
-from touchline.operators import archive
+from touchline.operators import archive, match_table
 from touchline.operators.cleaning import harmonize_columns, percent_lines
 from touchline.plans import cleaning, inputs, maintenance, merging, resumable_load, tables
 from touchline.runtime import shared_folder
@@ -157,6 +158,28 @@ def test_refresh_rewrites_only_changed_seasons(spark, tmp_path):
     assert files_of(out_dir, "a").isdisjoint(before["a"])
 
 
+def test_one_join_finds_corrected_and_new_matches(spark, tmp_path, monkeypatch):
+    stored = [match("a", 1, "x"), match("a", 2, "x", 3), match("a", 3, "y", None)]
+    stored.append(match("a", 4, None))
+    listed = [listing("a", 1, "x", 3), listing("a", 2, "y", 0), listing("a", 3, "z", 2)]
+    folder = write_input(tmp_path, match_stats=stored, result_rows=listed * 2)
+    frame, plans = type(spark.range(0)), []
+    checkpoint = frame.checkpoint
+
+    def watched(df):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return checkpoint(df)
+
+    monkeypatch.setattr(frame, "checkpoint", watched)
+    given = (read_table(spark, folder, name) for name in ("match_stats", "result_rows"))
+    changes, merged = match_table.merge_scores(*given)
+    actions = sorted(changes.select("id", "action").collect())
+    assert actions == [(1, "updated"), (3, "updated"), (5, "inserted")]
+    scores = sorted(merged.select("id", "home_score").collect())
+    assert scores == [(1, 3), (2, 3), (3, 0), (4, 1), (5, 2)]
+    assert len(re.findall("Join .*match_id", "".join(plans))) == 1
+
+
 def test_a_late_older_squad_fetch_replaces_nothing(spark, tmp_path):
     def deliver(fetch_id, league, age):
         money = {"market_value_avg": "-", "market_value_total": "-"}

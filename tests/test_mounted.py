@@ -1,4 +1,4 @@
-"""New tables on a mounted disk are written by the tasks, through Arrow."""
+"""New tables on a mounted disk are written, and whole ones read, by the tasks through Arrow."""
 
 from collections import Counter
 
@@ -6,8 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.helpers import assert_as_stated, data_files
+from tests.helpers import assert_as_stated, assert_same_rows, data_files, records
 from touchline.plans import maintenance
+from touchline.runtime import CHUNK_ROWS
 from touchline.sources import mounted
 from touchline.sources.schemas import ROW_ORDER
 from touchline.sources.season_table import SeasonTable
@@ -43,6 +44,46 @@ def test_both_writers_fill_the_same_folders(spark, rough_data, tmp_path, configu
     assert by_arrow[0] and by_arrow == stored(tmp_path / "by spark")
 
 
+def test_both_readers_give_the_same_rows(spark, rough_data, tmp_path):
+    matches = read_table(spark, rough_data, "match_stats")
+    table = SeasonTable(spark, f"file://{tmp_path}/a store", "match_stats")
+    table.append(matches)
+    table.append(matches.where("id % 2 = 0"))
+    table.replace(matches.limit(0), seasons=matches.where("league = 'Open'"))
+    # Made-up leftovers of stopped writes, which are not data.
+    for name in (".attempt-1", "_temporary/part-0"):
+        leftover = min(data_files(tmp_path)).parent / name
+        leftover.parent.mkdir(exist_ok=True)
+        leftover.write_bytes(b"not parquet")
+
+    by_arrow, by_spark = table.read(), table.read(around=matches)
+    assert by_spark.inputFiles() and not by_arrow.inputFiles()
+    assert by_arrow.schema == by_spark.schema
+    table.append(matches)
+    assert_same_rows(records(by_arrow), records(by_spark))
+
+
+def test_a_large_folder_is_read_whole_by_several_tasks(spark, tmp_path, configure):
+    configure({CHUNK_ROWS: 5000})
+    points = spark.range(30_000).selectExpr(
+        *("'a' as league", "'2024/25' as season", "string(id) as team"),
+        *("id as points_total", "int(id) as rank"),
+    )
+    table = SeasonTable(spark, str(tmp_path), "season_points")
+    table.append(points)
+    assert sorted(table.read().collect()) == sorted(points.collect())
+    assert table.read().selectExpr("spark_partition_id()").distinct().count() > 1
+
+
+def test_other_stores_are_read_whole_by_spark(spark, rough_data, tmp_path, monkeypatch):
+    matches = read_table(spark, rough_data, "match_stats")
+    table = SeasonTable(spark, str(tmp_path), "match_stats")
+    table.append(matches)
+    monkeypatch.setattr("touchline.sources.season_table.mounted_path", lambda *_: None)
+    assert table.read().inputFiles()
+    assert_same_rows(records(table.read()), records(matches))
+
+
 def test_a_repeated_task_doubles_no_row(spark, tmp_path, monkeypatch):
     rows = spark.range(50).selectExpr("id", "string(id % 5) as part").repartition(3, "part")
     collect = type(rows).collect

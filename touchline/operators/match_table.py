@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from touchline.domain import FETCH_ORDER, LEAGUE_SEASON, MATCH_KEY
 from touchline.operators.ordering import rank_rows
 from touchline.operators.results import SCORES, TEAMS, valid_results
-from touchline.operators.skew import chunk_of, latest, spread_join
+from touchline.operators.skew import chunk_of, latest, lookup_table, spread_join
 from touchline.runtime import materialize
 
 _LISTING_KEY = [*LEAGUE_SEASON, "match_id"]
@@ -40,7 +40,9 @@ def merge_scores(stored: DataFrame, results: DataFrame) -> ScoreMerge:
     listed = materialize(latest(listed, _LISTING_KEY))
     concerned = materialize(_in_seasons_of(stored, listed))
     changes = materialize(_score_changes(concerned, listed))
-    kept = _in_seasons_of(concerned, changes).join(changes.select(*MATCH_KEY), MATCH_KEY, "anti")
+    # Inserted rows have new ids, so only the updated ones take the place of a stored row.
+    replaced = lookup_table(changes.where(F.col("action") == "updated").select(*MATCH_KEY))
+    kept = _in_seasons_of(concerned, changes).join(replaced, MATCH_KEY, "anti")
     return ScoreMerge(changes, kept.unionByName(changes.drop("action")))
 
 
@@ -67,16 +69,21 @@ def _in_seasons_of(matches: DataFrame, others: DataFrame) -> DataFrame:
 
 
 def _score_changes(stored: DataFrame, listed: DataFrame) -> DataFrame:
-    scores = listed.select(*_LISTING_KEY, F.struct(*SCORES).alias("_listed"))
+    """One join finds the corrected and the new matches, and only these go any further."""
+    cells = F.struct(*FETCH_ORDER, *TEAMS, *SCORES).alias("_listed")
+    scores = {score: F.col(f"_listed.{score}") for score in SCORES}
+    differing = materialize(
+        listed.select(*_LISTING_KEY, cells)
+        .join(stored.withColumn("_stored", F.lit(True)), _LISTING_KEY, "left")
+        .where(~F.struct(*SCORES).eqNullSafe(F.struct(*scores.values())))
+    )
     updated = (
-        stored.join(scores, _LISTING_KEY)
-        .where(~F.struct(*SCORES).eqNullSafe(F.col("_listed")))
-        .withColumns({score: F.col(f"_listed.{score}") for score in SCORES})
+        differing.where(F.isnotnull("_stored"))
+        .withColumns(scores)
         .select(*stored.columns, F.lit("updated").alias("action"))
     )
 
-    known = stored.select(*_LISTING_KEY).where(F.isnotnull("match_id")).distinct()
-    unknown = listed.join(known, _LISTING_KEY, "anti")
+    unknown = differing.where(F.isnull("_stored")).select(*_LISTING_KEY, "_listed.*")
     numbered = rank_rows(unknown, LEAGUE_SEASON, FETCH_ORDER, "id").drop(*FETCH_ORDER)
     inserted = continue_ids(numbered, stored).withColumn("action", F.lit("inserted"))
     return updated.unionByName(inserted, allowMissingColumns=True)

@@ -14,7 +14,7 @@ from touchline.operators.skew import chunk_of, newer_fetches, season_snapshot, s
 from touchline.operators.team_matches import team_matches
 from touchline.plans import inputs
 from touchline.plans.resumable_load import ResumableLoad
-from touchline.runtime import materialize, output_folder
+from touchline.runtime import materialize, output_folder, side_by_side
 from touchline.sources.season_table import SeasonTable
 from touchline.sources.tables import read_table, write_table
 
@@ -71,13 +71,17 @@ def refresh_changed_seasons(
         return league_tables.season_rank(points)
 
     stored = read_table(spark, data_dir, "match_stats")
+    stored = stored.select(*MATCH_KEY, "match_id", *results.TEAMS, *results.SCORES)
     table = SeasonTable(spark, output_folder(spark, out_dir), "season_points")
-    if not table.exists():
-        table.append(points_table(stored))
 
-    stored = stored.select(*MATCH_KEY, "match_id", *results.TEAMS, *results.SCORES)
-    listed = read_table(spark, data_dir, "result_rows")
-    changes, changed_seasons = match_table.merge_scores(stored, listed)
+    def build() -> None:
+        if not table.exists():
+            table.append(points_table(stored))
+
+    def merge() -> match_table.ScoreMerge:
+        return match_table.merge_scores(stored, read_table(spark, data_dir, "result_rows"))
+
+    _, (changes, changed_seasons) = side_by_side(spark, build, merge)
     table.replace(points_table(changed_seasons))
 
     current = table.read()

@@ -1,11 +1,14 @@
-"""Writing very many small Parquet folders to a local or mounted disk.
+"""Writing and reading very many small Parquet folders on a local or mounted disk.
 
 Without its native library Hadoop starts a process for every file and folder that it creates
-there, which takes far longer than writing a league-season. Here the tasks write through Arrow.
+there, which takes far longer than writing a league-season. Spark's reader likewise spends most of
+its time on opening such files. Here the tasks use Arrow instead.
 """
 
 import itertools
+import os
 import uuid
+import zlib
 from collections.abc import Iterator, Sequence
 from operator import itemgetter
 from pathlib import Path
@@ -15,11 +18,15 @@ import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from touchline.runtime import materialize, shuffle_tasks
 from touchline.sources.files import mark, mounted_path
 
 _CODEC = "spark.sql.parquet.compression.codec"
 _FOLDER = "_folder"
+_BATCH_ROWS = 4096
 
 
 def can_write(spark: SparkSession, location: str) -> bool:
@@ -60,6 +67,55 @@ def write_folders(rows: DataFrame, folders: Sequence[str], location: str) -> Non
     mark(spark, f"{location}/_SUCCESS")
 
 
+def read_folders(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """The rows of all files that now lie below the path `root`, with page checksums verified.
+
+    Files are dealt to the tasks one by one, so a large folder is shared among them.
+    """
+    wanted = to_arrow_schema(schema)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, rows = [], 0
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            with pq.ParquetFile(path, page_checksum_verification=True) as file:
+                for piece in file.iter_batches(_BATCH_ROWS, use_threads=False):
+                    held.append(pa.table(piece))
+                    rows += piece.num_rows
+                    if rows >= _BATCH_ROWS:
+                        yield from _joined(held, wanted)
+                        held, rows = [], 0
+        yield from _joined(held, wanted)
+
+    tasks = max(shuffle_tasks(spark), spark.sparkContext.defaultParallelism)
+    return materialize(_list_files(spark, root).repartition(tasks)).mapInArrow(read, schema)
+
+
+def _list_files(spark: SparkSession, root: str) -> DataFrame:
+    """The `path` of each file below `root`. Every task looks into its share of the folders."""
+    shares = spark.sparkContext.defaultParallelism
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = {share for batch in batches for share in batch["id"].to_pylist()}
+        entries = (e for e in os.scandir(root) if zlib.crc32(os.fsencode(e.name)) % shares in own)
+        paths = _visible_files(entries)
+        while some := list(itertools.islice(paths, _BATCH_ROWS)):
+            yield pa.RecordBatch.from_pydict({"path": some})
+
+    return spark.range(0, shares, 1, shares).mapInArrow(find, "path string")
+
+
+def _visible_files(entries: Iterator[os.DirEntry]) -> Iterator[str]:
+    for entry in entries:
+        if not entry.name.startswith(("_", ".")):
+            yield from _visible_files(os.scandir(entry)) if entry.is_dir() else [entry.path]
+
+
+def _joined(pieces: list[pa.Table], schema: pa.Schema) -> list[pa.RecordBatch]:
+    """Small tables as one batch of `schema`; a column that one of them lacks is null."""
+    whole = pa.concat_tables([schema.empty_table(), *pieces], promote_options="default")
+    return whole.select(schema.names).combine_chunks().to_batches()
+
+
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
     """Each batch cut where the folder changes, with that folder."""
     for batch in batches:

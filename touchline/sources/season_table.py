@@ -11,7 +11,14 @@ from touchline.domain import LEAGUE_SEASON
 from touchline.operators.skew import chunk_of, lookup_table
 from touchline.runtime import chunk_rows, preferring, shuffle_tasks
 from touchline.sources import mounted
-from touchline.sources.files import first_visible, is_present, publish_own_folder, remove_own_folder
+from touchline.sources.files import (
+    first_visible,
+    is_folder,
+    is_present,
+    mounted_path,
+    publish_own_folder,
+    remove_own_folder,
+)
 from touchline.sources.schemas import ROW_ORDER
 from touchline.sources.tables import (
     FOLDER_COLUMNS,
@@ -54,14 +61,22 @@ class SeasonTable:
         A join on the folder names narrows the scan, so Spark opens no other folder's files.
         Left alone, Spark would start a task to list each league and one to scan every few files,
         each with shuffle blocks of its own. Here their number follows the shuffle width instead.
+        A whole table on a mounted disk is read through Arrow, which opens small files faster.
         """
         if not self.exists():
             return empty_table(self.spark, self.schema)
         schema = declared_schema(self.name).add(VACATED, "boolean")
-        for name in FOLDER_COLUMNS.values():
-            schema.add(name, "string")
+        root = mounted_path(self.spark, self.path)
+        if around is None and root and is_folder(self.spark, self.path):
+            rows = mounted.read_folders(self.spark, root, schema)
+            return rows.where(~F.col(VACATED)).drop(VACATED)
+        if around is not None:
+            for name in FOLDER_COLUMNS.values():
+                schema.add(name, "string")
         tasks = max(shuffle_tasks(self.spark), 4 * self.spark.sparkContext.defaultParallelism)
         reader = self.spark.read.schema(schema).option(_VERIFY_PAGES, True)
+        # Spark parses folder names one after the other, and only a narrowed scan needs them.
+        reader = reader.option("recursiveFileLookup", around is None)
         with preferring(self.spark, _LISTING_TASKS, tasks):
             rows = reader.parquet(self.path).where(~F.col(VACATED))
         if around is not None:
