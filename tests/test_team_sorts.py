@@ -1,11 +1,14 @@
 """The tasks that sort team-matches follow the size of the data, however narrow the session is."""
 
+import math
 import re
 
 import pytest
 
+from tests.helpers import assert_same_rows, read_input, records
 from touchline.catalog import jobs
-from touchline.operators import ordering
+from touchline.operators import features, ordering
+from touchline.plans import inputs
 from touchline.runtime import SHUFFLE_PARTITIONS
 
 
@@ -34,3 +37,37 @@ def test_team_matches_are_shuffled_wide_and_merged(spark, tiny_data, configure,
     assert jobs()[name](spark, tiny_data).collect()
     assert re.findall(r"hashpartitioning\(league.*team.*, (\d+)\)", plans[0]) == ["200", "200"]
     assert spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "preseason_training_table",
+    ],
+)
+def test_sort_tasks_follow_the_row_count(spark, tiny_data, configure, monkeypatch, name):
+    store, widths = ordering.store_and_measure, []
+
+    def watched(df):
+        stored, is_small = store(df)
+        widths.append(stored.rdd.getNumPartitions())
+        return stored, is_small
+
+    configure({SHUFFLE_PARTITIONS: 2, "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1g"})
+    monkeypatch.setattr(ordering, "store_and_measure", watched)
+    in_one_task = records(jobs()[name](spark, tiny_data))
+    sides = 2 * len(read_input(tiny_data, "merged_matches"))
+    per_task = sides // (spark.sparkContext.defaultParallelism + 3)
+    configure({"spark.touchline.sortRows": per_task})
+    assert_same_rows(records(jobs()[name](spark, tiny_data)), in_one_task)
+    assert widths == [1, math.ceil(sides / per_task)]
+
+
+def test_team_matches_are_counted_if_their_number_is_not_given(spark, rough_data, configure):
+    sides = inputs.archive_sides(spark, rough_data)
+    in_one_task = records(features.inseason_features(sides))
+    per_task = sides.count() // (spark.sparkContext.defaultParallelism + 3)
+    configure({"spark.touchline.sortRows": per_task})
+    spread = features.inseason_features(sides)
+    assert spread.rdd.getNumPartitions() == math.ceil(sides.count() / per_task)
+    assert_same_rows(records(spread), in_one_task)

@@ -9,7 +9,7 @@ from touchline.domain import CUTOFFS, TEAM_SEASON
 from touchline.functions.football import finish_class, rank_rating
 from touchline.operators.cleaning import drop_incomplete
 from touchline.operators.league_tables import season_rank, with_prior_rank
-from touchline.operators.ordering import first_rows
+from touchline.operators.ordering import first_rows, spread_for_sort
 from touchline.operators.skew import chunk_of
 from touchline.operators.team_matches import (
     HOME_FIRST,
@@ -39,7 +39,7 @@ PROFILE_MEANS = [
 ]
 PROFILE_INPUTS = [*PROFILE_MEANS, "goal_difference_home", "points_home", "rank_home"]
 
-# Sorted team-matches take many times their shuffled size, so their tasks are kept small.
+# Sorted rows take many times their shuffled size, so the tasks that Spark sizes are kept small.
 _SMALL_TASKS = ("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16m")
 # Spark merges small partitions but never splits one for a sort, so the shuffle has to start wide.
 _FIRST_WIDTH = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
@@ -83,31 +83,37 @@ def cutoff_form(
     )
 
 
-def preseason_features(sides: DataFrame) -> DataFrame:
+def preseason_features(sides: DataFrame, rows: int | None = None) -> DataFrame:
     """One row per team-season: squad value and age, last season's rating, and how it ended.
 
-    `elo_start` is null for a team that was not in the league the season before.
+    `elo_start` is null for a team that was not in the league the season before. `rows` is the
+    rough number of `sides`, which sizes the tasks and changes no result. It is counted if left out.
     """
-    return _with_rating_and_finish(_team_seasons(sides, [], HOME_FIRST))
+    rows = sides.count() if rows is None else rows
+    return _with_rating_and_finish(_team_seasons(sides, [], HOME_FIRST, rows), rows)
 
 
 def inseason_features(
-    sides: DataFrame, cutoffs: Sequence[int] = CUTOFFS, order: str = HOME_FIRST
+    sides: DataFrame,
+    cutoffs: Sequence[int] = CUTOFFS,
+    order: str = HOME_FIRST,
+    rows: int | None = None,
 ) -> DataFrame:
     """One row per team-season and cutoff: its `cutoff_form` and its `preseason_features`."""
     cutoffs = sorted(set(cutoffs))
+    rows = sides.count() if rows is None else rows
 
     def line(cutoff: int) -> Column:
         values = (F.col(f"{name}_at_{cutoff}").alias(name) for name in FORM_FEATURES)
         return F.struct(F.lit(cutoff).alias("cutoff"), *values)
 
-    teams = _with_rating_and_finish(_team_seasons(sides, cutoffs, order))
+    teams = _with_rating_and_finish(_team_seasons(sides, cutoffs, order, rows), rows)
     outcome = ("matches", "points_total", "rank", "target")
     lines = F.inline(F.array(*map(line, cutoffs)))
     return teams.select(*TEAM_SEASON, lines, *PRESEASON_FEATURES, *outcome)
 
 
-def _team_seasons(sides: DataFrame, cutoffs: Sequence[int], order: str) -> DataFrame:
+def _team_seasons(sides: DataFrame, cutoffs: Sequence[int], order: str, rows: int) -> DataFrame:
     """Each team-season's squad means, its totals, and its form in columns for every cutoff.
 
     They come from a single pass over `sides`. Each chunk of a team's matches is first cut down to
@@ -115,9 +121,11 @@ def _team_seasons(sides: DataFrame, cutoffs: Sequence[int], order: str) -> DataF
     """
     number, is_last = F.col("match_no"), F.col("from_end") <= SQUAD_MATCHES
     chunked = sides.withColumn("chunk", chunk_of(sides, "position"))
-    chunks = _numbered(chunked, [*TEAM_SEASON, "chunk"], order)
+    chunk_keys = [*TEAM_SEASON, "chunk"]
+    chunks = _numbered(spread_for_sort(chunked, chunk_keys, rows), chunk_keys, order)
     telling = chunks.where((number <= max([1, *cutoffs])) | is_last)
     totals = {f"chunk_{name}": F.when(number == 1, F.col(name)) for name in ("played", "won")}
+    gathered = spread_for_sort(telling.withColumns(totals), TEAM_SEASON, rows)
 
     def form(cutoff: int) -> list[Column]:
         age = F.least(F.lit(cutoff), "played") - number
@@ -127,7 +135,7 @@ def _team_seasons(sides: DataFrame, cutoffs: Sequence[int], order: str) -> DataF
 
     # The order of summing decides the last digit of a mean, and with it ties in a model's splits.
     return (
-        _numbered(telling.withColumns(totals), TEAM_SEASON, order)
+        _numbered(gathered, TEAM_SEASON, order)
         .sortWithinPartitions(*TEAM_SEASON, "from_end")
         .groupBy(*TEAM_SEASON)
         .agg(
@@ -162,11 +170,12 @@ def _numbered(sides: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     return numbered.drop("_homes", "_home_no")
 
 
-def _with_rating_and_finish(teams: DataFrame) -> DataFrame:
+def _with_rating_and_finish(teams: DataFrame, rows: int) -> DataFrame:
     spark = teams.sparkSession
     width = max(shuffle_tasks(spark), _LEAST_WIDTH)
     with preferring(spark, *_SMALL_TASKS), preferring(spark, _FIRST_WIDTH, width):
-        ranked = with_prior_rank(season_rank(teams))
+        ranked = season_rank(teams)
+    ranked = with_prior_rank(spread_for_sort(ranked, ["league", "team"], rows))
     added = {"elo_start": rank_rating(F.col("prior_rank")), "target": finish_class(F.col("rank"))}
     return ranked.withColumns(added).drop("prior_rank")
 

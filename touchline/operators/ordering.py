@@ -7,6 +7,7 @@ and a window over the chunk totals, a tiny table, tells it where to start.
 Group and order columns must not be null.
 """
 
+import math
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.operators.skew import chunk_of, store_and_measure
-from touchline.runtime import chunk_rows, materialize
+from touchline.runtime import chunk_rows, materialize, sort_rows
 
 _CHUNK = "_chunk"
 
@@ -91,6 +92,19 @@ def first_rows(
     return df.withColumn(name, number).where(F.col(name) <= count)
 
 
+def spread_for_sort(df: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
+    """Partition a table of up to `rows` rows for windows over `keys`, `sort_rows` to a task.
+
+    Spark never splits a partition for a sort, and merges them by compressed size, a small part of
+    what the sort holds. Here more rows make more tasks, however the session sizes its shuffles.
+    """
+    spark = df.sparkSession
+    tasks = math.ceil(rows / sort_rows(spark))
+    if tasks <= 1:
+        return df
+    return df.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)
+
+
 def ordered_head(df: DataFrame, order: Sequence[str], count: int) -> DataFrame:
     """The first `count` rows of a table in ascending `order`, with their `place` from 1."""
     row = F.struct(*order, *df.drop(*order).columns)

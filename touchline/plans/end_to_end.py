@@ -73,7 +73,8 @@ def _merge(spark: SparkSession, folder: str) -> None:
 
 
 def _forecast(spark: SparkSession, folder: str, seasons: Seasons, settings: Boosting) -> None:
-    examples = season_holdout(preseason_features(inputs.archive_sides(spark, folder)), seasons)
+    sides = inputs.archive_sides(spark, folder)
+    examples = season_holdout(preseason_features(sides, inputs.side_count(spark, folder)), seasons)
     forecast = finish.forecast_finish(examples, PRESEASON_FEATURES, settings=settings).select(
         *("league", "team", "matches", "points_total", "rank", "target", "prediction"),
         *finish.PROBABILITIES,

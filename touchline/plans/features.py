@@ -33,7 +33,8 @@ def xg_diff_mean(spark: SparkSession, data_dir: str, cutoffs: Sequence[int] = CU
 
 def preseason_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per team-season: squad value, age, last season's rating and the finish class."""
-    table = features.preseason_features(inputs.archive_sides(spark, data_dir))
+    sides = inputs.archive_sides(spark, data_dir)
+    table = features.preseason_features(sides, inputs.side_count(spark, data_dir))
     return table.select(*TEAM_SEASON, *PRESEASON_FEATURES, "target")
 
 
@@ -41,7 +42,8 @@ def inseason_training_table(
     spark: SparkSession, data_dir: str, cutoffs: Sequence[int] = CUTOFFS, order: str = HOME_FIRST
 ) -> DataFrame:
     """Per team-season and cutoff: form and xG so far, pre-season features and the finish class."""
-    table = features.inseason_features(inputs.archive_sides(spark, data_dir), cutoffs, order)
+    sides = inputs.archive_sides(spark, data_dir)
+    table = features.inseason_features(sides, cutoffs, order, inputs.side_count(spark, data_dir))
     return table.select(*TEAM_SEASON, "cutoff", *INSEASON_FEATURES, "target")
 
 

@@ -41,7 +41,8 @@ def preseason_finish_forecast(
     each league's ten likeliest top-five teams.
     """
     out_dir = output_folder(spark, out_dir)
-    table = preseason_features(inputs.archive_sides(spark, data_dir))
+    sides = inputs.archive_sides(spark, data_dir)
+    table = preseason_features(sides, inputs.side_count(spark, data_dir))
     examples = splits.season_holdout(table, seasons)
     scored = finish.forecast_finish(examples, PRESEASON_FEATURES, settings=settings)
     scored = scored.select(*TEAM_SEASON, "target", "prediction", *PROBABILITIES)
@@ -156,7 +157,7 @@ def running_season_forecast(
     """Forecast the running season from all finished ones, and write the forecast by league."""
     stored = read_table(spark, data_dir, "match_stats")
     matches = squads.join_squad_values(stored, inputs.current_squads(spark, data_dir))
-    table = preseason_features(team_matches(matches))
+    table = preseason_features(team_matches(matches), 2 * stored.count())
     examples = splits.season_holdout(table, seasons)
     forecast = finish.forecast_finish(examples, PRESEASON_FEATURES, settings=settings).select(
         "league", "team", "elo_start", "prediction", *PROBABILITIES

@@ -26,6 +26,11 @@ def archive_sides(spark: SparkSession, data_dir: str, named_only: bool = True) -
     return team_matches(in_season, "seq", named_only)
 
 
+def side_count(spark: SparkSession, data_dir: str) -> int:
+    """The most team-matches that the archive can give. Counting reads no column."""
+    return 2 * read_table(spark, data_dir, "merged_matches").count()
+
+
 def scraped_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each league-season's latest result list with its statistics, rejected rows included."""
     listed = season_snapshot(read_table(spark, data_dir, "result_rows"))

@@ -19,6 +19,7 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 BROADCAST_BYTES = "spark.touchline.broadcastBytes"
 CHUNK_ROWS = "spark.touchline.chunkRows"
 TASK_ROWS = "spark.touchline.taskRows"
+SORT_ROWS = "spark.touchline.sortRows"
 ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SETTING_LOCK = threading.Lock()
@@ -62,6 +63,11 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS, "250000"))
 
 
+def sort_rows(spark: SparkSession) -> int:
+    """The number of rows that a task gets, on average, from a shuffle that is sized for a sort."""
+    return int(spark.conf.get(SORT_ROWS, "400000"))
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """The width of shuffles that Spark can't adapt. Its default is too wide for one machine."""
     context = spark.sparkContext
