@@ -1,22 +1,28 @@
 """Multiclass gradient-boosted trees, with several models fitted side by side.
 
 MLlib's boosting is binary, has no L2 penalty, and runs a Spark job for every level of every
-tree: some 65,000 jobs for a backtest of six models with 600 trees. Here Spark gives each model's
-labelled rows to a task, which fits every tree to the residuals of all earlier ones. The one bound
-is `Boosting.max_rows`. Features are built, and predictions made, for all rows and in many tasks.
+tree: some 65,000 jobs for a backtest of six models with 600 trees. Here a small model's
+labelled rows go to a task, which fits every tree to the residuals of all earlier ones. Spark
+first reduces larger tables to counted `patterns`, and spreads those over many tasks if they are
+still too many for one. Each way learns from all rows and gives the same trees, but for rounding.
 """
 
-from collections.abc import Iterator, Sequence
+import math
+import sys
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from touchline.models.block_boosting import Block, BlockBooster, Tree
+from touchline.models.patterns import count_patterns, exact_thresholds, pack_blocks, unpack_block
 from touchline.models.trees import best_split, leaf_numbers, newton_step, quantile_bins, softmax
+from touchline.runtime import fit_patterns, materialize, task_rows
 
 # The models of one fit are collected and broadcast together, and may take this many bytes.
 _MAX_MODEL_BYTES = 256 * 2**20
@@ -28,7 +34,8 @@ class Boosting:
 
     `iterations` is the number of trees, `l2` the penalty on leaf values, and `bins` the number of
     ranges into which a feature is cut when splits are searched. A model learns from all of its
-    labelled rows up to `max_rows`, and beyond that from a sample of this size, drawn by `seed`.
+    labelled rows. For a quick trial, `max_rows` asks for a sample instead, which is drawn by `seed`
+    and fitted in one task.
     """
 
     iterations: int = 600
@@ -37,7 +44,7 @@ class Boosting:
     l2: float = 6.0
     seed: int = 42
     bins: int = 32
-    max_rows: int = 500_000
+    max_rows: int = sys.maxsize
 
     def __post_init__(self):
         if min(self.iterations, self.depth, self.l2, self.max_rows, self.bins - 1) <= 0:
@@ -90,8 +97,8 @@ def fit_boosted_trees(
 ) -> BoostedModels:
     """Fit a model for each value of `by`. A null feature counts as lower than every value.
 
-    `keys` identify a row and decide whether it is sampled, so equal data gives equal models
-    however it is partitioned. `train` is read twice; store it first if it is costly.
+    `keys` identify a row and decide its place in any sample, so equal data gives equal models
+    however it is partitioned. `train` is read up to three times; store it first if it is costly.
     """
     rows = train.select(
         *_inputs(features, by),
@@ -105,32 +112,85 @@ def fit_boosted_trees(
     if not sizes:
         return BoostedModels({}, features, by)
 
+    models, counts = list(sizes), list(sizes.values())
+    number = (F.array_position(F.lit(models), F.col("model")) - 1).cast("int")
+    numbered = rows.where(F.isnotnull("model")).withColumn("number", number).drop("model")
+    largest = max((size for model, size in sizes.items() if model is not None), default=0)
+    is_large = task_rows(train.sparkSession) < largest <= settings.max_rows
+    forests = (_fit_patterns if is_large else _fit_rows)(numbered, counts, settings)
+    return BoostedModels({models[place]: forest for place, forest in forests.items()}, features, by)
+
+
+def _fit_rows(rows: DataFrame, sizes: Sequence[int], settings: Boosting) -> dict[int, Forest]:
+    """Fit small or sampled models, each from its rows in one task."""
     # The sample is the rows of the lowest draws. Those that can't be among them are not shuffled.
-    number = (F.array_position(F.lit(list(sizes)), F.col("model")) - 1).cast("int")
     enough = settings.max_rows + 10 * settings.max_rows**0.5 + 20
-    highest_draw = F.lit([2**63 * enough / size for size in sizes.values()])[number]
-    sampled = rows.where(F.col("draw") <= highest_draw).withColumn("number", number)
+    highest_draw = F.lit([2**63 * enough / size for size in sizes])[F.col("number")]
 
     # Spark would hold on to a whole table; batches are freed once their rows are binned.
-    def fit(
+    def fit(_number: int, batches: Iterator[pa.RecordBatch]) -> Forest:
+        sample = _binned_sample(pa.Table.from_batches(batches), settings)
+        return _boost(*sample, settings)
+
+    return _fit_each(rows.where(F.col("draw") <= highest_draw), len(sizes), fit, settings)
+
+
+def _fit_patterns(rows: DataFrame, sizes: Sequence[int], settings: Boosting) -> dict[int, Forest]:
+    """Fit models of any size from the counted patterns of all their rows."""
+    spark = rows.sparkSession
+    thresholds = exact_thresholds(rows, len(sizes), settings.bins, sum(sizes))
+    patterns = materialize(count_patterns(rows, thresholds, sum(sizes)))
+    distinct = dict(patterns.groupBy("number").count().collect())
+    packed = pack_blocks(patterns, distinct)
+    booster = BlockBooster(
+        settings.iterations, settings.depth, settings.learning_rate, settings.l2, settings.bins
+    )
+
+    def block(row: Row | dict) -> Block:
+        return Block(*unpack_block(row["binned"], row["counts"], thresholds))
+
+    def forest(number: int, trees: Sequence[Tree]) -> Forest:
+        features, borders, leaves = map(np.array, zip(*trees))
+        return Forest(features, thresholds[number, features, borders], leaves)
+
+    def fit(number: int, batches: Iterator[pa.RecordBatch]) -> Forest:
+        blocks = {row["block"]: block(row) for batch in batches for row in batch.to_pylist()}
+        return forest(number, booster.in_task([blocks.pop(place) for place in sorted(blocks)]))
+
+    spread = [number for number, count in distinct.items() if count > fit_patterns(spark)]
+    forests = _fit_each(packed.where(~F.col("number").isin(spread)), len(sizes), fit, settings)
+    for number in spread:
+        own = pack_blocks(patterns.where(F.col("number") == number), {number: distinct[number]})
+        dealt = own.repartitionById(math.ceil(distinct[number] / task_rows(spark)), "block")
+        blocks = dealt.sortWithinPartitions("block").rdd.map(block)
+        forests[number] = forest(number, booster.across_tasks(blocks))
+    return forests
+
+
+def _fit_each(
+    rows: DataFrame,
+    models: int,
+    fit: Callable[[int, Iterator[pa.RecordBatch]], Forest],
+    settings: Boosting,
+) -> dict[int, Forest]:
+    """Run `fit` on the rows of each model's `number`, side by side."""
+
+    def fitted(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        sample = _binned_sample(pa.Table.from_batches(batches), settings)
-        forest = _boost(*sample, settings)
+        forest = fit(key[0].as_py(), batches)
         arrays = {name: [array.ravel()] for name, array in forest._asdict().items()}
         yield pa.RecordBatch.from_pydict({"number": pa.array(key), **arrays})
 
     # A model's rows are few bytes but much work, so each gets a task that is never merged by size.
-    dealt = sampled.drop("model").repartitionById(len(sizes), "number").groupBy("number")
+    dealt = rows.repartitionById(models, "number").groupBy("number")
     schema = "number int, features array<bigint>, thresholds array<double>, leaves array<double>"
     splits = (settings.iterations, settings.depth)
-    shapes = (splits, splits, (settings.iterations, classes, -1))
-    models = list(sizes)
-    forests = {
-        models[place]: Forest(*map(np.reshape, arrays, shapes))
-        for place, *arrays in dealt.applyInArrow(fit, schema).toArrow().to_pandas().to_numpy()
+    shapes = (splits, splits, (settings.iterations, -1, 2**settings.depth))
+    return {
+        number: Forest(*map(np.reshape, arrays, shapes))
+        for number, *arrays in dealt.applyInArrow(fitted, schema).toArrow().to_pandas().to_numpy()
     }
-    return BoostedModels(forests, features, by)
 
 
 def _binned_sample(examples: pa.Table, settings: Boosting) -> tuple[np.ndarray, ...]:

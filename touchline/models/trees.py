@@ -16,10 +16,10 @@ def softmax(scores: np.ndarray) -> np.ndarray:
 
 def leaf_numbers(x: np.ndarray, features: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
     """The leaf of one tree that each row falls into."""
-    leaf = np.zeros(x.shape[1], dtype=np.intp)
+    leaf = np.zeros(x.shape[1], dtype=np.min_scalar_type(2 ** len(features)))
     for feature, threshold in zip(features, thresholds):
         leaf += leaf + (x[feature] > threshold)
-    return leaf
+    return leaf.astype(np.intp)
 
 
 def newton_step(
@@ -40,23 +40,35 @@ def quantile_bins(x: np.ndarray, bins: int) -> tuple[np.ndarray, np.ndarray]:
 def best_split(
     binned: np.ndarray, bins: int, leaf: np.ndarray, errors: np.ndarray, l2: float
 ) -> tuple[int, int]:
-    """The feature and threshold number at which splitting all leaves explains most `errors`.
+    """The feature and threshold number at which splitting all leaves explains most `errors`."""
+    sums = histograms(binned, bins, leaf, int(leaf.max()) + 1, [None, *errors[:-1]])
+    return choose_split(sums, l2)
 
-    A row's errors sum to 0, so the last class needs no histogram of its own. Of splits that are
-    equally good but for rounding, the first wins.
-    """
-    leaves = int(leaf.max()) + 1
-    weights = [None, *errors[:-1]]
-    histograms = np.empty((len(weights), len(binned), bins * leaves))
+
+def histograms(
+    binned: np.ndarray, bins: int, leaf: np.ndarray, leaves: int, weights: list[np.ndarray | None]
+) -> np.ndarray:
+    """The sums of each of the `weights` by feature, bin and leaf. `None` counts the rows."""
+    sums = np.empty((len(weights), len(binned), bins * leaves))
     for feature, values in enumerate(binned):
         cells = np.multiply(values, leaves, dtype=np.intp) + leaf
         for kind, weight in enumerate(weights):
-            histograms[kind, feature] = np.bincount(cells, weight, bins * leaves)
+            sums[kind, feature] = np.bincount(cells, weight, bins * leaves)
+    return sums.reshape(len(weights), -1, bins, leaves)
+
+
+def choose_split(totals: np.ndarray, l2: float) -> tuple[int, int]:
+    """The best split, from the `histograms` of the rows and of their errors in all but one class.
+
+    A row's errors sum to 0, so the last class needs no histogram of its own. Of splits that are
+    equally good but for rounding, the first wins.
+    """
 
     def explained(side: np.ndarray) -> np.ndarray:
         rows, sums = side[0], side[1:]
         return ((sums**2).sum(axis=0) + sums.sum(axis=0) ** 2) / (rows + l2)
 
-    below = np.tri(bins) @ histograms.reshape(len(weights), -1, bins, leaves)
+    bins = totals.shape[2]
+    below = np.tri(bins) @ totals
     gain = (explained(below) + explained(below[:, :, -1:] - below)).sum(axis=-1)[:, :-1]
     return divmod(int(np.argmax(gain >= gain.max() * (1 - 1e-9))), bins - 1)

@@ -20,6 +20,7 @@ BROADCAST_BYTES = "spark.touchline.broadcastBytes"
 CHUNK_ROWS = "spark.touchline.chunkRows"
 TASK_ROWS = "spark.touchline.taskRows"
 SORT_ROWS = "spark.touchline.sortRows"
+FIT_PATTERNS = "spark.touchline.fitPatterns"
 ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SETTING_LOCK = threading.Lock()
@@ -68,6 +69,11 @@ def sort_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SORT_ROWS, "400000"))
 
 
+def fit_patterns(spark: SparkSession) -> int:
+    """The most distinct binned rows, of some 60 bytes each, that one task may fit trees to."""
+    return int(spark.conf.get(FIT_PATTERNS, "4000000"))
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """The width of shuffles that Spark can't adapt. Its default is too wide for one machine."""
     context = spark.sparkContext
