@@ -74,3 +74,36 @@ def test_team_matches_are_counted_if_their_number_is_not_given(spark, rough_data
     spread = features.inseason_features(sides)
     assert spread.rdd.getNumPartitions() == math.ceil(sides.count() / per_task)
     assert_same_rows(records(spread), in_one_task)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "preseason_classification_report",
+    ],
+)
+def test_a_large_archive_is_read_in_small_splits(
+    spark, tiny_data, tmp_path, configure, monkeypatch, name
+):
+    store, archive_sides, read, widths = ordering.store_and_measure, inputs.archive_sides, [], []
+
+    def remembered(*source):
+        read.append(archive_sides(*source))
+        return read[-1]
+
+    def watched(df):
+        widths.append(read[-1].select("*").rdd.getNumPartitions())
+        return store(df)
+
+    expected = records(jobs()[name](spark, tiny_data))
+    archive = spark.read.parquet(f"{tiny_data}/merged_matches.parquet")
+    archive.repartition(6).write.parquet(f"{tmp_path}/merged_matches.parquet")
+    # With this cost of opening it, each of the six files counts as 16 MB.
+    files = {"openCostInBytes": "16m", "maxPartitionBytes": "1g", "minPartitionNum": 1}
+    configure({f"spark.sql.files.{key}": value for key, value in files.items()})
+    settings = spark.conf.getAll
+    monkeypatch.setattr(inputs, "archive_sides", remembered)
+    monkeypatch.setattr(ordering, "store_and_measure", watched)
+    assert_same_rows(records(jobs()[name](spark, str(tmp_path))), expected)
+    assert widths == [6]
+    assert spark.conf.getAll == settings

@@ -18,7 +18,7 @@ from touchline.operators.team_matches import (
     up_to_cutoffs,
     xg_difference,
 )
-from touchline.runtime import preferring, shuffle_tasks
+from touchline.runtime import preferring, shuffle_tasks, small_splits
 
 SQUAD_FEATURES = ["market_value_mil", "avg_age"]
 SQUAD_MATCHES = 3
@@ -44,6 +44,8 @@ _SMALL_TASKS = ("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16m")
 # Spark merges small partitions but never splits one for a sort, so the shuffle has to start wide.
 _FIRST_WIDTH = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _LEAST_WIDTH = 200
+# A task that feeds a wide shuffle buffers all its team-matches, some ten times the bytes it reads.
+_SPLIT_BYTES = 16 * 2**20
 
 
 def last_n_mean(
@@ -173,7 +175,11 @@ def _numbered(sides: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
 def _with_rating_and_finish(teams: DataFrame, rows: int) -> DataFrame:
     spark = teams.sparkSession
     width = max(shuffle_tasks(spark), _LEAST_WIDTH)
-    with preferring(spark, *_SMALL_TASKS), preferring(spark, _FIRST_WIDTH, width):
+    with (
+        preferring(spark, *_SMALL_TASKS),
+        preferring(spark, _FIRST_WIDTH, width),
+        small_splits(spark, _SPLIT_BYTES),
+    ):
         ranked = season_rank(teams)
     ranked = with_prior_rank(spread_for_sort(ranked, ["league", "team"], rows))
     added = {"elo_start": rank_rating(F.col("prior_rank")), "target": finish_class(F.col("rank"))}

@@ -21,6 +21,7 @@ CHUNK_ROWS = "spark.touchline.chunkRows"
 TASK_ROWS = "spark.touchline.taskRows"
 SORT_ROWS = "spark.touchline.sortRows"
 FIT_PATTERNS = "spark.touchline.fitPatterns"
+FILE_SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SETTING_LOCK = threading.Lock()
@@ -123,6 +124,13 @@ def fixed_shuffle_tasks(spark: SparkSession) -> contextlib.AbstractContextManage
     return setting(spark, SHUFFLE_PARTITIONS, shuffle_tasks(spark))
 
 
+def small_splits(spark: SparkSession, size: int) -> contextlib.AbstractContextManager:
+    """Let scans that run inside this block give a task `size` bytes of files at most."""
+    if spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes() <= size:
+        return contextlib.nullcontext()
+    return setting(spark, FILE_SPLIT_BYTES, size)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, which every executor can reach.
 
