@@ -76,12 +76,7 @@ def test_team_matches_are_counted_if_their_number_is_not_given(spark, rough_data
     assert_same_rows(records(spread), in_one_task)
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "preseason_classification_report",
-    ],
-)
+@pytest.mark.parametrize("name", ["preseason_classification_report", "preseason_finish_forecast"])
 def test_a_large_archive_is_read_in_small_splits(
     spark, tiny_data, tmp_path, configure, monkeypatch, name
 ):
